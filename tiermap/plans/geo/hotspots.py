@@ -1,0 +1,67 @@
+"""Dense clusters of providers, by DBSCAN (Ester et al., 1996) with a deterministic rule for borders.
+
+Providers at one point are merged into a weighted site. Sites in one small cell are all neighbours
+of each other, so a full cell is core without counting, and the graph that joins cores into hotspots
+has one node per cell instead of one per provider (Gan and Tao, "DBSCAN Revisited", 2015).
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tiermap.functions.geo import METERS_PER_MILE
+from tiermap.operators.components import connected_components
+from tiermap.operators.joins import join_skewed
+from tiermap.operators.proximity import Effort, Neighbourhoods, as_sites
+from tiermap.sources.scratch import checkpoint
+
+
+def _mark_cores(sites: DataFrame, near: Neighbourhoods, min_neighbours: int) -> DataFrame:
+    """Add `node`: for a core site the smallest core provider id in its cell, else null."""
+    crowds = near.gather(sites, sites, by=[], sums=["providers"]).groupBy("site").agg(F.sum("near_providers").alias("crowd"))
+    marked = checkpoint(
+        sites.join(crowds, "site").withColumn("clique", F.when(F.col("crowd") >= min_neighbours, near.clique()))
+    )
+    nodes = marked.groupBy("clique").agg(F.min("first_id").alias("node"))
+    return checkpoint(join_skewed(marked, nodes, ["clique"], "left").select(*sites.columns, "node"))
+
+
+def _site_hotspots(sites: DataFrame, near: Neighbourhoods) -> DataFrame:
+    """The sites that belong to a hotspot, with their `point_kind` and `hotspot_id`."""
+    cores = sites.where("node IS NOT NULL")
+    touches = checkpoint(
+        near.gather(sites, cores, by=["node"], sums=[])
+        .selectExpr("node", "if(node IS NULL, site, NULL) AS site", "near_node")
+        .distinct()
+    )
+    components = connected_components(touches.where("node IS NOT NULL").select("node", "near_node"))
+
+    def in_hotspots(rows: DataFrame) -> DataFrame:
+        return join_skewed(rows, components, ["node"], "left").withColumn("hotspot_id", F.coalesce("component", "node"))
+
+    borders = (
+        in_hotspots(touches.where("node IS NULL").selectExpr("site", "near_node AS node"))
+        .groupBy("site")
+        .agg(F.min("hotspot_id").alias("hotspot_id"))
+        .join(sites, "site")
+    )
+    columns = ["lat", "lon", "providers", "hotspot_id", "if(node IS NULL, 'border', 'core') AS point_kind"]
+    return checkpoint(in_hotspots(cores).selectExpr(*columns).union(borders.selectExpr(*columns)))
+
+
+def provider_hotspots(
+    providers: DataFrame, radius_mi: float = 0.1, min_neighbours: int = 5, effort: Effort = Effort()
+) -> DataFrame:
+    """Class each located provider as 'core', 'border' or 'noise', with the id and size of its hotspot.
+
+    A core provider has `min_neighbours` within the radius, itself included. A hotspot is named
+    after its smallest core provider id, and a border provider joins the smallest that it touches.
+    """
+    located = checkpoint(providers.where("lat IS NOT NULL").select("provider_id", "lat", "lon"))
+    points = located.groupBy("lat", "lon").agg(F.expr("count(*) AS providers"), F.min("provider_id").alias("first_id"))
+    sites = as_sites(points.withColumn("layer", F.lit(0)))
+    near = Neighbourhoods(sites, radius_mi * METERS_PER_MILE, effort)
+    members = _site_hotspots(_mark_cores(sites, near, min_neighbours), near)
+    sizes = members.groupBy("hotspot_id").agg(F.sum("providers").alias("hotspot_size"))
+    return join_skewed(located, join_skewed(members, sizes, ["hotspot_id"]), ["lat", "lon"], "left").selectExpr(
+        "provider_id", "coalesce(point_kind, 'noise') AS point_kind", "hotspot_id", "hotspot_size"
+    )
