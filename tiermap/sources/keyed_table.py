@@ -42,21 +42,25 @@ class KeyedTable:
         upserts = [self._read_version(version).withColumn("_version", F.lit(version)) for version in live[1:]]
         if not upserts:
             return whole
-        return self._overlay(whole, first_per_key(reduce(DataFrame.union, upserts), self._keys, [F.desc("_version")]))
+        newer = first_per_key(reduce(DataFrame.union, upserts), self._keys, [F.desc("_version")]).drop("_version")
+        same_key = F.expr(" AND ".join(f"older.{key} <=> newer.{key}" for key in self._keys))
+        return whole.alias("older").join(newer.alias("newer"), same_key, "left_anti").union(newer)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the rows, which may be computed from `read()`, the whole table, and return it."""
+        return self._write(rows, "whole")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows, which may be computed from `read()`, the whole table."""
-        self._write(rows, "whole")
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert rows, one per key, in place of any with the same keys, and return them as stored.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, one per key, in place of any with the same keys. Repeating this changes nothing."""
+        Repeating an upsert changes nothing. Every `max_upserts` of them are folded into a whole version.
+        """
         live = self._live_versions()
         if not live:
-            self.replace(rows)
-        elif len(live) > self._max_upserts:
-            self.replace(self._overlay(self.read(), rows))
-        else:
-            self._write(rows, "upsert")
+            return self.replace(rows)
+        if len(live) > self._max_upserts:
+            self.replace(self.read())
+        return self._write(rows, "upsert")
 
     def superseded_folders(self) -> list[str]:
         """The version folders that new readers no longer need."""
@@ -80,11 +84,8 @@ class KeyedTable:
                 break
         return live
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        same_key = F.expr(" AND ".join(f"older.{key} <=> newer.{key}" for key in self._keys))
-        return older.alias("older").join(newer.alias("newer"), same_key, "left_anti").union(newer.select(*self._layout))
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        folder = self._folder(max(self._live_versions(), default=0) + 1)
-        rows.select(*self._layout).write.mode("overwrite").parquet(folder)
-        self._fs.write_text(f"{folder}/_done-{kind}")
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        version = max(self._live_versions(), default=0) + 1
+        rows.select(*self._layout).write.mode("overwrite").parquet(self._folder(version))
+        self._fs.write_text(f"{self._folder(version)}/_done-{kind}")
+        return self._read_version(version)

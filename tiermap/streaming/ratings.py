@@ -31,28 +31,25 @@ class LatestRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self._table = KeyedTable(spark, f"{folder}/latest_ratings", LATEST_RATING, ["provider_id"])
+        self._latest = KeyedTable(spark, f"{folder}/latest_ratings", LATEST_RATING, ["provider_id"])
 
     def stream(self) -> DataFrame:
         return unpack_standing(_best_per(self.arrivals("rating_history"), "provider_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch)
+        self._latest.upsert(batch)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._latest.read()
 
 
-class ProviderMap(StreamJob):
-    """The served map over a directory and locations that stand still.
+class ProviderMap(LatestRatings):
+    """The latest ratings, and with them the served map over a directory and locations that stand still.
 
     The first start stores every provider as unrated. From then on, a batch writes only the map
     rows whose rating it changed. A new directory needs a new folder.
     """
 
-    inputs = ("rating_history",)
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -66,27 +63,24 @@ class ProviderMap(StreamJob):
         self._unrated = provider_map(providers, empty_table(spark, LATEST_RATING), locations, rules)
         self._rules = rules
         # Provider ids repeat and may be null, so each map row is given a key of its own.
-        self._table = KeyedTable(spark, f"{folder}/provider_map", {"row_id": "bigint", **PROVIDER_MAP}, ["row_id"])
+        self._map = KeyedTable(spark, f"{folder}/provider_map", {"row_id": "bigint", **PROVIDER_MAP}, ["row_id"])
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        if not self._table.exists():
-            self._table.replace(self._unrated.withColumn("row_id", F.monotonically_increasing_id()))
+        if not self._map.exists():
+            self._map.replace(self._unrated.withColumn("row_id", F.monotonically_increasing_id()))
         return super().start(interval)
 
-    def stream(self) -> DataFrame:
-        return _best_per(self.arrivals("rating_history").where("provider_id IS NOT NULL"), "provider_id")
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as standings:
-            changed = (
-                join_skewed(self._table.read(), standings, ["provider_id"])
-                .where("NOT (rating <=> standing.rating AND reviews_count <=> standing.reviews_count)")
-                .selectExpr("* EXCEPT (rating, reviews_count)", "standing.rating", "standing.reviews_count")
-            )
-            self._table.upsert(with_tier(changed, self._rules))
+        written = self._latest.upsert(batch).selectExpr("provider_id", "struct(rating, reviews_count) AS latest")
+        changed = (
+            join_skewed(self._map.read(), written, ["provider_id"])
+            .where("struct(rating, reviews_count) != latest")
+            .selectExpr("* EXCEPT (rating, reviews_count)", "latest.*")
+        )
+        self._map.upsert(with_tier(changed, self._rules))
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("row_id")
+        return self._map.read().drop("row_id")
 
 
 class TierAlerts(StreamJob):
