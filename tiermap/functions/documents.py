@@ -1,16 +1,14 @@
 """Reading JSON without type coercion: the text "4.5" is not a number, and 7 is not a string.
 
 `parse_document` parses a body once into a variant. The other functions take the name of a variant
-column and a JSON path, and give null where the value is absent or of another JSON type.
+column and a JSON path, and give null where the value is absent or of another JSON type. All of
+them return SQL text, for use in the CASE expressions that judge a response.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _END_MARK = "end of document 5c1f0b7e"
 
 
-def parse_document(text: str) -> Column:
+def parse_document(text: str) -> str:
     """The named text column as a variant, or null unless the whole text is one JSON value.
 
     Spark's parser stops after the first value and ignores what follows it. Parsing the text as the
@@ -18,40 +16,39 @@ def parse_document(text: str) -> Column:
     """
     wrapped = f"""try_parse_json(concat('[', {text}, ', "{_END_MARK}"]'))"""
     complete = f"filter(array({wrapped}), pair -> try_variant_get(pair, '$[1]', 'string') = '{_END_MARK}')"
-    return F.expr(f"try_variant_get(get({complete}, 0), '$[0]')")
+    return f"try_variant_get(get({complete}, 0), '$[0]')"
 
 
-def _typed(document: str, path: str, type_pattern: str, kind: str) -> Column:
-    value = f"try_variant_get({document}, '{path}')"
-    return F.expr(f"if(schema_of_variant({value}) RLIKE '^({type_pattern})', try_cast({value} AS {kind}), NULL)")
+def _typed(document: str, path: str, type_pattern: str, kind: str) -> str:
+    has_type = f"schema_of_variant(try_variant_get({document}, '{path}')) RLIKE '^({type_pattern})'"
+    return f"if({has_type}, try_variant_get({document}, '{path}', '{kind}'), NULL)"
 
 
-def json_string(document: str, path: str) -> Column:
+def json_string(document: str, path: str) -> str:
     """The JSON string at the path, with its escapes decoded."""
     return _typed(document, path, "STRING", "string")
 
 
-def json_number(document: str, path: str) -> Column:
+def json_number(document: str, path: str) -> str:
     """The JSON number at the path, as a double."""
     return _typed(document, path, "BIGINT|DECIMAL|DOUBLE", "double")
 
 
-def json_integer(document: str, path: str) -> Column:
+def json_integer(document: str, path: str) -> str:
     """The JSON number at the path if it is written without fraction or exponent and fits in 64 bits."""
     return _typed(document, path, "BIGINT", "bigint")
 
 
-def json_array(document: str, path: str) -> Column:
+def json_array(document: str, path: str) -> str:
     """The elements of the JSON array at the path, as variants."""
-    return F.expr(f"try_variant_get({document}, '{path}', 'array<variant>')")
+    return f"try_variant_get({document}, '{path}', 'array<variant>')"
 
 
-def json_key_count(document: str, path: str = "$") -> Column:
+def json_key_count(document: str, path: str = "$") -> str:
     """The number of keys of the JSON object at the path."""
-    return F.expr(f"array_size(map_keys(try_variant_get({document}, '{path}', 'map<string, variant>')))")
+    return f"array_size(map_keys(try_variant_get({document}, '{path}', 'map<string, variant>')))"
 
 
-def json_is_present(document: str, path: str = "$") -> Column:
+def json_is_present(document: str, path: str) -> str:
     """Whether the path leads to a value other than JSON null."""
-    value = f"try_variant_get({document}, '{path}')"
-    return F.expr(f"{value} IS NOT NULL AND NOT is_variant_null({value})")
+    return f"isnotnull(try_variant_get({document}, '{path}', 'string'))"

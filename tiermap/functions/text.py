@@ -51,6 +51,6 @@ def trigrams(text: Column | str) -> Column:
 
 
 def jaccard(left: Column, right: Column) -> Column:
-    """The share of distinct elements that two arrays have in common; 0 if either is null or empty."""
+    """The share of elements that two arrays without repeats have in common; 0 if either is null or empty."""
     shared = F.array_size(F.array_intersect(left, right))
-    return F.coalesce(F.try_divide(shared, F.array_size(F.array_union(left, right))), F.lit(0.0))
+    return F.coalesce(F.try_divide(shared, F.array_size(left) + F.array_size(right) - shared), F.lit(0.0))

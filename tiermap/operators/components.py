@@ -50,7 +50,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("target").alias("lowest"))
-    return join_skewed(edges, lowest, ["node"]).selectExpr("if(target = lowest, node, target) AS node", "lowest AS target")
+    joined = join_skewed(edges, lowest, ["node"])
+    return joined.selectExpr("if(target = lowest, node, target) AS node", "lowest AS target")
 
 
 def _is_settled(edges: DataFrame) -> bool:

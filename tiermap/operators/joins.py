@@ -17,7 +17,8 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     An inner join is split on both sides, and the left, semi and anti joins on the left.
     """
     route = F.xxhash64(*keys)
-    return left.withColumn("_route", route).join(right.withColumn("_route", route), ["_route", *keys], how).drop("_route")
+    left, right = left.withColumn("_route", route), right.withColumn("_route", route)
+    return left.join(right, ["_route", *keys], how).drop("_route")
 
 
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,225 +1,53 @@
-"""Exact distance joins on the sphere that do not enumerate the pairs of a crowded spot.
+"""Exact distance joins on the sphere: to the nearest few targets, and to the landmarks around a point."""
 
-A *site* is a row with a bigint `site` id, a `layer` and the x, y and z of `geo.unit_vector`; only
-sites of one layer meet. Space is cut into cubic cells, and pairs of nearby cells are judged by the
-bounding boxes of their sites (Gray and Moore, "N-Body Problems in Statistical Learning", 2000):
-
-* boxes that are too far apart are dropped;
-* boxes that lie wholly within the radius of each other are settled from per-cell totals;
-* two small cells are compared site by site;
-* any other pair is replaced by the pairs of its half-size cells.
-
-A group of comparisons is thus never larger than `Effort` allows, and a site is compared only with
-those near the rim of its circle, not with all inside it.
-"""
-
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiermap.functions.geo import chord, great_circle_m, unit_vector
+from tiermap.functions.geo import chord, geo_distance_m, unit_vector
+from tiermap.operators.cells import MARGIN, SQUARED_DISTANCE, CellPairs, Effort, cell_of, with_cells_around
 from tiermap.operators.joins import join_skewed
-from tiermap.session import shuffle_partitions
 from tiermap.sources.scratch import checkpoint
 
-_AXES = "xyz"
-_MAX_LEVEL = 30
-# Cells are a little wider than the reach, so that rounding cannot put a neighbour two cells away.
-_CELL_MARGIN = 1e-12
-_SQUARED_DISTANCE = " + ".join(f"(a.{axis} - b.{axis}) * (a.{axis} - b.{axis})" for axis in _AXES)
-
-
-@dataclass(frozen=True)
-class Effort:
-    """When to stop halving cells, in comparisons of two sites. It never changes a result."""
-
-    per_cell_pair: int = 1 << 15
-    # Another level costs several shuffles, more than finishing off this much work over all pairs.
-    remaining: int = 20_000_000
-
-
-def as_sites(points: DataFrame) -> DataFrame:
-    """Turn rows with `layer`, `lat` and `lon` into sites. Merge rows at the same point beforehand."""
-    return checkpoint(points.withColumns({"site": F.monotonically_increasing_id(), **unit_vector()}))
-
-
-def _cell(reach: float, level: int | str) -> str:
-    corner = ", ".join(f"floor({axis} / {reach + _CELL_MARGIN}D * shiftleft(1L, {level})) AS {axis}" for axis in _AXES)
-    return f"struct(layer, {level} AS level, {corner})"
-
-
-def _around(rows: DataFrame, cell: str) -> DataFrame:
-    """Repeat each row for the 27 cells `near` its own."""
-    for axis in _AXES:
-        rows = rows.selectExpr("*", f"explode(sequence({cell}.{axis} - 1, {cell}.{axis} + 1)) AS near_{axis}")
-    corner = ", ".join(f"near_{axis} AS {axis}" for axis in _AXES)
-    return rows.selectExpr("* EXCEPT (near_x, near_y, near_z)", f"struct({cell}.layer, {cell}.level, {corner}) AS near")
-
-
-def _boxes(sites: DataFrame, reach: float, level: int, name: str) -> DataFrame:
-    """The occupied cells of a level, each as a struct `name` of the cell, its size and its bounding box."""
-    extents = ", ".join(f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}" for axis in _AXES)
-    cells = sites.selectExpr(f"{_cell(reach, level)} AS cell", *_AXES).groupBy("cell")
-    return cells.agg(F.expr(f"struct(cell, count(*) AS size, {extents}) AS {name}")).select(name)
-
-
-def _halve(pairs: DataFrame, boxes: DataFrame, name: str) -> DataFrame:
-    """Replace the cell `name` of each pair by the boxes of the next level that lie in it."""
-    corner = ", ".join(f"shiftright({name}.cell.{axis}, 1) AS {axis}" for axis in _AXES)
-    children = boxes.selectExpr(name, f"struct({name}.cell.layer, {name}.cell.level - 1 AS level, {corner}) AS parent")
-    return join_skewed(pairs.withColumnRenamed(name, "parent"), children, ["parent"]).drop("parent")
-
-
-def _measure(pairs: DataFrame) -> DataFrame:
-    """Add the squares of the least distance (`gap`) and the greatest (`span`) between two boxes."""
-    gaps = [f"greatest(0D, a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis})" for axis in _AXES]
-    spans = [f"greatest(a.high_{axis} - b.low_{axis}, b.high_{axis} - a.low_{axis})" for axis in _AXES]
-    gap, span = (" + ".join(f"{side} * {side}" for side in sides) for sides in (gaps, spans))
-    return pairs.selectExpr("*", f"{gap} AS gap", f"{span} AS span")
-
-
-def _cell_pairs(
-    left: DataFrame, right: DataFrame, reach: float, judge: Callable[[DataFrame], DataFrame], effort: Effort
-) -> tuple[DataFrame, int]:
-    """Pairs of cells `a` and `b` that hold every wanted pair of sites exactly once, and their deepest level.
-
-    `judge` tells for measured boxes whether they are settled as a `whole`, and may lower the
-    `bound` on the squared distance that is still of interest.
-    """
-    candidates = _around(_boxes(left, reach, 0, "a"), "a.cell")
-    pairs = candidates.join(_boxes(right, reach, 0, "b"), F.expr("near = b.cell"))
-    pairs = pairs.selectExpr("a", "b", f"{reach * reach}D AS bound")
-    is_open = F.expr(f"NOT whole AND work > {effort.per_cell_pair}")
-    settled = []
-    for level in range(_MAX_LEVEL + 1):
-        judged = checkpoint(
-            judge(_measure(pairs))
-            .where("gap <= bound")
-            .selectExpr(
-                f"monotonically_increasing_id() * {_MAX_LEVEL + 1} + {level} AS pair",
-                "a.cell AS a",
-                "b.cell AS b",
-                "double(a.size) * b.size AS work",
-                "whole",
-                "bound",
-            )
-        )
-        remaining = judged.where(is_open).selectExpr("coalesce(sum(work), 0)").first()[0]
-        if remaining <= effort.remaining or level == _MAX_LEVEL:
-            break
-        settled.append(judged.where(~is_open))
-        pairs = judged.where(is_open).select("a", "b", "bound")
-        for name, sites in (("a", left), ("b", right)):
-            pairs = _halve(pairs, _boxes(sites, reach, level + 1, name), name)
-    return reduce(DataFrame.union, settled, judged), level
-
-
-class _Cover:
-    """The result of `_cell_pairs`, and the ways to get from its cells back to sites."""
-
-    def __init__(
-        self, left: DataFrame, right: DataFrame, reach: float, judge: Callable[[DataFrame], DataFrame], effort: Effort
-    ):
-        self._reach = reach
-        self.pairs, self._depth = _cell_pairs(left, right, reach, judge, effort)
-
-    def members(self, sites: DataFrame, name: str) -> DataFrame:
-        """Repeat each site for its cell on every level, in the column `name`."""
-        levels = sites.selectExpr("*", f"explode(sequence(0, {self._depth})) AS level")
-        return levels.selectExpr("* EXCEPT (level)", f"{_cell(self._reach, 'level')} AS {name}")
-
-    def compare(self, left: DataFrame, right: DataFrame, bound: str) -> DataFrame:
-        """The sites `a` and `b` of the small cell pairs whose squared distance is within the bound."""
-        small = self.pairs.where("NOT whole")
-        # The work lies in the comparisons, not in the bytes, so Spark must not merge these partitions.
-        partitions = shuffle_partitions(left.sparkSession)
-        a, b = (
-            join_skewed(small.selectExpr("pair", f"{name} AS cell"), self.members(sites, "cell"), ["cell"])
-            .drop("cell")
-            .repartition(partitions, "pair")
-            .alias(name)
-            for name, sites in (("a", left), ("b", right))
-        )
-        return a.join(b.hint("merge"), F.expr(f"a.pair = b.pair AND {_SQUARED_DISTANCE} <= {bound}"))
-
-
-class Neighbourhoods:
-    """Which of the sites lie within a radius of each other. A site is its own neighbour."""
-
-    def __init__(self, sites: DataFrame, radius_m: float, effort: Effort = Effort()):
-        reach = chord(radius_m)
-        self._reach = reach
-        self._cover = _Cover(sites, sites, reach, lambda pairs: pairs.selectExpr("*", "span <= bound AS whole"), effort)
-
-    def clique(self) -> Column:
-        """A key that only mutual neighbours share: their cell of half the radius."""
-        return F.expr(_cell(self._reach, 1))
-
-    def gather(self, centres: DataFrame, others: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
-        """Rows of `centres` beside bundles of their neighbours among `others`, ready to aggregate.
-
-        Both inputs are subsets of the sites. The neighbours in a bundle agree in the columns `by`,
-        and the columns `sums` are added up over them; all are named with the prefix `near_`. Each
-        neighbour of a centre is in exactly one of its bundles.
-        """
-        cover = self._cover
-        renamed = [f"b.{name} AS near_{name}" for name in (*by, *sums)]
-        compared = cover.compare(centres, others, f"{self._reach * self._reach}D")
-
-        def added_up(rows: DataFrame, cell: str) -> DataFrame:
-            totals = [F.sum(name).alias(name) for name in sums]
-            return rows.groupBy(cell, *by).agg(*totals) if totals else rows.select(cell, *by).distinct()
-
-        per_cell = added_up(cover.members(others, "b"), "b")
-        in_reach = join_skewed(cover.pairs.where("whole").selectExpr("a AS cell", "b"), per_cell, ["b"])
-        bundles = added_up(in_reach, "cell").alias("b").selectExpr("cell", *renamed)
-        wholesale = join_skewed(cover.members(centres, "cell"), bundles, ["cell"]).drop("cell")
-        return compared.selectExpr(*(f"a.{name}" for name in centres.columns), *renamed).unionByName(wholesale)
-
 
 def nearest_candidates(
     askers: DataFrame, targets: DataFrame, count: int, radius_m: float, tolerance_m: float, effort: Effort = Effort()
 ) -> DataFrame:
-    """Sites `a` of `askers` beside a few sites `b` of `targets`, for the caller to rank.
+    """Each site of `askers` with a few sites of `targets`, as structs `asker` and `target`, and `distance_m`.
 
-    They include each asker's `count` nearest targets within the radius, and every target that is
-    at most `tolerance_m` farther than the last of these, so the caller may round and break ties.
+    They include the asker's `count` nearest targets within the radius, and every target that is at
+    most `tolerance_m` farther than the last of these, so the caller may round and break ties.
     """
-    slack = chord(tolerance_m)
+    slack = chord(tolerance_m) + MARGIN
     reach = chord(radius_m) + slack
 
     def loosened(squared: str) -> str:
         return f"pow(sqrt({squared}) + {slack}D, 2)"
 
-    def judge(pairs: DataFrame) -> DataFrame:
+    def prune(pairs: DataFrame) -> DataFrame:
         # No asker in a cell needs to look beyond the distance at which all of them have enough targets.
         return (
-            pairs.where("gap <= bound")
-            .selectExpr("*", "a.cell AS cell")
+            pairs.selectExpr("*", "a.cell AS cell")
             .selectExpr("*", "sum(b.size) OVER (PARTITION BY cell ORDER BY span) AS reached")
             .selectExpr("*", f"min(if(reached >= {count}, span, NULL)) OVER (PARTITION BY cell) AS enough")
-            .selectExpr("* EXCEPT (bound)", f"least(bound, {loosened('enough')}) AS bound", "false AS whole")
+            .selectExpr("a", "b", "gap", f"least(bound, {loosened('enough')}) AS bound", "false AS whole")
+            .where("gap <= bound")
         )
 
-    cover = _Cover(askers, targets, reach, judge, effort)
+    cells = CellPairs(askers, targets, reach, effort, prune)
     # Sorting all compared pairs would dominate the cost. Dealing the targets into `count` piles and
     # taking the nearest of each gives every asker a tight bound from a hash aggregation instead.
     piled = targets.withColumn("pile", F.expr(f"pmod(hash(site), {count})"))
-    nearest_by_pile = [f"min(if(b.pile = {pile}, {_SQUARED_DISTANCE}, {reach * reach}D))" for pile in range(count)]
-    bounds = (
-        cover.compare(askers, piled, f"{reach * reach}D")
-        .groupBy("a.site")
-        .agg(F.expr(loosened(f"array_max(array({', '.join(nearest_by_pile)}))")).alias("bound"))
+    nearest_by_pile = [f"min(if(b.pile = {pile}, {SQUARED_DISTANCE}, {reach**2}D))" for pile in range(count)]
+    bound = loosened(f"array_max(array({', '.join(nearest_by_pile)}))")
+    bounds = cells.compare(askers, piled).groupBy("a.site").agg(F.expr(f"{bound} AS bound"))
+    return (
+        cells.compare(checkpoint(askers.join(bounds, "site")), targets, "a.bound")
+        .select(
+            F.struct(*(f"a.{name}" for name in askers.columns)).alias("asker"),
+            F.struct(*(f"b.{name}" for name in targets.columns)).alias("target"),
+        )
+        .withColumn("distance_m", geo_distance_m(F.col("asker"), F.col("target")))
     )
-    return cover.compare(checkpoint(askers.join(bounds, "site")), targets, "a.bound")
-
-
-def distance_between(a: str = "a", b: str = "b") -> Column:
-    """Metres between the `lat` and `lon` of two aliased sides of a join."""
-    return great_circle_m(*map(F.col, (f"{a}.lat", f"{a}.lon", f"{b}.lat", f"{b}.lon")))
 
 
 def join_landmarks(points: DataFrame, landmarks: DataFrame, radius_m: float) -> DataFrame:
@@ -232,11 +60,11 @@ def join_landmarks(points: DataFrame, landmarks: DataFrame, radius_m: float) ->
 
     def gridded(rows: DataFrame, name: str, vector: str) -> DataFrame:
         placed = rows.withColumns({name: F.struct(*rows.columns), "layer": F.lit(0), **unit_vector()})
-        return placed.selectExpr(name, f"struct(x, y, z) AS {vector}", f"{_cell(reach, 0)} AS cell")
+        return placed.selectExpr(name, f"struct(x, y, z) AS {vector}", f"{cell_of(reach, 0)} AS cell")
 
-    around = _around(gridded(landmarks, "landmark", "b"), "cell").selectExpr("landmark", "b", "near AS cell")
+    around = with_cells_around(gridded(landmarks, "landmark", "b"), "cell").selectExpr("landmark", "b", "near AS cell")
     return (
         join_skewed(gridded(points, "point", "a"), around, ["cell"])
-        .where(f"{_SQUARED_DISTANCE} <= {(reach + _CELL_MARGIN) ** 2}D")
-        .select("point", "landmark", distance_between("point", "landmark").alias("distance_m"))
+        .where(f"{SQUARED_DISTANCE} <= {(reach + MARGIN) ** 2}D")
+        .select("point", "landmark", geo_distance_m(F.col("point"), F.col("landmark")).alias("distance_m"))
     )

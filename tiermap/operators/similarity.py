@@ -69,7 +69,7 @@ def _sketches(numbered: DataFrame, banding: Banding) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], **_sketch_batch(batch["grams"], banding)})
 
-    hashed = numbered.select("id", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)).alias("grams"))
+    hashed = numbered.selectExpr("id", "transform(grams, gram -> xxhash64(gram)) AS grams")
     bitmap = ", ".join(f"{name} bigint" for name in _BITMAP)
     return hashed.mapInPandas(sketch, f"id bigint, size int, buckets array<bigint>, {bitmap}")
 
@@ -82,8 +82,8 @@ def _candidates(sketches: DataFrame, threshold: float, tile_size: int) -> DataFr
     rows. A large bucket is compared in tiles, each by its own task.
     """
     members = sketches.selectExpr("id", "size", *_BITMAP, "explode(buckets) AS bucket")
-    shared = members.groupBy("bucket").count().where("count > 1").selectExpr("bucket", f"ceil(count / {tile_size}) AS tiles")
-    tiled = checkpoint(join_skewed(members, shared, ["bucket"]))
+    shared = members.groupBy("bucket").count().where("count > 1")
+    tiled = checkpoint(join_skewed(members, shared, ["bucket"])).selectExpr("*", f"ceil(count / {tile_size}) AS tiles")
     own, every = "pmod(xxhash64(id), tiles)", "explode(sequence(0, tiles - 1))"
     tile = ["bucket", "tile_a", "tile_b"]
     partitions = shuffle_partitions(sketches.sparkSession)
@@ -108,13 +108,14 @@ def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.002,
     characters are ignored.
     """
     distinct = texts.select("text").where("length(text) >= 3").distinct()
-    numbered = checkpoint(distinct.withColumn("id", F.monotonically_increasing_id()))
+    numbered = checkpoint(distinct.withColumns({"id": F.monotonically_increasing_id(), "grams": trigrams("text")}))
     sketches = checkpoint(_sketches(numbered, Banding.fitting(numbered.count(), threshold, miss_rate)))
     pairs = _candidates(sketches, threshold, tile_size)
     for side in "ab":
-        pairs = join_skewed(pairs, numbered.selectExpr(f"id AS id_{side}", f"text AS {side}"), [f"id_{side}"])
+        described = numbered.selectExpr(f"id AS id_{side}", f"struct(text, grams) AS {side}")
+        pairs = join_skewed(pairs, described, [f"id_{side}"])
     return (
-        pairs.selectExpr("least(a, b) AS text_a", "greatest(a, b) AS text_b")
-        .withColumn("similarity", jaccard(trigrams("text_a"), trigrams("text_b")))
+        pairs.withColumn("similarity", jaccard(F.col("a.grams"), F.col("b.grams")))
         .where(F.col("similarity") >= threshold)
+        .selectExpr("least(a.text, b.text) AS text_a", "greatest(a.text, b.text) AS text_b", "similarity")
     )

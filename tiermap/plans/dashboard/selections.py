@@ -33,8 +33,5 @@ def audit_sample(directory: DataFrame, per_stratum: int = 20, salt: str = "audit
     )
     lottery = F.sha2(F.concat(F.lit(salt), "provider_id"), 256)
     sizes = members.groupBy(*strata).agg(F.expr("count(*) AS stratum_size"))
-    return (
-        top_per_key(members, strata, [lottery], per_stratum, "draw_no")
-        .join(sizes, strata)
-        .selectExpr(*strata, "provider_id", "stratum_size", f"stratum_size / least(stratum_size, {per_stratum}) AS weight")
-    )
+    drawn = top_per_key(members, strata, [lottery], per_stratum, "draw_no").drop("draw_no")
+    return drawn.join(sizes, strata).withColumn("weight", F.expr(f"stratum_size / least(stratum_size, {per_stratum})"))

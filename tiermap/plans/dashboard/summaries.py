@@ -38,7 +38,8 @@ def dashboard_totals(provider_map: DataFrame) -> DataFrame:
     )
     medians = exact_median(cells, keys, "distance_mi", "median_distance_mi")
     same_cell = F.expr(" AND ".join(f"totals.{key} <=> medians.{key}" for key in keys))
-    return totals.alias("totals").join(medians.alias("medians"), same_cell, "left").select("totals.*", "median_distance_mi")
+    joined = totals.alias("totals").join(medians.alias("medians"), same_cell, "left")
+    return joined.select("totals.*", "median_distance_mi")
 
 
 def distance_rings(providers: DataFrame, width_mi: int = 5) -> DataFrame:

@@ -3,28 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermap.operators.runs import current_run_date, newest_run, one_run, run_dates
+from tiermap.operators.runs import current_run_date, one_run, run_dates
 from tiermap.plans.directory import as_of, gate, incremental, locations, model, recency, versions
+from tiermap.plans.inputs import current_locations, current_providers, map_inputs
 from tiermap.sources.scratch import scratch_folder
 from tiermap.sources.tables import read_table
 
 
-def current_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest snapshot of the directory."""
-    return model.canonical_providers(read_table(spark, data_dir, "provider_snapshots"))
-
-
-def current_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest locations file, still untyped."""
-    return newest_run(read_table(spark, data_dir, "location_snapshots"))
-
-
-def map_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The current providers, the whole rating history and the current locations."""
-    history = read_table(spark, data_dir, "rating_history")
-    return current_providers(spark, data_dir), history, current_locations(spark, data_dir)
-
-
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's latest rating in the whole history."""
     return recency.latest_ratings(read_table(spark, data_dir, "rating_history"))

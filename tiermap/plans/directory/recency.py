@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermap.functions.dates import calendar_date
-from tiermap.operators.ranking import HOT_KEY_ROWS, first_per_key, number_per_key
+from tiermap.operators.ranking import HOT_KEY_ROWS, number_per_key
 
 LATEST_RATING = {
     "provider_id": "string",
@@ -21,7 +21,7 @@ LATEST_RATING = {
 # A rating as a struct that sorts ascending in `recency_order` and ends with its own values. The
 # latest rating is then a plain `min`, which also works as a running window and in streams.
 STANDING = """struct(
-    fetched_at IS NULL AS undated, -unix_date(fetched_at) AS age, rating_source,
+    fetched_at IS NULL AS undated, -unix_date(date(fetched_at)) AS age, rating_source,
     rating IS NULL AS unrated, -rating AS lower_rating,
     reviews_count IS NULL AS uncounted, ~reviews_count AS fewer_reviews,
     rating, reviews_count, fetched_at
@@ -43,6 +43,11 @@ def recency_order() -> list[Column]:
     return [F.desc_nulls_last(calendar_date(F.col("fetched_at"))), *same_day_order()]
 
 
+def best_standing(ratings: DataFrame, *keys: str) -> DataFrame:
+    """The `standing` of the latest rating for each key. Every input partition sends one row per key."""
+    return without_nan(ratings).groupBy(*keys).agg(F.expr(f"min({STANDING}) AS standing"))
+
+
 def unpack_standing(rows: DataFrame) -> DataFrame:
     """Replace the column `standing` with the rating that it holds."""
     values = [f"standing.{name}" for name in LATEST_RATING if name != "provider_id"]
@@ -51,7 +56,7 @@ def unpack_standing(rows: DataFrame) -> DataFrame:
 
 def latest_ratings(history: DataFrame) -> DataFrame:
     """Each provider's latest rating. Rows without a provider id form one group."""
-    return first_per_key(without_nan(history.select(*LATEST_RATING)), ["provider_id"], recency_order())
+    return unpack_standing(best_standing(history, "provider_id"))
 
 
 def rank_by_recency(history: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Providers near other providers of their category. The input is the deduplicated map."""
+"""Providers near other providers. The input is the deduplicated map."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiermap.functions.geo import METERS_PER_MILE, meters_to_miles
+from tiermap.functions.geo import METERS_PER_MILE, chord, meters_to_miles
+from tiermap.operators.cells import CellPairs, Effort, as_sites
+from tiermap.operators.dbscan import dbscan
 from tiermap.operators.joins import join_skewed
-from tiermap.operators.proximity import Effort, Neighbourhoods, as_sites, distance_between, nearest_candidates
+from tiermap.operators.proximity import nearest_candidates
 from tiermap.operators.ranking import top_per_key
 from tiermap.plans.directory.model import categorized
 from tiermap.sources.scratch import checkpoint
@@ -25,8 +27,8 @@ def nearby_competitors(providers: DataFrame, radius_mi: float = 0.5, effort: Eff
     counts = located.groupBy("peers").agg(F.expr("count(*) AS providers"), F.expr("count_if(tier = 'Gold') AS golds"))
     sites = as_sites(counts.select("*", "peers.*"))
     around = (
-        Neighbourhoods(sites, radius_mi * METERS_PER_MILE, effort)
-        .gather(sites, sites, by=["rating"], sums=["providers", "golds"])
+        CellPairs(sites, sites, chord(radius_mi * METERS_PER_MILE), effort)
+        .neighbours(sites, sites, by=["rating"], sums=["providers", "golds"])
         .groupBy("site")
         .agg(
             F.expr("sum(near_providers) AS in_reach"),
@@ -62,10 +64,19 @@ def nearest_gold_providers(
         tolerance_m=2 * 10**-_MILE_DECIMALS * METERS_PER_MILE,
         effort=effort,
     ).select(
-        *(f"a.{name}" for name in _POINT),
-        F.col("b.provider_id").alias("gold_provider_id"),
-        F.round(meters_to_miles(distance_between()), _MILE_DECIMALS).alias("distance_mi"),
+        *(f"asker.{name}" for name in _POINT),
+        F.col("target.provider_id").alias("gold_provider_id"),
+        F.round(meters_to_miles(F.col("distance_m")), _MILE_DECIMALS).alias("distance_mi"),
     )
     in_reach = candidates.where(F.col("distance_mi") <= radius_mi)
     nearest = top_per_key(in_reach, _POINT, ["distance_mi", "gold_provider_id"], count, "rank_no")
     return join_skewed(seekers, nearest, _POINT).select("provider_id", "rank_no", "gold_provider_id", "distance_mi")
+
+
+def provider_hotspots(
+    providers: DataFrame, radius_mi: float = 0.1, min_neighbours: int = 5, effort: Effort = Effort()
+) -> DataFrame:
+    """Class each located provider by density as 'core', 'border' or 'noise', with its hotspot's id and size."""
+    located = providers.where("lat IS NOT NULL")
+    clustered = dbscan(located, "provider_id", radius_mi * METERS_PER_MILE, min_neighbours, effort)
+    return clustered.toDF("provider_id", "point_kind", "hotspot_id", "hotspot_size")

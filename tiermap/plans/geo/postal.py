@@ -46,12 +46,14 @@ def coverage_gaps(
         pairs = join_landmarks(points, centres, radius_mi * METERS_PER_MILE)
         return pairs.select("landmark.postal_code", "point.*", "distance_m")
 
-    counts = around_areas(sites, reach_mi).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("providers", "golds")))
-    nearest = around_areas(sites.where("golds > 0"), gold_reach_mi).groupBy(*keys)
+    totals = [F.sum(name).alias(name) for name in ("providers", "golds")]
+    counts = around_areas(sites, reach_mi).groupBy(*keys).agg(*totals)
+    nearest_mi = meters_to_miles(F.min("distance_m")).alias("nearest_gold_mi")
+    nearest = around_areas(sites.where("golds > 0"), gold_reach_mi).groupBy(*keys).agg(nearest_mi)
     return (
         _report_rows(areas, sites.select("category").distinct())
         .join(counts, keys, "left")
-        .join(nearest.agg(meters_to_miles(F.min("distance_m")).alias("nearest_gold_mi")), keys, "left")
+        .join(nearest, keys, "left")
         .selectExpr(
             *keys,
             "coalesce(providers, 0) AS provider_count",

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermap.plans.directory.locations import provider_geo
-from tiermap.plans.directory.queries import current_locations, deduplicated_map
-from tiermap.plans.geo import hotspots, markets, moves, neighbours, postal
+from tiermap.plans.directory.queries import deduplicated_map
+from tiermap.plans.geo import markets, moves, neighbours, postal
+from tiermap.plans.inputs import current_locations
 from tiermap.sources.lake import Lake
 from tiermap.sources.scratch import checkpoint
 from tiermap.sources.tables import read_table
@@ -36,7 +37,7 @@ def nearest_gold_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense clusters of providers, such as medical campuses."""
-    return hotspots.provider_hotspots(deduplicated_map(spark, data_dir))
+    return neighbours.provider_hotspots(deduplicated_map(spark, data_dir))
 
 
 def postal_area_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

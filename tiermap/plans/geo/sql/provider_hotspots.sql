@@ -21,6 +21,6 @@ members AS (
     GROUP BY ALL
 )
 SELECT provider_id,
-    CASE WHEN provider_id IN (FROM cores) THEN 'core' WHEN hotspot_id IS NULL THEN 'noise' ELSE 'border' END AS point_kind,
+    if(provider_id IN (FROM cores), 'core', if(hotspot_id IS NULL, 'noise', 'border')) AS point_kind,
     hotspot_id, nullif(count(hotspot_id) OVER (PARTITION BY hotspot_id), 0) AS hotspot_size
 FROM points LEFT JOIN members USING (provider_id)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermap.plans.directory.queries import current_providers
 from tiermap.plans.identity import duplicates, resolution
+from tiermap.plans.inputs import current_providers
 from tiermap.sources.tables import read_table
 
 

@@ -14,11 +14,10 @@ enough else ties them together. Three things make that harder than it sounds:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiermap.functions.geo import METERS_PER_MILE
+from tiermap.functions.geo import METERS_PER_MILE, geo_distance_m
 from tiermap.functions.text import empty_as_null, strip_whitespace, trigrams, words
 from tiermap.operators.components import with_groups
 from tiermap.operators.joins import join_skewed
-from tiermap.operators.proximity import distance_between
 from tiermap.operators.ranking import first_per_key
 from tiermap.plans.directory.locations import filter_located
 from tiermap.plans.identity.duplicates import MAX_HOLDERS, with_contact_keys
@@ -100,7 +99,8 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     crowded = shared.where(f"count > {MAX_HOLDERS}")
     namesakes = crowded.groupBy(*keys, "name").agg(F.min("provider_id").alias("id_a"))
     in_crowds = join_skewed(crowded, namesakes, [*keys, "name"]).selectExpr("id_a", "provider_id AS id_b", "NULL")
-    return among_few.union(in_crowds).where("id_a < id_b").groupBy("id_a", "id_b").agg(F.collect_set("trait").alias("rare"))
+    pairs = among_few.union(in_crowds).where("id_a < id_b")
+    return pairs.groupBy("id_a", "id_b").agg(F.collect_set("trait").alias("rare"))
 
 
 def _links(profiles: DataFrame) -> DataFrame:
@@ -117,15 +117,14 @@ def _links(profiles: DataFrame) -> DataFrame:
     # Measured against the shorter name, so that an added floor or slogan does not count against it.
     overlap = F.try_divide(F.size(F.array_intersect(grams_a, grams_b)), F.least(F.size(grams_a), F.size(grams_b)))
     evidence = " + ".join(f"if(a.{trait} = b.{trait}, {weight}, 0)" for trait, weight in EVIDENCE.items())
-    accepted = pairs.withColumns(
-        {"overlap": overlap, "evidence": F.expr(evidence), "apart_m": distance_between("a.point", "b.point")}
-    ).where(
+    apart_m = geo_distance_m(F.col("a.point"), F.col("b.point"))
+    accepted = pairs.withColumns({"overlap": overlap, "evidence": F.expr(evidence), "apart_m": apart_m}).where(
         f"""overlap >= {MIN_NAME_OVERLAP} AND evidence >= {MIN_EVIDENCE}
         AND (apart_m > {MAX_APART_MI * METERS_PER_MILE} OR a.town != b.town) IS NOT TRUE
         AND (NOT (a.is_chain OR b.is_chain) OR arrays_overlap(rare, array('id_key', 'phone_e164')))"""
     )
     # A link belongs to its unlocated end, which keeps only its best. Other links are their own group.
-    owner = "CASE WHEN b.point IS NULL THEN array(id_b) WHEN a.point IS NULL THEN array(id_a) ELSE array(id_a, id_b) END"
+    owner = "if(b.point IS NULL, array(id_b), if(a.point IS NULL, array(id_a), array(id_a, id_b)))"
     best_first = [F.desc("evidence"), F.desc("overlap"), "id_a", "id_b"]
     return first_per_key(accepted.withColumn("owner", F.expr(owner)), ["owner"], best_first).select("id_a", "id_b")
 

@@ -62,7 +62,8 @@ def normalize_ratings(matches: DataFrame, label: str = RATING_LABEL) -> DataFram
 
 def lookup_rejects(matches: DataFrame) -> DataFrame:
     """The rows that gave no rating, with a `reason` of 'no_match' or 'error' and the `detail`."""
-    return matches.where("outcome != 'matched'").selectExpr("provider_id", "display_name", "outcome AS reason", "detail")
+    failed = matches.where("outcome != 'matched'")
+    return failed.selectExpr("provider_id", "display_name", "outcome AS reason", "detail")
 
 
 def attach_details(matches: DataFrame, detail_log: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermap.operators.runs import current_run_date, one_run, run_dates
-from tiermap.plans.directory.queries import current_providers
+from tiermap.plans.inputs import current_providers, recorded_service
 from tiermap.plans.lookup import audit, enrich, jobs, requests, responses
 from tiermap.schemas import PROVIDER_FILE, RATING_FILE
 from tiermap.sources.csv_tables import write_csv
@@ -14,13 +14,6 @@ from tiermap.sources.scratch import scratch_folder
 from tiermap.sources.tables import read_table, store
 
 
-def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
-    """The places service as the two response logs recorded it."""
-    return RecordedService(
-        read_table(spark, data_dir, "search_responses"), read_table(spark, data_dir, "detail_responses")
-    )
-
-
 def _current_matches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     snapshots = read_table(spark, data_dir, "provider_snapshots")
     run_date = current_run_date(snapshots)

@@ -19,17 +19,19 @@ SUCCEEDED = "http_status BETWEEN 200 AND 299"
 
 _DETAIL_TEXTS = (*ADDRESS, "phone", "website")
 
+_NO_PLACE = "'no place was found'"
+
 _CALL_PROBLEM = f"""CASE
     WHEN http_status IS NULL THEN 'no status: the call timed out or broke off'
     WHEN NOT {SUCCEEDED} THEN 'HTTP status ' || http_status
     WHEN document IS NULL THEN 'the body is missing or not JSON'
-    WHEN _keys IS NULL THEN 'the body is not a JSON object'
+    WHEN {json_key_count("document")} IS NULL THEN 'the body is not a JSON object'
 END"""
 
 
 def parse_response(calls: DataFrame) -> DataFrame:
     """Add `document`, the parsed body of a successful call. A failed call has none, whatever it sent."""
-    return calls.withColumn("document", F.when(F.expr(SUCCEEDED), parse_document("body")))
+    return calls.withColumn("document", F.expr(f"if({SUCCEEDED}, {parse_document('body')}, NULL)"))
 
 
 def latest_calls(calls: DataFrame, key: str) -> DataFrame:
@@ -44,36 +46,39 @@ def top_match(searches: DataFrame) -> DataFrame:
     Adds `outcome` ('matched', 'no_match' or 'error'), a `detail` that names the cause unless the
     call matched, and the candidate's `places_id`, `rating` and `reviews_count` if it did.
     """
-    probed = parse_response(searches).withColumns(
-        {
-            "_keys": json_key_count("document"),
-            "_has_places": json_is_present("document", "$.places"),
-            "_places": json_array("document", "$.places"),
-            "_has_top": json_is_present("document", "$.places[0]"),
-            "_top_keys": json_key_count("document", "$.places[0]"),
-            "_has_id": json_is_present("document", "$.places[0].id"),
-            "_id": json_string("document", "$.places[0].id"),
-            "_has_rating": json_is_present("document", "$.places[0].rating"),
-            "_rating": json_number("document", "$.places[0].rating"),
-            "_has_count": json_is_present("document", "$.places[0].userRatingCount"),
-            "_count": json_integer("document", "$.places[0].userRatingCount"),
-        }
-    )
-    content_problem = """CASE
-        WHEN _has_places AND _places IS NULL THEN 'places is not an array'
-        WHEN _has_top AND _top_keys IS NULL THEN 'the first candidate is not an object'
-        WHEN _has_id AND _id IS NULL THEN 'the id is not a string'
-        WHEN _has_rating AND _rating IS NULL THEN 'the rating is not a number'
-        WHEN _has_count AND _count IS NULL THEN 'the review count is not an integer'
-    END"""
-    is_match = "_problem IS NULL AND _top_keys > 0"
-    return probed.withColumn("_problem", F.expr(f"coalesce({_CALL_PROBLEM}, {content_problem})")).selectExpr(
-        *searches.columns,
-        f"CASE WHEN {is_match} THEN 'matched' WHEN _problem IS NULL THEN 'no_match' ELSE 'error' END AS outcome",
-        f"if({is_match}, NULL, coalesce(_problem, 'no place was found')) AS detail",
-        f"if({is_match}, _id, NULL) AS places_id",
-        f"if({is_match}, _rating, NULL) AS rating",
-        f"if({is_match}, _count, NULL) AS reviews_count",
+    top = "$.places[0]"
+
+    def has(path: str) -> str:
+        return json_is_present("document", path)
+
+    # A readable id shows that the body has the right shape, which spares most calls the other probes.
+    shape_problem = f"""coalesce({_CALL_PROBLEM}, CASE
+        WHEN {has("$.places")} AND {json_array("document", "$.places")} IS NULL THEN 'places is not an array'
+        WHEN NOT {has(top)} OR {json_key_count("document", top)} = 0 THEN {_NO_PLACE}
+        WHEN {json_key_count("document", top)} IS NULL THEN 'the first candidate is not an object'
+        WHEN {has(f"{top}.id")} THEN 'the id is not a string'
+    END)"""
+    detail = f"""coalesce(if(_id IS NULL, {shape_problem}, NULL), CASE
+        WHEN _rating IS NULL AND {has(f"{top}.rating")} THEN 'the rating is not a number'
+        WHEN _count IS NULL AND {has(f"{top}.userRatingCount")} THEN 'the review count is not an integer'
+    END)"""
+    return (
+        parse_response(searches)
+        .selectExpr(
+            "*",
+            f"{json_string('document', f'{top}.id')} AS _id",
+            f"{json_number('document', f'{top}.rating')} AS _rating",
+            f"{json_integer('document', f'{top}.userRatingCount')} AS _count",
+        )
+        .withColumn("detail", F.expr(detail))
+        .selectExpr(
+            *searches.columns,
+            f"if(detail IS NULL, 'matched', if(detail = {_NO_PLACE}, 'no_match', 'error')) AS outcome",
+            "detail",
+            "if(detail IS NULL, _id, NULL) AS places_id",
+            "if(detail IS NULL, _rating, NULL) AS rating",
+            "if(detail IS NULL, _count, NULL) AS reviews_count",
+        )
     )
 
 
@@ -83,40 +88,35 @@ def search_candidates(searches: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     A mistyped field is null and spoils nothing else. Empty and null candidates give no row but
     keep their `candidate_no`.
     """
-    calls = searches.select("request_id", *keep, "http_status", "body").where(SUCCEEDED).dropDuplicates(["request_id"])
-    elements = F.posexplode(json_array("document", "$.places")).alias("position", "place")
+    fields = {
+        "places_id": json_string("place", "$.id"),
+        "place_name": json_string("place", "$.displayName.text"),
+        "rating": json_number("place", "$.rating"),
+        "reviews_count": json_integer("place", "$.userRatingCount"),
+        "lat": json_number("place", "$.location.latitude"),
+        "lon": json_number("place", "$.location.longitude"),
+    }
+    call = ["request_id", *keep]
     return (
-        parse_response(calls)
-        .select("request_id", *keep, elements)
-        .where(json_key_count("place") > 0)
-        .select(
-            "request_id",
-            *keep,
-            F.expr("position + 1 AS candidate_no"),
-            json_string("place", "$.id").alias("places_id"),
-            json_string("place", "$.displayName.text").alias("place_name"),
-            json_number("place", "$.rating").alias("rating"),
-            json_integer("place", "$.userRatingCount").alias("reviews_count"),
-            json_number("place", "$.location.latitude").alias("lat"),
-            json_number("place", "$.location.longitude").alias("lon"),
-        )
+        parse_response(searches.select(*call, "http_status", "body").where(SUCCEEDED).dropDuplicates(["request_id"]))
+        .selectExpr(*call, f"posexplode({json_array('document', '$.places')}) AS (position, place)")
+        .where(f"{json_is_present('place', '$.id')} OR {json_key_count('place')} > 0")
+        .selectExpr(*call, "position + 1 AS candidate_no", *(f"{value} AS {name}" for name, value in fields.items()))
     )
 
 
 def place_details(calls: DataFrame) -> DataFrame:
     """Add either `details` (address, contacts and point) or a `details_problem` to each details call."""
-    fields = {f"_{name}": json_string("document", f"$.{name}") for name in _DETAIL_TEXTS} | {
-        "_lat": json_number("document", "$.location.latitude"),
-        "_lon": json_number("document", "$.location.longitude"),
-        "_keys": json_key_count("document"),
+    fields = {name: json_string("document", f"$.{name}") for name in _DETAIL_TEXTS} | {
+        "lat": json_number("document", "$.location.latitude"),
+        "lon": json_number("document", "$.location.longitude"),
     }
+    problem = f"coalesce({_CALL_PROBLEM}, if({json_key_count('document')} = 0, 'the body is an empty object', NULL))"
     texts = ", ".join(f"nullif(_{name}, '') AS {name}" for name in _DETAIL_TEXTS)
+    details = f"if(details_problem IS NULL, struct({texts}, _lat AS lat, _lon AS lon), NULL)"
     return (
         parse_response(calls)
-        .withColumns(fields)
-        .selectExpr(
-            *calls.columns,
-            f"if(_keys > 0, struct({texts}, _lat AS lat, _lon AS lon), NULL) AS details",
-            f"coalesce({_CALL_PROBLEM}, if(_keys = 0, 'the body is an empty object', NULL)) AS details_problem",
-        )
+        .selectExpr("*", *(f"{value} AS _{name}" for name, value in fields.items()))
+        .selectExpr("*", f"if(_formatted_address IS NULL, {problem}, NULL) AS details_problem")
+        .selectExpr(*calls.columns, f"{details} AS details", "details_problem")
     )

@@ -21,7 +21,7 @@ checked AS (
     FROM parsed
 )
 SELECT request_id, run_date, requested_at, text_query, detail,
-    CASE WHEN detail IS NULL THEN 'matched' WHEN detail = 'no place was found' THEN 'no_match' ELSE 'error' END AS outcome,
+    if(detail IS NULL, 'matched', if(detail = 'no place was found', 'no_match', 'error')) AS outcome,
     CASE WHEN detail IS NULL THEN doc ->> '$.places[0].id' END AS places_id,
     CASE WHEN detail IS NULL THEN try_cast(doc ->> '$.places[0].rating' AS DOUBLE) END AS rating,
     CASE WHEN detail IS NULL THEN try_cast(doc ->> '$.places[0].userRatingCount' AS BIGINT) END AS reviews_count

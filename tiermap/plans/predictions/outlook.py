@@ -78,8 +78,9 @@ def predict_tier_drop(history: DataFrame, horizon_days: int = HORIZON_DAYS, rule
 
     The model is trained on the horizon that ends at the cutoff.
     """
-    standings = _standings_at_cutoffs(history, horizon_days, rules).withColumn("label", F.expr("if(ago = 2, dropped, NULL)"))
-    scored = with_probability(standings, DROP_FEATURES, keep=["provider_id", "tier", "dropped", "ago"])
+    standings = _standings_at_cutoffs(history, horizon_days, rules)
+    examples = standings.withColumn("label", F.expr("if(ago = 2, dropped, NULL)"))
+    scored = with_probability(examples, DROP_FEATURES, keep=["provider_id", "tier", "dropped", "ago"])
     return scored.where("ago = 1").drop("ago")
 
 

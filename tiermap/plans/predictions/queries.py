@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermap.plans.directory.queries import current_providers
+from tiermap.plans.inputs import current_providers
 from tiermap.plans.predictions import categories, matches, outlook
 from tiermap.sources.tables import read_table
 

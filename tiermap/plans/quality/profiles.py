@@ -11,9 +11,9 @@ def orphan_records(snapshots: DataFrame, history: DataFrame, locations: DataFram
 
     `last_listed` tells providers that left the directory from ids that were never in it.
     """
-    is_current = F.col("run_date") == newest_run_date(snapshots)
+    if_current = F.when(F.col("run_date") == newest_run_date(snapshots), "listing")
     sightings = (
-        snapshots.select("provider_id", F.when(is_current, "listing").alias("seen_in"), F.to_date("run_date").alias("listed"))
+        snapshots.select("provider_id", if_current.alias("seen_in"), F.to_date("run_date").alias("listed"))
         .union(history.selectExpr("provider_id", "'rating'", "NULL"))
         .union(locations.selectExpr("provider_id", "'location'", "NULL"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermap.plans.directory import locations
-from tiermap.plans.directory.queries import current_locations
+from tiermap.plans.inputs import current_locations
 from tiermap.plans.quality import archives, profiles
 from tiermap.sources.csv_records import split_files
 from tiermap.sources.lake import Lake

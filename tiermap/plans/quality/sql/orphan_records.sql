@@ -8,5 +8,6 @@ FULL JOIN (
     WHERE run_date = (SELECT max(run_date) FROM location_snapshots)
     GROUP BY ALL
 ) AS located USING (provider_id)
-LEFT JOIN (SELECT provider_id, max(run_date) AS last_listed FROM provider_snapshots GROUP BY ALL) AS ever USING (provider_id)
+LEFT JOIN (SELECT provider_id, max(run_date) AS last_listed FROM provider_snapshots GROUP BY ALL) AS ever
+    USING (provider_id)
 WHERE provider_id IS NOT NULL AND (listings IS NULL OR ratings IS NULL OR locations IS NULL)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermap.plans.directory.queries import current_providers
+from tiermap.plans.inputs import current_providers
 from tiermap.plans.ratings import series, signals, sketches, staleness
 from tiermap.sources.lake import Lake
 from tiermap.sources.tables import read_table, store

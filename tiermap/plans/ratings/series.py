@@ -52,7 +52,8 @@ def tier_transitions(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return (
         _with_previous_tier(daily_ratings(history, rules))
         .where("previous_tier IS NOT NULL")
-        .groupBy(*map(F.expr, ["trunc(fetched_at, 'month') AS month_start", "previous_tier AS from_tier", "tier AS to_tier"]))
+        .withColumnsRenamed({"previous_tier": "from_tier", "tier": "to_tier"})
+        .groupBy(F.trunc("fetched_at", "month").alias("month_start"), "from_tier", "to_tier")
         .agg(F.expr("count(*) AS pair_count"), F.expr("count(DISTINCT provider_id) AS provider_count"))
         .withColumn("share", F.expr("pair_count / sum(pair_count) OVER (PARTITION BY month_start, from_tier)"))
     )

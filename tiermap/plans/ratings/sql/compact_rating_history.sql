@@ -1,4 +1,5 @@
-SELECT provider_id, min(fetched_at) AS first_day, max(fetched_at) AS last_day, rating, reviews_count, count(*) AS day_count
+SELECT provider_id, min(fetched_at) AS first_day, max(fetched_at) AS last_day, rating, reviews_count,
+    count(*) AS day_count
 FROM (
     SELECT *,
         row_number() OVER (PARTITION BY provider_id ORDER BY fetched_at)

@@ -11,7 +11,8 @@ def refresh_queue(providers: DataFrame, history: DataFrame, max_age_days: int =
 
     `queue_no` puts those never rated first, then the longest unrated.
     """
-    listed = providers.where("provider_id IS NOT NULL").groupBy("provider_id").agg(F.expr("max(date(run_date)) AS today"))
+    identified = providers.where("provider_id IS NOT NULL")
+    listed = identified.groupBy("provider_id").agg(F.expr("max(date(run_date)) AS today"))
     fetched = history.groupBy("provider_id").agg(F.max("fetched_at").alias("last_fetched"))
     due = (
         listed.join(fetched, "provider_id", "left")

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tiermap.config import DEFAULT_RULES, RATINGS_SOURCE, Rules
 from tiermap.functions.dates import run_date_or_today
+from tiermap.operators.runs import current_run_date, one_run
 from tiermap.plans.directory.locations import coordinate_violations, report_violations, typed_locations
 from tiermap.plans.lookup.enrich import match_providers, normalize_ratings
 from tiermap.schemas import LOCATION_FILE, PARTITION_KEYS, RATING_FILE
 from tiermap.sources.catalog import create_layers, materialize, register_external_table
 from tiermap.sources.csv_tables import land_partition, land_partitions, scan_run
+from tiermap.sources.inbox import deliver_snapshots
 from tiermap.sources.lake import Lake
 from tiermap.sources.scratch import checkpoint
 from tiermap.sources.tables import store
@@ -35,6 +37,14 @@ def import_history(history: DataFrame, lake: Lake) -> None:
     land_partitions(history.hint("rebalance", *PARTITION_KEYS), lake.ratings, RATING_FILE)
 
 
+def prepare_lake(lake: Lake, snapshots: DataFrame, history: DataFrame) -> str:
+    """Start a lake from existing tables: land the history, deliver the newest snapshot and return its date."""
+    run_date = current_run_date(snapshots)
+    deliver_snapshots(one_run(snapshots, run_date), lake)
+    import_history(history, lake)
+    return run_date
+
+
 def backfill_ratings(
     lake: Lake, snapshots: DataFrame, search_log: DataFrame, run_dates: Collection[str], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiermap.operators.runs import current_run_date, one_run, run_dates
 from tiermap.plans.directory.queries import provider_map
-from tiermap.plans.lookup.queries import recorded_service
+from tiermap.plans.inputs import recorded_service
 from tiermap.plans.refresh import daily, export, landing, views
 from tiermap.schemas import LOCATION_FILE, TABLES, TYPED_LOCATION
 from tiermap.sources import catalog, inbox
@@ -17,19 +17,11 @@ from tiermap.sources.lake import Lake
 from tiermap.sources.tables import empty_table, read_table, table_path
 
 
-def prepare_lake(spark: SparkSession, data_dir: str, lake: Lake) -> str:
-    """Land the rating history, deliver the newest snapshot as the provider file and return its date."""
-    snapshots = read_table(spark, data_dir, "provider_snapshots")
-    run_date = current_run_date(snapshots)
-    inbox.deliver_snapshots(one_run(snapshots, run_date), lake)
-    landing.import_history(read_table(spark, data_dir, "rating_history"), lake)
-    return run_date
-
-
 def daily_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Run the whole job for the newest snapshot's date and return the exported map."""
     lake = Lake.at(spark, output)
-    run_date = prepare_lake(spark, data_dir, lake)
+    history = read_table(spark, data_dir, "rating_history")
+    run_date = landing.prepare_lake(lake, read_table(spark, data_dir, "provider_snapshots"), history)
     seed = read_table(spark, data_dir, "fallback_providers")
     daily.run_daily_refresh(lake, recorded_service(spark, data_dir), seed, run_date)
     return export.read_export(spark, lake, run_date)

@@ -38,7 +38,8 @@ def register_parquet_table(spark: SparkSession, table: str, path: str, layout: L
     fs = FileSystem(spark, path)
     keys = fs.partition_keys(path)
     partitioning = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(layout)}) USING parquet {partitioning} {_location(spark, path)}")
+    storage = f"USING parquet {partitioning} {_location(spark, path)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(layout)}) {storage}")
     if keys:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)

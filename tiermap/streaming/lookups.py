@@ -135,7 +135,7 @@ class SearchDetails(StreamJob):
         return (
             with_next_event(searches, details.withColumnRenamed("request_id", "event_id"), "places_id", minute)
             .withColumn("event", F.expr(f"if(event.at - at <= {self._max_wait // _MICROSECOND}, event, NULL)"))
-            .selectExpr("request_id", "places_id", "event.event_id AS detail_request_id", "(event.at - at) DIV 1000 AS wait_ms")
+            .selectExpr("*", "event.event_id AS detail_request_id", "(event.at - at) DIV 1000 AS wait_ms")
         )
 
     def result(self) -> DataFrame:

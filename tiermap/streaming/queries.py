@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermap.plans.directory.queries import current_locations, current_providers
+from tiermap.plans.inputs import current_locations, current_providers
 from tiermap.sources.scratch import scratch_folder
 from tiermap.streaming import lookups, ratings
 from tiermap.streaming.replay import replay

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiermap.config import DEFAULT_RULES, Rules
 from tiermap.operators.joins import join_skewed
 from tiermap.plans.directory.model import provider_map, with_tier
-from tiermap.plans.directory.recency import LATEST_RATING, STANDING, unpack_standing, without_nan
+from tiermap.plans.directory.recency import LATEST_RATING, best_standing, unpack_standing
 from tiermap.schemas import PROVIDER_MAP, text_columns
 from tiermap.sources.keyed_table import KeyedTable
 from tiermap.sources.scratch import cached
@@ -15,12 +15,11 @@ from tiermap.sources.tables import empty_table
 from tiermap.streaming.batch_log import BatchLog
 from tiermap.streaming.job import StreamJob
 
-ALERT = text_columns("provider_id", "run_date", "from_tier", "to_tier") | {"rating": "double", "reviews_count": "bigint"}
-
-
-def _best_per(ratings: DataFrame, *keys: str) -> DataFrame:
-    """The `standing` of the latest rating for each key, aggregated before the shuffle."""
-    return without_nan(ratings).groupBy(*keys).agg(F.expr(f"min({STANDING}) AS standing"))
+ALERT = {
+    **text_columns("provider_id", "run_date", "from_tier", "to_tier"),
+    "rating": "double",
+    "reviews_count": "bigint",
+}
 
 
 class LatestRatings(StreamJob):
@@ -34,7 +33,7 @@ class LatestRatings(StreamJob):
         self._latest = KeyedTable(spark, f"{folder}/latest_ratings", LATEST_RATING, ["provider_id"])
 
     def stream(self) -> DataFrame:
-        return unpack_standing(_best_per(self.arrivals("rating_history"), "provider_id"))
+        return unpack_standing(best_standing(self.arrivals("rating_history"), "provider_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._latest.upsert(batch)
@@ -103,10 +102,11 @@ class TierAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The stored standings have no run date, so they sort before the batch's runs.
-        steps = _best_per(self._standings.read().unionByName(batch, allowMissingColumns=True), "provider_id", "run_date")
+        known = self._standings.read().unionByName(batch, allowMissingColumns=True)
+        steps = best_standing(known, "provider_id", "run_date")
         by_run = "OVER (PARTITION BY provider_id ORDER BY run_date NULLS FIRST)"
-        standings = with_tier(unpack_standing(steps.withColumn("standing", F.expr(f"min(standing) {by_run}"))), self._rules)
-        compared = standings.selectExpr(
+        standings = unpack_standing(steps.withColumn("standing", F.expr(f"min(standing) {by_run}")))
+        compared = with_tier(standings, self._rules).selectExpr(
             "*", f"lag(tier) {by_run} AS from_tier", "tier AS to_tier", f"lead(run_date) {by_run} IS NULL AS is_last"
         )
         with cached(compared) as rows:

@@ -1,7 +1,6 @@
 """Bringing a new streaming job up to date from archived tables."""
 
 import math
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +26,10 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     """
     tables = {name: read_table(job.spark, data_dir, name) for name in job.inputs}
     dates = sorted({date for table in tables.values() for date in run_dates(table)})
-    groups = list(batched(dates, math.ceil(len(dates) / deliveries))) if dates else [()]
-    for number, group in enumerate(groups):
+    size = math.ceil(len(dates) / deliveries) or 1
+    for start in range(0, len(dates) or 1, size):
+        is_due = F.col("run_date").isin(dates[start : start + size])
         for name, table in tables.items():
-            deliver(table.where(F.col("run_date").isin(list(group))), job.inbox, name, f"replay-{number}")
+            deliver(table.where(is_due), job.inbox, name, f"replay-{start}")
         job.catch_up()
     return job.result()
