@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from importlib import import_module
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermap.config import Rules
@@ -43,6 +44,7 @@ def _service(spark: SparkSession, args: argparse.Namespace, responses_folder: st
     if args.logs:
         return recorded_service(spark, args.logs)
     module = import_module(args.fetchers)
+    cloudpickle.register_pickle_by_value(module)
     fetchers = module.fetch_search, getattr(module, "fetch_details", None)
     limits = CallLimits(args.call_tasks, args.calls_per_task)
     return LiveService(responses_folder, os.environ.get(ACCESS_KEY_VARIABLE), *fetchers, limits)

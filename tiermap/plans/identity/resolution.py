@@ -84,7 +84,8 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     """Pairs `id_a` and `id_b` that share a trait, with the shared traits that are `rare` enough to identify.
 
     The few holders of a rare value are all compared. The holders of a crowded one, such as the
-    address of a medical building, are each compared with the first holder of the same name.
+    address of a medical building, are each compared with the first holder of the same name, of the
+    same first word and of the same other words: a typo leaves one of these intact.
     """
     keys = ["trait", "value"]
     traits = profiles.unpivot(["provider_id", "name"], list(_BLOCKING_TRAITS), *keys).where("value IS NOT NULL")
@@ -96,7 +97,8 @@ def _candidates(profiles: DataFrame) -> DataFrame:
         .selectExpr("trait", "holders", "posexplode(holders) AS (position, id_b)")
         .selectExpr("explode(slice(holders, 1, position)) AS id_a", "id_b", "trait")
     )
-    crowded = shared.where(f"count > {MAX_HOLDERS}")
+    name_keys = "explode(array(name, substring_index(name, ' ', 1), substr(name, instr(name, ' '))))"
+    crowded = shared.where(f"count > {MAX_HOLDERS}").selectExpr(*keys, "provider_id", f"{name_keys} AS name")
     namesakes = crowded.groupBy(*keys, "name").agg(F.min("provider_id").alias("id_a"))
     in_crowds = join_skewed(crowded, namesakes, [*keys, "name"]).selectExpr("id_a", "provider_id AS id_b", "NULL")
     pairs = among_few.union(in_crowds).where("id_a < id_b")

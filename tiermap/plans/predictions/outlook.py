@@ -20,15 +20,15 @@ HORIZON_DAYS = 56
 # floor and fades with the headroom above it, measured against how much the rating has wandered.
 _RISK = "1 / (1 + exp(least(({} - floor + 0.05) / (coalesce(spread, 0) / 2 + 0.03), 30)))"
 DROP_FEATURES = {
-    "is_gold": "tier = 'Gold'",
-    "headroom": "least(rating, 5) - floor",
-    "risk_now": _RISK.format("rating"),
+    "closeness": "exp((floor - least(rating, 5) - 0.05) / (2 * coalesce(spread, 0) + 0.1))",
     "risk_at_mean": _RISK.format("mean_rating"),
     "risk_at_lowest": _RISK.format("min_rating"),
-    "risk_on_trend": _RISK.format("rating + 28 * coalesce(recent_slope, 0)"),
-    "spread": "spread",
-    "share_of_days_lower": "days_lower / day_count",
-    "share_of_days_incomplete": "days_incomplete / day_count",
+    "risk_on_trend": _RISK.format("least(rating, 5) + 28 * coalesce(recent_slope, 0)"),
+    # The last reading may be a stray match of a better business.
+    "risk_at_recent_lowest": _RISK.format("recent_min_rating"),
+    "was_short_of_reviews": "was_short_of_reviews",
+    # A high rating falls to Bronze as soon as its review count goes missing.
+    "needs_review_count": "needs_review_count",
 }
 
 
@@ -45,30 +45,30 @@ def _standings_at_cutoffs(history: DataFrame, horizon_days: int, rules: Rules) -
         .selectExpr("*", f"datediff(fetched_at, newest_run) + ago * {horizon_days} AS day")
         .where(f"ago = 1 OR day <= {horizon_days}")
     )
-    known, usable = "FILTER (WHERE day <= 0)", f"FILTER (WHERE day <= 0 AND {ON_STAR_SCALE})"
+    ever = f"FILTER (WHERE day <= 0 AND {ON_STAR_SCALE})"
+    recently = f"FILTER (WHERE day BETWEEN -28 AND 0 AND {ON_STAR_SCALE})"
     figures = [
-        f"max_by(struct(tier, rank, rating), day) {known} AS last",
+        "max_by(rank, day) FILTER (WHERE day <= 0) AS rank",
+        "max_by(rating, day) FILTER (WHERE day <= 0) AS rating",
         "max_by(rank, day) FILTER (WHERE day > 0) AS final_rank",
-        f"count(*) {known} AS day_count",
-        f"count_if(rank > 1) {known} AS days_below_gold",
-        f"count_if(rank > 2) {known} AS days_below_silver",
-        f"count_if(rating IS NULL OR reviews_count IS NULL) {known} AS days_incomplete",
-        f"avg(rating) {usable} AS mean_rating",
-        f"min(rating) {usable} AS min_rating",
-        f"stddev_pop(rating) {usable} AS spread",
-        f"regr_slope(rating, day) FILTER (WHERE day BETWEEN -35 AND 0 AND {ON_STAR_SCALE}) AS recent_slope",
+        f"avg(rating) {ever} AS mean_rating",
+        f"min(rating) {ever} AS min_rating",
+        f"stddev_pop(rating) {ever} AS spread",
+        f"min(rating) {recently} AS recent_min_rating",
+        f"min(reviews_count) {recently} AS recent_min_reviews",
+        f"regr_slope(rating, day) {recently} AS recent_slope",
     ]
     return (
         days.groupBy("provider_id", "ago")
         .agg(*map(F.expr, figures))
-        .where("last.tier != 'Bronze' AND final_rank IS NOT NULL")
+        .where("rank < 3 AND final_rank IS NOT NULL")
         .selectExpr(
             "*",
-            "last.tier",
-            "last.rating",
-            "final_rank > last.rank AS dropped",
-            f"if(last.tier = 'Gold', {rules.gold_rating}D, {rules.silver_rating}D) AS floor",
-            "if(last.tier = 'Gold', days_below_gold, days_below_silver) AS days_lower",
+            "if(rank = 1, 'Gold', 'Silver') AS tier",
+            "final_rank > rank AS dropped",
+            f"if(rank = 1, {rules.gold_rating}D, {rules.silver_rating}D) AS floor",
+            f"rank = 1 AND recent_min_reviews < {rules.gold_reviews} AS was_short_of_reviews",
+            f"rating >= {rules.gold_rating}D AS needs_review_count",
         )
     )
 

@@ -22,28 +22,23 @@ def create_layers(spark: SparkSession, lake: Lake) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database(layer)} {_location(spark, lake.warehouse(layer))}")
 
 
+def _register(spark: SparkSession, table: str, path: str, layout: Layout, storage: str) -> DataFrame:
+    # The partitions are left for Spark to discover from the folders. Partitions tracked by the
+    # catalog would need a repair after every landing, and would be read without the file name filter.
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(layout)}) USING {storage} {_location(spark, path)}")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def register_external_table(spark: SparkSession, table: str, root: str, layout: Layout) -> DataFrame:
     """Create the table over landed CSV partitions if it is absent, and make it show the current files."""
     options = ", ".join(f"{name} '{value}'" for name, value in READ_OPTIONS.items())
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({ddl({**layout, **PARTITION_KEYS})}) USING csv OPTIONS ({options}) "
-        f"PARTITIONED BY ({', '.join(PARTITION_KEYS)}) {_location(spark, root)}"
-    )
-    spark.catalog.recoverPartitions(table)
-    return spark.table(table)
+    return _register(spark, table, root, {**layout, **PARTITION_KEYS}, f"csv OPTIONS ({options})")
 
 
 def register_parquet_table(spark: SparkSession, table: str, path: str, layout: Layout) -> DataFrame:
     """Give existing Parquet data a table name without copying it, and make it show the current files."""
-    fs = FileSystem(spark, path)
-    keys = fs.partition_keys(path)
-    partitioning = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
-    storage = f"USING parquet {partitioning} {_location(spark, path)}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(layout)}) {storage}")
-    if keys:
-        spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return _register(spark, table, path, layout, "parquet")
 
 
 def materialize(rows: DataFrame, lake: Lake, layer: str, name: str) -> DataFrame:

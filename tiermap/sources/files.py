@@ -40,10 +40,9 @@ class FileSystem:
         for position in reversed(positions) if reverse else positions:
             yield found[position].getPath().toString()
 
-    def partition_keys(self, root: str) -> list[str]:
-        """The keys of the `key=value` folders below `root`, outermost first."""
-        first = next(self.glob(f"{escape_glob(root)}/*=*"), None)
-        return [first.rpartition("/")[2].partition("=")[0], *self.partition_keys(first)] if first else []
+    def ensure_folder(self, path: str) -> None:
+        """Create a folder and its parents where they are absent."""
+        self._fs.mkdirs(self._path(path))
 
     def write_text(self, path: str, text: str = "") -> None:
         """Create a small file, failing if it exists."""
@@ -90,7 +89,7 @@ class FileSystem:
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new folder under `parent` that readers ignore, removed with its contents on exit."""
         folder = f"{parent}/_staging-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        self.ensure_folder(folder)
         try:
             yield folder
         finally:
@@ -99,6 +98,6 @@ class FileSystem:
     def session_folder(self, parent: str, label: str) -> str:
         """A new folder under `parent`, removed with its contents when the application ends."""
         folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        self.ensure_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder

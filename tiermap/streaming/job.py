@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tiermap.schemas import TABLES, ddl
+from tiermap.sources.files import FileSystem
 
 
 class StreamJob(ABC):
@@ -38,8 +39,10 @@ class StreamJob(ABC):
 
     def arrivals(self, table: str) -> DataFrame:
         """The rows arriving for one of the job's inputs, with that table's declared schema."""
+        folder = f"{self.inbox}/{table}"
+        FileSystem(self.spark, folder).ensure_folder(folder)
         reader = self.spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.inbox}/{table}")
+        return reader.parquet(folder)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute'; without one, stop after those now there."""
