@@ -15,6 +15,7 @@ from tiermap.errors import DataQualityError
 from tiermap.plans.quality import archives, queries
 from tiermap.schemas import LOCATION_FILE, PROVIDER_FILE
 from tiermap.sources.csv_records import read_records
+from tiermap.sources.lake import Lake
 
 # Deliberately damaged files, made up for the test.
 DAMAGED_FILES = [
@@ -112,14 +113,15 @@ def test_folder_of_ratings_with_quarantine_and_strict_mode(spark, tmp_path):
     for path, _, text in DAMAGED_FILES:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(text.encode())
-    records = read_records(spark, f"{tmp_path}/bronze/ratings")
+    lake = Lake(str(tmp_path))
+    records = read_records(spark, lake.ratings)
     good, _ = expected_ratings(write_tables(tmp_path, csv_files=DAMAGED_FILES))
 
-    assert_rows(archives.rating_rows(records, f"{tmp_path}/quarantine"), good)
-    reasons = spark.read.parquet(f"{tmp_path}/quarantine").groupBy("reason").count()
+    assert_rows(archives.rating_rows(records, lake), good)
+    reasons = spark.read.parquet(lake.quarantine("rating_records")).groupBy("reason").count()
     assert_rows(reasons, [("bad_rating", 2), ("bad_reviews_count", 1), ("bad_fetched_at", 1), ("field_count", 3)])
     with pytest.raises(DataQualityError, match="7 malformed"):
-        archives.rating_rows(records, f"{tmp_path}/quarantine", strict=True)
+        archives.rating_rows(records, lake, strict=True)
 
 
 def test_inferred_schemas(spark, data_dir):

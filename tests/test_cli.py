@@ -6,7 +6,6 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tiermap.cli import ACCESS_KEY_VARIABLE, main
-from tiermap.errors import DataQualityError
 from tiermap.operators.runs import current_run_date
 from tiermap.plans.inputs import current_providers
 from tiermap.schemas import PROVIDER_FILE
@@ -41,8 +40,9 @@ def test_refresh_with_live_fetchers(spark, tmp_path, monkeypatch, capsys):
         run(*command)
     # A made-up key, which the fetchers above ignore.
     monkeypatch.setenv(ACCESS_KEY_VARIABLE, "made-up")
-    with pytest.raises(DataQualityError):
+    with pytest.raises(FileNotFoundError, match="no seed"):
         run(*command, "2025-01-06")
+    assert not (tmp_path / "lake").exists()
 
     run(*command, "--seed", tmp_path / "seed.csv", "--rules", '{"gold_rating": 3.5}')
     report = json.loads(capsys.readouterr().out)

@@ -11,10 +11,12 @@ from tests.support import assert_rows, frame, miles_between, rows_of
 from tiermap.errors import DataQualityError
 from tiermap.functions.geo import chord
 from tiermap.operators.cells import CellPairs, Effort, as_sites
+from tiermap.operators.kmeans import spherical_kmeans
 from tiermap.operators.polygons import with_containing_polygon
 from tiermap.plans.directory.queries import provider_geo
 from tiermap.plans.geo import neighbours, queries
 from tiermap.plans.geo.markets import export_market_directories
+from tiermap.sources.lake import Lake
 from tiermap.sources.tables import read_table
 
 PROVIDER = {
@@ -159,11 +161,20 @@ def test_center_placement(spark, request, folder):
     assert_rows(queries.search_center_placement(spark, data_dir), expected)
 
 
+def test_centers_too_many_to_broadcast_are_placed_alike(spark, providers):
+    points = frame(spark, PROVIDER, providers)
+    starts = [(4, 45.5, -93.0), (3, 45.5, -93.0), (2, 44.0, -93.0), (1, 20.0, -170.0), (0, -80.0, 0.0)]
+    centers = frame(spark, {"center_id": "bigint", "lat": "double", "lon": "double"}, starts)
+    joined = spherical_kmeans(points, centers, 2, 50_000, max_broadcast=4)
+    assert_rows(joined, rows_of(spherical_kmeans(points, centers, 2, 50_000)))
+
+
 def test_market_export_drops_markets_that_are_gone(spark, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    lake = Lake(str(tmp_path))
     for rows in ([(1, "p1"), (2, "p1")], [(2, "p2")]):
-        export_market_directories(frame(spark, {"center_id": "bigint", "provider_id": "string"}, rows), str(tmp_path))
-    files = {path.parent.name: path.read_text() for path in tmp_path.glob("*/*.csv")}
+        export_market_directories(frame(spark, {"center_id": "bigint", "provider_id": "string"}, rows), lake)
+    files = {path.parent.name: path.read_text() for path in tmp_path.rglob("*.csv")}
     assert files == {"center_id=2": "provider_id\np2\n"}
 
 

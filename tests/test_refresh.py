@@ -69,7 +69,7 @@ def exported(spark, lake, run_date):
 def test_two_days_and_a_rerun(spark, lake, service, seed):
     for day in (MONDAY, TUESDAY, TUESDAY):
         hand_in(lake, day)
-        report = run_daily_refresh(lake, service, seed, day)
+        report = run_daily_refresh(spark, lake, service, day, seed=seed)
 
     assert (report.map_rows, report.failed_searches, report.failed_details) == (2, 1, 0)
     assert_rows(exported(spark, lake, MONDAY), [("p1", "612-555-0100", "Silver", True), ("p2", "own", "Gold", True)])
@@ -86,32 +86,35 @@ def test_two_days_and_a_rerun(spark, lake, service, seed):
 def test_stopped_run_exports_nothing_and_restarts_cleanly(spark, lake, service, seed):
     hand_in(lake, MONDAY)
     with pytest.raises(ValueError, match="detail_log"):
-        run_daily_refresh(lake, replace(service, detail_log=None), seed, MONDAY)
+        run_daily_refresh(spark, lake, replace(service, detail_log=None), MONDAY, seed=seed)
     assert_rows(stored_row_counts(spark, lake, MONDAY).select("artifact", "row_count"), [("ratings", 2)])
 
-    run_daily_refresh(lake, service, seed, MONDAY)
+    run_daily_refresh(spark, lake, service, MONDAY, seed=seed)
     counts = stored_row_counts(spark, lake, MONDAY).select("artifact", "row_count")
     assert_rows(counts, [("ratings", 2), ("locations", 2), ("export", 2)])
 
 
 def test_seeded_run_with_other_rules_then_an_empty_file(spark, lake, service, seed, caplog):
     rules = Rules(gold_rating=3.5, center_lat=47.0, radius_mi=200)
-    run_daily_refresh(lake, service, seed, MONDAY, rules=rules, single_file=False)
+    run_daily_refresh(spark, lake, service, MONDAY, seed=seed, rules=rules, single_file=False)
     assert "writing the seed" in caplog.text
     assert_rows(exported(spark, lake, MONDAY), [("s1", "612-555-0100", "Gold", True)])
     assert_rows(spark.table(view_name(lake, "provider_map_v")), rows_of(read_export(spark, lake, MONDAY)))
 
     hand_in(lake, TUESDAY, "provider_id\n")
     with pytest.raises(DataQualityError):
-        run_daily_refresh(lake, service, seed, TUESDAY)
+        run_daily_refresh(spark, lake, service, TUESDAY, seed=seed)
     assert not Path(lake.export(TUESDAY)).parent.exists()
     assert spark.table(lake.table("gold", "provider_map")).count() == 1
 
 
-def test_late_provider_file_takes_over_from_the_seed(lake, seed):
-    assert_rows(scan_snapshot_or_seed(lake, [MONDAY], seed).select("provider_id", "seeded"), [("s1", True)])
+def test_late_provider_file_takes_over_from_the_seed(spark, lake, seed):
+    def resolved():
+        return scan_snapshot_or_seed(spark, lake, [MONDAY], seed).select("provider_id", "seeded")
+
+    assert_rows(resolved(), [("s1", True)])
     hand_in(lake, MONDAY, "provider_id\np1\n")
-    assert_rows(scan_snapshot_or_seed(lake, [MONDAY], seed).select("provider_id", "seeded"), [("p1", False)])
+    assert_rows(resolved(), [("p1", False)])
 
 
 def test_strict_load_keeps_the_previous_locations(spark, lake):

@@ -25,7 +25,7 @@ from tiermap.session import build_session
 from tiermap.sources.csv_records import read_records, scan_csv
 from tiermap.sources.lake import Lake
 from tiermap.sources.places import CallLimits, LiveService, PlacesService
-from tiermap.sources.tables import empty_table, read_table
+from tiermap.sources.tables import read_table
 from tiermap.streaming import lookups, ratings
 
 ACCESS_KEY_VARIABLE = "PLACES_ACCESS_KEY"
@@ -61,9 +61,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole job for one date: look up, land, publish and export."""
     lake = Lake(args.lake, args.name)
     service = _service(spark, args, lake.responses)
-    seed = scan_csv(spark, args.seed, PROVIDER_FILE) if args.seed else empty_table(spark, PROVIDER_FILE)
-    options = {"rules": args.rules, "strict": args.strict, "single_file": not args.parts}
-    print(json.dumps(asdict(run_daily_refresh(lake, service, seed, args.run_date, **options))))
+    seed = scan_csv(spark, args.seed, PROVIDER_FILE) if args.seed else None
+    options = {"seed": seed, "rules": args.rules, "strict": args.strict, "single_file": not args.parts}
+    print(json.dumps(asdict(run_daily_refresh(spark, lake, service, args.run_date, **options))))
 
 
 def _ratings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,8 +88,7 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read a folder of raw CSV files as a table, or infer their column types."""
     records = read_records(spark, args.folder)
     if args.kind == "ratings":
-        quarantine = args.quarantine or Lake.at(spark, None).quarantine("rating_records")
-        _hand_over(archives.rating_rows(records, quarantine, args.strict), args)
+        _hand_over(archives.rating_rows(records, Lake.at(spark, args.lake), args.strict), args)
     else:
         readers = {"providers": archives.provider_rows, "locations": archives.location_rows}
         _hand_over(readers.get(args.kind, archives.infer_schemas)(records), args)
@@ -174,7 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("scan", _scan, _add_save_option)
     command.add_argument("kind", choices=["providers", "ratings", "locations", "schemas"])
     command.add_argument("folder")
-    command.add_argument("--quarantine", help="where to keep malformed ratings records")
+    command.add_argument("--lake", help="the lake whose quarantine keeps malformed ratings records")
     command.add_argument("--strict", action="store_true", help="fail on malformed ratings records")
 
     command = add("stream", _stream)

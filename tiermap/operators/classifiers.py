@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tiermap.operators.joins import join_skewed
 from tiermap.sources.scratch import checkpoint
 
-# Log-odds are added up as integers in this unit, so that the order of the rows cannot change a sum.
-_LOG_UNIT = 1e9
+# Scores are scaled by this and added up as integers, so that the order of the rows cannot change a sum.
+_UNIT = 1e9
 
 
 def with_probability(
@@ -44,25 +44,30 @@ def leave_one_out_bayes(documents: DataFrame, smoothing: float = 20.0) -> DataFr
     exactly the model trained without it. A token's label shares are shrunk towards the overall ones
     by `smoothing` imaginary documents, which keeps rare tokens from outvoting common ones.
     """
-    # Every document holds the empty token, so its counts are the sizes of the classes.
+    labelled = documents.where("label IS NOT NULL").withColumnRenamed("label", "candidate")
+    class_sizes = labelled.groupBy("candidate").agg(F.expr("count(*) AS class_size"))
+    counts = labelled.selectExpr("candidate", "explode(tokens) AS token").groupBy("token", "candidate").count()
+    # A document is scored only for the classes that share a token with it. Of the others only the
+    # largest could win, so the two largest are offered to every document under the empty token.
+    defaults = class_sizes.orderBy(F.desc("class_size"), "candidate").limit(2).withColumn("token", F.lit(""))
+    model = join_skewed(counts, class_sizes, ["candidate"]).unionByName(defaults, allowMissingColumns=True)
+
     tokens = documents.selectExpr("id", "label", "explode(array_append(tokens, '')) AS token")
-    counts = tokens.where("label IS NOT NULL").groupBy("token", F.col("label").alias("candidate")).count()
-    class_sizes = documents.groupBy(F.col("label").alias("candidate")).agg(F.expr("count(*) AS class_size"))
-    model = join_skewed(counts, class_sizes, ["candidate"]).withColumn(
-        "labelled", documents.selectExpr("count(label)").scalar()
-    )
-    own = "int(label <=> candidate)"
-    prior = f"((class_size - {own}) / (labelled - int(label IS NOT NULL)))"
-    evidence = f"if(token = '', ln({prior}), ln(1 + (count - {own}) / ({smoothing} * {prior})))"
-    return (
+    others = f"({labelled.count()} - int(label IS NOT NULL))"
+    weight = f"ln(1 + (count - int(label <=> candidate)) * {others} / ({smoothing}D * prior))"
+    scores = (
         join_skewed(tokens, model, ["token"])
-        .where(f"count > {own}")
-        .groupBy("id", "candidate")
-        .agg(F.expr(f"sum(bigint({evidence} * {_LOG_UNIT}D)) / {_LOG_UNIT}D AS score"))
-        .withColumn("odds", F.expr(f"bigint(exp(score - max(score) OVER (PARTITION BY id)) * {_LOG_UNIT}D)"))
-        .groupBy("id")
-        .agg(
-            F.expr("min_by(candidate, struct(-score, candidate)) AS predicted"),
-            F.expr("max(odds) / sum(odds) AS confidence"),
-        )
+        .withColumn("prior", F.expr("class_size - int(label <=> candidate)"))
+        .where("prior > 0")
+        .groupBy("id", "label", "candidate", "prior")
+        .agg(F.expr(f"coalesce(sum(bigint({weight} * {_UNIT}D)), 0) / {_UNIT}D AS evidence"))
+        .selectExpr("*", "ln(prior) + evidence AS score")
+        .selectExpr("*", "max(score) OVER (PARTITION BY id) AS best")
+    )
+    with_evidence = f"sum(if(evidence > 0, bigint(exp(score - best) * {_UNIT}D), 0)) / {_UNIT}D"
+    without_evidence = f"({others} - sum(if(evidence > 0, prior, 0))) * exp(-best)"
+    decided = scores.groupBy("id", "label", "best").agg(
+        F.expr("min(candidate) FILTER (WHERE score = best) AS predicted"),
+        F.expr(f"least(1 / ({with_evidence} + {without_evidence}), 1D) AS confidence"),
     )
+    return decided.drop("label", "best")

@@ -1,24 +1,27 @@
 """Spherical k-means from given starting centres, which Spark's DataFrame k-means does not accept."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tiermap.functions.geo import chord, unit_vector
-from tiermap.sources.scratch import checkpoint
-
-# The centres are the model, which every task holds. This many take about 2 MB.
-MAX_CENTERS = 100_000
+from tiermap.functions.geo import EARTH_RADIUS_M, chord, unit_vector
+from tiermap.operators.cells import as_sites
+from tiermap.operators.proximity import nearest_candidates
+from tiermap.operators.ranking import first_per_key
+from tiermap.sources.scratch import scratch_table
 
 _DISTANCES_AT_ONCE = 1_000_000
-_TOTALS = ("x", "y", "z", "points", "covered")
+_TOTALS = ("x", "y", "z", "point_count", "covered_count")
+_DIRECTION = {"lat": "degrees(atan2(z, hypot(x, y)))", "lon": "degrees(atan2(y, x))"}
 
 
-def _assign(points: DataFrame, centers: np.ndarray, reach: float) -> np.ndarray:
-    """For each centre, the `_TOTALS` of the weighted points nearest to it. The first centre wins a tie."""
+def _totals_in_tasks(sites: DataFrame, centers: np.ndarray, reach: float) -> np.ndarray:
+    """For each centre, the `_TOTALS` of the sites nearest to it. The first centre wins a tie."""
     step = max(1, _DISTANCES_AT_ONCE // len(centers))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -30,45 +33,69 @@ def _assign(points: DataFrame, centers: np.ndarray, reach: float) -> np.ndarray:
                 is_covered = squared.min(axis=1) <= reach * reach
                 shares = np.column_stack([vectors * weights[:, None], weights, weights * is_covered])
                 np.add.at(totals, squared.argmin(axis=1), shares)
-        yield pd.DataFrame(totals, columns=_TOTALS).reset_index(names="center").query("points > 0")
+        yield pd.DataFrame(totals, columns=_TOTALS).reset_index(names="center").query("point_count > 0")
 
-    partial = points.mapInPandas(add_up, "center bigint, " + ", ".join(f"{name} double" for name in _TOTALS))
+    schema = "center bigint, " + ", ".join(f"{name} double" for name in _TOTALS)
+    partial = sites.select(*"xyz", "count").mapInPandas(add_up, schema)
     totals = np.zeros((len(centers), len(_TOTALS)))
     for center, *sums in partial.groupBy("center").sum(*_TOTALS).collect():
         totals[center] = sums
     return totals
 
 
-def spherical_kmeans(points: DataFrame, centers: DataFrame, iterations: int, cover_radius_m: float) -> DataFrame:
-    """Move each centre to the mean direction of its nearest points, `iterations` times over.
-
-    Both inputs have `lat` and `lon`, and the centres a `center_id`, the smallest of which wins a
-    tie. A centre without points stays. The result has the final centres, the `point_count` of each
-    and the `covered_count` of those points within the radius.
-    """
-    start = centers.withColumns(unit_vector()).select("center_id", *"xyz").limit(MAX_CENTERS + 1).collect()
-    if len(start) > MAX_CENTERS:
-        raise ValueError(f"k-means takes at most {MAX_CENTERS} centres; place them region by region")
-    start.sort()
-    vectors = np.array([row[1:] for row in start]).reshape(-1, 3)
-    totals = np.zeros((len(start), len(_TOTALS)))
-    if start:
-        weighted = checkpoint(points.groupBy("lat", "lon").count().withColumns(unit_vector()).select(*"xyz", "count"))
-        totals = _assign(weighted, vectors, chord(cover_radius_m))
+def _place_few(sites: DataFrame, centers: list[Row], iterations: int, cover_radius_m: float) -> DataFrame:
+    """Send the centres to every task, so that an iteration shuffles nothing but their totals."""
+    vectors = np.array([(row.x, row.y, row.z) for row in centers])
+    totals = _totals_in_tasks(sites, vectors, chord(cover_radius_m))
     for _ in range(iterations):
         lengths = np.linalg.norm(totals[:, :3], axis=1, keepdims=True)
         moved = np.divide(totals[:, :3], lengths, out=vectors.copy(), where=lengths > 0)
         if np.array_equal(moved, vectors):
             break
         vectors = moved
-        totals = _assign(weighted, vectors, chord(cover_radius_m))
-
-    x, y, z = vectors.T
-    result = {
-        "center_id": pa.array([row.center_id for row in start], pa.int64()),
-        "lat": np.degrees(np.arctan2(z, np.hypot(x, y))),
-        "lon": np.degrees(np.arctan2(y, x)),
-        "point_count": totals[:, 3].astype(np.int64),
-        "covered_count": totals[:, 4].astype(np.int64),
-    }
-    return points.sparkSession.createDataFrame(pa.table(result))
+        totals = _totals_in_tasks(sites, vectors, chord(cover_radius_m))
+    columns = {"center_id": [row.center_id for row in centers], **dict(zip(_TOTALS, [*vectors.T, *totals.T[3:]]))}
+    placed = sites.sparkSession.createDataFrame(pa.table(columns))
+    return placed.withColumns({name: F.expr(direction) for name, direction in _DIRECTION.items()})
+
+
+def _place_many(sites: DataFrame, centers: DataFrame, iterations: int, cover_radius_m: float) -> DataFrame:
+    """Keep the centres in a table, and find each site's by a nearest-neighbour join."""
+    sums = [
+        *(f"sum({axis} * count) AS {axis}" for axis in "xyz"),
+        "sum(count) AS point_count",
+        f"sum(if(distance_m <= {cover_radius_m}, count, 0)) AS covered_count",
+    ]
+
+    def with_totals(current: DataFrame) -> DataFrame:
+        targets = as_sites(current.withColumn("layer", F.lit(0)))
+        candidates = nearest_candidates(sites, targets, 1, radius_m=math.pi * EARTH_RADIUS_M, tolerance_m=0)
+        flat = candidates.select("asker.*", "target.center_id", "distance_m")
+        totals = first_per_key(flat, ["site"], ["distance_m", "center_id"]).groupBy("center_id").agg(*map(F.expr, sums))
+        return current.join(totals, "center_id", "left")
+
+    moved = [f"if(x * x + y * y + z * z > 0, {direction}, {name}) AS {name}" for name, direction in _DIRECTION.items()]
+    for _ in range(iterations):
+        centers = scratch_table(with_totals(centers).selectExpr("center_id", *moved), "centers")
+    return with_totals(centers)
+
+
+def spherical_kmeans(
+    points: DataFrame, centers: DataFrame, iterations: int, cover_radius_m: float, max_broadcast: int = 10_000
+) -> DataFrame:
+    """Move each centre to the mean direction of its nearest points, `iterations` times over.
+
+    Both inputs have `lat` and `lon`, and the centres a `center_id`, the smallest of which wins a
+    tie. A centre without points stays. The result has the final centres, the `point_count` of each
+    and the `covered_count` of those points within the radius. Up to `max_broadcast` centres are
+    broadcast; more are joined.
+    """
+    centers = centers.select("center_id", "lat", "lon")
+    sites = as_sites(points.groupBy("lat", "lon").count().withColumn("layer", F.lit(0)))
+    first = sorted(centers.withColumns(unit_vector()).take(max_broadcast + 1))
+    if 0 < len(first) <= max_broadcast:
+        placed = _place_few(sites, first, iterations, cover_radius_m)
+    else:
+        placed = _place_many(sites, centers, iterations if first else 0, cover_radius_m)
+    counts = [f"bigint(coalesce({name}, 0)) AS {name}" for name in ("point_count", "covered_count")]
+    return placed.selectExpr("center_id", "lat", "lon", *counts)

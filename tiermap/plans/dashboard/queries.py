@@ -31,6 +31,11 @@ def top_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.top_providers(deduplicated_map(spark, data_dir))
 
 
+def gold_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each provider below Gold lacks to get there."""
+    return selections.gold_shortfalls(tiered_directory(spark, data_dir))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of providers from every category and tier."""
     return selections.audit_sample(tiered_directory(spark, data_dir))

@@ -1,8 +1,9 @@
-"""Short lists of providers: the best of each category, and a sample for checking by hand."""
+"""Lists of providers: the best of each category, those short of Gold, and a sample for checking by hand."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermap.config import DEFAULT_RULES, Rules
 from tiermap.functions.text import category_key
 from tiermap.functions.tiers import tier_rank
 from tiermap.operators.ranking import top_per_key
@@ -19,6 +20,31 @@ def top_providers(providers: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def gold_shortfalls(directory: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Why each provider below Gold is there, and the stars and reviews that it lacks; null if unknown.
+
+    'unknown_reviews' marks the well rated providers that are Bronze only for want of a review count.
+    """
+    reason = """CASE
+        WHEN stars_needed IS NULL THEN 'unrated'
+        WHEN stars_needed > 0 THEN if(reviews_needed > 0, 'rating_and_reviews', 'rating')
+        ELSE if(reviews_needed IS NULL, 'unknown_reviews', 'reviews')
+    END"""
+    lacking_stars, lacking_reviews = f"{rules.gold_rating}D - rating", f"{rules.gold_reviews} - reviews_count"
+    return (
+        directory.where("provider_id IS NOT NULL AND tier != 'Gold'")
+        .selectExpr("provider_id", "tier", "rating", "if(reviews_count < 0, 0, reviews_count) AS reviews_count")
+        .distinct()
+        .selectExpr(
+            "provider_id",
+            "tier",
+            f"if({lacking_stars} < 0, 0, {lacking_stars}) AS stars_needed",
+            f"if({lacking_reviews} < 0, 0, {lacking_reviews}) AS reviews_needed",
+        )
+        .withColumn("reason", F.expr(reason))
+    )
+
+
 def audit_sample(directory: DataFrame, per_stratum: int = 20, salt: str = "audit:") -> DataFrame:
     """A sample of providers from every category and tier, with weights that add up to each stratum's size.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermap.config import DEFAULT_RULES, Rules
+from tiermap.functions.tiers import tier_rank
 from tiermap.operators.joins import join_skewed, left_join_many
 from tiermap.operators.runs import run_dates, with_run_labels
 from tiermap.plans.directory.locations import filter_located, with_distance
@@ -54,3 +55,35 @@ def provider_map_as_of(
     placed = left_join_many(listed, _geo_as_of(locations, dates, rules), _KEYS)
     rated = join_skewed(placed, _ratings_as_of(history, listed, dates), _KEYS, "left")
     return finish_map(rated, rules).select("as_of", *PROVIDER_MAP)
+
+
+def map_changes(dated_maps: DataFrame, dates: list[str]) -> DataFrame:
+    """What users of the map saw change on each date, among providers also listed on the date before.
+
+    A sudden jump in any count is a reason to look at a run before publishing it. A provider with
+    several map rows counts as located, or as nearby, if any of them is.
+    """
+    state = F.struct(
+        F.min(tier_rank(F.col("tier"))).alias("rank"),
+        F.expr("any(lat IS NOT NULL) AS is_located"),
+        F.expr("any(within_35_miles) AS is_nearby"),
+    )
+    identified = dated_maps.where("provider_id IS NOT NULL")
+    states = identified.groupBy("provider_id", F.col("as_of").alias("run_date")).agg(state.alias("now"))
+    in_order = "OVER (PARTITION BY provider_id ORDER BY run_date)"
+    changes = {
+        "promoted": "now.rank < before.rank",
+        "demoted": "now.rank > before.rank",
+        "newly_located": "now.is_located > before.is_located",
+        "lost_location": "now.is_located < before.is_located",
+        "entered_radius": "now.is_nearby > before.is_nearby",
+        "left_radius": "now.is_nearby < before.is_nearby",
+    }
+    counts = ["count(*) AS provider_count", *(f"count_if({change}) AS {name}" for name, change in changes.items())]
+    return (
+        with_run_labels(states, ["last_date"], list(zip(dates, [None, *dates])))
+        .withColumn("before", F.expr(f"if(lag(run_date) {in_order} = last_date, lag(now) {in_order}, NULL)"))
+        .where("before IS NOT NULL")
+        .groupBy(F.col("run_date").alias("as_of"))
+        .agg(*map(F.expr, counts))
+    )

@@ -56,6 +56,12 @@ def provider_map_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_of.provider_map_as_of(*(read_table(spark, data_dir, name) for name in names))
 
 
+def map_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many providers changed tier, gained or lost their point, or crossed the radius on each snapshot date."""
+    dates = run_dates(read_table(spark, data_dir, "provider_snapshots"))
+    return as_of.map_changes(provider_map_as_of(spark, data_dir), dates)
+
+
 def provider_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was added, removed or edited in each run."""
     return versions.provider_changes(read_table(spark, data_dir, "provider_snapshots"))

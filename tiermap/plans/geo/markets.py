@@ -8,6 +8,7 @@ from tiermap.functions.geo import METERS_PER_MILE, meters_to_miles
 from tiermap.operators.kmeans import spherical_kmeans
 from tiermap.operators.proximity import join_landmarks
 from tiermap.sources.csv_tables import write_csv
+from tiermap.sources.lake import Lake
 
 
 def market_directories(providers: DataFrame, centers: DataFrame) -> DataFrame:
@@ -25,9 +26,10 @@ def market_directories(providers: DataFrame, centers: DataFrame) -> DataFrame:
     )
 
 
-def export_market_directories(directories: DataFrame, folder: str) -> None:
+def export_market_directories(directories: DataFrame, lake: Lake) -> None:
     """Replace the export with one folder of CSV per centre. A large market is written by many tasks."""
-    write_csv(directories.hint("rebalance", "center_id"), folder, directories.columns, partition_by=["center_id"])
+    balanced = directories.hint("rebalance", "center_id")
+    write_csv(balanced, lake.market_export, directories.columns, partition_by=["center_id"])
 
 
 def place_search_centers(

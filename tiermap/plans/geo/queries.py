@@ -15,7 +15,7 @@ def market_directories(spark: SparkSession, data_dir: str, *, output: str | None
     """Export and return a local directory for each market centre."""
     centers = read_table(spark, data_dir, "market_centers")
     directories = checkpoint(markets.market_directories(deduplicated_map(spark, data_dir), centers))
-    markets.export_market_directories(directories, Lake.at(spark, output).market_export)
+    markets.export_market_directories(directories, Lake.at(spark, output))
     return directories
 
 

@@ -1,4 +1,4 @@
-"""Second thoughts on the ratings job, which takes the first candidate without looking at it."""
+"""Audits of the lookups: how good their blindly accepted matches are, and how many calls are wasted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tiermap.config import DEFAULT_RULES, Rules
 from tiermap.functions.geo import is_valid_point, meters_from_center
 from tiermap.functions.text import jaccard, words
-from tiermap.plans.lookup.responses import search_candidates
+from tiermap.plans.lookup.responses import SUCCEEDED, search_candidates
 
 
 def scored_searches(search_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -63,3 +63,33 @@ def shared_places(history: DataFrame) -> DataFrame:
     )
     overall = credits.groupBy("places_id").agg(F.expr("count(DISTINCT provider_id) AS provider_count"))
     return shared.join(overall, "places_id")
+
+
+def lookup_waste(search_log: DataFrame, detail_log: DataFrame) -> DataFrame:
+    """Paid calls per service and run: how many failed, and how many repeated an earlier lookup.
+
+    Only a lookup's last call counts, so `spoiled_lookups` tells how often a failed repeat threw away
+    an answer that had already been paid for.
+    """
+    call = ["run_date", "request_id", "requested_at", f"({SUCCEEDED}) IS TRUE AS succeeded"]
+    searches = search_log.selectExpr("'search' AS service", "text_query AS looked_up", *call)
+    per_lookup = [
+        "count(*) AS calls",
+        "count_if(succeeded) AS successes",
+        "max_by(succeeded, struct(requested_at, request_id)) AS last_succeeded",
+    ]
+    per_run = [
+        "sum(calls) AS call_count",
+        "count(*) AS lookup_count",
+        "sum(calls - 1) AS repeated_calls",
+        "sum(calls - successes) AS failed_calls",
+        "count_if(successes > 0 AND NOT last_succeeded) AS spoiled_lookups",
+    ]
+    return (
+        searches.union(detail_log.selectExpr("'details'", "places_id", *call))
+        .distinct()
+        .groupBy("service", "run_date", "looked_up")
+        .agg(*map(F.expr, per_lookup))
+        .groupBy("service", "run_date")
+        .agg(*map(F.expr, per_run))
+    )

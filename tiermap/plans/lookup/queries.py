@@ -89,3 +89,9 @@ def match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places whose rating is credited to several providers at once."""
     return audit.shared_places(read_table(spark, data_dir, "rating_history"))
+
+
+def lookup_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed and repeated calls that each run paid for."""
+    service = recorded_service(spark, data_dir)
+    return audit.lookup_waste(service.search_log, service.detail_log)

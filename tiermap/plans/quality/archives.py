@@ -15,6 +15,7 @@ from tiermap.functions.dates import written_date
 from tiermap.plans.directory.locations import typed_locations
 from tiermap.schemas import LOCATION_FILE, PARTITION_KEYS, PROVIDER_FILE, RATING_FILE
 from tiermap.sources.csv_records import select_by_header
+from tiermap.sources.lake import Lake
 from tiermap.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -56,11 +57,12 @@ def malformed_ratings(records: DataFrame) -> DataFrame:
     return _judge_ratings(records).where("reason IS NOT NULL").select("file_path", "record", "reason")
 
 
-def rating_rows(records: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
-    """The well-formed ratings with the keys of their folders. The others are stored at `quarantine`.
+def rating_rows(records: DataFrame, lake: Lake, strict: bool = False) -> DataFrame:
+    """The well-formed ratings with the keys of their folders. The others go to the lake's quarantine.
 
     With `strict`, any malformed record raises DataQualityError.
     """
+    quarantine = lake.quarantine("rating_records")
     set_aside = store(malformed_ratings(records), quarantine).count()
     if set_aside and strict:
         raise DataQualityError(f"{set_aside} malformed ratings records, kept in {quarantine}")

@@ -26,8 +26,7 @@ def scan_rating_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The archived ratings files as one typed table; malformed records are quarantined."""
-    quarantine = Lake.at(spark, output).quarantine("rating_records")
-    return archives.rating_rows(_archived_records(spark, data_dir, "ratings"), quarantine, strict)
+    return archives.rating_rows(_archived_records(spark, data_dir, "ratings"), Lake.at(spark, output), strict)
 
 
 def malformed_rating_records(spark: SparkSession, data_dir: str) -> DataFrame:

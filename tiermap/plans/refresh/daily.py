@@ -44,11 +44,12 @@ class RunReport:
 
 
 def run_daily_refresh(
+    spark: SparkSession,
     lake: Lake,
     service: PlacesService,
-    seed: DataFrame,
     run_date: str | None = None,
     *,
+    seed: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
     single_file: bool = True,
@@ -59,11 +60,10 @@ def run_daily_refresh(
     in force but gives it no location. A past date is not a look back in time: it dates the lookups,
     while the map still takes the latest ratings of the whole history.
     """
-    spark = seed.sparkSession
     run_date = run_date_or_today(run_date)
 
     log.info("Run %s: looking up ratings", run_date)
-    listed = scan_snapshot_or_seed(lake, [run_date], seed)
+    listed = scan_snapshot_or_seed(spark, lake, [run_date], seed)
     matches = checkpoint(enrich.search_providers(listed, service, run_date, rules))
     failed_searches = report_rejects(enrich.lookup_rejects(matches), lake.quarantine("search_rejects", run_date))
     history = land_ratings(enrich.normalize_ratings(matches), lake, RATINGS_SOURCE, run_date)

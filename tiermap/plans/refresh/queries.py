@@ -23,7 +23,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, *, output: str | None = No
     history = read_table(spark, data_dir, "rating_history")
     run_date = landing.prepare_lake(lake, read_table(spark, data_dir, "provider_snapshots"), history)
     seed = read_table(spark, data_dir, "fallback_providers")
-    daily.run_daily_refresh(lake, recorded_service(spark, data_dir), seed, run_date)
+    daily.run_daily_refresh(spark, lake, recorded_service(spark, data_dir), run_date, seed=seed)
     return export.read_export(spark, lake, run_date)
 
 
@@ -33,7 +33,7 @@ def snapshot_or_seed(spark: SparkSession, data_dir: str, *, output: str | None =
     snapshots = read_table(spark, data_dir, "provider_snapshots")
     inbox.deliver_snapshots(snapshots, lake)
     runs = snapshots.select("run_date").union(read_table(spark, data_dir, "rating_history").select("run_date"))
-    return inbox.scan_snapshot_or_seed(lake, run_dates(runs), read_table(spark, data_dir, "fallback_providers"))
+    return inbox.scan_snapshot_or_seed(spark, lake, run_dates(runs), read_table(spark, data_dir, "fallback_providers"))
 
 
 def backfill_ratings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -25,8 +25,10 @@ def create_layers(spark: SparkSession, lake: Lake) -> None:
 def _register(spark: SparkSession, table: str, path: str, layout: Layout, storage: str) -> DataFrame:
     # The partitions are left for Spark to discover from the folders. Partitions tracked by the
     # catalog would need a repair after every landing, and would be read without the file name filter.
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(layout)}) USING {storage} {_location(spark, path)}")
-    spark.catalog.refreshTable(table)
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} ({ddl(layout)}) USING {storage} {_location(spark, path)}")
     return spark.table(table)
 
 

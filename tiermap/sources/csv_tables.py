@@ -77,7 +77,10 @@ def land_partitions(
 
 
 def land_partition(rows: DataFrame, root: str, source: str, run_date: str) -> None:
-    """Make the rows the whole content of one partition. An empty batch empties it."""
+    """Make the rows the whole content of one partition. An empty batch empties it.
+
+    The rows are probed before they are written, so checkpoint them first if they are expensive.
+    """
     if rows.isEmpty():
         write_csv(rows, partition_folder(root, source, run_date), rows.columns)
     else:

@@ -7,7 +7,7 @@ The seed is kept beside them in `seed`, so a file that arrives late takes over a
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermap.schemas import PROVIDER_FILE
@@ -37,13 +37,14 @@ def deliver_snapshots(snapshots: DataFrame, lake: Lake) -> None:
     _add_dated_folders(snapshots, lake, "providers")
 
 
-def scan_snapshot_or_seed(lake: Lake, run_dates: Collection[str], seed: DataFrame) -> DataFrame:
+def scan_snapshot_or_seed(
+    spark: SparkSession, lake: Lake, run_dates: Collection[str], seed: DataFrame | None
+) -> DataFrame:
     """The provider rows of each run date, with `seeded` telling whether they are the seed's.
 
-    The seed is written for every date that has no input yet. An existing file is never replaced,
-    even if it holds only a header.
+    The seed is written for every date that has no input yet; without a seed, such a date raises
+    FileNotFoundError. An existing file is never replaced, even if it holds only a header.
     """
-    spark = seed.sparkSession
     fs = FileSystem(spark, lake.inbox)
 
     def input_of(run_date: str) -> str | None:
@@ -52,6 +53,8 @@ def scan_snapshot_or_seed(lake: Lake, run_dates: Collection[str], seed: DataFram
 
     inputs = {run_date: input_of(run_date) for run_date in run_dates}
     missing = sorted(run_date for run_date, pattern in inputs.items() if pattern is None)
+    if missing and seed is None:
+        raise FileNotFoundError(f"No provider file in {lake.inbox} for {', '.join(missing)}, and no seed")
     if missing:
         log.warning("No provider file for %s; writing the seed instead", ", ".join(missing))
         padded = empty_table(spark, PROVIDER_FILE).unionByName(seed, allowMissingColumns=True)

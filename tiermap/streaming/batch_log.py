@@ -22,7 +22,9 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, in place of any that an earlier attempt at it wrote for the same days."""
-        writer = rows.withColumn("batch_id", F.lit(batch_id)).select(*self._layout).write.mode("overwrite")
+        stamped = rows.withColumn("batch_id", F.lit(batch_id)).select(*self._layout)
+        # Rebalancing gives a quiet day one file, not one per task, and spreads a busy day over many.
+        writer = stamped.hint("rebalance", self._day).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(self._day, "batch_id").parquet(self._path)
 
     def read(self, days: Collection[object] | None = None) -> DataFrame:

@@ -19,6 +19,8 @@ class StreamJob(ABC):
 
     inputs: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
+    # A backlog is worked off in batches of limited size, so that a failure loses only one of them.
+    batch_limits: ClassVar[dict[str, int]] = {"maxBytesPerTrigger": 200 << 30}
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
@@ -42,7 +44,7 @@ class StreamJob(ABC):
         folder = f"{self.inbox}/{table}"
         FileSystem(self.spark, folder).ensure_folder(folder)
         reader = self.spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
-        return reader.parquet(folder)
+        return reader.options(**self.batch_limits).parquet(folder)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute'; without one, stop after those now there."""

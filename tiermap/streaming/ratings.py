@@ -90,6 +90,8 @@ class TierAlerts(StreamJob):
     """
 
     inputs = ("rating_history",)
+    # A limit could end a batch in the middle of a run.
+    batch_limits = {}
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, inbox, folder)
