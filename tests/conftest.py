@@ -1,6 +1,7 @@
 """One local Spark session, and the data folders that tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -12,12 +13,20 @@ from tiermap.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The tests are thousands of tiny jobs: they wait for the compiler and for chmod, not for data.
+    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+    if sys.platform == "linux":
+        java_options.append("-Djdk.lang.Process.launchMechanism=VFORK")
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     return build_session("tiermap-tests", settings)

@@ -11,7 +11,7 @@ _TRIGRAM = r"(?s)(?=(...))."
 
 def empty_as_null(text: Column) -> Column:
     """The text, or null if it is the empty string."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def default_if_empty(text: Column, default: Column | str) -> Column:

@@ -14,7 +14,7 @@ those near the rim of its circle, not with all inside it. Distances here are str
 unit vectors, which order points exactly as surface distances do.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,7 +32,12 @@ _MAX_LEVEL = 30
 # More than the rounding error of a distance. Cells are this much wider than the reach.
 MARGIN = 1e-12
 
-SQUARED_DISTANCE = " + ".join(f"(a.{axis} - b.{axis}) * (a.{axis} - b.{axis})" for axis in _AXES)
+
+def _sum_of_squares(terms: Iterable[str]) -> str:
+    return " + ".join(f"({term}) * ({term})" for term in terms)
+
+
+SQUARED_DISTANCE = _sum_of_squares(f"a.{axis} - b.{axis}" for axis in _AXES)
 
 
 @dataclass(frozen=True)
@@ -50,8 +55,8 @@ def as_sites(points: DataFrame) -> DataFrame:
 
 
 def cell_of(reach: float, level: int | str) -> str:
-    """SQL for a site's cell. Those of level 0 are as wide as the reach, and each level halves them."""
-    corner = ", ".join(f"floor({axis} / {reach + MARGIN}D * shiftleft(1L, {level})) AS {axis}" for axis in _AXES)
+    """SQL for a site's cell. Those of level 0 are as wide as the reach, and each further level halves them."""
+    corner = ", ".join(f"floor({axis} / {reach + MARGIN}D * pow(2, {level})) AS {axis}" for axis in _AXES)
     return f"struct(layer, {level} AS level, {corner})"
 
 
@@ -80,8 +85,7 @@ def _measure(pairs: DataFrame) -> DataFrame:
     """Add the squares of the least distance (`gap`) and the greatest (`span`) between two boxes."""
     gaps = [f"greatest(0D, a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis})" for axis in _AXES]
     spans = [f"greatest(a.high_{axis} - b.low_{axis}, b.high_{axis} - a.low_{axis})" for axis in _AXES]
-    gap, span = (" + ".join(f"{side} * {side}" for side in sides) for sides in (gaps, spans))
-    return pairs.selectExpr("*", f"{gap} AS gap", f"{span} AS span")
+    return pairs.selectExpr("*", f"{_sum_of_squares(gaps)} AS gap", f"{_sum_of_squares(spans)} AS span")
 
 
 class CellPairs:
@@ -90,6 +94,9 @@ class CellPairs:
     On every level, `prune` sees the pairs of boxes `a` and `b`: structs of the `cell`, its `size`
     and the aggregates in `figures`, with their `gap` and `span`. It may drop pairs, lower the
     `bound` on the squared distance that is still of interest, or refuse to settle them as a `whole`.
+
+    By default the first cells are four times as wide as the reach. Where sites are sparse, few of
+    them are then close enough to another cell to be sent there.
     """
 
     def __init__(
@@ -100,28 +107,37 @@ class CellPairs:
         effort: Effort,
         prune: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
         figures: Sequence[str] = (),
+        first_level: int = -2,
     ):
         self._reach = reach
         self._figures = figures
-        self._pairs, self._depth = self._descend(left, right, effort, prune)
+        self._first_level = first_level
+        self._pairs, self._last_level = self._descend(left, right, effort, prune)
 
-    def compare(self, left: DataFrame, right: DataFrame, bound: str | None = None) -> DataFrame:
-        """The sites `a` and `b` of the small cell pairs that are within reach, or within a squared `bound`.
+    def compare(self, left: DataFrame, right: DataFrame, own_bound: str | None = None) -> DataFrame:
+        """The sites `a` and `b` of the small cell pairs that are within the pair's bound.
 
         The inputs are subsets of the sites that the cells were made from, with any further columns.
+        `own_bound` names a column of `left` that lowers the bound for each of its sites.
         """
-        small = self._pairs.where("NOT whole")
         # The work lies in the comparisons, not in the bytes, so Spark must not merge these partitions.
         partitions = shuffle_partitions(left.sparkSession)
-        a, b = (
-            join_skewed(small.selectExpr("pair", f"{name} AS cell"), self._members(sites, "cell"), ["cell"])
-            .drop("cell")
-            .repartition(partitions, "pair")
-            .alias(name)
-            for name, sites in (("a", left), ("b", right))
-        )
-        is_close = f"{SQUARED_DISTANCE} <= {bound or f'{self._reach**2}D'}"
-        return a.join(b.hint("merge"), F.expr(f"a.pair = b.pair AND {is_close}"))
+
+        def facing(sites: DataFrame, side: str, other: str, bound: str) -> DataFrame:
+            small = self._pairs.where("NOT whole").selectExpr("pair", "bound", f"{side}.cell", f"{other} AS box")
+            gaps = [f"greatest(0D, box.low_{axis} - {axis}, {axis} - box.high_{axis})" for axis in _AXES]
+            return (
+                join_skewed(small, self._members(sites, "cell"), ["cell"])
+                .withColumn("bound", F.expr(bound))
+                .where(f"{_sum_of_squares(gaps)} <= bound")
+                .drop("cell", "box")
+                .repartition(partitions, "pair")
+                .alias(side)
+            )
+
+        a = facing(left, "a", "b", f"least(bound, {own_bound})" if own_bound else "bound")
+        b = facing(right, "b", "a", "bound")
+        return a.join(b.hint("merge"), F.expr(f"a.pair = b.pair AND {SQUARED_DISTANCE} <= a.bound"))
 
     def neighbours(self, left: DataFrame, right: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """Rows of `left` beside bundles of the sites of `right` within their reach, ready to aggregate.
@@ -136,7 +152,7 @@ class CellPairs:
 
         renamed = [f"b.{name} AS near_{name}" for name in (*by, *sums)]
         per_cell = added_up(self._members(right, "b"), "b")
-        in_reach = join_skewed(self._pairs.where("whole").selectExpr("a AS cell", "b"), per_cell, ["b"])
+        in_reach = join_skewed(self._pairs.where("whole").selectExpr("a.cell", "b.cell AS b"), per_cell, ["b"])
         bundles = added_up(in_reach, "cell").alias("b").selectExpr("cell", *renamed)
         wholesale = join_skewed(self._members(left, "cell"), bundles, ["cell"]).drop("cell")
         compared = self.compare(left, right).selectExpr(*(f"a.{name}" for name in left.columns), *renamed)
@@ -144,7 +160,7 @@ class CellPairs:
 
     def _members(self, sites: DataFrame, name: str) -> DataFrame:
         """Repeat each site for its cell on every level, in the column `name`."""
-        levels = sites.selectExpr("*", f"explode(sequence(0, {self._depth})) AS level")
+        levels = sites.selectExpr("*", f"explode(sequence({self._first_level}, {self._last_level})) AS level")
         return levels.selectExpr("* EXCEPT (level)", f"{cell_of(self._reach, 'level')} AS {name}")
 
     def _boxes(self, sites: DataFrame, level: int, name: str) -> DataFrame:
@@ -156,31 +172,25 @@ class CellPairs:
     def _descend(
         self, left: DataFrame, right: DataFrame, effort: Effort, prune: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, int]:
-        """The settled pairs of all levels, and the deepest level."""
+        """The settled pairs of all levels, and the last level."""
+        levels = range(self._first_level, _MAX_LEVEL + 1)
         pairs = (
-            with_cells_around(self._boxes(left, 0, "a"), "a.cell")
-            .join(self._boxes(right, 0, "b"), F.expr("near = b.cell"))
+            with_cells_around(self._boxes(left, levels[0], "a"), "a.cell")
+            .join(self._boxes(right, levels[0], "b"), F.expr("near = b.cell"))
             .selectExpr("a", "b", f"{self._reach**2}D AS bound")
         )
-        is_open = F.expr(f"NOT whole AND work > {effort.per_cell_pair}")
+        work = "double(a.size) * b.size"
+        is_open = F.expr(f"NOT whole AND {work} > {effort.per_cell_pair}")
         settled = []
-        for level in range(_MAX_LEVEL + 1):
+        for level in levels:
             in_reach = _measure(pairs).where("gap <= bound").selectExpr("*", "span <= bound AS whole")
-            judged = checkpoint(
-                prune(in_reach).selectExpr(
-                    f"monotonically_increasing_id() * {_MAX_LEVEL + 1} + {level} AS pair",
-                    "a.cell AS a",
-                    "b.cell AS b",
-                    "double(a.size) * b.size AS work",
-                    "whole",
-                    "bound",
-                )
-            )
-            remaining = judged.where(is_open).selectExpr("coalesce(sum(work), 0)").first()[0]
-            if remaining <= effort.remaining or level == _MAX_LEVEL:
+            pair = f"monotonically_increasing_id() * {len(levels)} + {level} AS pair"
+            judged = checkpoint(prune(in_reach).selectExpr(pair, "a", "b", "whole", "bound"))
+            remaining = judged.where(is_open).selectExpr(f"coalesce(sum({work}), 0)").first()[0]
+            if remaining <= effort.remaining or level == levels[-1]:
                 break
             settled.append(judged.where(~is_open))
-            pairs = judged.where(is_open).select("a", "b", "bound")
+            pairs = judged.where(is_open).selectExpr("a.cell AS a", "b.cell AS b", "bound")
             for name, sites in (("a", left), ("b", right)):
                 pairs = _halve(pairs, self._boxes(sites, level + 1, name), name)
         return reduce(DataFrame.union, settled, judged), level

@@ -3,7 +3,8 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,34 +12,35 @@ from tiermap.operators.joins import join_skewed
 from tiermap.sources.scratch import scratch_table
 
 
-def _as_stars(edges: pd.DataFrame) -> pd.DataFrame:
+def _as_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Replace some edges by fewer that connect the same nodes: each node to the smallest it can reach."""
-    ends, nodes = pd.factorize(pd.concat([edges["node"], edges["target"]]), sort=True)
-    left, right = np.split(ends, 2)
+    edges = pa.Table.from_batches(batches)
+    nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["target"].chunks)).sort()
+    left, right = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root != root[root]).any():
             root = root[root]
     moved = np.flatnonzero(root != np.arange(len(nodes)))
-    return pd.DataFrame({"node": nodes[moved], "target": nodes[root[moved]]})
+    return pa.record_batch([nodes.take(moved), nodes.take(root[moved])], schema=edges.schema)
 
 
 def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """Apply `_as_stars` within each partition, to a bounded number of edges at a time."""
 
-    def contract_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+    def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for start in range(0, len(batch), chunk_edges):
-                held.append(batch.iloc[start : start + chunk_edges])
+                held.append(batch.slice(start, chunk_edges))
                 if sum(map(len, held)) >= chunk_edges:
-                    yield _as_stars(pd.concat(held))
+                    yield _as_stars(held)
                     held = []
         if held:
-            yield _as_stars(pd.concat(held))
+            yield _as_stars(held)
 
-    return edges.mapInPandas(contract_partition, edges.schema)
+    return edges.mapInArrow(contract_partition, edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -33,21 +33,19 @@ def nearest_candidates(
             .where("gap <= bound")
         )
 
-    cells = CellPairs(askers, targets, reach, effort, prune)
+    cells = CellPairs(askers, targets, reach, effort, prune, first_level=0)
     # Sorting all compared pairs would dominate the cost. Dealing the targets into `count` piles and
     # taking the nearest of each gives every asker a tight bound from a hash aggregation instead.
     piled = targets.withColumn("pile", F.expr(f"pmod(hash(site), {count})"))
     nearest_by_pile = [f"min(if(b.pile = {pile}, {SQUARED_DISTANCE}, {reach**2}D))" for pile in range(count)]
     bound = loosened(f"array_max(array({', '.join(nearest_by_pile)}))")
-    bounds = cells.compare(askers, piled).groupBy("a.site").agg(F.expr(f"{bound} AS bound"))
-    return (
-        cells.compare(checkpoint(askers.join(bounds, "site")), targets, "a.bound")
-        .select(
-            F.struct(*(f"a.{name}" for name in askers.columns)).alias("asker"),
-            F.struct(*(f"b.{name}" for name in targets.columns)).alias("target"),
-        )
-        .withColumn("distance_m", geo_distance_m(F.col("asker"), F.col("target")))
+    bounds = cells.compare(askers, piled).groupBy("a.site").agg(F.expr(f"{bound} AS own_bound"))
+    candidates = cells.compare(checkpoint(askers.join(bounds, "site")), targets, "own_bound").select(
+        F.struct(*(f"a.{name}" for name in askers.columns)).alias("asker"),
+        F.struct(*(f"b.{name}" for name in targets.columns)).alias("target"),
     )
+    # The checkpoint keeps the caller's filters and trigonometry out of the loop over compared pairs.
+    return checkpoint(candidates).withColumn("distance_m", geo_distance_m(F.col("asker"), F.col("target")))
 
 
 def join_landmarks(points: DataFrame, landmarks: DataFrame, radius_m: float) -> DataFrame:
