@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 from tiermap.cli import ACCESS_KEY_VARIABLE, main
 from tiermap.operators.runs import current_run_date
 from tiermap.plans.inputs import current_providers
@@ -50,6 +50,10 @@ def test_refresh_with_live_fetchers(spark, tmp_path, monkeypatch, capsys):
     with open(report["export_path"]) as export:
         assert export.read().splitlines()[1] == "s1,Seed,,,,3.6,50,Gold,,,,false"
 
+    statement = "FROM reopened_gold.provider_map_v UNION ALL FROM reopened_gold.provider_map"
+    run("sql", statement, "--lake", tmp_path / "lake", "--name", "reopened", "--save", tmp_path / "both")
+    assert_rows(spark.read.parquet(f"{tmp_path}/both").select("provider_id", "rating"), [("s1", 3.6)] * 2)
+
 
 def test_single_jobs_and_scans(spark, small_dir, tmp_path):
     providers = current_providers(spark, small_dir)

@@ -54,6 +54,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "reordered.csv": 'x,b,a\r\n0,"",1\r\n\r\n0,2\r\n0,3,4,surplus',
         "nested/miscased.csv": "A,b,b\n5,6,7\n",
+        "spreadsheet.csv": "\ufeffa\n9\n",
         "header only.csv": "a,b\n",
         "empty.csv": "",
         "cut.csv.tmp": "a,b\n8,",
@@ -61,7 +62,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(text.encode())
-    assert_rows(scan_csv(spark, str(tmp_path), PAIR), [("1", None), (None, "2"), ("4", "3"), (None, "7")])
+    expected = [("1", None), (None, "2"), ("4", "3"), (None, "7"), ("9", None)]
+    assert_rows(scan_csv(spark, str(tmp_path), PAIR), expected)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

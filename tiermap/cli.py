@@ -17,7 +17,7 @@ from tiermap.functions.dates import run_date_or_today
 from tiermap.plans.inputs import current_locations, current_providers, recorded_service
 from tiermap.plans.lookup.jobs import run_details_job, run_ratings_job
 from tiermap.plans.quality import archives
-from tiermap.plans.refresh.daily import run_daily_refresh
+from tiermap.plans.refresh.daily import open_lake, run_daily_refresh
 from tiermap.plans.refresh.landing import backfill_ratings
 from tiermap.registry import named_queries
 from tiermap.schemas import PROVIDER_FILE
@@ -84,6 +84,14 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill_ratings(Lake(args.lake, args.name), *tables, args.run_dates, args.rules)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL over the tables and views of a lake."""
+    lake = Lake(args.lake, args.name)
+    if not spark.catalog.databaseExists(lake.database("gold")):
+        open_lake(spark, lake, args.rules)
+    _hand_over(spark.sql(args.statement), args)
+
+
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read a folder of raw CSV files as a table, or infer their column types."""
     records = read_records(spark, args.folder)
@@ -170,6 +178,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("run_dates", nargs="+", type=run_date_or_today)
     command.add_argument("--data", required=True, help="the data folder with the snapshots and the search log")
 
+    command = add("sql", _sql, _add_lake_options, _add_rules_option, _add_save_option)
+    command.add_argument("statement")
+
     command = add("scan", _scan, _add_save_option)
     command.add_argument("kind", choices=["providers", "ratings", "locations", "schemas"])
     command.add_argument("folder")

@@ -17,10 +17,10 @@ from tiermap.plans.directory.model import provider_map
 from tiermap.plans.lookup import enrich
 from tiermap.plans.lookup.jobs import report_rejects
 from tiermap.plans.refresh.export import export_map, read_export
-from tiermap.plans.refresh.landing import land_ratings, load_locations
+from tiermap.plans.refresh.landing import land_ratings, load_locations, refresh_ratings_table
 from tiermap.plans.refresh.views import publish_views
-from tiermap.schemas import LOCATION_FILE, PARTITION_KEYS, RATING_FILE
-from tiermap.sources.catalog import materialize
+from tiermap.schemas import ENRICHED_PROVIDER, LOCATION_FILE, PARTITION_KEYS, PROVIDER_MAP, RATING_FILE, TYPED_LOCATION
+from tiermap.sources.catalog import materialize, register_parquet_table
 from tiermap.sources.csv_tables import land_partition, scan_partitioned
 from tiermap.sources.files import FileSystem
 from tiermap.sources.inbox import scan_snapshot_or_seed
@@ -82,6 +82,19 @@ def run_daily_refresh(
     return RunReport(run_date, failed_searches, failed_details, map_rows, lake.export(run_date))
 
 
+def open_lake(spark: SparkSession, lake: Lake, rules: Rules = DEFAULT_RULES) -> None:
+    """Name the tables and views of earlier runs again, for a session whose catalog does not persist."""
+    refresh_ratings_table(spark, lake)
+    native_tables = {
+        ("bronze", "providers"): ENRICHED_PROVIDER,
+        ("bronze", "locations"): TYPED_LOCATION,
+        ("gold", "provider_map"): PROVIDER_MAP,
+    }
+    for (layer, name), layout in native_tables.items():
+        register_parquet_table(spark, lake.table(layer, name), f"{lake.warehouse(layer)}/{name}", layout)
+    publish_views(spark, lake, rules)
+
+
 def stored_row_counts(spark: SparkSession, lake: Lake, run_date: str) -> DataFrame:
     """Count the rows in storage: in each landed partition, and in the date's export if there is one."""
     fs = FileSystem(spark, lake.root)

@@ -21,6 +21,8 @@ LISTING = text_columns("provider_id", "display_name", "category", "website", "ph
 
 PROVIDER_FILE = LISTING | text_columns("city")
 
+ENRICHED_PROVIDER = PROVIDER_FILE | {"phone_filled": "boolean", "website_filled": "boolean", "run_date": "string"}
+
 RATING_FILE = {
     "provider_id": "string",
     "rating": "double",

@@ -94,11 +94,14 @@ def _split_large_files(text_lines: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Split all '.csv' files at or below the paths, which may be glob patterns, into records."""
+    """Split all '.csv' files at or below the paths, which may be glob patterns, into records.
+
+    The byte order mark that spreadsheets write is dropped, or it would hide the first column's name.
+    """
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     small = spark.read.options(**options).text(paths, wholetext=True).where(~is_large)
-    records = split_files(small.selectExpr("_metadata.file_path", "value AS file_text"))
+    records = split_files(small.selectExpr("_metadata.file_path", r"trim(LEADING '\uFEFF' FROM value) AS file_text"))
     large = spark.read.options(**options).text(paths, lineSep="\n").where(is_large)
     if not large.isEmpty():
         records = records.unionByName(_split_large_files(large))

@@ -103,11 +103,13 @@ def scan_run(spark: SparkSession, root: str, layout: Layout, run_date: str, sour
     Fields beyond the layout are ignored, since some writers repeat the partition keys in the file.
     """
     if source is None:
-        pattern = f"{escape_glob(root)}/source=*/run_date={run_date}"
+        folders = list(FileSystem(spark, root).glob(f"{escape_glob(root)}/source=*/run_date={run_date}"))
     else:
-        pattern = escape_glob(partition_folder(root, source, run_date))
+        folders = [partition_folder(root, source, run_date)]
+    if not folders:
+        raise FileNotFoundError(f"Nothing has been landed in {root} for {run_date}")
     reader = spark.read.schema(ddl({**layout, **PARTITION_KEYS})).options(**READ_OPTIONS)
-    return reader.options(basePath=root, mode="PERMISSIVE").csv(pattern)
+    return reader.options(basePath=root, mode="PERMISSIVE").csv(list(map(escape_glob, folders)))
 
 
 def scan_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -19,8 +19,7 @@ from tiermap.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-_OWN_FILES = "{providers*.csv,providers/*.csv}"
-_SEED_FILES = "seed/*.csv"
+_OWN_INPUTS = "{providers*.csv,providers}"
 
 
 def _add_dated_folders(rows: DataFrame, lake: Lake, name: str) -> None:
@@ -29,11 +28,13 @@ def _add_dated_folders(rows: DataFrame, lake: Lake, name: str) -> None:
     with fs.staging_folder(lake.inbox) as staging:
         write_csv(rows, f"{staging}/rows", [*PROVIDER_FILE, "run_date"], partition_by=["run_date"])
         for folder in fs.glob(f"{escape_glob(staging)}/rows/run_date=*"):
-            fs.move_new(folder, f"{lake.inbox}/{folder.rpartition('=')[2]}/{name}")
+            target = f"{lake.inbox}/{folder.rpartition('=')[2]}/{name}"
+            if not fs.exists(target):
+                fs.move_new(folder, target)
 
 
 def deliver_snapshots(snapshots: DataFrame, lake: Lake) -> None:
-    """Put directory snapshots into the inbox as CSV. Raises FileExistsError for a date delivered before."""
+    """Put directory snapshots into the inbox as CSV. A date that was delivered before is left as it is."""
     _add_dated_folders(snapshots, lake, "providers")
 
 
@@ -47,24 +48,24 @@ def scan_snapshot_or_seed(
     """
     fs = FileSystem(spark, lake.inbox)
 
-    def input_of(run_date: str) -> str | None:
-        patterns = (f"{escape_glob(lake.inbox)}/{run_date}/{files}" for files in (_OWN_FILES, _SEED_FILES))
-        return next((pattern for pattern in patterns if any(fs.glob(pattern))), None)
+    def inputs_of(run_date: str) -> list[str]:
+        folder = f"{escape_glob(lake.inbox)}/{run_date}"
+        return list(fs.glob(f"{folder}/{_OWN_INPUTS}")) or list(fs.glob(f"{folder}/seed"))
 
-    inputs = {run_date: input_of(run_date) for run_date in run_dates}
-    missing = sorted(run_date for run_date, pattern in inputs.items() if pattern is None)
+    inputs = {run_date: inputs_of(run_date) for run_date in run_dates}
+    missing = sorted(run_date for run_date, found in inputs.items() if not found)
     if missing and seed is None:
         raise FileNotFoundError(f"No provider file in {lake.inbox} for {', '.join(missing)}, and no seed")
     if missing:
         log.warning("No provider file for %s; writing the seed instead", ", ".join(missing))
         padded = empty_table(spark, PROVIDER_FILE).unionByName(seed, allowMissingColumns=True)
         _add_dated_folders(padded.withColumn("run_date", F.explode(F.lit(missing))), lake, "seed")
-        inputs |= {run_date: input_of(run_date) for run_date in missing}
+        inputs |= {run_date: inputs_of(run_date) for run_date in missing}
 
-    patterns = [pattern for pattern in inputs.values() if pattern]
-    if not patterns:
+    paths = [escape_glob(path) for found in inputs.values() for path in found]
+    if not paths:
         return empty_table(spark, {"run_date": "string", **PROVIDER_FILE, "seeded": "boolean"})
-    return select_by_header(read_records(spark, patterns), PROVIDER_FILE).selectExpr(
+    return select_by_header(read_records(spark, paths), PROVIDER_FILE).selectExpr(
         "regexp_extract(file_path, '.*/data/bronze/([^/]+)/') AS run_date",
         *PROVIDER_FILE,
         "file_path RLIKE '/seed/[^/]+$' AS seeded",

@@ -12,11 +12,14 @@ from tiermap.streaming.job import StreamJob
 
 
 def deliver(rows: DataFrame, inbox: str, table: str, name: str) -> None:
-    """Add rows to a job's inbox as the folder `name`, all of whose files appear at once."""
+    """Add rows to a job's inbox as the folder `name`, all at once. A name that was delivered before is skipped."""
     fs = FileSystem(rows.sparkSession, inbox)
+    target = f"{inbox}/{table}/{name}"
+    if fs.exists(target):
+        return
     with fs.staging_folder(inbox) as staging:
         rows.write.parquet(f"{staging}/rows")
-        fs.move_new(f"{staging}/rows", f"{inbox}/{table}/{name}")
+        fs.move_new(f"{staging}/rows", target)
 
 
 def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
@@ -27,9 +30,11 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     tables = {name: read_table(job.spark, data_dir, name) for name in job.inputs}
     dates = sorted({date for table in tables.values() for date in run_dates(table)})
     size = math.ceil(len(dates) / deliveries) or 1
-    for start in range(0, len(dates) or 1, size):
-        is_due = F.col("run_date").isin(dates[start : start + size])
+    for start in range(0, len(dates), size):
+        due = dates[start : start + size]
         for name, table in tables.items():
-            deliver(table.where(is_due), job.inbox, name, f"replay-{start}")
+            deliver(table.where(F.col("run_date").isin(due)), job.inbox, name, f"{due[0]}-to-{due[-1]}")
+        job.catch_up()
+    if not dates:
         job.catch_up()
     return job.result()
