@@ -26,8 +26,8 @@ DAMAGED_FILES = [
     (
         "bronze/ratings/source=s/run_date=2024-12-09/e.csv",
         "ratings",
-        'a,b,c,d,e,f\r\np1,"4.5",-3,,"",2024-12-09 23:59:59\r\n,,,,,\r\np2,NaN,1,x,y,\r\np3,1,9223372036854775808,x,y,\r\n'
-        "p4, 1,1,x,y,\r\np5,1,1,x,y,2024-02-30\r\np6,1,1,x,y\r\np7,1,1,x,y,,\r\n \r\n",
+        'a,b,c,d,e,f\r\np1,"4.5",-3,,"",2024-12-09 23:59:59\r\n,,,,,\r\np2,NaN,1,x,y,\r\n'
+        "p3,1,9223372036854775808,x,y,\r\np4, 1,1,x,y,\r\np5,1,1,x,y,2024-02-30\r\np6,1,1,x,y\r\np7,1,1,x,y,,\r\n \r\n",
     ),
     ("bronze/locations/source=s/run_date=2024-12-09/f.csv", "locations", 'postal_code,lat,lon\n02134," 45","44,9"\n'),
 ]
@@ -74,9 +74,10 @@ def day(text):
 def expected_ratings(data_dir):
     """The typed good records, and the paths of the bad ones."""
     good, bad = [], []
+    parsers = (str, number, integer, str, str, day)
     for path, _, records in parsed_files(data_dir, "ratings"):
         for record in records:
-            values = [parse(text) if text else None for parse, text in zip((str, number, integer, str, str, day), record)]
+            values = [parse(text) if text else None for parse, text in zip(parsers, record)]
             if len(record) == 6 and values.count(None) == record.count(""):
                 good.append((*values, *path_keys(path)))
             else:

@@ -37,7 +37,8 @@ def failing(rows):
     return rows.repartition(2).withColumn("a", F.expr("coalesce(string(assert_true(a = 'never')), a)"))
 
 
-records_of_a_file = st.lists(st.lists(st.text('ab,"\r\n\\ é\U0001f600', max_size=5), min_size=1, max_size=4), max_size=5)
+any_field = st.text('ab,"\r\n\\ é\U0001f600', max_size=5)
+records_of_a_file = st.lists(st.lists(any_field, min_size=1, max_size=4), max_size=5)
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -124,8 +125,8 @@ def test_landing_replaces_only_its_own_partition(spark, tmp_path):
 def test_external_table_reads_other_writers_files(spark, tmp_path):
     folder = tmp_path / "source=feed" / "run_date=2025-01-02"
     folder.mkdir(parents=True)
-    records = [RATING_FILE, ("p1", "NaN", "", "x", "", "2025-01-01"), ("p2", "4", "7", "x", "pl", "2025-01-01 10:00:00")]
-    (folder / "ratings.csv").write_bytes(as_csv(records).encode())
+    records = [("p1", "NaN", "", "x", "", "2025-01-01"), ("p2", "4", "7", "x", "pl", "2025-01-01 10:00:00")]
+    (folder / "ratings.csv").write_bytes(as_csv([RATING_FILE, *records]).encode())
     (folder / "upload.csv.tmp").write_text("provider_id\np3,cut")
     table = register_external_table(spark, "other_writers", str(tmp_path), RATING_FILE)
     keys = (date(2025, 1, 1), "feed", "2025-01-02")

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, frame, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame
 from tiermap.plans.lookup import queries
 from tiermap.plans.lookup.enrich import lookup
 from tiermap.plans.lookup.jobs import run_details_job, run_ratings_job
@@ -38,11 +38,11 @@ def test_search_text(spark):
 
 
 def test_request_bodies(spark, awkward_dir):
-    rows = queries.search_requests(spark, awkward_dir).collect()
+    requests = queries.search_requests(spark, awkward_dir)
     texts = "SELECT provider_id, text_query FROM {{search_texts}} QUALIFY run_date = max(run_date) OVER ()"
-    assert_rows([row[:2] for row in rows], [row.values() for row in run_sql(awkward_dir, expand_sql(texts)).to_pylist()])
+    assert_matches_sql(requests.drop("request_body"), awkward_dir, expand_sql(texts))
     circle = {"center": {"latitude": 44.9778, "longitude": -93.265}, "radius": 50000}
-    for row in rows:
+    for row in requests.collect():
         assert json.loads(row.request_body) == {"textQuery": row.text_query, "locationBias": {"circle": circle}}
 
 

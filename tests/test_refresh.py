@@ -1,8 +1,9 @@
 """The daily run over several days, with reruns, stops and bad input."""
 
 import json
+import os
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,10 @@ import pytest
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 from tiermap.config import Rules
 from tiermap.errors import DataQualityError
+from tiermap.plans.directory.recency import latest_ratings
 from tiermap.plans.refresh import queries
 from tiermap.plans.refresh.daily import run_daily_refresh, stored_row_counts
+from tiermap.plans.refresh.digest import condensed_history
 from tiermap.plans.refresh.export import read_export
 from tiermap.plans.refresh.landing import backfill_ratings, land_ratings, load_locations
 from tiermap.plans.refresh.views import view_name
@@ -139,6 +142,32 @@ def test_backfill_repeats_and_empties_a_run_without_matches(spark, lake, service
         assert_rows(history.select("provider_id", "source", "run_date"), expected)
 
 
+def test_digest_skips_old_files_until_one_of_them_changes(spark, lake):
+    def land(run_date, *ratings):
+        rows = [(provider, rating, 1, "feed", None, date.fromisoformat(run_date)) for provider, rating in ratings]
+        land_partition(frame(spark, RATING_FILE, rows), lake.ratings, "feed", run_date)
+
+    def latest(run_date):
+        return latest_ratings(condensed_history(spark, lake, run_date)).select("provider_id", "rating")
+
+    land("2025-01-01", ("old", 1.0), ("often", 1.0))
+    land("2025-01-02", ("often", 2.0))
+    assert_rows(latest("2025-01-02"), [("old", 1.0), ("often", 2.0)])
+
+    # Damage the first run's files without a trace in their size or time: reading them now would fail.
+    for path in Path(lake.ratings).glob("*/run_date=2025-01-01/*.csv"):
+        status = path.stat()
+        path.write_bytes(b"?" * status.st_size)
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+    for rating in (5.0, 3.0):
+        land("2025-01-03", ("often", rating))
+        assert_rows(latest("2025-01-03"), [("old", 1.0), ("often", rating)])
+
+    land("2025-01-01", ("backfilled", 4.0))
+    for run_date in ("2025-01-03", "2025-01-02", "2025-01-04"):
+        assert_rows(latest(run_date), [("backfilled", 4.0), ("often", 3.0)])
+
+
 def test_views_over_partitioned_tables_equal_the_model(spark, awkward_dir, lake, tmp_path):
     for name in ("provider_snapshots", "rating_history", "location_snapshots"):
         read_table(spark, awkward_dir, name).write.partitionBy("run_date").parquet(f"{tmp_path}/{name}.parquet")

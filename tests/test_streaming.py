@@ -1,11 +1,13 @@
 """The streaming jobs under late rows, repeated rows and crashes."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward import RUNS
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, frame
 from tiermap.plans.inputs import current_locations, current_providers
 from tiermap.sources.tables import read_table
 from tiermap.sql_text import load_sql
@@ -61,6 +63,23 @@ def test_result_survives_disorder_repeats_and_a_crash(spark, awkward_dir, tmp_pa
     assert_matches_sql(job.result(), awkward_dir, load_sql(name))
 
 
+def test_a_batch_of_distant_days_leaves_the_days_between_alone(spark, tmp_path):
+    def call(key, request_id, day, hour):
+        at = datetime(2025, 1, day, hour, tzinfo=UTC)
+        return key, request_id, "2025-01-01", at, 200, 1, '{"places":[{"id":"pl1"}]}'
+
+    job = lookups.SearchDetails(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+    batches = {
+        "around-midnight": ([call("text", 1, 2, 23)], [call("pl1", 7, 3, 1)]),
+        "distant-days": ([call("text", 2, 1, 12), call("text", 3, 10, 12)], []),
+    }
+    for name, logs in batches.items():
+        for table, rows in zip(job.inputs, logs):
+            deliver(frame(spark, table, rows), job.inbox, table, name)
+        job.catch_up()
+    assert_rows(job.result().drop("places_id"), [(1, 7, 7_200_000), (2, None, None), (3, None, None)])
+
+
 def test_map_starts_with_every_provider_unrated(spark, awkward_dir, tmp_path):
     job = new_job(spark, "stream_provider_map", awkward_dir, tmp_path)
     job.catch_up()

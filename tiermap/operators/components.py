@@ -26,10 +26,10 @@ def _as_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch([nodes.take(moved), nodes.take(root[moved])], schema=edges.schema)
 
 
-def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
+def _collapse(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """Apply `_as_stars` within each partition, to a bounded number of edges at a time."""
 
-    def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             for start in range(0, len(batch), chunk_edges):
@@ -40,7 +40,7 @@ def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
         if held:
             yield _as_stars(held)
 
-    return edges.mapInArrow(contract_partition, edges.schema)
+    return edges.mapInArrow(collapse_partition, edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
     ends = ", ".join(edges.columns)
     pending = edges.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS target").where("node != target")
     while True:
-        current = scratch_table(_contract(pending.distinct(), chunk_edges), "components")
+        current = scratch_table(_collapse(pending.distinct(), chunk_edges), "components")
         if _is_settled(current):
             return current.withColumnRenamed("target", "component")
         pending = _small_star(_large_star(current))

@@ -16,6 +16,7 @@ from tiermap.functions.dates import run_date_or_today
 from tiermap.plans.directory.model import provider_map
 from tiermap.plans.lookup import enrich
 from tiermap.plans.lookup.jobs import report_rejects
+from tiermap.plans.refresh.digest import condensed_history
 from tiermap.plans.refresh.export import export_map, read_export
 from tiermap.plans.refresh.landing import land_ratings, load_locations, refresh_ratings_table
 from tiermap.plans.refresh.views import publish_views
@@ -66,7 +67,7 @@ def run_daily_refresh(
     listed = scan_snapshot_or_seed(spark, lake, [run_date], seed)
     matches = checkpoint(enrich.search_providers(listed, service, run_date, rules))
     failed_searches = report_rejects(enrich.lookup_rejects(matches), lake.quarantine("search_rejects", run_date))
-    history = land_ratings(enrich.normalize_ratings(matches), lake, RATINGS_SOURCE, run_date)
+    land_ratings(enrich.normalize_ratings(matches), lake, RATINGS_SOURCE, run_date)
 
     log.info("Run %s: looking up details", run_date)
     detailed = checkpoint(enrich.attach_details(matches, service.details(matches.select("places_id"), run_date)))
@@ -78,6 +79,7 @@ def run_daily_refresh(
 
     log.info("Run %s: publishing", run_date)
     publish_views(spark, lake, rules)
+    history = condensed_history(spark, lake, run_date)
     map_rows = export_map(provider_map(providers, history, locations, rules), lake, run_date, single_file=single_file)
     return RunReport(run_date, failed_searches, failed_details, map_rows, lake.export(run_date))
 

@@ -6,7 +6,7 @@ is at `output`, or by default in a scratch folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermap.operators.runs import current_run_date, one_run, run_dates
+from tiermap.operators.runs import current_run_date, run_dates
 from tiermap.plans.directory.queries import provider_map
 from tiermap.plans.inputs import recorded_service
 from tiermap.plans.refresh import daily, export, landing, views

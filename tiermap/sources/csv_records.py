@@ -35,7 +35,11 @@ def _fields(record: str) -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Split a table of `file_path` and `file_text` into records, without a shuffle."""
+    """Split a table of `file_path` and `file_text` into records, without a shuffle.
+
+    Each text is split by the task that reads it. Keep files of more than some tens of megabytes in
+    a folder instead, where `read_records` spreads each over many tasks.
+    """
     return (
         files.select("file_path", _records("file_text").alias("records"))
         .select("file_path", "records", _fields("get(records, 0)").alias("header"))

@@ -30,10 +30,14 @@ _WINDOW_FIGURES = {
 
 FOLLOW_UP = {"request_id": "bigint", "places_id": "string", "detail_request_id": "bigint", "wait_ms": "bigint"}
 
-_UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(requested_at) / 86400))) AS day"
 _MICROSECOND = datetime.timedelta(microseconds=1)
 
 
+def _utc_day(timestamp: str) -> str:
+    """SQL for the column `day`, which must not depend on the session's time zone."""
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400))) AS day"
+
+
 class ResponseIngest(StreamJob):
     """Sorts each search call, exactly once, into a table of matches or one of rejects with their raw bodies."""
 
@@ -79,8 +83,8 @@ class LookupHealth(StreamJob):
 
     def stream(self) -> DataFrame:
         second = "unix_seconds(requested_at)"
-        window_start = f"timestamp_seconds({second} - pmod({second}, {self._window_s})) AS window_start"
-        columns = [window_start, _UTC_DAY, "request_id", "http_status", "elapsed_ms"]
+        start = f"timestamp_seconds({second} - pmod({second}, {self._window_s}))"
+        columns = [f"{start} AS window_start", _utc_day(start), "request_id", "http_status", "elapsed_ms"]
         searches = self.arrivals("search_responses").selectExpr("'search' AS service", *columns)
         return searches.union(self.arrivals("detail_responses").selectExpr("'details' AS service", *columns))
 
@@ -109,13 +113,14 @@ class SearchDetails(StreamJob):
         self, spark: SparkSession, inbox: str, folder: str, max_wait: datetime.timedelta = datetime.timedelta(hours=2)
     ):
         super().__init__(spark, inbox, folder)
-        self._max_wait = max_wait
+        self._max_wait_us = max_wait // _MICROSECOND
+        self._day_gaps = [datetime.timedelta(days) for days in range(max_wait.days + 2)]
         call = {"is_search": "boolean", "request_id": "bigint", "places_id": "string", "at": "bigint", "day": "date"}
         self._calls = BatchLog(spark, f"{folder}/calls", call, day="day")
         self._follow_ups = KeyedTable(spark, f"{folder}/follow_ups", FOLLOW_UP, ["request_id"])
 
     def stream(self) -> DataFrame:
-        columns = ["request_id", "places_id", "unix_micros(requested_at) AS at", _UTC_DAY]
+        columns = ["request_id", "places_id", "unix_micros(requested_at) AS at", _utc_day("requested_at")]
         searches = top_match(self.arrivals("search_responses")).selectExpr("true AS is_search", *columns)
         return searches.union(self.arrivals("detail_responses").where(SUCCEEDED).selectExpr("false", *columns))
 
@@ -123,18 +128,22 @@ class SearchDetails(StreamJob):
         with cached(batch) as arrived:
             calls = arrived.where("places_id IS NOT NULL")
             self._calls.append(calls, batch_id)
-            reach = [datetime.timedelta(days) for days in range(self._max_wait.days + 2)]
-            search_days = {day - gap for day in self._calls.days_of(calls) for gap in reach}
-            detail_days = {day + gap for day in search_days for gap in reach}
-            logged = self._calls.read(search_days).where("is_search").select("request_id", "places_id", "at")
-            searches = join_skewed(logged, calls.select("places_id").distinct(), ["places_id"], "left_semi").distinct()
-            self._follow_ups.upsert(self._resolve(searches, self._calls.read(detail_days).where("NOT is_search")))
+            search_days = {day - gap for day in self._calls.days_of(calls) for gap in self._day_gaps}
+            days = {day + gap for day in search_days for gap in self._day_gaps}
+            # A new call matters to searches up to one wait before it, which look up to one wait ahead.
+            spans = calls.groupBy("places_id").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+            near = join_skewed(self._calls.read(days), spans, ["places_id"]).where(
+                f"at BETWEEN first_at - {self._max_wait_us} AND last_at + {self._max_wait_us}"
+            )
+            affected = near.where("is_search AND at <= last_at").where(F.col("day").isin(search_days))
+            searches = affected.select("request_id", "places_id", "at").distinct()
+            self._follow_ups.upsert(self._resolve(searches, near.where("NOT is_search")))
 
     def _resolve(self, searches: DataFrame, details: DataFrame) -> DataFrame:
         minute = datetime.timedelta(minutes=1) // _MICROSECOND
         return (
             with_next_event(searches, details.withColumnRenamed("request_id", "event_id"), "places_id", minute)
-            .withColumn("event", F.expr(f"if(event.at - at <= {self._max_wait // _MICROSECOND}, event, NULL)"))
+            .withColumn("event", F.expr(f"if(event.at - at <= {self._max_wait_us}, event, NULL)"))
             .selectExpr("*", "event.event_id AS detail_request_id", "(event.at - at) DIV 1000 AS wait_ms")
         )
 
