@@ -8,9 +8,9 @@ from datetime import UTC, date, datetime, timedelta
 RUNS = ["2025-01-06", "2025-02-03", "2025-03-03", "2025-03-31", "2025-04-01"]
 
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
-IDS = [None, "", " p1", "P1", "～", "\U0001f600", *(f"p{number}" for number in range(60))]
+IDS = [None, "", " p1", "P1", "\uff5e", "\U0001f600", *(f"p{number}" for number in range(60))]
 TEXTS = [None, "", " ", "a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "end\r", "\\", "#1", "NaN", " pad\t"]
-NAMES = [*TEXTS, "Café Yoga", "Café Yoga", "long " * 900, *(f"Clinic {number}" for number in range(40))]
+NAMES = [*TEXTS, "Café Yoga", "Cafe\u0301 Yoga", "long " * 900, *(f"Clinic {number}" for number in range(40))]
 CITIES = [None, "", " ", "Duluth"]
 CATEGORIES = [None, "", " ", "Yoga", "yoga ", "Yoga", "Yoga", "Étude", "Speech, Hearing"]
 PHONES = [None, "", " ", "n/a", "1-612-555-0100 x12", "(612) 555-0100", "112-555-0100", "+1 763 555 0199", "6125550"]

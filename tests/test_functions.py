@@ -73,9 +73,9 @@ def test_radius_includes_its_limit_and_is_never_null(spark):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (strip_whitespace, {"\t\xa0 a  b　\n": "a  b", " ": "", None: None}),
+        (strip_whitespace, {"\t\xa0 a  b\u3000\n": "a  b", " ": "", None: None}),
         (lambda text: default_if_empty(text, "x"), {"": "x", None: "x", " ": " "}),
-        (words, {"Café-ÉTÉ_2 \U0001f600": ["café", "été", "2"], "...": [], None: None}),
+        (words, {"Cafe\u0301-ÉTÉ_2 \U0001f600": ["café", "été", "2"], "...": [], None: None}),
         (trigrams, {"aaaa b": ["aaa", "aa ", "a b"], "a\U00020000bc": ["a\U00020000b", "\U00020000bc"], "ab": []}),
         (finite_number, {"+4.5E1": 45.0, ".5": 0.5, "5.": 5.0, "NaN": None, "1e999": None, "1d": None, "1\n": None}),
         (whole_number, {"-007": -7, "9223372036854775808": None, "1.0": None, " 1": None}),

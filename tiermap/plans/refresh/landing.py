@@ -11,7 +11,7 @@ from tiermap.operators.runs import current_run_date, one_run
 from tiermap.plans.directory.locations import coordinate_violations, report_violations, typed_locations
 from tiermap.plans.lookup.enrich import match_providers, normalize_ratings
 from tiermap.schemas import LOCATION_FILE, PARTITION_KEYS, RATING_FILE
-from tiermap.sources.catalog import create_layers, materialize, register_external_table
+from tiermap.sources.catalog import create_layers, materialize, refresh_if_present, register_external_table
 from tiermap.sources.csv_tables import land_partition, land_partitions, scan_run
 from tiermap.sources.inbox import deliver_snapshots
 from tiermap.sources.lake import Lake
@@ -35,6 +35,7 @@ def import_history(history: DataFrame, lake: Lake) -> None:
     """Land ratings of many sources and runs at once, replacing the partitions that they name."""
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
     land_partitions(history.hint("rebalance", *PARTITION_KEYS), lake.ratings, RATING_FILE)
+    refresh_if_present(history.sparkSession, lake.table("bronze", "ratings"))
 
 
 def prepare_lake(lake: Lake, snapshots: DataFrame, history: DataFrame) -> str:

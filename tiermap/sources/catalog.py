@@ -22,12 +22,18 @@ def create_layers(spark: SparkSession, lake: Lake) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database(layer)} {_location(spark, lake.warehouse(layer))}")
 
 
+def refresh_if_present(spark: SparkSession, table: str) -> bool:
+    """Make a table forget the files that it has listed, and tell whether it exists."""
+    is_present = spark.catalog.tableExists(table)
+    if is_present:
+        spark.catalog.refreshTable(table)
+    return is_present
+
+
 def _register(spark: SparkSession, table: str, path: str, layout: Layout, storage: str) -> DataFrame:
     # The partitions are left for Spark to discover from the folders. Partitions tracked by the
     # catalog would need a repair after every landing, and would be read without the file name filter.
-    if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
-    else:
+    if not refresh_if_present(spark, table):
         spark.sql(f"CREATE TABLE {table} ({ddl(layout)}) USING {storage} {_location(spark, path)}")
     return spark.table(table)
 

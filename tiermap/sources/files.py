@@ -62,7 +62,8 @@ class FileSystem:
         """Give a finished file its final name, in place of an earlier version if there is one."""
         finished, final = self._path(source), self._path(target)
         # Local disks rename over an existing file; HDFS and object stores have to be asked to.
-        if self._fs.getUri().getScheme() == "file" and self._fs.rename(finished, final):
+        needs_no_asking = self._fs.getUri().getScheme() == "file" or not self.exists(target)
+        if needs_no_asking and self._fs.rename(finished, final):
             return
         rename = getattr(self._hadoop.fs, "Options$Rename")
         options = self._gateway.new_array(rename, 1)
