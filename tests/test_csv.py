@@ -51,6 +51,14 @@ def test_any_records_survive_splitting(spark, files, quote_all):
     assert_rows(split.select("file_path", "header", "fields"), expected)
 
 
+def test_records_of_a_large_text_are_spread_over_tasks(spark):
+    texts = [("large", "any", as_csv([PAIR, *PAIRS])), ("small", "any", "a,b\n1,2\n")]
+    records = split_files(frame(spark, "csv_files", texts), one_task_bytes=100)
+    expected = [("large", [a or "", b or ""]) for a, b in PAIRS]
+    assert_rows(records.select("file_path", "fields"), [*expected, ("small", ["1", "2"])])
+    assert max(count for _, count in records.groupBy(F.spark_partition_id()).count().collect()) < len(PAIRS) / 4
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "reordered.csv": 'x,b,a\r\n0,"",1\r\n\r\n0,2\r\n0,3,4,surplus',
@@ -96,6 +104,18 @@ def test_export_is_one_file_that_replaces_the_last(spark, tmp_path, configure, f
     assert [found.name for found in tmp_path.glob("[!.]*")] == ["out.csv"]
 
 
+def test_export_too_large_to_join_becomes_parts_and_reruns_replace_them(spark, tmp_path, caplog):
+    path = tmp_path / "out.csv"
+    export_csv(frame(spark, PAIR, [("first", "1")]), str(path), PAIR)
+    export_csv(frame(spark, PAIR, PAIRS).repartition(3), str(path), PAIR, max_copied_bytes=100)
+    assert "too large" in caplog.text
+    assert [parse_file(part)[0] for part in path.glob("*.csv")] == [("a", "b")] * 3
+    assert_rows(scan_csv(spark, str(path), PAIR), [(a or None, b or None) for a, b in PAIRS])
+
+    export_csv(frame(spark, PAIR, [("third", "3")]), str(path), PAIR)
+    assert_rows(scan_csv(spark, str(path), PAIR), [("third", "3")])
+
+
 def test_failed_export_keeps_the_last_one(spark, tmp_path):
     rows = frame(spark, PAIR, [("1", "2")])
     export_csv(rows, str(tmp_path / "out.csv"), PAIR)

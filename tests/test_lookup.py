@@ -5,6 +5,7 @@ import time
 from datetime import date
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.support import assert_matches_sql, assert_rows, frame
 from tiermap.plans.lookup import queries
@@ -100,6 +101,25 @@ def test_each_text_is_fetched_once_and_failures_are_results(spark, tmp_path):
     assert ACCESS_KEY not in f"{stored.collect()} {service}"
 
 
+def test_a_crash_repeats_only_the_calls_of_its_own_wave(spark, tmp_path):
+    ledger = tmp_path / "calls.txt"
+
+    def fetch(request, access_key, timeout_s):
+        with open(ledger, "a") as calls:
+            calls.write(request + "\n")
+        # A status that cannot be stored fails the whole write, as the loss of the cluster would.
+        return "crash" if len(ledger.read_text().split()) == 70 else 200, request
+
+    texts = [str(number) for number in range(80)]
+    limits = CallLimits(tasks=1, calls_per_task=1, calls_per_wave=20)
+    service = LiveService(f"{tmp_path}/log", ACCESS_KEY, fetch, limits=limits)
+    with pytest.raises(PythonException):
+        service.search(requests_for(spark, texts), DAY)
+    stored = service.search(requests_for(spark, texts), DAY)
+    assert_rows(stored.select("text_query", "body"), zip(texts, texts))
+    assert len(texts) < len(ledger.read_text().split()) <= len(texts) + 1.5 * limits.calls_per_wave
+
+
 def test_calls_at_once_are_limited(spark, tmp_path):
     def fetch(request, access_key, timeout_s):
         started = time.time()

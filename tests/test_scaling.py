@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import executed_plan
 from tiermap.plans.directory import model, queries
+from tiermap.plans.refresh.views import publish_views, view_name
 from tiermap.registry import named_queries
-from tiermap.schemas import LISTING
+from tiermap.schemas import LISTING, TYPED_LOCATION
+from tiermap.sources.catalog import create_layers, materialize
+from tiermap.sources.lake import Lake
+from tiermap.sources.scratch import checkpoint
 from tiermap.sources.tables import read_table
 
 ROWS = 60_000
@@ -33,16 +37,28 @@ def with_ids(spark, is_hot):
     return spark.range(0, ROWS, 1, 16).selectExpr("id", f"string(if({is_hot} AND id % 3 = 0, 0, id)) AS provider_id")
 
 
+def map_through_views(providers, history, locations):
+    spark = providers.sparkSession
+    lake = Lake.at(spark, None)
+    create_layers(spark, lake)
+    for name, rows in {"providers": providers, "ratings": history, "locations": locations}.items():
+        absent = {column: F.lit("") for column in TYPED_LOCATION if column not in rows.columns}
+        materialize(rows.withColumns(absent), lake, "bronze", name)
+    publish_views(spark, lake)
+    return spark.table(view_name(lake, "provider_map_v"))
+
+
+@pytest.mark.parametrize("build_map", [model.provider_map, map_through_views])
 @pytest.mark.parametrize("hot_table", ["providers", "history", "locations"])
-def test_map_spreads_a_hot_id_over_tasks(spark, as_if_large, hot_table):
+def test_map_spreads_a_hot_id_over_tasks(spark, as_if_large, hot_table, build_map):
     details = [f"md5(string(id)) AS {name}" for name in LISTING if name != "provider_id"]
     providers = with_ids(spark, hot_table == "providers").selectExpr("provider_id", *details)
     history = with_ids(spark, hot_table == "history").selectExpr(
         "provider_id", "4D AS rating", "id AS reviews_count", "'feed' AS rating_source", "current_date() AS fetched_at"
     )
     locations = with_ids(spark, hot_table == "locations").selectExpr("provider_id", "id / 1e4 AS lat", "sin(id) AS lon")
-    result = model.provider_map(providers, history, locations)
-    sizes = [count for _, count in result.checkpoint().groupBy(F.spark_partition_id()).count().collect()]
+    result = build_map(providers, history, locations)
+    sizes = [count for _, count in checkpoint(result).groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < ROWS / 10
     assert ("skew=true" in executed_plan(result)) == (hot_table != "history")
 

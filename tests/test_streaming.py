@@ -7,11 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward import RUNS
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, executed_plan, frame
 from tiermap.plans.inputs import current_locations, current_providers
 from tiermap.sources.tables import read_table
 from tiermap.sql_text import load_sql
 from tiermap.streaming import lookups, ratings
+from tiermap.streaming.batch_log import BatchLog
 from tiermap.streaming.replay import deliver, replay
 
 JOBS = {
@@ -80,6 +81,18 @@ def test_a_batch_of_distant_days_leaves_the_days_between_alone(spark, tmp_path):
     assert_rows(job.result().drop("places_id"), [(1, 7, 7_200_000), (2, None, None), (3, None, None)])
 
 
+def test_a_batch_reads_only_its_own_stretch_of_the_log(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    layout = {"at": "bigint", "day": "string"}
+    log = BatchLog(spark, str(tmp_path), layout, day="day")
+    for batch_id, rows in enumerate([[(1, "mon"), (2, "mon")], [(5, "mon"), (6, "tue")], [(9, "mon")]]):
+        log.append(frame(spark, layout, rows), batch_id)
+    around = log.read_extent(log.extent_of(frame(spark, layout, [(4, "mon"), (7, "mon"), (7, "wed")]), "at"))
+    assert_rows(around, [(5, "mon", 1)])
+    assert "GreaterThanOrEqual(at,4), LessThanOrEqual(at,7)" in executed_plan(around.distinct())
+    assert log.read_extent(log.extent_of(frame(spark, layout, []), "at")).isEmpty()
+
+
 def test_map_starts_with_every_provider_unrated(spark, awkward_dir, tmp_path):
     job = new_job(spark, "stream_provider_map", awkward_dir, tmp_path)
     job.catch_up()

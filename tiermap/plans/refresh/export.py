@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiermap.functions.casts import strict_cast
 from tiermap.plans.directory.gate import require_rows
 from tiermap.schemas import PROVIDER_MAP
 from tiermap.sources.catalog import create_layers, materialize
@@ -31,4 +32,5 @@ def export_map(
 def read_export(spark: SparkSession, lake: Lake, run_date: str) -> DataFrame:
     """Read a date's export back with the map's types. A large file is read by many tasks."""
     as_text = scan_csv(spark, escape_glob(lake.export(run_date)), PROVIDER_MAP)
-    return as_text.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in PROVIDER_MAP.items()))
+    typed = {name: strict_cast(as_text[name], kind) for name, kind in PROVIDER_MAP.items() if kind != "string"}
+    return as_text.withColumns(typed)

@@ -51,6 +51,24 @@ def _tier(rules: Rules) -> str:
     return f"if({is_gold}, 'Gold', if(NOT {is_gold} AND rating >= {rules.silver_rating}D, 'Silver', 'Bronze'))"
 
 
+def _same_id(join_no: int) -> str:
+    """A join condition that lets adaptive execution split a hot id, as in `operators.joins.join_skewed`.
+
+    Consecutive joins need different hashes, or the second would rely on the partitions of the first.
+    """
+    same_hash = f"xxhash64(listed.provider_id, {join_no}) = xxhash64(found.provider_id, {join_no})"
+    return f"{same_hash} AND listed.provider_id = found.provider_id"
+
+
+def _with_points(listings: str, geo: str) -> str:
+    """A left join in two halves, so that an id with very many points is split, as in `left_join_many`."""
+    return f"""
+        SELECT listed.*, lat, lon, distance_mi FROM {listings} AS listed JOIN {geo} AS found ON {_same_id(1)}
+        UNION ALL
+        SELECT listed.*, NULL, NULL, NULL FROM {listings} AS listed
+        ANTI JOIN (SELECT DISTINCT provider_id FROM {geo}) AS found ON {_same_id(1)}"""
+
+
 def view_definitions(lake: Lake, rules: Rules = DEFAULT_RULES) -> dict[str, str]:
     """The query of each view over the bronze tables `providers`, `ratings` and `locations`."""
     providers, ratings, locations = (lake.table("bronze", name) for name in ("providers", "ratings", "locations"))
@@ -58,8 +76,7 @@ def view_definitions(lake: Lake, rules: Rules = DEFAULT_RULES) -> dict[str, str]
         _coordinate(name) if kind == "double" else f"nullif(string({name}), '') AS {name}"
         for name, kind in TYPED_LOCATION.items()
     ]
-    # The hash lets adaptive execution split a hot id, as in `operators.joins.join_skewed`.
-    same_id = "xxhash64(listed.provider_id) = xxhash64(found.provider_id) AND listed.provider_id = found.provider_id"
+    listings, latest = view_name(lake, "providers_latest_v"), view_name(lake, "ratings_latest_v")
     return {
         "providers_latest_v": f"SELECT {', '.join(LISTING)} FROM {_newest_run(providers)}",
         "ratings_latest_v": f"""
@@ -76,12 +93,12 @@ def view_definitions(lake: Lake, rules: Rules = DEFAULT_RULES) -> dict[str, str]
             WHERE abs(lat) <= 90 AND lon IS NOT NULL""",
         "provider_directory_tiered_v": f"""
             SELECT listed.*, rating, reviews_count, {_tier(rules)} AS tier
-            FROM {view_name(lake, "providers_latest_v")} AS listed
-            LEFT JOIN {view_name(lake, "ratings_latest_v")} AS found ON {same_id}""",
+            FROM {listings} AS listed LEFT JOIN {latest} AS found ON {_same_id(2)}""",
         "provider_map_v": f"""
-            SELECT listed.*, lat, lon, distance_mi, (distance_mi <= {rules.radius_mi}D) IS TRUE AS within_35_miles
-            FROM {view_name(lake, "provider_directory_tiered_v")} AS listed
-            LEFT JOIN {view_name(lake, "provider_geo_v")} AS found ON {same_id}""",
+            SELECT listed.* EXCEPT (lat, lon, distance_mi), rating, reviews_count, {_tier(rules)} AS tier,
+                lat, lon, distance_mi, (distance_mi <= {rules.radius_mi}D) IS TRUE AS within_35_miles
+            FROM ({_with_points(listings, view_name(lake, "provider_geo_v"))}) AS listed
+            LEFT JOIN {latest} AS found ON {_same_id(2)}""",
     }
 
 

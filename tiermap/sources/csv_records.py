@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiermap.operators.joins import join_skewed
+from tiermap.session import shuffle_partitions
 from tiermap.sources.scratch import checkpoint
 
 # Larger files are read in parallel blocks instead of as one value.
 WHOLE_FILE_BYTES = 32 << 20
 
+# In a table of file texts, the records of a larger text are decoded by several tasks.
+ONE_TASK_BYTES = 8 << 20
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\n]*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 
@@ -34,20 +38,26 @@ def _fields(record: str) -> Column:
     return F.expr(f"""if(contains({record}, '"'), {quoted}, split({record}, ','))""")
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Split a table of `file_path` and `file_text` into records, without a shuffle.
-
-    Each text is split by the task that reads it. Keep files of more than some tens of megabytes in
-    a folder instead, where `read_records` spreads each over many tasks.
-    """
+def _raw_records(files: DataFrame) -> DataFrame:
+    """Cut each `file_text` into its header and its records, without a shuffle."""
     return (
         files.select("file_path", _records("file_text").alias("records"))
         .select("file_path", "records", _fields("get(records, 0)").alias("header"))
         .selectExpr("file_path", "header", "explode_outer(slice(records, 2, size(records))) AS record")
-        .withColumn("fields", _fields("record"))
     )
 
 
+def split_files(files: DataFrame, one_task_bytes: int = ONE_TASK_BYTES) -> DataFrame:
+    """Split a table of `file_path` and `file_text` into records.
+
+    A text is one value, so the task that reads it has to find its records. Those of a text above
+    `one_task_bytes` are then dealt out over all tasks, which share the costlier work on the fields.
+    """
+    is_large = F.octet_length("file_text") > one_task_bytes
+    dealt_out = _raw_records(files.where(is_large)).repartition(shuffle_partitions(files.sparkSession))
+    return _raw_records(files.where(~is_large)).union(dealt_out).withColumn("fields", _fields("record"))
+
+
 def _whole_records(lines: DataFrame) -> DataFrame:
     """Rejoin the lines of records that hold quoted line breaks, wherever the file's blocks were cut.
 
@@ -93,7 +103,6 @@ def _split_large_files(text_lines: DataFrame) -> DataFrame:
         join_skewed(records, headers, ["file_path"])
         .where("position > start OR is_bare")
         .selectExpr("file_path", "header", "if(is_bare, NULL, record) AS record")
-        .withColumn("fields", _fields("record"))
     )
 
 
@@ -105,12 +114,13 @@ def read_records(spark: SparkSession, paths: str | list[str], whole_file_bytes:
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     small = spark.read.options(**options).text(paths, wholetext=True).where(~is_large)
-    records = split_files(small.selectExpr("_metadata.file_path", r"trim(LEADING '\uFEFF' FROM value) AS file_text"))
+    records = _raw_records(small.selectExpr("_metadata.file_path", r"trim(LEADING '\uFEFF' FROM value) AS file_text"))
     large = spark.read.options(**options).text(paths, lineSep="\n").where(is_large)
     if not large.isEmpty():
         records = records.unionByName(_split_large_files(large))
     # Spark reports paths as URIs, in which a plus sign stands for itself.
-    return records.withColumn("file_path", F.expr("url_decode(replace(file_path, '+', '%2B'))"))
+    plain_path = F.expr("url_decode(replace(file_path, '+', '%2B'))")
+    return records.withColumns({"file_path": plain_path, "fields": _fields("record")})
 
 
 def select_by_header(records: DataFrame, columns: Iterable[str]) -> DataFrame:

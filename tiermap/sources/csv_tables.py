@@ -1,5 +1,6 @@
 """CSV with a known layout: plain tables, tables partitioned by source and run date, and single files."""
 
+import logging
 import re
 from collections.abc import Collection, Iterable
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from tiermap.schemas import PARTITION_KEYS, Layout, ddl
 from tiermap.sources.files import FileSystem, escape_glob
 
+log = logging.getLogger(__name__)
+
 # RFC 4180: quotes are doubled, quoted fields may span lines, nothing is trimmed and null is empty.
 # Spark reads such a file in one task, so the size of the files that are written is limited.
 WRITE_OPTIONS = {
@@ -27,6 +30,9 @@ READ_OPTIONS = {
     "pathGlobFilter": "*.csv",
 }
 
+# Unless the file system can relink blocks, joining parts into one file is a copy by a single process.
+MAX_COPIED_BYTES = 8 << 30
+
 _RESERVED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
@@ -42,22 +48,38 @@ def write_csv(rows: DataFrame, folder: str, columns: Iterable[str], partition_by
     writer.partitionBy(*partition_by).csv(folder)
 
 
-def export_csv(rows: DataFrame, path: str, columns: Iterable[str], single_file: bool = True) -> None:
-    """Write one CSV file with one header, which appears under its name only once it is complete.
-
-    The tasks format the rows in parallel and the finished parts are then joined. With
-    `single_file` off, `path` becomes a folder of parts instead, which suits very large exports.
-    """
-    if not single_file:
-        write_csv(rows, path, columns)
-        return
-    selected = rows.select(*columns)
+def _export_one_file(rows: DataFrame, path: str, max_copied_bytes: int) -> bool:
+    """Format the rows in parallel and join the parts into one file. Tell whether that was possible."""
     fs = FileSystem(rows.sparkSession, path)
+    if fs.is_folder(path):
+        log.warning("%s holds the parts of an earlier export, so it is replaced by parts again", path)
+        return False
     with fs.staging_folder(fs.qualify(path).rpartition("/")[0]) as staging:
-        selected.write.mode("append").options(**WRITE_OPTIONS).option("header", False).csv(staging)
-        fs.write_text(f"{staging}/header", ",".join(selected.columns) + "\n")
+        rows.write.mode("append").options(**WRITE_OPTIONS).option("header", False).csv(staging)
+        if not fs.can_relink(staging) and fs.size(staging) > max_copied_bytes:
+            log.warning("%s is too large to be joined into one file, so it becomes a folder of parts", path)
+            return False
+        fs.write_text(f"{staging}/header", ",".join(rows.columns) + "\n")
         fs.concatenate([f"{staging}/header", *fs.glob(f"{escape_glob(staging)}/part-*")], f"{staging}/joined")
         fs.publish_file(f"{staging}/joined", path)
+    return True
+
+
+def export_csv(
+    rows: DataFrame,
+    path: str,
+    columns: Iterable[str],
+    single_file: bool = True,
+    max_copied_bytes: int = MAX_COPIED_BYTES,
+) -> None:
+    """Write one CSV file with one header, which appears under its name only once it is complete.
+
+    With `single_file` off, `path` becomes a folder of parts instead, each with a header. So it does,
+    with a warning, if it is such a folder already, or if joining would copy over `max_copied_bytes`.
+    """
+    selected = rows.select(*columns)
+    if not (single_file and _export_one_file(selected, path, max_copied_bytes)):
+        write_csv(selected, path, selected.columns)
 
 
 def land_partitions(

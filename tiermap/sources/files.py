@@ -29,6 +29,18 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
+        return self.exists(path) and self._fs.getFileStatus(self._path(path)).isDirectory()
+
+    def size(self, path: str) -> int:
+        """The number of bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def can_relink(self, path: str) -> bool:
+        """Whether files at the path can be joined without copying their bytes, as on HDFS."""
+        return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+
     def qualify(self, path: str) -> str:
         """The path with its scheme, made absolute."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -60,6 +72,8 @@ class FileSystem:
 
     def publish_file(self, source: str, target: str) -> None:
         """Give a finished file its final name, in place of an earlier version if there is one."""
+        if self.is_folder(target):
+            raise IsADirectoryError(target)
         finished, final = self._path(source), self._path(target)
         # Local disks rename over an existing file; HDFS and object stores have to be asked to.
         needs_no_asking = self._fs.getUri().getScheme() == "file" or not self.exists(target)
@@ -74,7 +88,7 @@ class FileSystem:
         """Join files into a new one: by relinking their blocks on HDFS, else by streaming their bytes."""
         joined = self._path(target)
         sources = [path for path in map(self._path, parts) if self._fs.getFileStatus(path).getLen()]
-        if self._fs.hasPathCapability(joined, "fs.capability.paths.concat"):
+        if self.can_relink(target):
             blocks = self._gateway.new_array(self._path, len(sources))
             for position, source in enumerate(sources):
                 blocks[position] = source

@@ -1,5 +1,6 @@
 """The places service, as two logs of raw responses: either recorded earlier or fetched now."""
 
+import math
 import threading
 import time
 from collections.abc import Callable, Iterator
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tiermap.schemas import CALL, ddl
 from tiermap.sources.files import FileSystem, escape_glob
+from tiermap.sources.scratch import checkpoint, scratch_table
 
 # Takes a request, the access key and a timeout in seconds; returns the HTTP status and the body.
 Fetch = Callable[[str, str, float], tuple[int, str]]
@@ -51,6 +53,8 @@ class CallLimits:
     tasks: int = 8
     calls_per_task: int = 4
     timeout_s: float = 20.0
+    # Responses are stored after about this many calls, which is all that a crash can make a run repeat.
+    calls_per_wave: int = 100_000
 
 
 class _Caller:
@@ -98,13 +102,26 @@ def _call_all(requests: DataFrame, fetch: Fetch, access_key: str, limits: CallLi
     return requests.repartition(limits.tasks, "key").mapInPandas(call_batches, ddl(columns | {"key": "string"}))
 
 
+def _in_waves(requests: DataFrame, wave_size: int) -> Iterator[DataFrame]:
+    """Divide rows with distinct `key`s into waves of about the given size. Reading one reads no other."""
+    requests = checkpoint(requests)
+    wave_count = math.ceil(requests.count() / wave_size)
+    if wave_count <= 1:
+        yield requests
+        return
+    numbered = requests.withColumn("wave", F.pmod(F.xxhash64("key"), F.lit(wave_count)))
+    stored = scratch_table(numbered.repartition("wave"), "waves", partition_by="wave")
+    for wave in range(wave_count):
+        yield stored.where(F.col("wave") == wave).drop("wave")
+
+
 @dataclass(frozen=True)
 class LiveService:
     """Calls the service through the caller's fetch functions and logs the responses under `folder`.
 
     Calls cost money, and Spark recomputes a DataFrame for every action. So equal requests share a
-    call, responses are written before anything reads them, and a request that the run has already
-    logged is not sent again. The access key reaches the tasks but never a column or a file.
+    call, responses are written wave by wave before anything reads them, and a request that the run
+    has already logged is not sent again. The access key reaches the tasks but never a column or a file.
     """
 
     folder: str
@@ -134,13 +151,13 @@ class LiveService:
         pending = wanted.distinct()
         if FileSystem(spark, path).exists(path):
             pending = pending.join(reader.parquet(escape_glob(path)).selectExpr(f"{key} AS key"), "key", "left_anti")
-        calls = _call_all(pending, fetch, self.access_key, self.limits).withColumns(
-            {
-                key: F.col("key"),
-                "request_id": F.xxhash64("key", F.lit(run_date)),
-                "run_date": F.lit(run_date),
-                "requested_at": F.timestamp_micros("started_us"),
-            }
-        )
-        calls.select(key, *CALL, "failure").write.mode("append").parquet(path)
+        labels = {
+            key: F.col("key"),
+            "request_id": F.xxhash64("key", F.lit(run_date)),
+            "run_date": F.lit(run_date),
+            "requested_at": F.timestamp_micros("started_us"),
+        }
+        for wave in _in_waves(pending, self.limits.calls_per_wave):
+            calls = _call_all(wave, fetch, self.access_key, self.limits).withColumns(labels)
+            calls.select(key, *CALL, "failure").write.mode("append").parquet(path)
         return reader.parquet(escape_glob(path))

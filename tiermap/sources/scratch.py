@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermap.sources.files import FileSystem
+from tiermap.sources.files import FileSystem, escape_glob
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -36,15 +36,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+def scratch_table(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows as a Parquet table and read them back.
 
     Unlike a checkpoint, which inherits the size estimate of its plan, a table has a measured size.
     Spark therefore broadcasts it only if it really is small, and estimates do not compound in loops.
     """
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 @contextmanager

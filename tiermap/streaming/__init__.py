@@ -2,5 +2,5 @@
 
 None of them drops a row for being late, so none has a watermark. What is bounded by the number of
 providers lives in Spark's state store. What would grow with a log lives in tables partitioned by
-day, of which a batch reads only the days that it touches.
+day, of which a batch reads only the days and the stretch of time or ids that it touches.
 """

@@ -1,6 +1,7 @@
 """An append-only table to which a streaming batch can be written any number of times."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,16 @@ from tiermap.sources.files import FileSystem, escape_glob
 from tiermap.sources.tables import empty_table
 
 
+@dataclass(frozen=True)
+class Extent:
+    """A part of a log: the rows of some days whose bigint `column` lies from `low` to `high`."""
+
+    days: frozenset
+    column: str
+    low: int
+    high: int
+
+
 class BatchLog:
     """Parquet partitioned by the column `day` and then by batch, so a repeated batch replaces itself."""
 
@@ -36,6 +47,16 @@ class BatchLog:
         reader = self._spark.read.schema(ddl(self._layout)).option("basePath", self._path)
         return reader.parquet(*present).select(*self._layout)
 
-    def days_of(self, rows: DataFrame) -> set:
-        """The distinct days that some rows belong to."""
-        return {day for (day,) in rows.select(self._day).distinct().collect()}
+    def extent_of(self, rows: DataFrame, column: str) -> Extent:
+        """The days that some rows belong to, and the range that they span in a column."""
+        spans = rows.groupBy(self._day).agg(F.min(column).alias("low"), F.max(column).alias("high")).collect()
+        low, high = min((span.low for span in spans), default=0), max((span.high for span in spans), default=0)
+        return Extent(frozenset(span[self._day] for span in spans), column, low, high)
+
+    def read_extent(self, extent: Extent) -> DataFrame:
+        """The rows within an extent.
+
+        If its column grows with time, Parquet's statistics skip the day's earlier batches, so the
+        last batch of a day reads no more rows than the first.
+        """
+        return self.read(extent.days).where(F.col(extent.column).between(extent.low, extent.high))

@@ -11,13 +11,22 @@ from tiermap.plans.lookup.responses import SUCCEEDED, top_match
 from tiermap.schemas import text_columns
 from tiermap.sources.keyed_table import KeyedTable
 from tiermap.sources.scratch import cached
-from tiermap.streaming.batch_log import BatchLog
+from tiermap.streaming.batch_log import BatchLog, Extent
 from tiermap.streaming.job import StreamJob
 
 _JUDGED_CALL = {"request_id": "bigint", **text_columns("run_date", "text_query", "outcome")}
 MATCH = _JUDGED_CALL | {"places_id": "string", "rating": "double", "reviews_count": "bigint"}
 REJECT = _JUDGED_CALL | {"detail": "string", "http_status": "int", "body": "string"}
 
+# A window's start is logged in seconds, since Spark keeps no file statistics for timestamps by default.
+_WINDOWED_CALL = {
+    "service": "string",
+    "start_s": "bigint",
+    "day": "date",
+    "request_id": "bigint",
+    "http_status": "int",
+    "elapsed_ms": "int",
+}
 _WINDOW = {"service": "string", "window_start": "timestamp"}
 _WINDOW_FIGURES = {
     "call_count": ("bigint", "count(*)"),
@@ -54,10 +63,10 @@ class ResponseIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as calls:
-            # Copies of a call share their run date, so only those days can hold an earlier one.
-            days = self.matches.days_of(calls)
+            # Copies of a call are equal, so an earlier one lies within the extent of this batch.
+            extent = self.matches.extent_of(calls, "request_id")
             for table, belongs in ((self.matches, "outcome = 'matched'"), (self.rejects, "outcome != 'matched'")):
-                earlier = table.read(days).where(f"batch_id < {batch_id}")
+                earlier = table.read_extent(extent).where(f"batch_id < {batch_id}")
                 table.append(calls.where(belongs).join(earlier, "request_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
@@ -76,25 +85,27 @@ class LookupHealth(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, window_minutes: int = 10):
         super().__init__(spark, inbox, folder)
         self._window_s = window_minutes * 60
-        call = _WINDOW | {"day": "date", "request_id": "bigint", "http_status": "int", "elapsed_ms": "int"}
         figures = {name: kind for name, (kind, _) in _WINDOW_FIGURES.items()}
-        self._calls = BatchLog(spark, f"{folder}/calls", call, day="day")
+        self._calls = BatchLog(spark, f"{folder}/calls", _WINDOWED_CALL, day="day")
         self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOW | figures, list(_WINDOW))
 
     def stream(self) -> DataFrame:
         second = "unix_seconds(requested_at)"
-        start = f"timestamp_seconds({second} - pmod({second}, {self._window_s}))"
-        columns = [f"{start} AS window_start", _utc_day(start), "request_id", "http_status", "elapsed_ms"]
+        start = f"{second} - pmod({second}, {self._window_s})"
+        day = _utc_day(f"timestamp_seconds({start})")
+        columns = [f"{start} AS start_s", day, "request_id", "http_status", "elapsed_ms"]
         searches = self.arrivals("search_responses").selectExpr("'search' AS service", *columns)
         return searches.union(self.arrivals("detail_responses").selectExpr("'details' AS service", *columns))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as calls:
             self._calls.append(calls, batch_id)
-            same_days = self._calls.read(self._calls.days_of(calls)).drop("batch_id")
-            touched = join_skewed(same_days, calls.select(*_WINDOW).distinct(), list(_WINDOW), "left_semi")
+            logged = self._calls.read_extent(self._calls.extent_of(calls, "start_s")).drop("batch_id")
+            windows = calls.select("service", "start_s").distinct()
+            touched = join_skewed(logged, windows, windows.columns, "left_semi").distinct()
             figures = [F.expr(f"{figure} AS {name}") for name, (_, figure) in _WINDOW_FIGURES.items()]
-            self._windows.upsert(touched.distinct().groupBy(*_WINDOW).agg(*figures))
+            window_start = F.timestamp_seconds("start_s").alias("window_start")
+            self._windows.upsert(touched.groupBy("service", window_start).agg(*figures))
 
     def result(self) -> DataFrame:
         return self._windows.read()
@@ -128,16 +139,18 @@ class SearchDetails(StreamJob):
         with cached(batch) as arrived:
             calls = arrived.where("places_id IS NOT NULL")
             self._calls.append(calls, batch_id)
-            search_days = {day - gap for day in self._calls.days_of(calls) for gap in self._day_gaps}
-            days = {day + gap for day in search_days for gap in self._day_gaps}
+            own = self._calls.extent_of(calls, "at")
+            search_days = {day - gap for day in own.days for gap in self._day_gaps}
+            days = frozenset(day + gap for day in search_days for gap in self._day_gaps)
             # A new call matters to searches up to one wait before it, which look up to one wait ahead.
+            wait = self._max_wait_us
+            logged = self._calls.read_extent(Extent(days, "at", own.low - wait, own.high + wait))
             spans = calls.groupBy("places_id").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
-            near = join_skewed(self._calls.read(days), spans, ["places_id"]).where(
-                f"at BETWEEN first_at - {self._max_wait_us} AND last_at + {self._max_wait_us}"
-            )
-            affected = near.where("is_search AND at <= last_at").where(F.col("day").isin(search_days))
-            searches = affected.select("request_id", "places_id", "at").distinct()
-            self._follow_ups.upsert(self._resolve(searches, near.where("NOT is_search")))
+            is_near = f"at BETWEEN first_at - {wait} AND last_at + {wait}"
+            with cached(join_skewed(logged, spans, ["places_id"]).where(is_near)) as near:
+                affected = near.where("is_search AND at <= last_at").where(F.col("day").isin(search_days))
+                searches = affected.select("request_id", "places_id", "at").distinct()
+                self._follow_ups.upsert(self._resolve(searches, near.where("NOT is_search")))
 
     def _resolve(self, searches: DataFrame, details: DataFrame) -> DataFrame:
         minute = datetime.timedelta(minutes=1) // _MICROSECOND
