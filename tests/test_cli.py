@@ -4,9 +4,12 @@ import json
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows
-from tiermap.cli import ACCESS_KEY_VARIABLE, main
+from tests.support import assert_matches_sql, assert_rows, write_tables
+from tiermap.cli import main
+from tiermap.commands import ACCESS_KEY_VARIABLE
+from tiermap.errors import DataQualityError
 from tiermap.operators.runs import current_run_date
+from tiermap.plans.directory import incremental, versions
 from tiermap.plans.inputs import current_providers
 from tiermap.schemas import PROVIDER_FILE
 from tiermap.sources.csv_tables import write_csv
@@ -55,6 +58,39 @@ def test_refresh_with_live_fetchers(spark, tmp_path, monkeypatch, capsys):
     assert_rows(spark.read.parquet(f"{tmp_path}/both").select("provider_id", "rating"), [("s1", 3.6)] * 2)
 
 
+def test_imported_lake_is_refreshed_and_published_again_with_other_rules(spark, small_dir, tmp_path, capsys):
+    lake = ["--lake", tmp_path, "--name", "cli_stages"]
+    run("import-tables", *lake, "--data", small_dir)
+    day = json.loads(capsys.readouterr().out)["run_date"]
+    with pytest.raises(DataQualityError, match="at least 1000000"):
+        run("refresh", day, *lake, "--logs", small_dir, "--min-rows", 1_000_000)
+    assert not (tmp_path / "exports").exists()
+
+    run("load-locations", day, *lake)
+    run("publish", day, *lake)
+    assert_matches_sql(spark.table("cli_stages_gold.provider_map"), small_dir, load_sql("daily_refresh"))
+    run("publish", day, *lake, "--rules", '{"gold_rating": 1000}')
+    assert ",Gold," not in (tmp_path / "exports" / "provider_directory" / day / "provider_map.csv").read_text()
+
+
+@pytest.mark.parametrize(
+    ("name", "open_table"),
+    [
+        ("latest_ratings", incremental.latest_ratings_table),
+        ("known_locations", incremental.known_locations_table),
+        ("provider_versions", versions.version_table),
+    ],
+)
+def test_merge_takes_one_run_and_refuses_an_unknown_one(spark, tmp_path, name, open_table):
+    rows = [{"provider_id": f"p{day}", "lat": "1", "lon": "2", "run_date": f"2025-01-0{day}"} for day in (1, 2)]
+    data_dir = write_tables(tmp_path, rating_history=rows, location_snapshots=rows, provider_snapshots=rows)
+    folders = ["--data", data_dir, "--folder", tmp_path / "table"]
+    run("merge", name, "2025-01-01", *folders)
+    with pytest.raises(SystemExit, match="no run 2025-01-03"):
+        run("merge", name, "2025-01-03", *folders)
+    assert_rows(open_table(spark, f"{tmp_path}/table").read().select("provider_id"), [("p1",)])
+
+
 def test_single_jobs_and_scans(spark, small_dir, tmp_path):
     providers = current_providers(spark, small_dir)
     day = current_run_date(providers)

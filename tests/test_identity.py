@@ -1,17 +1,19 @@
 """Duplicate listings. All businesses here are made up."""
 
+import itertools
+import random
 import re
 import unicodedata
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import assert_rows, frame, rows_of
 from tiermap.plans.identity import queries
 from tiermap.plans.identity.duplicates import duplicate_groups
-from tiermap.plans.identity.resolution import resolve_identities
+from tiermap.plans.identity.resolution import MARK_TRAITS, candidate_pairs, resolve_identities
 from tiermap.plans.inputs import current_providers
-from tiermap.schemas import PROVIDER_FILE
+from tiermap.schemas import PROVIDER_FILE, text_columns
 from tiermap.sources.tables import read_table
 
 
@@ -55,6 +57,37 @@ def test_duplicates_merge_and_branches_stay_apart(spark):
     assert (master.listing_count, master.city, master.phone_e164) == (2, "Edina", "+16125550101")
 
 
+def test_every_pair_that_shares_a_mark_is_compared(spark):
+    pick = random.Random(5)
+
+    def value():
+        return pick.choice([None, "crowded", str(pick.randrange(60))])
+
+    names = ["big chain"] * 10 + ["", "oak", "oak oak", "oak yoga", "elm yoga", "big elm"]
+    profiles = [
+        {"provider_id": f"p{number:03d}", "name": pick.choice(names), **{trait: value() for trait in MARK_TRAITS}}
+        for number in range(240)
+    ]
+
+    def marks_of(own):
+        for trait in MARK_TRAITS:
+            holders = [other["name"].split(" ") for other in profiles if own[trait] and other[trait] == own[trait]]
+            if 0 < len(holders) <= 25:
+                yield trait, own[trait], None
+            for word in own["name"].split(" "):
+                if 0 < sum(word in words for words in holders) <= 25:
+                    yield trait, own[trait], word
+
+    marks = {profile["provider_id"]: set(marks_of(profile)) for profile in profiles}
+    expected = [
+        (a, b, sorted(trait for trait, _, word in marks[a] & marks[b] if word is None))
+        for a, b in itertools.combinations(marks, 2)
+        if marks[a] & marks[b]
+    ]
+    pairs = candidate_pairs(frame(spark, text_columns(*profiles[0]), profiles))
+    assert_rows(pairs.withColumn("rare", F.sort_array("rare")), expected)
+
+
 def test_planted_copies_are_found_in_the_sample_directory(spark, sample_dir):
     providers = current_providers(spark, sample_dir)
     history, locations = (read_table(spark, sample_dir, name) for name in ("rating_history", "location_snapshots"))

@@ -141,7 +141,7 @@ def test_both_jobs_against_a_live_service(spark, tmp_path):
 
     (tmp_path / "providers.csv").write_text('display_name,provider_id\n"Acme, Inc",p1\nUnknown,p2\n')
     service = LiveService(f"{tmp_path}/log", ACCESS_KEY, search, details)
-    ratings = run_ratings_job(spark, f"{tmp_path}/providers.csv", str(tmp_path), DAY, service, single_file=True)
+    ratings = run_ratings_job(spark, f"{tmp_path}/providers.csv", str(tmp_path), DAY, service)
     assert_rows(ratings, [("p1", 4.5, None, "google_places_v1", "pl1", date(2025, 1, 2))])
     assert (tmp_path / DAY / "ratings.csv").read_text().splitlines()[1] == f"p1,4.5,,google_places_v1,pl1,{DAY}"
     assert_rows(spark.read.parquet(f"{tmp_path}/{DAY}/search_rejects").drop("detail"), [("p2", "Unknown", "no_match")])
@@ -150,9 +150,10 @@ def test_both_jobs_against_a_live_service(spark, tmp_path):
     assert_rows(locations, [("p1", "pl1", None, None, None, None, "02134", 45.0, -93.5, "places_details", DAY)])
 
 
-def test_ratings_file_is_a_header_when_nothing_matches(spark, tmp_path):
+@pytest.mark.parametrize("single_file", [True, False])
+def test_ratings_file_is_a_header_when_nothing_matches(spark, tmp_path, single_file):
     (tmp_path / "providers.csv").write_text("provider_id\np1\n")
     service = LiveService(f"{tmp_path}/log", ACCESS_KEY, lambda *call: (500, ""))
-    run_ratings_job(spark, f"{tmp_path}/providers.csv", str(tmp_path), DAY, service)
-    written = [path.read_text() for path in (tmp_path / DAY / "ratings.csv").glob("*.csv")]
+    run_ratings_job(spark, f"{tmp_path}/providers.csv", str(tmp_path), DAY, service, single_file=single_file)
+    written = [path.read_text() for path in (tmp_path / DAY).glob("ratings.csv" if single_file else "*/*.csv")]
     assert written == ["provider_id,rating,reviews_count,rating_source,places_id,fetched_at\n"]

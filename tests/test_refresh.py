@@ -142,6 +142,14 @@ def test_backfill_repeats_and_empties_a_run_without_matches(spark, lake, service
         assert_rows(history.select("provider_id", "source", "run_date"), expected)
 
 
+def test_backfill_refuses_a_run_whose_searches_were_not_logged(spark, lake, service):
+    landed = land_ratings(frame(spark, RATING_FILE, [("kept",)]), lake, "google_places", "2025-01-01")
+    snapshots = frame(spark, "provider_snapshots", [{"run_date": day} for day in ("2025-01-01", MONDAY)])
+    with pytest.raises(DataQualityError, match="for 2025-01-01$"):
+        backfill_ratings(lake, snapshots, service.search_log, ["2025-01-01", MONDAY])
+    assert_rows(landed.select("provider_id"), [("kept",)])
+
+
 def test_digest_skips_old_files_until_one_of_them_changes(spark, lake):
     def land(run_date, *ratings):
         rows = [(provider, rating, 1, "feed", None, date.fromisoformat(run_date)) for provider, rating in ratings]

@@ -1,139 +1,43 @@
 """The command line. A job that fails ends the process with a non-zero status."""
 
-import argparse
-import inspect
 import json
 import logging
-import os
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
-from importlib import import_module
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
 
+from tiermap import commands
+from tiermap.commands import ACCESS_KEY_VARIABLE
 from tiermap.config import Rules
 from tiermap.functions.dates import run_date_or_today
-from tiermap.plans.inputs import current_locations, current_providers, recorded_service
-from tiermap.plans.lookup.jobs import run_details_job, run_ratings_job
-from tiermap.plans.quality import archives
-from tiermap.plans.refresh.daily import open_lake, run_daily_refresh
-from tiermap.plans.refresh.landing import backfill_ratings
 from tiermap.registry import named_queries
-from tiermap.schemas import PROVIDER_FILE
 from tiermap.session import build_session
-from tiermap.sources.csv_records import read_records, scan_csv
 from tiermap.sources.lake import Lake
-from tiermap.sources.places import CallLimits, LiveService, PlacesService
-from tiermap.sources.tables import read_table
-from tiermap.streaming import lookups, ratings
-
-ACCESS_KEY_VARIABLE = "PLACES_ACCESS_KEY"
-
-STREAMS = {
-    "latest_ratings": ratings.LatestRatings,
-    "provider_map": ratings.ProviderMap,
-    "tier_alerts": ratings.TierAlerts,
-    "response_ingest": lookups.ResponseIngest,
-    "lookup_health": lookups.LookupHealth,
-    "search_details": lookups.SearchDetails,
-}
-
-
-def _service(spark: SparkSession, args: argparse.Namespace, responses_folder: str) -> PlacesService:
-    if args.logs:
-        return recorded_service(spark, args.logs)
-    module = import_module(args.fetchers)
-    cloudpickle.register_pickle_by_value(module)
-    fetchers = module.fetch_search, getattr(module, "fetch_details", None)
-    limits = CallLimits(args.call_tasks, args.calls_per_task)
-    return LiveService(responses_folder, os.environ.get(ACCESS_KEY_VARIABLE), *fetchers, limits)
-
-
-def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
-
-
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the whole job for one date: look up, land, publish and export."""
-    lake = Lake(args.lake, args.name)
-    service = _service(spark, args, lake.responses)
-    seed = scan_csv(spark, args.seed, PROVIDER_FILE) if args.seed else None
-    options = {"seed": seed, "rules": args.rules, "strict": args.strict, "single_file": not args.parts}
-    print(json.dumps(asdict(run_daily_refresh(spark, lake, service, args.run_date, **options))))
-
-
-def _ratings(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Look up the providers of a CSV file and write the day's ratings."""
-    service = _service(spark, args, f"{args.output_folder}/responses")
-    run_ratings_job(spark, args.providers_csv, args.output_folder, args.run_date, service, args.rules, not args.parts)
-
-
-def _details(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Look up the places in a run folder's ratings and land their locations."""
-    lake = Lake(args.lake, args.name)
-    run_details_job(spark, args.run_folder, lake.locations, args.run_date, _service(spark, args, lake.responses))
-
-
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the ratings of past runs from their logged searches."""
-    tables = (read_table(spark, args.data, name) for name in ("provider_snapshots", "search_responses"))
-    backfill_ratings(Lake(args.lake, args.name), *tables, args.run_dates, args.rules)
-
-
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run Spark SQL over the tables and views of a lake."""
-    lake = Lake(args.lake, args.name)
-    if not spark.catalog.databaseExists(lake.database("gold")):
-        open_lake(spark, lake, args.rules)
-    _hand_over(spark.sql(args.statement), args)
-
+from tiermap.sources.places import CallLimits
 
-def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Read a folder of raw CSV files as a table, or infer their column types."""
-    records = read_records(spark, args.folder)
-    if args.kind == "ratings":
-        _hand_over(archives.rating_rows(records, Lake.at(spark, args.lake), args.strict), args)
-    else:
-        readers = {"providers": archives.provider_rows, "locations": archives.location_rows}
-        _hand_over(readers.get(args.kind, archives.infer_schemas)(records), args)
 
-
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job, at an interval or until it has caught up."""
-    job = STREAMS[args.job]
-    needs_directory = job is ratings.ProviderMap
-    if needs_directory and not args.data:
-        raise SystemExit("The provider_map stream needs --data for its directory and locations")
-    directory = (current_providers(spark, args.data), current_locations(spark, args.data)) if needs_directory else ()
-    job(spark, args.inbox, args.folder, *directory).start(args.interval).awaitTermination()
-
-
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query on a folder of input tables."""
-    query = named_queries()[args.query]
-    if args.output and "output" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.query} stores nothing itself; use --save to keep its result")
-    _hand_over(query(spark, args.data, **({"output": args.output} if args.output else {})), args)
-
-
-def _add_lake_options(command: argparse.ArgumentParser) -> None:
+def _lake_options(command: ArgumentParser) -> None:
     command.add_argument("--lake", required=True, help="the root folder of the lake")
     command.add_argument("--name", default=Lake.name, help="the prefix of the lake's catalog databases")
 
 
-def _add_rules_option(command: argparse.ArgumentParser) -> None:
+def _data_option(command: ArgumentParser) -> None:
+    command.add_argument("--data", required=True, help="the folder of input tables")
+
+
+def _rules_option(command: ArgumentParser) -> None:
     def rules(text: str) -> Rules:
         return Rules(**json.loads(text))
 
     command.add_argument("--rules", type=rules, default=Rules(), help='overrides, such as {"gold_rating": 4.0}')
 
 
-def _add_lookup_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("run_date", nargs="?", type=run_date_or_today, help="YYYY-MM-DD; today by default")
+def _run_date_argument(command: ArgumentParser) -> None:
+    today = run_date_or_today()
+    command.add_argument("run_date", nargs="?", type=run_date_or_today, default=today, help="YYYY-MM-DD, or else today")
+
+
+def _lookup_options(command: ArgumentParser) -> None:
+    _run_date_argument(command)
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--logs", help="a data folder whose response logs answer the lookups")
     source.add_argument("--fetchers", help=f"a module with fetch_search and fetch_details; needs {ACCESS_KEY_VARIABLE}")
@@ -141,62 +45,78 @@ def _add_lookup_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--calls-per-task", type=int, default=CallLimits.calls_per_task, help="at the same time")
 
 
-def _add_parts_option(command: argparse.ArgumentParser) -> None:
+def _parts_option(command: ArgumentParser) -> None:
     command.add_argument("--parts", action="store_true", help="write a folder of CSV parts instead of one file")
 
 
-def _add_save_option(command: argparse.ArgumentParser) -> None:
+def _export_options(command: ArgumentParser) -> None:
+    _parts_option(command)
+    command.add_argument("--min-rows", type=int, default=1, help="refuse to export a map with fewer rows")
+
+
+def _save_option(command: ArgumentParser) -> None:
     command.add_argument("--save", help="a new folder for the result as Parquet; without it, some rows are shown")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. Each sets `run` to the function that carries it out."""
-    parser = argparse.ArgumentParser(prog="tiermap", description="Rate, tier, locate and publish a provider directory.")
-    commands = parser.add_subparsers(required=True)
+def build_parser() -> ArgumentParser:
+    """The parser of all commands. Each sets `run` to the function in `commands` that carries it out."""
+    parser = ArgumentParser(prog="tiermap", description="Rate, tier, locate and publish a provider directory.")
+    subparsers = parser.add_subparsers(required=True)
 
-    def add(name: str, run: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        command = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for add_options in option_groups:
             add_options(command)
         return command
 
-    command = add("refresh", _refresh, _add_lake_options, _add_lookup_options, _add_rules_option, _add_parts_option)
+    command = add(commands.refresh, _lake_options, _lookup_options, _rules_option, _export_options)
     command.add_argument("--seed", help="a CSV of providers that stands in when the date has no provider file")
     command.add_argument("--strict", action="store_true", help="fail on invalid coordinates")
 
-    command = add("ratings", _ratings, _add_rules_option, _add_parts_option)
+    add(commands.import_tables, _lake_options, _data_option)
+
+    command = add(commands.ratings, _rules_option, _parts_option)
     command.add_argument("providers_csv")
     command.add_argument("output_folder")
-    _add_lookup_options(command)
+    _lookup_options(command)
 
-    command = add("details", _details, _add_lake_options)
+    command = add(commands.details, _lake_options)
     command.add_argument("run_folder")
-    _add_lookup_options(command)
+    _lookup_options(command)
 
-    command = add("backfill", _backfill, _add_lake_options, _add_rules_option)
+    command = add(commands.load_locations, _lake_options, _run_date_argument)
+    command.add_argument("--source", help="load only this source's files")
+    command.add_argument("--strict", action="store_true", help="fail on invalid coordinates")
+
+    command = add(commands.backfill, _lake_options, _data_option, _rules_option)
     command.add_argument("run_dates", nargs="+", type=run_date_or_today)
-    command.add_argument("--data", required=True, help="the data folder with the snapshots and the search log")
 
-    command = add("sql", _sql, _add_lake_options, _add_rules_option, _add_save_option)
+    add(commands.publish, _lake_options, _run_date_argument, _rules_option, _export_options)
+
+    command = add(commands.merge, _data_option)
+    command.add_argument("table", choices=commands.MERGED_TABLES)
+    command.add_argument("--folder", required=True, help="the folder of the table")
+    _run_date_argument(command)
+
+    command = add(commands.sql, _lake_options, _rules_option, _save_option)
     command.add_argument("statement")
 
-    command = add("scan", _scan, _add_save_option)
-    command.add_argument("kind", choices=["providers", "ratings", "locations", "schemas"])
+    command = add(commands.scan, _save_option)
+    command.add_argument("kind", choices=["providers", "ratings", "locations", "guessed", "schemas"])
     command.add_argument("folder")
     command.add_argument("--lake", help="the lake whose quarantine keeps malformed ratings records")
     command.add_argument("--strict", action="store_true", help="fail on malformed ratings records")
 
-    command = add("stream", _stream)
-    command.add_argument("job", choices=STREAMS)
+    command = add(commands.stream, _rules_option)
+    command.add_argument("job", choices=commands.STREAMS)
     command.add_argument("--inbox", required=True, help="the folder in which files arrive, by table")
     command.add_argument("--folder", required=True, help="the folder for the job's tables and checkpoint")
     command.add_argument("--interval", help="such as '1 minute'")
     command.add_argument("--data", help="for provider_map: the data folder with the directory and locations")
 
-    command = add("query", _query, _add_save_option)
+    command = add(commands.query, _data_option, _save_option)
     command.add_argument("query", choices=sorted(named_queries()), metavar="query", help="one of: %(choices)s")
-    command.add_argument("--data", required=True, help="the folder of input tables")
     command.add_argument("--output", help="where a query that stores tables keeps them; a scratch folder by default")
     return parser
 

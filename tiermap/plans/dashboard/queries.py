@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermap.plans.dashboard import selections, summaries
+from tiermap.plans.dashboard import selections, standings, summaries
 from tiermap.plans.directory.queries import deduplicated_map, provider_map, tiered_directory
 
 
@@ -31,6 +31,11 @@ def top_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.top_providers(deduplicated_map(spark, data_dir))
 
 
+def category_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's rank in its category, by a rating that is weighted by its number of reviews."""
+    return standings.category_standings(tiered_directory(spark, data_dir))
+
+
 def gold_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each provider below Gold lacks to get there."""
     return selections.gold_shortfalls(tiered_directory(spark, data_dir))

@@ -11,7 +11,7 @@ from tiermap.operators.joins import join_skewed, left_join_many
 from tiermap.operators.runs import run_dates, with_run_labels
 from tiermap.plans.directory.locations import filter_located, with_distance
 from tiermap.plans.directory.model import finish_map
-from tiermap.plans.directory.recency import STANDING, without_nan
+from tiermap.plans.directory.recency import STANDING, contenders, without_nan
 from tiermap.schemas import LISTING, PROVIDER_MAP
 
 _KEYS = ["provider_id", "as_of"]
@@ -25,9 +25,10 @@ def _ratings_as_of(history: DataFrame, listed: DataFrame, dates: list[str]) -> D
     """
     known_runs = [run for run in run_dates(history) if dates and run <= dates[-1]]
     first_known = [(run, dates[bisect_left(dates, run)]) for run in known_runs]
-    landed = with_run_labels(without_nan(history), ["as_of"], first_known).selectExpr(*_KEYS, f"{STANDING} AS standing")
+    landed = contenders(with_run_labels(without_nan(history), ["as_of"], first_known), *_KEYS)
     return (
-        landed.unionByName(listed.select(*_KEYS), allowMissingColumns=True)
+        landed.selectExpr(*_KEYS, f"{STANDING} AS standing")
+        .unionByName(listed.select(*_KEYS), allowMissingColumns=True)
         .groupBy(*_KEYS)
         .agg(F.min("standing").alias("standing"))
         .withColumn("standing", F.min("standing").over(Window.partitionBy("provider_id").orderBy("as_of")))

@@ -10,6 +10,16 @@ from tiermap.sources.scratch import scratch_folder
 from tiermap.sources.tables import read_table
 
 
+def project_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published columns of every current listing."""
+    return model.project_providers(current_providers(spark, data_dir))
+
+
+def typed_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations of all runs in their fixed schema, with unreadable coordinates as null."""
+    return locations.typed_locations(read_table(spark, data_dir, "location_snapshots"))
+
+
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's latest rating in the whole history."""
     return recency.latest_ratings(read_table(spark, data_dir, "rating_history"))

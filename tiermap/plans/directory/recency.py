@@ -27,6 +27,13 @@ STANDING = """struct(
     rating, reviews_count, fetched_at
 )"""
 
+# Day, hundredths of a star and review count as the digits of one number, of which the greatest wins
+# among the ratings of one `rating_source`. It is null for the few ratings that do not fit.
+_PRECEDENCE = """CASE
+    WHEN rating BETWEEN 0 AND 5 AND rint(rating * 100) / 100 = rating AND reviews_count BETWEEN 0 AND 999999
+    THEN (unix_date(date(fetched_at)) * 1000L + bigint(rint(rating * 100))) * 1000000 + reviews_count
+END"""
+
 
 def without_nan(ratings: DataFrame) -> DataFrame:
     """Turn NaN ratings into null. Spark would rank NaN above every number."""
@@ -43,6 +50,22 @@ def recency_order() -> list[Column]:
     return [F.desc_nulls_last(calendar_date(F.col("fetched_at"))), *same_day_order()]
 
 
+def contenders(ratings: DataFrame, *keys: str) -> DataFrame:
+    """A few ratings for each key, among which is its latest: each source's best, and the unusual ones.
+
+    Spark can find the least struct of a group only by sorting, but the greatest number in a hash
+    table. Thinning out a long history in this way first halves the work of `best_standing`.
+    """
+    values = ["rating", "reviews_count", "fetched_at"]
+    precedence = F.col("precedence")
+    return (
+        ratings.withColumn("precedence", F.expr(_PRECEDENCE))
+        .groupBy(*keys, "rating_source", F.when(precedence.isNull(), F.struct(*values)).alias("unusual"))
+        .agg(*(F.max_by(name, F.zeroifnull(precedence)).alias(name) for name in values))
+        .drop("unusual")
+    )
+
+
 def best_standing(ratings: DataFrame, *keys: str) -> DataFrame:
     """The `standing` of the latest rating for each key. Every input partition sends one row per key."""
     return without_nan(ratings).groupBy(*keys).agg(F.expr(f"min({STANDING}) AS standing"))
@@ -56,7 +79,7 @@ def unpack_standing(rows: DataFrame) -> DataFrame:
 
 def latest_ratings(history: DataFrame) -> DataFrame:
     """Each provider's latest rating. Rows without a provider id form one group."""
-    return unpack_standing(best_standing(history, "provider_id"))
+    return unpack_standing(best_standing(contenders(history, "provider_id"), "provider_id"))
 
 
 def rank_by_recency(history: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiermap.plans.directory.locations import provider_geo
 from tiermap.plans.directory.queries import deduplicated_map
-from tiermap.plans.geo import markets, moves, neighbours, postal
+from tiermap.plans.geo import markets, moves, neighbours, postal, repairs
 from tiermap.plans.inputs import current_locations
 from tiermap.sources.lake import Lake
 from tiermap.sources.scratch import checkpoint
@@ -53,3 +53,9 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers that moved between runs, and whether they crossed the 35-mile limit."""
     return moves.provider_moves(read_table(spark, data_dir, "location_snapshots"))
+
+
+def repair_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best point that can be found for each current location without a usable one, and how it was found."""
+    all_runs, areas = (read_table(spark, data_dir, name) for name in ("location_snapshots", "postal_areas"))
+    return repairs.repair_locations(current_locations(spark, data_dir), all_runs, areas)

@@ -1,7 +1,10 @@
 """Merging the listings of one real business into a master record, while keeping branches apart.
 
-Two listings are the same business if their names agree, nothing puts them in different places, and
-enough else ties them together. Three things make that harder than it sounds:
+Two listings are the same business if they share a *mark*, their names agree, nothing puts them in
+different places, and enough else ties them together. A mark is an id, phone, website, place or
+address that only a few listings have. A crowded value, such as a booking site or the address of a
+medical building, becomes a mark together with a word of the name that few of its holders have: a
+typo leaves the other words intact. Three things need further care:
 
 * The places service sometimes matches the wrong business, so a shared place or address proves
   nothing without the name.
@@ -26,6 +29,8 @@ from tiermap.sources.scratch import checkpoint
 # Words that come and go between listings of the same name.
 FILLER_WORDS = ("the", "co", "corp", "inc", "llc", "llp", "ltd", "pa", "pc", "pllc")
 
+MARK_TRAITS = ("id_key", "phone_e164", "places_id", "address", "site_host")
+
 # What it is worth that two listings agree in a trait, and how much two listings need.
 EVIDENCE = {"id_key": 4, "phone_e164": 2, "places_id": 2, "address": 2, "site_host": 1, "town": 1}
 MIN_EVIDENCE = 2
@@ -34,7 +39,6 @@ MIN_NAME_OVERLAP = 0.75
 MAX_APART_MI = 0.25
 MIN_CHAIN_SIZE = 4
 
-_BLOCKING_TRAITS = ("id_key", "phone_e164", "places_id", "address", "site_host")
 _MASTER_FIELDS = ("display_name", "category", "phone_e164", "site_host", "city", "places_id", "point")
 
 
@@ -80,29 +84,37 @@ def _profiles(providers: DataFrame, history: DataFrame, locations: DataFrame) ->
     )
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs `id_a` and `id_b` that share a trait, with the shared traits that are `rare` enough to identify.
+def _with_holders(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys occur more than once, with the number of their `holders`."""
+    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS holders")).where("holders > 1")
+    return checkpoint(join_skewed(rows, counts, keys))
+
+
+def _shared_marks(profiles: DataFrame) -> DataFrame:
+    """Each id with the marks that others have too: `trait` and `value`, and a `word` if the value is crowded."""
+    traits = profiles.unpivot(["provider_id", "name"], list(MARK_TRAITS), "trait", "value").where("value IS NOT NULL")
+    are_few = F.col("holders") <= MAX_HOLDERS
+    by_value = _with_holders(traits, ["trait", "value"])
+    word = F.explode(F.array_distinct(F.split("name", " "))).alias("word")
+    crowded = by_value.where(~are_few).select("provider_id", "trait", "value", word)
+    by_word = _with_holders(crowded, ["trait", "value", "word"])
+    return by_word.unionByName(by_value.drop("name"), allowMissingColumns=True).where(are_few)
+
+
+def candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Every two ids `id_a` and `id_b` that share a mark, with the traits that are `rare` by themselves.
 
-    The few holders of a rare value are all compared. The holders of a crowded one, such as the
-    address of a medical building, are each compared with the first holder of the same name, of the
-    same first word and of the same other words: a typo leaves one of these intact.
+    A mark has few holders by definition, so an id has few partners and none of them is left out.
     """
-    keys = ["trait", "value"]
-    traits = profiles.unpivot(["provider_id", "name"], list(_BLOCKING_TRAITS), *keys).where("value IS NOT NULL")
-    shared = checkpoint(join_skewed(traits, traits.groupBy(*keys).count().where("count > 1"), keys))
-    among_few = (
-        shared.where(f"count <= {MAX_HOLDERS}")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(provider_id)) AS holders"))
-        .selectExpr("trait", "holders", "posexplode(holders) AS (position, id_b)")
-        .selectExpr("explode(slice(holders, 1, position)) AS id_a", "id_b", "trait")
+    return (
+        _shared_marks(profiles)
+        .groupBy("trait", "value", "word")
+        .agg(F.expr("sort_array(collect_list(provider_id)) AS ids"))
+        .selectExpr("if(word IS NULL, trait, NULL) AS rare_trait", "ids", "posexplode(ids) AS (position, id_b)")
+        .selectExpr("explode(slice(ids, 1, position)) AS id_a", "id_b", "rare_trait")
+        .groupBy("id_a", "id_b")
+        .agg(F.collect_set("rare_trait").alias("rare"))
     )
-    name_keys = "explode(array(name, substring_index(name, ' ', 1), substr(name, instr(name, ' '))))"
-    crowded = shared.where(f"count > {MAX_HOLDERS}").selectExpr(*keys, "provider_id", f"{name_keys} AS name")
-    namesakes = crowded.groupBy(*keys, "name").agg(F.min("provider_id").alias("id_a"))
-    in_crowds = join_skewed(crowded, namesakes, [*keys, "name"]).selectExpr("id_a", "provider_id AS id_b", "NULL")
-    pairs = among_few.union(in_crowds).where("id_a < id_b")
-    return pairs.groupBy("id_a", "id_b").agg(F.collect_set("trait").alias("rare"))
 
 
 def _links(profiles: DataFrame) -> DataFrame:
@@ -111,7 +123,7 @@ def _links(profiles: DataFrame) -> DataFrame:
     described = join_skewed(profiles, chains, ["name"]).select(
         "provider_id", F.struct("name", "is_chain", "point", *EVIDENCE).alias("traits")
     )
-    pairs = _candidates(profiles)
+    pairs = candidate_pairs(profiles)
     for side in "ab":
         pairs = join_skewed(pairs, described.toDF(f"id_{side}", side), [f"id_{side}"])
 

@@ -34,11 +34,11 @@ def run_ratings_job(
     run_date: str | None,
     service: PlacesService,
     rules: Rules = DEFAULT_RULES,
-    single_file: bool = False,
+    single_file: bool = True,
 ) -> DataFrame:
     """Look up every provider in a CSV file or folder, and return the ratings as written.
 
-    They go to `<output_folder>/<run_date>/ratings.csv`, a folder of parts unless `single_file` is set.
+    They go to `<output_folder>/<run_date>/ratings.csv`, which is a folder of parts if `single_file` is off.
     """
     run_date = run_date_or_today(run_date)
     run_folder = f"{output_folder}/{run_date}"

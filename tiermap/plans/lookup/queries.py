@@ -36,6 +36,12 @@ def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.search_candidates(read_table(spark, data_dir, "search_responses"))
 
 
+def top_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged search once, judged by its first candidate: the match, or why there is none."""
+    judged = responses.top_match(read_table(spark, data_dir, "search_responses"))
+    return judged.select("request_id", "outcome", "detail", "places_id", "rating", "reviews_count").distinct()
+
+
 def fetch_ratings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Run the ratings job on the current snapshot and return the day's ratings file."""
     snapshots = read_table(spark, data_dir, "provider_snapshots")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiermap.plans.inputs import current_providers
 from tiermap.plans.ratings import series, signals, sketches, staleness
+from tiermap.sources.catalog import materialize
 from tiermap.sources.lake import Lake
-from tiermap.sources.tables import read_table, store
+from tiermap.sources.tables import read_table
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +19,9 @@ def daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_rating_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Store and return the history as periods of unchanged rating and review count."""
-    path = f"{Lake.at(spark, output).warehouse('silver')}/rating_periods"
-    return store(series.compact_history(_history(spark, data_dir)), path)
+    """The history as periods of unchanged rating and review count, stored as the silver table `rating_periods`."""
+    periods = series.compact_history(_history(spark, data_dir))
+    return materialize(periods, Lake.at(spark, output), "silver", "rating_periods")
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,25 @@ class RunReport:
     export_path: str
 
 
+def publish_map(
+    spark: SparkSession,
+    lake: Lake,
+    run_date: str,
+    *,
+    rules: Rules = DEFAULT_RULES,
+    minimum_rows: int = 1,
+    single_file: bool = True,
+) -> int:
+    """Publish the views, and export the map of what the lake now holds under a date. Return its row count.
+
+    This is the run's last stage. It makes no lookups, so it can be repeated after a backfill or with other rules.
+    """
+    publish_views(spark, lake, rules)
+    providers, locations = (spark.table(lake.table("bronze", name)) for name in ("providers", "locations"))
+    current_map = provider_map(providers, condensed_history(spark, lake, run_date), locations, rules)
+    return export_map(current_map, lake, run_date, minimum_rows, single_file)
+
+
 def run_daily_refresh(
     spark: SparkSession,
     lake: Lake,
@@ -53,6 +72,7 @@ def run_daily_refresh(
     seed: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
+    minimum_rows: int = 1,
     single_file: bool = True,
 ) -> RunReport:
     """Look up ratings and details for a date (default today), land them, publish the views and export the map.
@@ -73,14 +93,12 @@ def run_daily_refresh(
     detailed = checkpoint(enrich.attach_details(matches, service.details(matches.select("places_id"), run_date)))
     failed_details = report_rejects(enrich.detail_rejects(detailed), lake.quarantine("detail_rejects", run_date))
     land_partition(enrich.normalize_locations(detailed), lake.locations, LOCATIONS_SOURCE, run_date)
-    locations = load_locations(spark, lake, run_date, LOCATIONS_SOURCE, strict)
+    load_locations(spark, lake, run_date, LOCATIONS_SOURCE, strict)
     enriched = enrich.fill_contacts(detailed).withColumn("run_date", F.lit(run_date))
-    providers = materialize(enriched, lake, "bronze", "providers")
+    materialize(enriched, lake, "bronze", "providers")
 
     log.info("Run %s: publishing", run_date)
-    publish_views(spark, lake, rules)
-    history = condensed_history(spark, lake, run_date)
-    map_rows = export_map(provider_map(providers, history, locations, rules), lake, run_date, single_file=single_file)
+    map_rows = publish_map(spark, lake, run_date, rules=rules, minimum_rows=minimum_rows, single_file=single_file)
     return RunReport(run_date, failed_searches, failed_details, map_rows, lake.export(run_date))
 
 
@@ -92,8 +110,12 @@ def open_lake(spark: SparkSession, lake: Lake, rules: Rules = DEFAULT_RULES) ->
         ("bronze", "locations"): TYPED_LOCATION,
         ("gold", "provider_map"): PROVIDER_MAP,
     }
+    fs = FileSystem(spark, lake.root)
     for (layer, name), layout in native_tables.items():
-        register_parquet_table(spark, lake.table(layer, name), f"{lake.warehouse(layer)}/{name}", layout)
+        folder = f"{lake.warehouse(layer)}/{name}"
+        # A table that no run has got as far as writing is empty.
+        fs.ensure_folder(folder)
+        register_parquet_table(spark, lake.table(layer, name), folder, layout)
     publish_views(spark, lake, rules)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermap.config import DEFAULT_RULES, RATINGS_SOURCE, Rules
+from tiermap.errors import DataQualityError
 from tiermap.functions.dates import run_date_or_today
-from tiermap.operators.runs import current_run_date, one_run
+from tiermap.operators.runs import current_run_date, one_run, run_dates
 from tiermap.plans.directory.locations import coordinate_violations, report_violations, typed_locations
 from tiermap.plans.lookup.enrich import match_providers, normalize_ratings
 from tiermap.schemas import LOCATION_FILE, PARTITION_KEYS, RATING_FILE
@@ -46,6 +47,11 @@ def prepare_lake(lake: Lake, snapshots: DataFrame, history: DataFrame) -> str:
     return run_date
 
 
+def rebuildable_runs(snapshots: DataFrame, search_log: DataFrame) -> list[str]:
+    """The run dates that have both a snapshot of the directory and logged searches."""
+    return sorted(set(run_dates(snapshots)) & set(run_dates(search_log)))
+
+
 def backfill_ratings(
     lake: Lake, snapshots: DataFrame, search_log: DataFrame, run_dates: Collection[str], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -53,10 +59,16 @@ def backfill_ratings(
 
     Ratings are dated by their run even if the calls were made later. Other partitions stay, and a
     backfill that stopped can simply be started again. Returns the table over all partitions.
+
+    A date without a snapshot or without logged searches could only lose its ratings, so it raises
+    DataQualityError before anything is replaced.
     """
     dates = sorted({run_date_or_today(date) for date in run_dates})
     chosen = F.col("run_date").isin(dates)
-    ratings = normalize_ratings(match_providers(snapshots.where(chosen), search_log.where(chosen), rules))
+    snapshots, search_log = snapshots.where(chosen), search_log.where(chosen)
+    if lacking := set(dates) - set(rebuildable_runs(snapshots, search_log)):
+        raise DataQualityError(f"No snapshot or no logged searches for {', '.join(sorted(lacking))}")
+    ratings = normalize_ratings(match_providers(snapshots, search_log, rules))
     keyed = ratings.withColumns({"source": F.lit(RATINGS_SOURCE), "run_date": F.col("fetched_at").cast("string")})
     land_partitions(checkpoint(keyed), lake.ratings, RATING_FILE, expected=[(RATINGS_SOURCE, date) for date in dates])
     return refresh_ratings_table(snapshots.sparkSession, lake)
@@ -72,5 +84,4 @@ def load_locations(
     """
     landed = scan_run(spark, lake.locations, LOCATION_FILE, run_date, source)
     report_violations(store(coordinate_violations(landed), lake.quarantine("coordinates", run_date)), strict)
-    create_layers(spark, lake)
     return materialize(typed_locations(landed), lake, "bronze", "locations")

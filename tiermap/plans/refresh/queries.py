@@ -42,7 +42,7 @@ def backfill_ratings(spark: SparkSession, data_dir: str, *, output: str | None =
     landing.import_history(read_table(spark, data_dir, "rating_history"), lake)
     snapshots = read_table(spark, data_dir, "provider_snapshots")
     search_log = read_table(spark, data_dir, "search_responses")
-    return landing.backfill_ratings(lake, snapshots, search_log, set(run_dates(snapshots)) & set(run_dates(search_log)))
+    return landing.backfill_ratings(lake, snapshots, search_log, landing.rebuildable_runs(snapshots, search_log))
 
 
 def load_locations(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -1,4 +1 @@
-SELECT nullif(COLUMNS(['provider_id', 'place_id', 'formatted_address', 'street', 'city', 'state', 'postal_code']), ''),
-    lat, lon, nullif(source, '') AS source, run_date
-FROM {{parsed_locations}}
-WHERE run_date = (SELECT max(run_date) FROM location_snapshots)
+SELECT * FROM {{typed_locations}} WHERE run_date = (SELECT max(run_date) FROM location_snapshots)

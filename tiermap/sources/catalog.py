@@ -1,6 +1,6 @@
 """Databases, tables and views in the session's catalog."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +16,9 @@ def _location(spark: SparkSession, path: str) -> str:
     return f"LOCATION '{escaped}'"
 
 
-def create_layers(spark: SparkSession, lake: Lake) -> None:
-    """Create the bronze, silver and gold databases if they are absent."""
-    for layer in LAYERS:
+def create_layers(spark: SparkSession, lake: Lake, layers: Iterable[str] = LAYERS) -> None:
+    """Create the bronze, silver and gold databases, or some of them, if they are absent."""
+    for layer in layers:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database(layer)} {_location(spark, lake.warehouse(layer))}")
 
 
@@ -51,6 +51,7 @@ def register_parquet_table(spark: SparkSession, table: str, path: str, layout: L
 
 def materialize(rows: DataFrame, lake: Lake, layer: str, name: str) -> DataFrame:
     """Store the rows as a native table of the layer, in place of its earlier content."""
+    create_layers(rows.sparkSession, lake, [layer])
     table = lake.table(layer, name)
     folder = FileSystem(rows.sparkSession, lake.root).qualify(f"{lake.warehouse(layer)}/{name}")
     rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=folder)
