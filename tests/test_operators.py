@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, rows_of
 from tiermap.operators.asof import with_next_event
 from tiermap.operators.components import connected_components
+from tiermap.operators.hot_keys import MAX_LISTED_KEYS, hot_key_condition
 from tiermap.operators.medians import exact_median
-from tiermap.operators.ranking import number_all, number_per_key
+from tiermap.operators.ranking import first_per_step, number_all, number_per_key
 from tiermap.operators.similarity import Banding, similar_pairs
 
 KEYED = {"key": "string", "value": "double"}
@@ -49,6 +50,25 @@ def test_number_per_key(spark, hot_key_rows):
     assert_rows(number_per_key(rows, ["key"], [F.desc("value")], "number", hot_key_rows), expected)
 
 
+@pytest.mark.parametrize("hot_key_rows", [3, 100, 10_000])
+def test_first_per_step(spark, hot_key_rows):
+    stepped = [((key, None if value is None else int(value)), value) for key, value in skewed_rows()]
+    expected = [(key, None if step is None else max(values), step) for (key, step), values in grouped(stepped).items()]
+    rows = frame(spark, KEYED, skewed_rows()).withColumn("step", F.floor("value"))
+    assert_rows(first_per_step(rows, ["key"], ["step"], [F.desc("value")], hot_key_rows), expected)
+
+
+def test_hot_keys_are_told_from_ordinary_ones(spark):
+    rows = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id % 300 END AS key")
+    assert_rows(rows.where(hot_key_condition(rows, ["key"], 5000)).distinct(), [(None,), (-1,)])
+    assert hot_key_condition(rows, ["key"], 50_000) is None
+
+
+def test_all_keys_count_as_hot_when_too_many_are(spark):
+    rows = spark.range(2 * MAX_LISTED_KEYS + 3).selectExpr("id DIV 2 AS key")
+    assert rows.where(~hot_key_condition(rows, ["key"], 1)).isEmpty()
+
+
 def test_number_all_spreads_copies_over_tasks(spark):
     numbered = number_all(frame(spark, KEYED, [("same", 1.0)] * 800), ["value"], "number")
     assert sorted(row.number for row in numbered.collect()) == list(range(1, 801))

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan
+from tests.awkward import awkward_tables
+from tests.support import assert_matches_sql, executed_plan, write_tables
 from tiermap.plans.directory import model, queries
 from tiermap.plans.refresh.views import publish_views, view_name
 from tiermap.registry import named_queries
@@ -14,8 +15,10 @@ from tiermap.sources.catalog import materialize
 from tiermap.sources.lake import Lake
 from tiermap.sources.scratch import checkpoint
 from tiermap.sources.tables import read_table
+from tiermap.sql_text import load_sql
 
 ROWS = 60_000
+SERIES = ["daily_ratings", "tier_transitions", "review_growth", "rating_anomalies", "source_agreement"]
 
 
 @pytest.fixture
@@ -70,9 +73,25 @@ def test_plans_have_no_python_and_no_cross_join(spark, small_dir, name):
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plan)
 
 
-@pytest.mark.parametrize("name", ["daily_ratings", "rating_anomalies", "provider_changes", "top_providers"])
-def test_first_rows_are_picked_before_the_shuffle(spark, small_dir, name):
-    assert re.search("WindowGroupLimit .* Partial", executed_plan(named_queries()[name](spark, small_dir)))
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    """The awkward tables, with one provider that holds most of the history."""
+    tables = awkward_tables()
+    tables["rating_history"] += [("hot", *row[1:]) for row in tables["rating_history"]] * 20
+    return write_tables(tmp_path_factory.mktemp("hot"), **tables)
+
+
+@pytest.mark.parametrize("name", [*SERIES, "provider_changes", "top_providers"])
+def test_first_rows_are_picked_before_the_shuffle(spark, hot_dir, name):
+    result = named_queries()[name](spark, hot_dir)
+    assert re.search("WindowGroupLimit .* Partial", executed_plan(result))
+    assert_matches_sql(result, hot_dir, load_sql(name))
+
+
+@pytest.mark.parametrize("name", SERIES)
+def test_series_of_ordinary_providers_take_one_shuffle(spark, small_dir, name):
+    plan = executed_plan(named_queries()[name](spark, small_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*provider_id", plan)) == 1
 
 
 def test_map_reads_only_the_columns_it_needs(spark, small_dir):

@@ -6,8 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiermap.operators.hot_keys import hot_key_condition
 from tiermap.operators.joins import join_skewed
-from tiermap.sources.scratch import checkpoint, scratch_table
+from tiermap.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
@@ -33,6 +34,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def first_per_step(
+    rows: DataFrame, keys: Sequence[str], steps: Sequence[str], order: Order, hot_key_rows: int = 10_000
+) -> DataFrame:
+    """Each key's series: the whole first row of each of its `steps`, such as days, which must be few.
+
+    The result is partitioned by the keys and sorted by the steps, so windows and aggregates along
+    a series need no further shuffle. Hot keys are reduced beforehand, where their rows lie.
+    """
+    group = [*keys, *steps]
+    is_hot = hot_key_condition(rows, keys, hot_key_rows)
+    if is_hot is not None:
+        rows = rows.where(~is_hot).union(first_per_key(rows.where(is_hot), group, order))
+    return first_per_key(rows.repartition(*keys), group, order)
+
+
 def number_all(rows: DataFrame, order: Order, number: str) -> DataFrame:
     """Number all rows from 1 in a bigint column, by a parallel sort instead of a one-task window.
 
@@ -61,13 +77,11 @@ def number_per_key(
     and each key's numbers are then shifted to start at 1.
     """
     in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
-    keyed = rows.withColumn("_key", F.struct(*keys))
-    hot_keys = scratch_table(keyed.groupBy("_key").count().where(f"count > {hot_key_rows}").drop("count"), "hot-keys")
-    if hot_keys.isEmpty():
+    is_hot = hot_key_condition(rows, keys, hot_key_rows)
+    if is_hot is None:
         return rows.withColumn(number, in_window)
 
-    ordinary = join_skewed(keyed, hot_keys, ["_key"], "left_anti").withColumn(number, in_window)
-    hot = number_all(join_skewed(keyed, hot_keys, ["_key"], "left_semi"), [*keys, *order], "_overall")
+    hot = number_all(rows.where(is_hot), [*keys, *order], "_overall").withColumn("_key", F.struct(*keys))
     starts = hot.groupBy("_key").agg(F.min("_overall").alias("_start"))
-    shifted = join_skewed(hot, starts, ["_key"]).withColumn(number, F.expr("_overall - _start + 1"))
-    return ordinary.select(*rows.columns, number).union(shifted.select(*rows.columns, number))
+    shifted = join_skewed(hot, starts, ["_key"]).select(*rows.columns, F.expr("_overall - _start + 1"))
+    return rows.where(~is_hot).withColumn(number, in_window).union(shifted)

@@ -14,32 +14,45 @@ from tiermap.sources.scratch import checkpoint
 
 # The dashboard's filters, each with the bit that it sets in `rolled_up` when it is not applied.
 FILTER_BITS = {"category": 4, "tier": 2, "within_35_miles": 1}
+_CELL = ("rolled_up", *FILTER_BITS)
 
 _MERCATOR_MAX_LAT = 85.05
 
 
+def _under_all_filters(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every combination of the filters, with those that are not applied as null."""
+    rolled_up = F.explode(F.sequence(F.lit(0), F.lit(sum(FILTER_BITS.values()))))
+    applied = {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in FILTER_BITS.items()}
+    return rows.withColumn("rolled_up", rolled_up).withColumns(applied)
+
+
+def _counts_and_means(provider_map: DataFrame) -> DataFrame:
+    """Each provider is brought to one task before it is repeated, so that counting it once needs no shuffle."""
+    stars = F.when(F.expr(ON_STAR_SCALE), F.col("rating"))
+    per_provider = provider_map.groupBy("provider_id", *FILTER_BITS).agg(
+        F.count("*").alias("row_count"), F.sum(stars).alias("stars"), F.count(stars).alias("rated")
+    )
+    return (
+        _under_all_filters(per_provider.repartition("provider_id"))
+        .groupBy(*_CELL)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count_distinct("provider_id").alias("provider_count"),
+            F.try_divide(F.sum("stars"), F.sum("rated")).alias("mean_rating"),
+        )
+    )
+
+
 def dashboard_totals(provider_map: DataFrame) -> DataFrame:
     """Rows, providers, mean rating and exact median distance for every combination of the filters.
 
     A filter that is not applied is null, and `rolled_up` tells that from a null category.
     """
-    keys = ["rolled_up", *FILTER_BITS]
-    measures = ["provider_id", "rating", "distance_mi"]
-    applied = [f"if(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in FILTER_BITS.items()]
-    cells = (
-        checkpoint(provider_map.select(*FILTER_BITS, *measures))
-        .selectExpr("*", f"explode(sequence(0, {sum(FILTER_BITS.values())})) AS rolled_up")
-        .selectExpr("rolled_up", *applied, *measures)
-    )
-    totals = cells.groupBy(*keys).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT provider_id) AS provider_count"),
-        F.expr(f"avg(if({ON_STAR_SCALE}, rating, NULL)) AS mean_rating"),
-    )
-    medians = exact_median(cells, keys, "distance_mi", "median_distance_mi")
-    same_cell = F.expr(" AND ".join(f"totals.{key} <=> medians.{key}" for key in keys))
-    joined = totals.alias("totals").join(medians.alias("medians"), same_cell, "left")
-    return joined.select("totals.*", "median_distance_mi")
+    rows = checkpoint(provider_map.select(*FILTER_BITS, "provider_id", "rating", "distance_mi"))
+    totals = _counts_and_means(rows).alias("totals")
+    medians = exact_median(_under_all_filters(rows), _CELL, "distance_mi", "median_distance_mi").alias("medians")
+    same_cell = F.expr(" AND ".join(f"totals.{key} <=> medians.{key}" for key in _CELL))
+    return totals.join(medians, same_cell, "left").select("totals.*", "median_distance_mi")
 
 
 def distance_rings(providers: DataFrame, width_mi: int = 5) -> DataFrame:

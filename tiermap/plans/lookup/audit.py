@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tiermap.config import DEFAULT_RULES, Rules
 from tiermap.functions.geo import is_valid_point, meters_from_center
 from tiermap.functions.text import jaccard, words
-from tiermap.plans.lookup.responses import SUCCEEDED, search_candidates
+from tiermap.plans.lookup.responses import SUCCEEDED, logged_candidates
 
 
 def scored_searches(search_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -15,13 +15,14 @@ def scored_searches(search_log: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     `top` is that candidate and `best` the one whose name shares most words with the search text,
     each with this `score`. `distance_km` is the first candidate's distance from the centre.
     """
-    worded = search_candidates(search_log, keep=("run_date", "text_query")).withColumns(
+    worded = logged_candidates(search_log, keep=("run_date", "text_query")).withColumns(
         {"asked": F.array_distinct(words(F.col("text_query"))), "named": F.array_distinct(words(F.col("place_name")))}
     )
+    # None of these changes if a call was logged twice.
     summaries = [
         "min(struct(candidate_no, places_id, score, asked, named, rating, reviews_count, lat, lon)) AS top",
         "min(struct(-score, candidate_no, places_id, score)) AS best",
-        "count(*) AS candidate_count",
+        "max(candidate_no) > 1 AS has_rivals",
     ]
     lat, lon = F.col("top.lat"), F.col("top.lon")
     return (

@@ -82,8 +82,8 @@ def top_match(searches: DataFrame) -> DataFrame:
     )
 
 
-def search_candidates(searches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One typed row per call and candidate place, with the call's columns in `keep`.
+def logged_candidates(searches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per log row and candidate place, with the call's columns in `keep`.
 
     A mistyped field is null and spoils nothing else. Empty and null candidates give no row but
     keep their `candidate_no`.
@@ -98,13 +98,18 @@ def search_candidates(searches: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     }
     call = ["request_id", *keep]
     return (
-        parse_response(searches.select(*call, "http_status", "body").where(SUCCEEDED).dropDuplicates(["request_id"]))
+        parse_response(searches.select(*call, "http_status", "body").where(SUCCEEDED))
         .selectExpr(*call, f"posexplode({json_array('document', '$.places')}) AS (position, place)")
         .where(f"{json_is_present('place', '$.id')} OR {json_key_count('place')} > 0")
         .selectExpr(*call, "position + 1 AS candidate_no", *(f"{value} AS {name}" for name, value in fields.items()))
     )
 
 
+def search_candidates(searches: DataFrame) -> DataFrame:
+    """The candidates of every call, once. Copies are dropped after decoding, so that no body is shuffled."""
+    return logged_candidates(searches).distinct()
+
+
 def place_details(calls: DataFrame) -> DataFrame:
     """Add either `details` (address, contacts and point) or a `details_problem` to each details call."""
     fields = {name: json_string("document", f"$.{name}") for name in _DETAIL_TEXTS} | {

@@ -14,7 +14,7 @@ FEATURES = {
     "name_starts_the_search": "size(top.named) > 0 AND slice(top.asked, 1, size(top.named)) = top.named",
     "same_first_word": "get(top.named, 0) = get(top.asked, 0)",
     "unnamed": "top.named IS NULL",
-    "has_rivals": "candidate_count > 1",
+    "has_rivals": "has_rivals",
     "rival_fits_better": "best.candidate_no > 1",
     "log_distance": "ln(1 + distance_km)",
     "out_of_state": "distance_km > 500",

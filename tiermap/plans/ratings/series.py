@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermap.config import DEFAULT_RULES, TIERS, Rules
-from tiermap.operators.ranking import first_per_key
+from tiermap.operators.ranking import first_per_step
 from tiermap.operators.runs import newest_run_date
 from tiermap.plans.directory.model import with_tier
 from tiermap.plans.directory.recency import same_day_order, without_nan
@@ -24,7 +24,7 @@ def observed(history: DataFrame) -> DataFrame:
 def daily_ratings(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The winning rating and its tier for each provider and observed day. Days between are not filled."""
     readings = observed(history).select("provider_id", "fetched_at", "rating", "reviews_count", "rating_source")
-    return with_tier(first_per_key(readings, ["provider_id", "fetched_at"], same_day_order()), rules)
+    return with_tier(first_per_step(readings, ["provider_id"], ["fetched_at"], same_day_order()), rules)
 
 
 def _with_previous_tier(daily: DataFrame) -> DataFrame:

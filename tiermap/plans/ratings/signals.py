@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermap.config import DEFAULT_RULES, Rules
-from tiermap.operators.ranking import first_per_key
+from tiermap.operators.ranking import Order, first_per_step
 from tiermap.plans.directory.model import with_tier
 from tiermap.plans.ratings.series import observed
 
@@ -13,10 +13,15 @@ ON_STAR_SCALE = "rating BETWEEN 1 AND 5"
 _READING = ["provider_id", "source", "fetched_at"]
 
 
+def _readings(ratings: DataFrame, best_first: Order) -> DataFrame:
+    """Each provider's best row of each source and day, in that order."""
+    return first_per_step(ratings, ["provider_id"], ["source", "fetched_at"], best_first)
+
+
 def daily_review_counts(history: DataFrame) -> DataFrame:
     """The greatest review count of each provider, source and day. Negative counts are ignored."""
-    counted = observed(history).where("reviews_count >= 0")
-    return counted.groupBy(*_READING).agg(F.max("reviews_count").alias("reviews_count"))
+    counted = observed(history).where("reviews_count >= 0").select(*_READING, "reviews_count")
+    return _readings(counted, [F.desc("reviews_count")])
 
 
 def review_growth(history: DataFrame, period_days: int = 28) -> DataFrame:
@@ -73,7 +78,7 @@ def rating_anomalies(history: DataFrame, jump: float = 0.45, drop_percent: int =
         "rating_jumped": f"rating != previous.rating AND abs(rating - previous.rating) > {jump}",
     }
     return (
-        first_per_key(observed(history), _READING, order)
+        _readings(observed(history), order)
         .withColumn("previous", F.expr(previous))
         .selectExpr(
             *_READING,
@@ -90,7 +95,8 @@ def source_agreement(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     Readings are paired after each source is down to one a day, so a group has one row per source.
     """
     best_first = [F.desc("rating"), F.desc_nulls_last("reviews_count")]
-    readings = with_tier(first_per_key(observed(history).where(ON_STAR_SCALE), _READING, best_first), rules)
+    rated = observed(history).where(ON_STAR_SCALE)
+    readings = with_tier(first_per_step(rated, ["provider_id"], ["fetched_at", "source"], best_first), rules)
     pairs = (
         readings.groupBy("provider_id", "fetched_at")
         .agg(F.expr("sort_array(collect_list(struct(source, rating, tier))) AS readings"))
