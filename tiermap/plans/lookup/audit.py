@@ -1,11 +1,13 @@
 """Audits of the lookups: how good their blindly accepted matches are, and how many calls are wasted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiermap.config import DEFAULT_RULES, Rules
+from tiermap.config import DEFAULT_RULES, RATINGS_SOURCE, Rules
 from tiermap.functions.geo import is_valid_point, meters_from_center
 from tiermap.functions.text import jaccard, words
+from tiermap.functions.tiers import tier
+from tiermap.plans.directory.recency import STANDING, without_nan
 from tiermap.plans.lookup.responses import SUCCEEDED, logged_candidates
 
 
@@ -66,6 +68,42 @@ def shared_places(history: DataFrame) -> DataFrame:
     return shared.join(overall, "places_id")
 
 
+def stray_match_tiers(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Providers whose latest looked-up rating comes from another place than most of their ratings did.
+
+    The search has then probably matched a different business, and the map shows that one's `tier`.
+    `usual_tier` is what the latest rating of the usual place would earn.
+    """
+    matches = history.where((F.col("source") == RATINGS_SOURCE) & F.expr("provider_id IS NOT NULL AND places_id != ''"))
+    per_place = [f"min({STANDING}) AS standing", "count(*) AS ratings"]
+    per_provider = [
+        "min(struct(standing, -ratings, places_id)) AS latest",
+        "min(struct(-ratings, places_id, standing)) AS usual",
+        "max(ratings) / sum(ratings) AS usual_share",
+    ]
+
+    def tier_of(place: str) -> Column:
+        rating, reviews = F.col(f"{place}.standing.rating"), F.col(f"{place}.standing.reviews_count")
+        return tier(rating, reviews, rules.gold_rating, rules.gold_reviews, rules.silver_rating)
+
+    return (
+        without_nan(matches)
+        .groupBy("provider_id", "places_id")
+        .agg(*map(F.expr, per_place))
+        .groupBy("provider_id")
+        .agg(*map(F.expr, per_provider))
+        .where("usual_share > 0.5 AND latest.places_id != usual.places_id")
+        .select(
+            "provider_id",
+            "latest.places_id",
+            tier_of("latest").alias("tier"),
+            F.col("usual.places_id").alias("usual_places_id"),
+            tier_of("usual").alias("usual_tier"),
+            "usual_share",
+        )
+    )
+
+
 def lookup_waste(search_log: DataFrame, detail_log: DataFrame) -> DataFrame:
     """Paid calls per service and run: how many failed, and how many repeated an earlier lookup.
 

@@ -97,6 +97,11 @@ def shared_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.shared_places(read_table(spark, data_dir, "rating_history"))
 
 
+def stray_match_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers whose tier rests on a match with another place than their usual one."""
+    return audit.stray_match_tiers(read_table(spark, data_dir, "rating_history"))
+
+
 def lookup_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed and repeated calls that each run paid for."""
     service = recorded_service(spark, data_dir)

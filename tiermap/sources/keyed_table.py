@@ -1,6 +1,6 @@
 """A Parquet table with one row per key that stays readable while it is being updated."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,29 +63,36 @@ class KeyedTable:
         return self._write(rows, "upsert")
 
     def superseded_folders(self) -> list[str]:
-        """The version folders that new readers no longer need."""
+        """The version folders that new readers no longer need, oldest first."""
         oldest_live = min(self._live_versions(), default=0)
-        folders = self._fs.glob(f"{escape_glob(self._path)}/version=*")
-        return [folder for folder in folders if int(folder.rpartition("=")[2]) < oldest_live]
+        return [self._folder(version) for version in sorted(self._started_versions()) if version < oldest_live]
 
     def _folder(self, version: int) -> str:
         return f"{self._path}/version={version:010d}"
 
+    def _marker(self, version: int, kind: str) -> str:
+        return f"{self._folder(version)}/_done-{kind}"
+
     def _read_version(self, version: int) -> DataFrame:
         return self._spark.read.schema(ddl(self._layout)).parquet(escape_glob(self._folder(version)))
 
+    def _started_versions(self) -> Iterator[int]:
+        """Every version that has a folder, newest first."""
+        folders = self._fs.glob(f"{escape_glob(self._path)}/version=*", reverse=True)
+        return (int(folder.rpartition("=")[2]) for folder in folders)
+
     def _live_versions(self) -> list[int]:
-        """The newest whole version and the upserts after it, oldest first."""
+        """The newest whole version and the upserts after it, oldest first. Older folders are not opened."""
         live = []
-        for marker in self._fs.glob(f"{escape_glob(self._path)}/version=*/_done-*", reverse=True):
-            folder, _, kind = marker.rpartition("/_done-")
-            live.insert(0, int(folder.rpartition("=")[2]))
-            if kind == "whole":
-                break
+        for version in self._started_versions():
+            if self._fs.exists(self._marker(version, "whole")):
+                return [version, *live]
+            if self._fs.exists(self._marker(version, "upsert")):
+                live.insert(0, version)
         return live
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         version = max(self._live_versions(), default=0) + 1
         rows.select(*self._layout).write.mode("overwrite").parquet(self._folder(version))
-        self._fs.write_text(f"{self._folder(version)}/_done-{kind}")
+        self._fs.write_text(self._marker(version, kind))
         return self._read_version(version)
