@@ -11,7 +11,9 @@ import json
 import os
 import re
 import struct
+from itertools import islice
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +30,12 @@ _ID = np.dtype("<u4")
 _ENCODED = [("n_tokens", pa.int64()), ("token_ids", pa.binary())]
 _SLICE_BYTES = 4 << 20
 
-# Each worker remembers the ids of this many pieces of at most this many bytes.
-_REMEMBERED_PIECES = 500_000
+# Each worker remembers the ids of up to this many pieces of at most this many bytes.
+_REMEMBERED_PIECES = 690_000
 _REMEMBERED_BYTES = 48
 
-# Texts are cut before ASCII white space, unless the byte before it may end a white space character.
-_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\r"))
-_MAY_END_BLANK = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
-
 # Pieces on which a tokenizer has to show that it splits them as it splits their concatenation.
-_TRIAL_PIECES = ["It's", " 12345", "  o'clock!", "\n\nÉté.", "\t(x)", " \r\n"]
+_TRIAL_PIECES = ["It's", " 12345", "  o'clock", ",x", ".", "\n\nÉté!", "\t(x)", " \r\n"]
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -54,6 +52,18 @@ def _byte_values() -> dict[str, int]:
     return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
 
 
+def _cut_table() -> np.ndarray:
+    """For two bytes, read as a big-endian number, whether a word is sure to end between them.
+
+    That is so where ASCII white space begins, and between an ASCII letter and a full stop or a comma.
+    """
+    is_cut = np.zeros((256, 256), bool)
+    is_cut[:, list(b" \t\n\r")] = True
+    is_cut[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
+    is_cut[np.ix_(list(ascii_letters.encode()), list(b".,"))] = True
+    return is_cut.ravel()
+
+
 def _layout(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries of an array, and the offsets between them."""
     values = values.cast(pa.large_binary())
@@ -94,7 +104,7 @@ class Tokenizer:
         splitter = tokenizers.Tokenizer.from_str(json.dumps(definition | {"model": model | {"merges": []}}))
         self._normalizer, self._pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
         if self._words("".join(_TRIAL_PIECES)) != [word for piece in _TRIAL_PIECES for word in self._words(piece)]:
-            raise ValueError("The pre-tokenizer must end a word wherever white space begins")
+            raise ValueError("The pre-tokenizer must end a word at white space, a full stop or a comma")
 
         # A base token is spelled by a character of its own, so that a letter differs from that letter at a word's end.
         base = [token for token in vocabulary if token[1:] in ("", suffix)]
@@ -112,6 +122,7 @@ class Tokenizer:
             labels |= {vocabulary[token]: bytes(byte[shown] for shown in token) for token in learned}
         self._labels = pa.array([labels.get(number, b"") for number in range(max(labels) + 1)], pa.large_binary())
         self._separator = pa.scalar(b"" if definition["decoder"] else b" ", pa.large_binary())
+        self._cut_table = _cut_table()
         self._remembered: dict[bytes, bytes] = {}
 
     def _words(self, text: str) -> list[str]:
@@ -133,15 +144,17 @@ class Tokenizer:
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= _REMEMBERED_BYTES:
             if len(self._remembered) >= _REMEMBERED_PIECES:
-                self._remembered.clear()
+                # Frequent pieces were met early, so the latest are the ones to forget.
+                for rare in list(islice(reversed(self._remembered), _REMEMBERED_PIECES // 4)):
+                    del self._remembered[rare]
             self._remembered[piece] = packed
         return packed
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
-        """`n_tokens` and `token_ids` of each text. Texts are cut at white space, and equal pieces are encoded once."""
+        """`n_tokens` and `token_ids` of each text. Texts are cut at word ends, and equal pieces are encoded once."""
         data, bounds = _layout(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _IS_BLANK[data[1:]] & ~_MAY_END_BLANK[data[:-1]]
+        is_cut[1:-1] = self._cut_table.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 

@@ -22,6 +22,9 @@ from ahocorasick import Automaton
 # The ids of the left part, the right part and the merged token.
 Merge = tuple[int, int, int]
 
+# An arc is its token, the token's length, its column and, in this place, the row of the state that it leads to.
+_TARGET = 3
+
 
 def _lay_out(symbols: Sequence[int], merges: Sequence[Merge]) -> tuple[dict[int, int], list[int]]:
     """Each token's column, and for each merge the number of columns that its right part and its later heirs take."""
@@ -44,8 +47,7 @@ class MergeAutomaton:
 
     def __init__(self, symbols: Mapping[int, str], merges: Sequence[Merge]):
         columns, reaches = _lay_out(list(symbols), merges)
-        self._start = array("i")
-        spellings, targets = dict(symbols), dict.fromkeys(symbols, self._start)
+        spellings, targets = dict(symbols), dict.fromkeys(symbols, array("i"))
 
         for (left, right, merged), reach in zip(merges, reaches):
             if left not in targets or right not in targets:
@@ -67,15 +69,17 @@ class MergeAutomaton:
 
         Of the tokens that end at a position, exactly one has an arc out of the state at which it would begin.
         """
-        states, entered_by = [self._start] * (len(word) + 1), [None] * (len(word) + 1)
+        taken = [None] * len(word)
         for last, arc in self._arcs.iter(word):
-            _, length, column, target = arc
-            if bisect_right(states[last + 1 - length], column) % 2 == 0:
-                states[last + 1], entered_by[last + 1] = target, arc
-
-        tokens, position = [], len(word)
-        while position:
-            token, length, _, _ = entered_by[position]
+            if taken[last] is None:
+                _, length, column, _ = arc
+                # The start state has an arc for every token.
+                if length > last or bisect_right(taken[last - length][_TARGET], column) % 2 == 0:
+                    taken[last] = arc
+
+        tokens, last = [], len(word) - 1
+        while last >= 0:
+            token, length, _, _ = taken[last]
             tokens.append(token)
-            position -= length
+            last -= length
         return tokens[::-1]

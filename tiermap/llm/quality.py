@@ -26,9 +26,9 @@ _PATTERNS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capital_runs": r"\p{Lu}{2,}",
     "n_mark_runs": r"[!?#*$%&|<>]{2,}",
-    "n_odd_words": r"(?:[^\s\p{L}\p{M}\p{N}.,;:!?'’\"()-]|[!?]{2})\S*+",
-    "n_short_words": r" \p{Ll}{1,3}(?= )",
-    "n_sentences": r"(?<![.!?])[.!?](?!\S)|[。！？]",
+    "n_odd_words": r"[#*$%&|<>@^~=+_{}/\\\[\]](?!\S)",
+    "n_short_words": r" \p{Ll}{1,3}+(?= )",
+    "n_sentences": r"[.!?。](?![!-~])",
 }
 
 # Documents that are rejected whatever the rules say.
