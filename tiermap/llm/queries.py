@@ -3,11 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermap.llm import bpe, decontamination, lines, quality, simhash
+from tiermap.llm import bpe, decontamination, language, lines, pii, quality, sharding, simhash, urls, warc
 from tiermap.llm.tables import read_corpus_table
+from tiermap.sources.scratch import scratch_folder, scratch_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+SHARDS = 16
+
+URL_RULES = (
+    urls.UrlRule("allow", "com"),
+    urls.UrlRule("block", "example.com", "/en/"),
+    urls.UrlRule("allow", "www.example.com", "/en/"),
+    urls.UrlRule("block", "net", "/es/"),
+    urls.UrlRule("block", "net", "/fr/"),
+)
+
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with SHA-256 digests of its ids and of the text that they decode to."""
@@ -48,3 +59,54 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     reasons = ["array_join(objections, ',') AS objections", "n_insults > 0 AS abusive"]
     return scored.selectExpr("doc_id", *counts, "base_failed", "kept", "quality", *reasons)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter of the documents that are `held_out`."""
+    is_held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", is_held_out)
+    predicted = language.identify_language(docs, language.fit_language_model(docs.where("NOT held_out")))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "family")
+
+
+def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard, balanced by bytes, and `slot`, its position there. Copies of a text are spread out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    measured = docs.select("doc_id", sharding.record_size().alias("size"), F.expr("crc32(nvl(text, '')) AS text_crc32"))
+    records, keys = scratch_table(measured, "records"), ["doc_id", "text_crc32"]
+
+    store = sharding.SlotMapStore(spark, scratch_folder(spark, "slot-map"))
+    slot_map = sharding.rebalance(records, store, SHARDS, keys, F.col("size"))
+    placed = sharding.number_in_shards(sharding.assign_shards(records, slot_map, keys), slot_map, keys, "slot")
+    layout = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
+    return placed.selectExpr(*records.columns, *layout, "virtual_slot", f"{slot_map.version} AS map_version")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC and read them back: each one's payload size and digest, and the page that it revisits."""
+    folder = scratch_folder(spark, "archive")
+    warc.write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
+    measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
+    records = warc.read_archive(spark, folder).withColumns(measures)
+    measured = scratch_table(records.select("record_id", "record_type", "page_id", "refers_to", *measures), "records")
+    resolved = warc.resolve_revisits(measured, list(measures))
+    return resolved.selectExpr("page_id", *measures, "record_type", "original_page_id AS refers_to", "record_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and SHA-256 digest of the spans that strict patterns prove, and all its `spans`."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = pii.find_pii(docs, pii.fit_pii_model(docs)).withColumn("base", F.expr("filter(pii, span -> span.base)"))
+    counts = (
+        F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    )
+    digest = F.sha2(pii.spell_spans(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, pii.spell_spans(F.col("pii")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by a rule or else by its host's reputation, which all pages' contents form."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    judged = urls.judge_urls(pages, urls.label_pages(pages), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
