@@ -18,10 +18,11 @@ NO, ABSTAIN, YES = -1, 0, 1
 # Bounds the table of vote patterns to about half a million rows.
 MAX_LABELERS = 12
 
-# How labelers are expected to vote before any item is seen, as shares of dissent, abstention and assent: on the
-# items of the usual class, and on the others. Each row counts as much as `_PRIOR_ITEMS` real items.
-_PRIOR_VOTES = np.array([[0.02, 0.38, 0.60], [0.50, 0.30, 0.20]])
+# What is believed before any item is seen, with the weight of `_PRIOR_ITEMS` items in each class: a labeler seldom
+# dissents on an item of the usual class, while any other item draws a few dissents, from at most half the labelers.
 _PRIOR_ITEMS = 10
+_FALSE_DISSENT_SHARE = 0.02
+_TRUE_DISSENTS = 3.5
 
 
 def logistic(log_odds: np.ndarray | float) -> np.ndarray:
@@ -66,10 +67,13 @@ def fit_label_model(
     cast = (stances[:, :, None] == (NO, ABSTAIN, YES)).reshape(-1, 3 * labelers).astype(float)
     dissents = (stances == NO).sum(axis=1)
 
+    shares = _FALSE_DISSENT_SHARE, min(_TRUE_DISSENTS / labelers, 0.5)
+    prior = _PRIOR_ITEMS * np.array([[[share, (1 - share) / 2, (1 - share) / 2]] for share in shares])
+
     belief = 0.5**dissents
     for _ in range(iterations):
         members = np.stack([belief, 1 - belief]) * sizes
-        tallies = (members @ cast).reshape(2, labelers, 3) + _PRIOR_ITEMS * _PRIOR_VOTES[:, None, :]
+        tallies = (members @ cast).reshape(2, labelers, 3) + prior
         totals = members.sum(axis=1) + _PRIOR_ITEMS
         bias = np.log(totals[0] / totals[1])
         weights = np.log(tallies[0] / tallies[1]) - bias

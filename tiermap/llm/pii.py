@@ -64,7 +64,7 @@ class PiiModel:
         ]
         found, is_taken = [], bytearray(len(text))
         for score, (kind, start, end, is_base, _) in sorted(scored, key=lambda pair: (not pair[1].is_base, -pair[0])):
-            if is_base or (score > threshold and not any(is_taken[start:end])):
+            if is_base or (kind in self.label_models and score > threshold and not any(is_taken[start:end])):
                 found.append((kind, start, end, is_base, round(score, 6)))
                 is_taken[start:end] = b"\1" * (end - start)
         return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))

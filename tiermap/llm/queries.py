@@ -90,7 +90,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = warc.read_archive(spark, folder).withColumns(measures)
     measured = scratch_table(records.select("record_id", "record_type", "page_id", "refers_to", *measures), "records")
     resolved = warc.resolve_revisits(measured, list(measures))
-    return resolved.selectExpr("page_id", *measures, "record_type", "original_page_id AS refers_to", "record_id")
+    return resolved.selectExpr("page_id", *measures, "record_type", "original_page_id AS refers_to")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,24 +84,26 @@ def _with_ancestors(hosts: DataFrame, compound_suffixes: Sequence[str]) -> DataF
 def _prior_strength(nodes: DataFrame, parent: Sequence[str]) -> float:
     """alpha + beta of the distribution from which siblings draw their shares of bad pages.
 
-    It follows from the correlation between two pages of one node, which is estimated by an analysis of variance
-    (Kleinman, "Proportions with Extraneous Variance", 1973) that is pooled over all parents.
+    It is the variance of outcomes within a node over the variance of true shares between siblings, both estimated by
+    moments (Kleinman, "Proportions with Extraneous Variance", 1973) and pooled over all parents. Every node has the
+    same weight, so that no huge host decides it.
     """
-    siblings = nodes.where("n > 0").groupBy(*parent)
-    sums = ["count(*) AS nodes", "sum(n) AS n", "sum(bad) AS bad", "sum(n * n) AS nn", "sum(bad * bad / n) AS fit"]
-    between, within, size = (
-        siblings.agg(*map(F.expr, sums))
-        .selectExpr(
-            "try_divide(sum(fit - bad * bad / n), sum(nodes - 1))",
-            "try_divide(sum(bad - fit), greatest(sum(n - nodes), 0))",
-            "try_divide(sum(n - nn / n), sum(nodes - 1))",
-        )
-        .first()
-    )
-    if between is None or within is None:
+    siblings = nodes.where("n > 0").withColumn("share", F.expr("bad / n")).groupBy(*parent)
+    sums = [
+        "sum(share * (1 - share)) AS spread",
+        "sum(1 - 1 / n) AS repeats",
+        "count(*) * var_pop(share) AS squares",
+        "(count(*) - 1) * avg(1 / n) AS noise",
+        "count(*) - 1 AS freedom",
+    ]
+    totals = (F.sum(name) for name in ("spread", "repeats", "squares", "noise", "freedom"))
+    spread, repeats, squares, noise, freedom = siblings.agg(*map(F.expr, sums)).agg(*totals).first()
+    if not freedom or repeats <= 0:
         return _DEFAULT_STRENGTH
+    within = spread / repeats
+    between = (squares - within * noise) / freedom
     least, most = _STRENGTH_RANGE
-    return min(max(size * within / (between - within), least), most) if between > within else most
+    return min(max(within / between, least), most) if between > 0 else most
 
 
 def _posteriors(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
