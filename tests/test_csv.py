@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 from datetime import date
 
 import pytest
@@ -90,6 +91,19 @@ def test_large_file_is_read_in_blocks(spark, tmp_path, configure, line_end):
     )
 
 
+@pytest.mark.parametrize("block_bytes", [None, 37, 101, 10_000])
+def test_careless_quoting_is_read_alike_at_every_size(spark, tmp_path, configure, block_bytes):
+    # The quoting is broken on purpose: bare quotes, text after a closing quote, and a random mixture.
+    text = 'id,name\np1,The 5" Studio\np2,"Ace" Gym\np3,"Two\nLines",x"y,"and\n""\nmore"\n'
+    text += "".join(random.Random(4).choices(["a", ",", '"', '""', "\n", ',"'], k=900)) + 'a"\nlast,row\n'
+    (tmp_path / "careless.csv").write_bytes(text.encode())
+    if block_bytes:
+        configure({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+    records = read_records(spark, str(tmp_path), whole_file_bytes=0 if block_bytes else len(text))
+    header, *expected = (list(record) for record in parse_file(tmp_path / "careless.csv") if record)
+    assert_rows(records.select("header", "fields"), [(header, fields) for fields in expected])
+
+
 @pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"])
 def test_export_is_one_file_that_replaces_the_last(spark, tmp_path, configure, file_system):
     # Only the raw file system can concatenate files itself, so the two take different paths.
@@ -104,16 +118,16 @@ def test_export_is_one_file_that_replaces_the_last(spark, tmp_path, configure, f
     assert [found.name for found in tmp_path.glob("[!.]*")] == ["out.csv"]
 
 
-def test_export_too_large_to_join_becomes_parts_and_reruns_replace_them(spark, tmp_path, caplog):
+def test_only_the_caller_decides_between_one_file_and_parts(spark, tmp_path):
     path = tmp_path / "out.csv"
     export_csv(frame(spark, PAIR, [("first", "1")]), str(path), PAIR)
-    export_csv(frame(spark, PAIR, PAIRS).repartition(3), str(path), PAIR, max_copied_bytes=100)
-    assert "too large" in caplog.text
+    export_csv(frame(spark, PAIR, PAIRS).repartition(3), str(path), PAIR, single_file=False)
     assert [parse_file(part)[0] for part in path.glob("*.csv")] == [("a", "b")] * 3
     assert_rows(scan_csv(spark, str(path), PAIR), [(a or None, b or None) for a, b in PAIRS])
 
     export_csv(frame(spark, PAIR, [("third", "3")]), str(path), PAIR)
-    assert_rows(scan_csv(spark, str(path), PAIR), [("third", "3")])
+    assert parse_file(path) == [("a", "b"), ("third", "3")]
+    assert_rows(scan_csv(spark, str(tmp_path), PAIR), [("third", "3")])
 
 
 def test_failed_export_keeps_the_last_one(spark, tmp_path):

@@ -16,7 +16,7 @@ Order = Sequence[Column | str]
 HOT_KEY_ROWS = 100_000
 
 # monotonically_increasing_id() holds the row's position in its partition in its lowest 33 bits.
-_POSITION_MASK = (1 << 33) - 1
+POSITION_MASK = (1 << 33) - 1
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
@@ -60,7 +60,7 @@ def number_all(rows: DataFrame, order: Order, number: str) -> DataFrame:
     ranges = checkpoint(
         tagged.repartitionByRange(*order, "_tag")
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {_POSITION_MASK} AS _row")
+        .selectExpr("*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {POSITION_MASK} AS _row")
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

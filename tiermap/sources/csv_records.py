@@ -3,18 +3,25 @@
 Spark's CSV reader binds all files to one schema by position. Here files are split into untyped
 records instead: `file_path`, the file's `header`, the raw `record` and its `fields`. A file that
 holds only a header gives one row with a null record, so that its columns can still be seen.
+
+As in Python's csv module, a quote opens a quoted field only at the start of a field, and is text anywhere else.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from tiermap.operators.joins import join_skewed
+from tiermap.operators.ranking import POSITION_MASK
 from tiermap.session import shuffle_partitions
-from tiermap.sources.scratch import checkpoint
+from tiermap.sources.scratch import scratch_table
 
-# Larger files are read in parallel blocks instead of as one value.
+# Larger files are read in parallel blocks instead of as one value. Both ways give the same records.
 WHOLE_FILE_BYTES = 32 << 20
 
 # In a table of file texts, the records of a larger text are decoded by several tasks.
@@ -22,6 +29,12 @@ ONE_TASK_BYTES = 8 << 20
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\n]*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+_QUOTED_TEXT = r'\A"((?:[^"]++|"")*+)"?'
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
+
+# For a line: on which line of its block its record starts, null if on none, and whether it ends inside quotes.
+_TRACES = pa.list_(pa.struct({"start": pa.int64(), "is_open": pa.bool_()}))
+_ENTRY = "file_path string, block bigint, origin_block bigint, origin_line bigint"
 
 
 def _records(text: str) -> Column:
@@ -33,7 +46,8 @@ def _records(text: str) -> Column:
 
 def _fields(record: str) -> Column:
     """The unquoted fields of a record. Most records hold no quote and are simply split."""
-    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    inside, behind = f"regexp_extract(field, r'{_QUOTED_TEXT}')", f"regexp_replace(field, r'{_QUOTED_TEXT}', '')"
+    unquoted = f"""if(startswith(field, '"'), replace({inside}, '""', '"') || {behind}, field)"""
     quoted = f"transform(regexp_extract_all({record} || ',', r'({_FIELD}),'), field -> {unquoted})"
     return F.expr(f"""if(contains({record}, '"'), {quoted}, split({record}, ','))""")
 
@@ -58,49 +72,76 @@ def split_files(files: DataFrame, one_task_bytes: int = ONE_TASK_BYTES) -> DataF
     return _raw_records(files.where(~is_large)).union(dealt_out).withColumn("fields", _fields("record"))
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
+def _trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow the quoting through each block twice: as if the block began outside quotes, and as if inside them."""
+    block, traces = None, ()
+    for batch in batches:
+        followed = []
+        steps = batch.select(["file_path", "block", "line_no", "opens", "stays_open"]).to_pydict().values()
+        for path, offset, line_no, opens, stays_open in zip(*steps):
+            if block != (path, offset):
+                block, traces = (path, offset), ((None, False), (None, True))
+            traces = [(start, stays_open) if is_open else (line_no, opens) for start, is_open in traces]
+            followed.append(traces)
+        yield batch.append_column("traces", pa.array(followed, _TRACES))
+
+
+def _chain(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Walk over the last `traces` of a file's blocks. List those that begin inside a record, and where that began."""
+    entries, origin = [], None
+    for path, block, traces in blocks.sort_values("block").itertuples(index=False):
+        if origin:
+            entries.append((path, block, *origin))
+        trace = traces[int(origin is not None)]
+        if not trace["is_open"]:
+            origin = None
+        elif pd.notna(trace["start"]):
+            origin = block, trace["start"]
+    return pd.DataFrame(entries, columns=["file_path", "block", "origin_block", "origin_line"])
+
+
+def _whole_records(text_lines: DataFrame) -> DataFrame:
     """Rejoin the lines of records that hold quoted line breaks, wherever the file's blocks were cut.
 
-    A line with an odd number of quotes either opens such a record or closes it. Counting those
-    lines from the start of the file, first per block and then within each block, tells which.
+    A task cannot know whether its block begins inside quotes, so it follows both cases, and chaining the blocks' ends
+    tells which was right. Only those ends, and the lines of records that have several, are shuffled.
     """
-    blocks = lines.groupBy("file_path", "block").agg(F.sum("odd").alias("odd"))
-    earlier = F.sum("odd").over(Window.partitionBy("file_path").orderBy("block")) - F.col("odd")
-    offsets = blocks.select("file_path", "block", earlier.alias("earlier"))
-    in_block = F.sum("odd").over(Window.partitionBy("file_path", "block").orderBy("line_no"))
-    counted = lines.join(offsets, ["file_path", "block"]).withColumn("seen", F.col("earlier") + in_block)
-    counted = checkpoint(counted.withColumn("position", F.struct("block", "line_no")))
-
-    is_alone = F.expr("odd = 0 AND seen % 2 = 0")
-    rejoined = (
-        counted.where(~is_alone)
-        .groupBy("file_path", F.expr("(seen + 1) DIV 2"))
-        .agg(
-            F.min("position").alias("position"),
-            F.expr(r"array_join(sort_array(collect_list(struct(position, text))).text, '\n') AS text"),
-        )
-    )
-    columns = ["file_path", "position", "text"]
-    return counted.where(is_alone).select(columns).union(rejoined.select(columns))
-
-
-def _split_large_files(text_lines: DataFrame) -> DataFrame:
-    """Split files of any size into records, block by block. Their quoting must be well-formed."""
     lines = text_lines.selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
+        f"monotonically_increasing_id() & {POSITION_MASK} AS line_no",
         "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        f"""contains(value, '"') AND value RLIKE r'{_ENDS_IN_QUOTES}' AS opens""",
+        f"""NOT contains(value, '"') OR '"' || value RLIKE r'{_ENDS_IN_QUOTES}' AS stays_open""",
     )
-    records = _whole_records(lines).select("file_path", "position", F.explode(_records("text")).alias("record"))
+    layout = StructType([*lines.schema, StructField("traces", from_arrow_type(_TRACES))])
+    traced = scratch_table(lines.mapInArrow(_trace, layout), "csv-lines")
+    ends = traced.groupBy("file_path", "block").agg(F.max_by("traces", "line_no").alias("traces"))
+    entries = ends.groupBy("file_path").applyInPandas(_chain, _ENTRY)
+    placed = join_skewed(traced, scratch_table(entries, "csv-blocks"), ["file_path", "block"], "left").selectExpr(
+        "file_path",
+        "text",
+        "struct(block, line_no) AS own",
+        "traces[int(origin_block IS NOT NULL)] AS trace",
+        "struct(nvl2(trace.start, block, origin_block) AS block, nvl(trace.start, origin_line) AS line_no) AS position",
+    )
+
+    is_alone = F.expr("position = own AND NOT trace.is_open")
+    in_order = F.expr(r"array_join(sort_array(collect_list(struct(own, text))).text, '\n') AS text")
+    rejoined = placed.where(~is_alone).groupBy("file_path", "position").agg(in_order)
+    return placed.where(is_alone).select(*rejoined.columns).union(rejoined)
+
+
+def _split_large_files(text_lines: DataFrame) -> DataFrame:
+    """Split files of any size into records, block by block, by the same grammar as `_raw_records`."""
+    records = _whole_records(text_lines).select("file_path", "position", F.explode(_records("text")).alias("record"))
     headers = (
         records.groupBy("file_path")
         .agg(F.expr("min(struct(position, record)) AS first"), F.expr("count(*) = 1 AS is_bare"))
         .select("file_path", "is_bare", F.col("first.position").alias("start"), _fields("first.record").alias("header"))
     )
     return (
-        join_skewed(records, headers, ["file_path"])
+        join_skewed(records, scratch_table(headers, "csv-headers"), ["file_path"])
         .where("position > start OR is_bare")
         .selectExpr("file_path", "header", "if(is_bare, NULL, record) AS record")
     )
@@ -114,7 +155,8 @@ def read_records(spark: SparkSession, paths: str | list[str], whole_file_bytes:
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     small = spark.read.options(**options).text(paths, wholetext=True).where(~is_large)
-    records = _raw_records(small.selectExpr("_metadata.file_path", r"trim(LEADING '\uFEFF' FROM value) AS file_text"))
+    content = F.regexp_replace("value", r"\A\uFEFF|\n\z", "")
+    records = _raw_records(small.select("_metadata.file_path", content.alias("file_text")))
     large = spark.read.options(**options).text(paths, lineSep="\n").where(is_large)
     if not large.isEmpty():
         records = records.unionByName(_split_large_files(large))

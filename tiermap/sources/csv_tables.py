@@ -2,6 +2,7 @@
 
 import logging
 import re
+import uuid
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,6 @@ READ_OPTIONS = {
     "pathGlobFilter": "*.csv",
 }
 
-# Unless the file system can relink blocks, joining parts into one file is a copy by a single process.
-MAX_COPIED_BYTES = 8 << 30
-
 _RESERVED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
@@ -48,38 +46,31 @@ def write_csv(rows: DataFrame, folder: str, columns: Iterable[str], partition_by
     writer.partitionBy(*partition_by).csv(folder)
 
 
-def _export_one_file(rows: DataFrame, path: str, max_copied_bytes: int) -> bool:
-    """Format the rows in parallel and join the parts into one file. Tell whether that was possible."""
+def _export_one_file(rows: DataFrame, path: str) -> None:
+    """Format the rows in parallel and join the parts into one file."""
     fs = FileSystem(rows.sparkSession, path)
-    if fs.is_folder(path):
-        log.warning("%s holds the parts of an earlier export, so it is replaced by parts again", path)
-        return False
-    with fs.staging_folder(fs.qualify(path).rpartition("/")[0]) as staging:
+    folder, _, name = fs.qualify(path).rpartition("/")
+    with fs.staging_folder(folder) as staging:
         rows.write.mode("append").options(**WRITE_OPTIONS).option("header", False).csv(staging)
-        if not fs.can_relink(staging) and fs.size(staging) > max_copied_bytes:
-            log.warning("%s is too large to be joined into one file, so it becomes a folder of parts", path)
-            return False
         fs.write_text(f"{staging}/header", ",".join(rows.columns) + "\n")
         fs.concatenate([f"{staging}/header", *fs.glob(f"{escape_glob(staging)}/part-*")], f"{staging}/joined")
+        if fs.is_folder(path):
+            retired = f"{folder}/_{name}-parts-{uuid.uuid4().hex}"
+            log.warning("%s held the parts of an earlier export, which are now in %s", path, retired)
+            fs.move_new(path, retired)
         fs.publish_file(f"{staging}/joined", path)
-    return True
 
 
-def export_csv(
-    rows: DataFrame,
-    path: str,
-    columns: Iterable[str],
-    single_file: bool = True,
-    max_copied_bytes: int = MAX_COPIED_BYTES,
-) -> None:
+def export_csv(rows: DataFrame, path: str, columns: Iterable[str], single_file: bool = True) -> None:
     """Write one CSV file with one header, which appears under its name only once it is complete.
 
-    With `single_file` off, `path` becomes a folder of parts instead, each with a header. So it does,
-    with a warning, if it is such a folder already, or if joining would copy over `max_copied_bytes`.
+    Joining the parts is one sequential copy unless the file system can relink blocks. Where that is too slow, turn
+    `single_file` off: `path` then becomes a folder of parts, each with a header. Size never changes the form.
     """
-    selected = rows.select(*columns)
-    if not (single_file and _export_one_file(selected, path, max_copied_bytes)):
-        write_csv(selected, path, selected.columns)
+    if single_file:
+        _export_one_file(rows.select(*columns), path)
+    else:
+        write_csv(rows, path, columns)
 
 
 def land_partitions(

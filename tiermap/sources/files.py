@@ -33,10 +33,6 @@ class FileSystem:
         """Whether there is a folder at the path."""
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isDirectory()
 
-    def size(self, path: str) -> int:
-        """The number of bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def can_relink(self, path: str) -> bool:
         """Whether files at the path can be joined without copying their bytes, as on HDFS."""
         return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
