@@ -4,14 +4,16 @@ import itertools
 import random
 import re
 import unicodedata
+from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of
 from tiermap.plans.identity import queries
 from tiermap.plans.identity.duplicates import duplicate_groups
-from tiermap.plans.identity.resolution import MARK_TRAITS, candidate_pairs, resolve_identities
+from tiermap.plans.identity.resolution import candidate_pairs, resolve_identities
 from tiermap.plans.inputs import current_providers
 from tiermap.schemas import PROVIDER_FILE, text_columns
 from tiermap.sources.tables import read_table
@@ -57,35 +59,45 @@ def test_duplicates_merge_and_branches_stay_apart(spark):
     assert (master.listing_count, master.city, master.phone_e164) == (2, "Edina", "+16125550101")
 
 
-def test_every_pair_that_shares_a_mark_is_compared(spark):
-    pick = random.Random(5)
+def test_any_number_of_equal_listings_give_one_master_while_branches_stay_apart(spark):
+    def copies(name, count, **known):
+        return [listing(f"{name} {number}", name, 45, places_id=name, street=name, **known) for number in range(count)]
 
-    def value():
-        return pick.choice([None, "crowded", str(pick.randrange(60))])
+    chain = {"phone": "800-555-0100", "website": "chain.example"}
+    resolved = resolve(
+        spark,
+        copies("Birch Hollow Spa", 4)
+        + copies("Cedar Point Gym", 26, phone="612-555-0126", website="cedar.example")
+        + copies("Maple Run Yoga", 5000, phone="612-555-0150", website="maple.example")
+        + [listing(f"branch {number}", "Big Chain", 45, street=f"{number} Elm St", **chain) for number in range(40)],
+    )
+    sizes = Counter((row.display_name, row.listing_count) for row in resolved.values() if row.is_master)
+    merged = [("Birch Hollow Spa", 4), ("Cedar Point Gym", 26), ("Maple Run Yoga", 5000)]
+    assert sizes == dict.fromkeys(merged, 1) | {("Big Chain", 1): 40}
 
-    names = ["big chain"] * 10 + ["", "oak", "oak oak", "oak yoga", "elm yoga", "big elm"]
-    profiles = [
-        {"provider_id": f"p{number:03d}", "name": pick.choice(names), **{trait: value() for trait in MARK_TRAITS}}
-        for number in range(240)
-    ]
 
-    def marks_of(own):
-        for trait in MARK_TRAITS:
-            holders = [other["name"].split(" ") for other in profiles if own[trait] and other[trait] == own[trait]]
-            if 0 < len(holders) <= 25:
-                yield trait, own[trait], None
-            for word in own["name"].split(" "):
-                if 0 < sum(word in words for words in holders) <= 25:
-                    yield trait, own[trait], word
-
-    marks = {profile["provider_id"]: set(marks_of(profile)) for profile in profiles}
-    expected = [
-        (a, b, sorted(trait for trait, _, word in marks[a] & marks[b] if word is None))
-        for a, b in itertools.combinations(marks, 2)
-        if marks[a] & marks[b]
+def test_a_crowd_of_differing_listings_of_one_business_is_merged(spark):
+    listings = [listing(f"p{number}", f"Heron Bay Yoga Loft {number}", 45, places_id="a") for number in range(60)]
+    assert {row.listing_count for row in resolve(spark, listings).values()} == {60}
+
+
+@pytest.mark.parametrize("crowd", [1, 25, 1000])
+def test_every_pair_that_shares_a_mark_and_could_match_is_compared(spark, crowd):
+    pick, words = random.Random(5), ["oak", "elm", "yoga", "yoag", "big", "chain", "spa", "studio"]
+    marks = [
+        (f"p{number:03d}", " ".join(pick.sample(words, pick.randint(0, 3))), mark)
+        for number in range(200)
+        for mark in {"crowded", str(pick.randrange(40))}
     ]
-    pairs = candidate_pairs(frame(spark, text_columns(*profiles[0]), profiles))
-    assert_rows(pairs.withColumn("rare", F.sort_array("rare")), expected)
+
+    def could_match(*names):
+        a, b = ({name[at : at + 3] for at in range(len(name) - 2)} for name in names)
+        return len(a & b) >= 0.75 * min(len(a), len(b)) > 0
+
+    sharing = [(a, b) for a, b in itertools.combinations(marks, 2) if a[2] == b[2]]
+    pairs = set(rows_of(candidate_pairs(frame(spark, text_columns("provider_id", "name", "mark"), marks), crowd)))
+    assert {(a[0], b[0]) for a, b in sharing if could_match(a[1], b[1])} <= pairs
+    assert len(pairs) < len(sharing) / 3 or crowd == 1000
 
 
 def test_planted_copies_are_found_in_the_sample_directory(spark, sample_dir):

@@ -1,20 +1,20 @@
 """Merging the listings of one real business into a master record, while keeping branches apart.
 
 Two listings are the same business if they share a *mark*, their names agree, nothing puts them in
-different places, and enough else ties them together. A mark is an id, phone, website, place or
-address that only a few listings have. A crowded value, such as a booking site or the address of a
-medical building, becomes a mark together with a word of the name that few of its holders have: a
-typo leaves the other words intact. Three things need further care:
+different places, and enough else ties them together. A mark is an id, phone, place or address, or a
+website within a town. How many listings share a mark changes only how their pairs are found, never
+whether they match. Three things need further care:
 
 * The places service sometimes matches the wrong business, so a shared place or address proves
   nothing without the name.
-* The branches of a chain share name and website, and a search for them finds the same place. Only
-  their own phone number or id can tie two of a chain's listings together.
+* The branches of a chain share name and website, and a search for them finds the same place. A name
+  is a chain's if it occurs with several phones, addresses or towns. Only an id, or a phone that is
+  not the switchboard of several addresses or towns, can tie two of a chain's listings together.
 * A listing without a location may resemble two branches. It is linked to its best match alone, so
   that it cannot bridge them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermap.functions.geo import METERS_PER_MILE, geo_distance_m
@@ -23,13 +23,23 @@ from tiermap.operators.components import with_groups
 from tiermap.operators.joins import join_skewed
 from tiermap.operators.ranking import first_per_key
 from tiermap.plans.directory.locations import filter_located
-from tiermap.plans.identity.duplicates import MAX_HOLDERS, with_contact_keys
+from tiermap.plans.identity.duplicates import with_contact_keys
 from tiermap.sources.scratch import checkpoint
 
 # Words that come and go between listings of the same name.
 FILLER_WORDS = ("the", "co", "corp", "inc", "llc", "llp", "ltd", "pa", "pc", "pllc")
 
-MARK_TRAITS = ("id_key", "phone_e164", "places_id", "address", "site_host")
+# Listings that are equal in these cannot be told apart, and one of them is compared for all.
+_SAMENESS = ("name", "phone_e164", "places_id", "address", "site_host", "town", "point")
+
+# The marks that can lead to a match. All but the id are those of a representative only.
+_MARKS = {
+    "id": "id_key",
+    "phone": "if(speaks AND NOT (is_chain AND is_switchboard), phone_e164, NULL)",
+    "place": "if(speaks AND NOT is_chain, places_id, NULL)",
+    "address": "if(speaks AND NOT is_chain, address, NULL)",
+    "site": "if(speaks AND NOT is_chain, site_host || ' ' || town, NULL)",
+}
 
 # What it is worth that two listings agree in a trait, and how much two listings need.
 EVIDENCE = {"id_key": 4, "phone_e164": 2, "places_id": 2, "address": 2, "site_host": 1, "town": 1}
@@ -90,42 +100,68 @@ def _with_holders(rows: DataFrame, keys: list[str]) -> DataFrame:
     return checkpoint(join_skewed(rows, counts, keys))
 
 
-def _shared_marks(profiles: DataFrame) -> DataFrame:
-    """Each id with the marks that others have too: `trait` and `value`, and a `word` if the value is crowded."""
-    traits = profiles.unpivot(["provider_id", "name"], list(MARK_TRAITS), "trait", "value").where("value IS NOT NULL")
-    are_few = F.col("holders") <= MAX_HOLDERS
-    by_value = _with_holders(traits, ["trait", "value"])
-    word = F.explode(F.array_distinct(F.split("name", " "))).alias("word")
-    crowded = by_value.where(~are_few).select("provider_id", "trait", "value", word)
-    by_word = _with_holders(crowded, ["trait", "value", "word"])
-    return by_word.unionByName(by_value.drop("name"), allowMissingColumns=True).where(are_few)
+def _with_kin(profiles: DataFrame) -> DataFrame:
+    """Add `is_chain`, `is_switchboard`, and `representative`, the smallest id of the listings that are equal to it."""
+
+    def varies(*traits: str) -> Column:
+        return F.greatest(*map(F.count_distinct, traits)) >= MIN_CHAIN_SIZE
+
+    keyed = profiles.withColumn("sameness", F.struct(*_SAMENESS))
+    facts = {
+        "name": varies("phone_e164", "address", "town").alias("is_chain"),
+        "phone_e164": varies("address", "town").alias("is_switchboard"),
+        "sameness": F.min("provider_id").alias("representative"),
+    }
+    described = keyed
+    for key, fact in facts.items():
+        described = join_skewed(described, keyed.groupBy(key).agg(fact), [key], "left")
+    return checkpoint(described.drop("sameness"))
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Every two ids `id_a` and `id_b` that share a mark, with the traits that are `rare` by themselves.
+def _pairs_with_close_names(marks: DataFrame) -> DataFrame:
+    """Two holders of a mark, among them all whose names overlap enough, without listing the pairs of a crowd.
 
-    A mark has few holders by definition, so an id has few partners and none of them is left out.
+    The shorter name may lack only a quarter of its trigrams in the other, so they share one of its rarest just over a
+    quarter (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
     """
+    spelled = marks.select("provider_id", "mark", trigrams("name").alias("grams"))
+    grams = spelled.selectExpr("provider_id", "mark", "size(grams) AS size", "explode(grams) AS gram")
+    shared = _with_holders(grams, ["mark", "gram"])
+    commonest_first = F.row_number().over(Window.partitionBy("provider_id", "mark").orderBy(F.desc("holders"), "gram"))
+    rarest = shared.withColumn("rank", commonest_first).where(f"rank >= {MIN_NAME_OVERLAP} * size")
+    probes = rarest.selectExpr("mark", "gram", "provider_id AS probe", "size AS probe_size")
     return (
-        _shared_marks(profiles)
-        .groupBy("trait", "value", "word")
+        join_skewed(probes, shared, ["mark", "gram"])
+        .where("struct(probe_size, probe) < struct(size, provider_id)")
+        .selectExpr("least(probe, provider_id) AS id_a", "greatest(probe, provider_id) AS id_b")
+    )
+
+
+def candidate_pairs(marks: DataFrame, crowd: int = 25) -> DataFrame:
+    """Ids `id_a` and `id_b` that share a `mark`, including every two whose `name`s overlap enough for a match.
+
+    Up to `crowd` holders of a mark are simply paired up. Larger crowds are searched by name.
+    """
+    held = _with_holders(marks, ["mark"])
+    pairs = (
+        held.where(F.col("holders") <= crowd)
+        .groupBy("mark")
         .agg(F.expr("sort_array(collect_list(provider_id)) AS ids"))
-        .selectExpr("if(word IS NULL, trait, NULL) AS rare_trait", "ids", "posexplode(ids) AS (position, id_b)")
-        .selectExpr("explode(slice(ids, 1, position)) AS id_a", "id_b", "rare_trait")
-        .groupBy("id_a", "id_b")
-        .agg(F.collect_set("rare_trait").alias("rare"))
+        .selectExpr("ids", "posexplode(ids) AS (position, id_b)")
+        .selectExpr("explode(slice(ids, 1, position)) AS id_a", "id_b")
     )
+    return pairs.union(_pairs_with_close_names(held.where(F.col("holders") > crowd))).distinct()
 
 
 def _links(profiles: DataFrame) -> DataFrame:
     """The pairs of ids that are judged to be one business."""
-    chains = profiles.groupBy("name").agg(F.expr(f"count(DISTINCT id_key) >= {MIN_CHAIN_SIZE} AS is_chain"))
-    described = join_skewed(profiles, chains, ["name"]).select(
-        "provider_id", F.struct("name", "is_chain", "point", *EVIDENCE).alias("traits")
-    )
-    pairs = candidate_pairs(profiles)
+    kin = _with_kin(profiles).withColumn("speaks", F.expr("provider_id = representative"))
+    labelled = ", ".join(f"'{label} ' || {value}" for label, value in _MARKS.items())
+    marks = kin.selectExpr("provider_id", "name", f"explode(array_compact(array({labelled}))) AS mark")
+    pairs = candidate_pairs(marks).union(kin.where("NOT speaks").select("representative", "provider_id"))
+    traits = F.struct("name", "is_chain", "is_switchboard", "representative", "point", *EVIDENCE)
     for side in "ab":
-        pairs = join_skewed(pairs, described.toDF(f"id_{side}", side), [f"id_{side}"])
+        pairs = join_skewed(pairs, kin.select("provider_id", traits).toDF(f"id_{side}", side), [f"id_{side}"])
 
     grams_a, grams_b = trigrams("a.name"), trigrams("b.name")
     # Measured against the shorter name, so that an added floor or slogan does not count against it.
@@ -135,10 +171,14 @@ def _links(profiles: DataFrame) -> DataFrame:
     accepted = pairs.withColumns({"overlap": overlap, "evidence": F.expr(evidence), "apart_m": apart_m}).where(
         f"""overlap >= {MIN_NAME_OVERLAP} AND evidence >= {MIN_EVIDENCE}
         AND (apart_m > {MAX_APART_MI * METERS_PER_MILE} OR a.town != b.town) IS NOT TRUE
-        AND (NOT (a.is_chain OR b.is_chain) OR arrays_overlap(rare, array('id_key', 'phone_e164')))"""
+        AND (NOT (a.is_chain OR b.is_chain) OR a.id_key = b.id_key
+            OR a.phone_e164 = b.phone_e164 AND NOT a.is_switchboard)"""
     )
-    # A link belongs to its unlocated end, which keeps only its best. Other links are their own group.
-    owner = "if(b.point IS NULL, array(id_b), if(a.point IS NULL, array(id_a), array(id_a, id_b)))"
+    # A link belongs to its unlocated end, which keeps only its best. Links between located or equal listings all stay.
+    owner = """CASE
+        WHEN a.representative = b.representative OR a.point IS NOT NULL AND b.point IS NOT NULL THEN array(id_a, id_b)
+        ELSE array(if(b.point IS NULL, id_b, id_a))
+    END"""
     best_first = [F.desc("evidence"), F.desc("overlap"), "id_a", "id_b"]
     return first_per_key(accepted.withColumn("owner", F.expr(owner)), ["owner"], best_first).select("id_a", "id_b")
 
