@@ -6,13 +6,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, miles_between, rows_of
 from tiermap.errors import DataQualityError
 from tiermap.functions.geo import chord
 from tiermap.operators.cells import CellPairs, Effort, as_sites
 from tiermap.operators.kmeans import spherical_kmeans
-from tiermap.operators.polygons import with_containing_polygon
+from tiermap.operators.polygons import polygon_index, with_containing_polygon
+from tiermap.operators.proximity import join_landmarks, landmark_candidates
 from tiermap.plans.directory.queries import provider_geo
 from tiermap.plans.geo import neighbours, queries
 from tiermap.plans.geo.markets import export_market_directories
@@ -163,12 +165,32 @@ def test_center_placement(spark, request, folder):
 
 def test_centers_too_many_to_broadcast_are_placed_alike(spark, providers):
     points = frame(spark, PROVIDER, providers)
-    starts = [(4, 45.5, -93.0), (3, 45.5, -93.0), (2, 44.0, -93.0), (1, 20.0, -170.0), (0, -80.0, 0.0)]
+    starts = [(4, 45.5, -93.0), (3, 45.5, -93.0), (2, 44.0, -93.0), (1, 20.0, -170.0), (0, -80.0, 270.0)]
     centers = frame(spark, {"center_id": "bigint", "lat": "double", "lon": "double"}, starts)
     joined = spherical_kmeans(points, centers, 2, 50_000, max_broadcast=4)
     assert_rows(joined, rows_of(spherical_kmeans(points, centers, 2, 50_000)))
 
 
+def test_a_wide_market_adds_only_its_own_candidate_pairs(spark):
+    pick, layout = random.Random(8), {"lat": "double", "lon": "double", "radius_m": "double"}
+    spots = [(pick.uniform(30, 48), pick.uniform(-120, -75)) for _ in range(1100)]
+    points, radius = frame(spark, layout, spots[100:]), F.col("radius_m")
+    narrow = [(*spot, pick.choice([1, 30_000, 56_000])) for spot in spots[:100]]
+    circles = [*narrow, (45, -93, 2_400_000), (-45, 87, 1e8)]
+    before, after = (landmark_candidates(points, frame(spark, layout, it), radius).count() for it in (narrow, circles))
+    assert before < 1000 and after <= before + 2 * 1000
+
+    inside = [(a[0], b[0]) for a in spots[100:] for b in circles if miles_between(a, b[:2]) * 1609.344 <= b[2]]
+    assert_rows(join_landmarks(points, frame(spark, layout, circles), radius).select("point.lat", "landmark.lat"), inside)
+
+
+def test_a_cell_holds_only_the_edges_of_its_band_and_an_inner_cell_none(spark):
+    ring = [{"lon": math.cos(step * math.tau / 400), "lat": math.sin(step * math.tau / 400)} for step in range(400)]
+    index, _ = polygon_index(frame(spark, "postal_areas", [{"postal_code": "ring", "boundary": ring}]), "postal_code")
+    edges = [row._areas[0].edges for row in index.collect()]
+    assert edges.count(None) == 4 and max(len(held or []) for held in edges) < 140
+
+
 def test_market_export_drops_markets_that_are_gone(spark, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     lake = Lake(str(tmp_path))

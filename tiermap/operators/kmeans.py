@@ -74,6 +74,9 @@ def _place_many(sites: DataFrame, centers: DataFrame, iterations: int, cover_rad
         totals = first_per_key(flat, ["site"], ["distance_m", "center_id"]).groupBy("center_id").agg(*map(F.expr, sums))
         return current.join(totals, "center_id", "left")
 
+    # A centre that never moves is given back as a direction too, with its longitude from -180 to 180.
+    as_direction = [f"{direction} AS {name}" for name, direction in _DIRECTION.items()]
+    centers = centers.withColumns(unit_vector()).selectExpr("center_id", *as_direction)
     moved = [f"if(x * x + y * y + z * z > 0, {direction}, {name}) AS {name}" for name, direction in _DIRECTION.items()]
     for _ in range(iterations):
         centers = scratch_table(with_totals(centers).selectExpr("center_id", *moved), "centers")

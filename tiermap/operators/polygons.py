@@ -20,25 +20,47 @@ _TOUCHES = f"e.y0 <= lat AND lat <= e.y1 AND {_SIDE} = 0 AND least(e.x0, e.x1) <
 _CONTAINS = f"size(filter(area.edges, e -> {_CROSSES_RAY})) % 2 = 1 OR exists(area.edges, e -> {_TOUCHES})"
 
 
-def with_containing_polygon(points: DataFrame, polygons: DataFrame, key: str, name: str) -> DataFrame:
-    """Add `name`: the smallest `key` among the polygons whose `boundary` holds the point, or null.
+def polygon_index(polygons: DataFrame, key: str) -> tuple[DataFrame, float]:
+    """The `_areas` that reach each cell of a grid, and the side of a cell in degrees.
 
-    Edges count as inside, polygons may be concave and longitudes wrap. Each grid cell lists the
-    polygons whose bounding boxes reach it, so a point is joined to one row and is never regrouped.
+    An area has its polygon's `key` and only the `edges` in the cell's band of latitudes, since no others can cross a
+    ray from there. A cell that no edge comes near is settled here, by its centre: it gets null edges if it lies inside.
     """
     boxed = polygons.where("size(boundary) > 0").selectExpr(
-        f"struct({key} AS key, {_EDGES} AS edges) AS area",
+        f"{key} AS key",
+        f"{_EDGES} AS edges",
         *(f"array_{end}(boundary.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in ("lon", "lat")),
     )
     extent = "greatest(max_lon - min_lon, max_lat - min_lat)"
     step = boxed.selectExpr(f"greatest(avg({extent}) / 4, max({extent}) / {_MAX_CELLS_ACROSS})").first()[0] or 1.0
-    for axis in ("lon", "lat"):
-        cells = f"sequence(floor(min_{axis} / {step}D), floor(max_{axis} / {step}D))"
-        boxed = boxed.selectExpr("*", f"explode({cells}) AS _cell_{axis}")
-    index = boxed.groupBy("_cell_lon", "_cell_lat").agg(F.collect_list("area").alias("_areas"))
 
+    def cells(axis: str) -> str:
+        return f"explode(sequence(floor(min_{axis} / {step}D), floor(max_{axis} / {step}D))) AS _cell_{axis}"
+
+    in_band = f"_cell_lat BETWEEN floor(e.y0 / {step}D) AND floor(e.y1 / {step}D)"
+    is_near = f"_cell_lon BETWEEN floor(least(e.x0, e.x1) / {step}D) AND floor(greatest(e.x0, e.x1) / {step}D)"
+    index = (
+        boxed.selectExpr("*", cells("lat"))
+        .withColumn("area", F.expr(f"struct(key, filter(edges, e -> {in_band}) AS edges)"))
+        .selectExpr("area", "_cell_lat", cells("lon"))
+        .selectExpr("*", f"(_cell_lat + 0.5D) * {step}D AS lat", f"(_cell_lon + 0.5D) * {step}D AS _x")
+        .withColumn("is_border", F.expr(f"exists(area.edges, e -> {is_near})"))
+        .where(f"is_border OR {_CONTAINS}")
+        .groupBy("_cell_lon", "_cell_lat")
+        .agg(F.expr("collect_list(struct(area.key, if(is_border, area.edges, NULL) AS edges)) AS _areas"))
+    )
+    return index, step
+
+
+def with_containing_polygon(points: DataFrame, polygons: DataFrame, key: str, name: str) -> DataFrame:
+    """Add `name`: the smallest `key` among the polygons whose `boundary` holds the point, or null.
+
+    Edges count as inside, polygons may be concave and longitudes wrap. Each grid cell lists the
+    polygons that reach it, so a point is joined to one row and is never regrouped.
+    """
+    index, step = polygon_index(polygons, key)
     gridded = points.selectExpr("*", "if(lon >= -180 AND lon < 180, lon, pmod(lon % 360 + 180, 360) - 180) AS _x")
     gridded = gridded.selectExpr("*", f"floor(_x / {step}D) AS _cell_lon", f"floor(lat / {step}D) AS _cell_lat")
     return join_skewed(gridded, index, ["_cell_lon", "_cell_lat"], "left").selectExpr(
-        *points.columns, f"array_min(filter(_areas, area -> {_CONTAINS}).key) AS {name}"
+        *points.columns, f"array_min(filter(_areas, area -> area.edges IS NULL OR {_CONTAINS}).key) AS {name}"
     )

@@ -1,13 +1,17 @@
 """Exact distance joins on the sphere: to the nearest few targets, and to the landmarks around a point."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiermap.functions.geo import chord, geo_distance_m, unit_vector
+from tiermap.functions.geo import EARTH_RADIUS_M, chord, geo_distance_m, unit_vector
 from tiermap.operators.cells import MARGIN, SQUARED_DISTANCE, CellPairs, Effort, cell_of, with_cells_around
 from tiermap.operators.joins import join_skewed
 from tiermap.sources.scratch import checkpoint
 
+# The diameter of the unit sphere, and how often it is halved at most: to about 50 metres on the Earth.
+_DIAMETER = 2.0
+_FINEST_LEVEL = 18
+
 
 def nearest_candidates(
     askers: DataFrame, targets: DataFrame, count: int, radius_m: float, tolerance_m: float, effort: Effort = Effort()
@@ -48,21 +52,39 @@ def nearest_candidates(
     return checkpoint(candidates).withColumn("distance_m", geo_distance_m(F.col("asker"), F.col("target")))
 
 
-def join_landmarks(points: DataFrame, landmarks: DataFrame, radius_m: float) -> DataFrame:
-    """Each point with every landmark within the radius, as structs `point` and `landmark`, and `distance_m`.
+def landmark_candidates(points: DataFrame, landmarks: DataFrame, radius_m: Column) -> DataFrame:
+    """The structs `point` and `landmark` that lie in neighbouring cells, with their vectors `a` and `b` and the `reach`.
 
-    This plain grid join is for a layer that does not grow denser with the data, such as city
-    centres. Each point then meets a bounded number of landmarks, however crowded its own spot is.
+    Each landmark uses the finest grid, of those that halve the sphere's diameter again and again, whose cells are as
+    wide as its own radius. A point is placed in every grid that is in use, so a wide circle adds only its own pairs.
     """
-    reach = chord(radius_m)
 
-    def gridded(rows: DataFrame, name: str, vector: str) -> DataFrame:
-        placed = rows.withColumns({name: F.struct(*rows.columns), "layer": F.lit(0), **unit_vector()})
-        return placed.selectExpr(name, f"struct(x, y, z) AS {vector}", f"{cell_of(reach, 0)} AS cell")
+    def placed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumns({name: F.struct(*rows.columns), "layer": F.lit(0), **unit_vector()})
+
+    reach = 2 * F.sin(F.least(radius_m / EARTH_RADIUS_M, F.pi()) / 2) + MARGIN
+    level = F.expr(f"int(greatest(least(floor(log2({_DIAMETER}D / reach)), {_FINEST_LEVEL}), 0))")
+    levelled = placed(landmarks, "landmark").withColumn("reach", reach).withColumn("level", level)
+    levels = sorted(row.level for row in levelled.select("level").distinct().collect()) or [0]
+
+    cell = f"{cell_of(_DIAMETER, 'level')} AS cell"
+    repeated = placed(points, "point").withColumn("level", F.explode(F.lit(levels)))
+    around = with_cells_around(levelled.selectExpr("landmark", "reach", "struct(x, y, z) AS b", cell), "cell")
+    return join_skewed(
+        repeated.selectExpr("point", "struct(x, y, z) AS a", cell),
+        around.selectExpr("landmark", "reach", "b", "near AS cell"),
+        ["cell"],
+    )
 
-    around = with_cells_around(gridded(landmarks, "landmark", "b"), "cell").selectExpr("landmark", "b", "near AS cell")
+
+def join_landmarks(points: DataFrame, landmarks: DataFrame, radius_m: float | Column) -> DataFrame:
+    """Each point with every landmark within the radius, as structs `point` and `landmark`, and `distance_m`.
+
+    The radius may be a column of the landmarks. This plain grid join is for a layer that does not grow denser with the
+    data, such as city centres. Each point then meets a bounded number of landmarks, however crowded its own spot is.
+    """
     return (
-        join_skewed(gridded(points, "point", "a"), around, ["cell"])
-        .where(f"{SQUARED_DISTANCE} <= {(reach + MARGIN) ** 2}D")
+        landmark_candidates(points, landmarks, F.lit(radius_m))
+        .where(f"{SQUARED_DISTANCE} <= reach * reach")
         .select("point", "landmark", geo_distance_m(F.col("point"), F.col("landmark")).alias("distance_m"))
     )

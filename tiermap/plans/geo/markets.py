@@ -13,12 +13,12 @@ from tiermap.sources.lake import Lake
 
 def market_directories(providers: DataFrame, centers: DataFrame) -> DataFrame:
     """Each provider in every market whose circle holds it. The nearest of these is its primary market."""
-    widest_mi = centers.selectExpr("coalesce(max(radius_mi), 1)").first()[0]
+    circles = centers.select("center_id", "radius_mi", "lat", "lon")
     listing = ["provider_id", "display_name", "category", "tier"]
     located = providers.where("lat IS NOT NULL").select(*listing, "lat", "lon")
     is_primary = "row_number() OVER (PARTITION BY provider_id ORDER BY distance_mi, center_id) = 1"
     return (
-        join_landmarks(located, centers.select("center_id", "radius_mi", "lat", "lon"), widest_mi * METERS_PER_MILE)
+        join_landmarks(located, circles, F.col("radius_mi") * METERS_PER_MILE)
         .withColumn("distance_mi", meters_to_miles(F.col("distance_m")))
         .where("distance_mi <= landmark.radius_mi")
         .select("landmark.center_id", *(f"point.{name}" for name in listing), "distance_mi")
