@@ -8,7 +8,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
-from tiermap.session import build_session
+from tiermap.session import SETTINGS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -27,11 +27,23 @@ def spark(tmp_path_factory):
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        # This cannot be unset later, and would hide a stale table from any test that is slow enough.
+        "spark.sql.metadataCacheTTLSeconds": "-1",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     return build_session("tiermap-tests", settings)
 
 
+@pytest.fixture(scope="session")
+def plain_spark(spark):
+    """A caller's own session: Spark's defaults in place of the library's settings, and an odd time zone."""
+    session = spark.newSession()
+    for name in filter(session.conf.isModifiable, SETTINGS):
+        session.conf.unset(name)
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    return session
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -50,14 +62,20 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the data folder {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

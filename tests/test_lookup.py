@@ -3,6 +3,7 @@
 import json
 import time
 from datetime import date
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import PythonException
@@ -54,6 +55,9 @@ def test_only_the_first_candidate_decides(spark):
         (200, '{"places":[{"id":"a"}]}'): ("matched", "a", None, None),
         (200, '{"places":[{"id":"a","rating":0,"userRatingCount":0}]}'): ("matched", "a", 0.0, 0),
         (200, '{"places":[{"location":{}}]}'): ("matched", None, None, None),
+        (200, '{"places":[{"id":"a"},{"id":"b","id":"c"}]}'): ("matched", "a", None, None),
+        (200, r'{"places":1,"x":{"y":"\"y\":,","y":[]},"places":[{"id":7, "id" :"a"}]}'): ("matched", "a", None, None),
+        (200, '{"places":oops,"places":[{"id":"a"}]}'): error,
         (200, "{}"): no_match,
         (200, '{"places":[]}'): no_match,
         (200, '{"places":null}'): no_match,
@@ -131,6 +135,34 @@ def test_calls_at_once_are_limited(spark, tmp_path):
     assert 2 <= max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 4
 
 
+def test_requests_behind_stalled_calls_are_still_sent_once(spark, tmp_path):
+    ledger = tmp_path / "calls.txt"
+
+    def fetch(request, access_key, timeout_s):
+        with open(ledger, "a", buffering=1) as calls:
+            calls.write(f"1 {request}\n")
+            if f"1 {request}" in ledger.read_text().splitlines()[:2]:
+                time.sleep(3 * timeout_s)
+            calls.write(f"-1 {request}\n")
+        return 200, request
+
+    texts, limits = [str(number) for number in range(24)], CallLimits(tasks=1, calls_per_task=2, timeout_s=1)
+    stored = LiveService(f"{tmp_path}/log", ACCESS_KEY, fetch, limits=limits).search(requests_for(spark, texts), DAY)
+    events = [line.split() for line in ledger.read_text().splitlines()]
+    assert sorted(text for change, text in events if change == "1") == sorted(texts)
+    assert max(accumulate(int(change) for change, _ in events)) == 2
+    assert_rows(stored.groupBy("failure").count(), [(None, 22), ("TimeoutError", 2)])
+
+
+def test_a_lasting_stall_fails_the_wave_and_logs_no_unsent_request(spark, tmp_path):
+    limits = CallLimits(tasks=1, calls_per_task=1, timeout_s=0.1, stall_s=0.3)
+    stuck = LiveService(str(tmp_path), ACCESS_KEY, lambda *call: time.sleep(5), limits=limits)
+    with pytest.raises(PythonException, match="No call has returned"):
+        stuck.search(requests_for(spark, "abc"), DAY)
+    stored = LiveService(str(tmp_path), ACCESS_KEY, lambda *call: (200, "")).search(requests_for(spark, "abc"), DAY)
+    assert_rows(stored.select("http_status"), [(200,)] * 3)
+
+
 def test_both_jobs_against_a_live_service(spark, tmp_path):
     def search(request, access_key, timeout_s):
         known = json.loads(request)["textQuery"] == "Acme, Inc Minnesota MN"

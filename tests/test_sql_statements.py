@@ -18,9 +18,8 @@ def test_sample_tables(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_in_another_time_zone(spark, awkward_dir, configure, name):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, load_sql(name))
+def test_awkward_tables_in_a_session_without_the_librarys_settings(plain_spark, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](plain_spark, awkward_dir), awkward_dir, load_sql(name))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - GATED))

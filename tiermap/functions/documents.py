@@ -7,14 +7,35 @@ them return SQL text, for use in the CASE expressions that judge a response.
 
 _END_MARK = "end of document 5c1f0b7e"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRICTLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_MAX_NESTING = 24
+
+
+def _without_overridden_members(text: str) -> str:
+    """Well-formed JSON without the members whose key is written again later in the same object."""
+    nested = "(?!)"
+    for _ in range(_MAX_NESTING):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
+    to_next_key = rf'(?:[^",\[\]{{}}]++|{_STRING}|{nested})*+,\s*+'
+    overridden = rf"({_STRING})\s*+:{to_next_key}(?=(?:(?!\1){to_next_key})*+\1)"
+    # Other strings are matched too, and put back, so that the search never starts inside one.
+    return f"regexp_replace({text}, r'{overridden}|({_STRING})', '$2')"
+
 
 def parse_document(text: str) -> str:
     """The named text column as a variant, or null unless the whole text is one JSON value.
 
     Spark's parser stops after the first value and ignores what follows it. Parsing the text as the
     first element of an array that must go on with a known mark rejects such leftovers.
+
+    An object that repeats a key keeps the last value. Spark's parser refuses it, so a text that fails there but is
+    well-formed is parsed once more without the earlier values.
     """
-    wrapped = f"""try_parse_json(concat('[', {text}, ', "{_END_MARK}"]'))"""
+    marked = f"""concat('[', {text}, ', "{_END_MARK}"]')"""
+    is_well_formed = f"size(from_json({marked}, 'array<string>', {_STRICTLY})) = 2"
+    second_try = f"if({is_well_formed}, try_parse_json({_without_overridden_members(marked)}), NULL)"
+    wrapped = f"coalesce(try_parse_json({marked}), {second_try})"
     complete = f"filter(array({wrapped}), pair -> try_variant_get(pair, '$[1]', 'string') = '{_END_MARK}')"
     return f"try_variant_get(get({complete}, 0), '$[0]')"
 

@@ -10,15 +10,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Tables forget their file lists after a minute, so views show what other applications have landed.
+    # Tables forget their file lists after a minute, so they show what other applications have landed.
     "spark.sql.metadataCacheTTLSeconds": "60",
     # Streaming state has a row per provider, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own case mapping spares every executor the slow loading of the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each column expression makes plans slow to build.

@@ -53,27 +53,36 @@ class CallLimits:
     tasks: int = 8
     calls_per_task: int = 4
     timeout_s: float = 20.0
+    # If overdue calls hold all of a task's slots for this long, the wave fails. Its requests are sent on a restart.
+    stall_s: float = 300.0
     # Responses are stored after about this many calls, which is all that a crash can make a run repeat.
     calls_per_wave: int = 100_000
 
 
 class _Caller:
-    """Makes the calls of one task and turns every failure into a response without a status."""
+    """Makes the calls of one task and turns every failed call into a response without a status."""
 
     def __init__(self, fetch: Fetch, access_key: str, limits: CallLimits):
         self._fetch = fetch
         self._access_key = access_key
         self._timeout_s = limits.timeout_s
+        self._stall_s = limits.stall_s
         self._slots = threading.Semaphore(limits.calls_per_task)
+        self._next_in_line = threading.Lock()
+        self._has_stalled = False
 
     def __call__(self, request: str) -> tuple[int, int | None, int, str | None, str | None]:
+        # A fetch that overruns its timeout is abandoned, but keeps its slot until it returns. One request at a time
+        # waits for a slot, so that none is overtaken until its patience runs out.
+        with self._next_in_line:
+            if self._has_stalled or not self._slots.acquire(timeout=self._stall_s):
+                self._has_stalled = True
+                raise TimeoutError(f"No call has returned for {self._stall_s} s, so no further request can be sent")
         started = time.time()
         outcomes = [(None, None, TimeoutError.__name__)]
-        # A fetch that overruns its timeout is abandoned, but keeps its slot until it returns.
-        if self._slots.acquire(timeout=self._timeout_s):
-            attempt = threading.Thread(target=lambda: outcomes.append(self._attempt(request)), daemon=True)
-            attempt.start()
-            attempt.join(self._timeout_s)
+        attempt = threading.Thread(target=lambda: outcomes.append(self._attempt(request)), daemon=True)
+        attempt.start()
+        attempt.join(self._timeout_s)
         status, body, failure = outcomes[-1]
         return int(started * 1e6), status, int((time.time() - started) * 1e3), body, failure
 
