@@ -8,7 +8,7 @@ from tests.support import assert_rows, frame
 from tiermap.plans.directory.recency import LATEST_RATING, contenders, latest_ratings
 
 RATINGS = [None, math.nan, -0.01, 0.0, 4.35, 4.351, math.nextafter(4.35, 0), 4.36, 5.0, 5.01]
-COUNTS = [None, -1, 0, 1, 999_999, 1_000_000, 2**63 - 1]
+COUNTS = [None, -1, 0, 1, 999_998, 999_999, 1_000_000, 2**63 - 1]
 DAYS = [None, date.min, date(1969, 12, 31), date(1970, 1, 1), date.max]
 
 
@@ -37,3 +37,13 @@ def test_an_ordinary_history_has_one_contender_per_source(spark):
     rows = [("p1", 4.3, day, source, date(2025, 1, day)) for day in range(1, 32) for source in "ab"]
     left = contenders(frame(spark, LATEST_RATING, rows), "provider_id")
     assert_rows(left.select("rating_source", "reviews_count"), [("a", 31), ("b", 31)])
+
+
+def test_a_history_with_nulls_has_one_contender_per_source(spark):
+    days = [date(2025, 1, day) for day in range(1, 32)]
+    rows = [("p1", 4.3, None, "uncounted", day) for day in days]
+    rows += [("p1", rating, day.day, "unrated", day) for day in days for rating in (None, math.nan)]
+    rows += [("p1", 4.3, day.day, "undated", None) for day in days]
+    left = contenders(frame(spark, LATEST_RATING, rows), "provider_id")
+    expected = [("uncounted", None, days[-1]), ("unrated", 31, days[-1]), ("undated", 31, None)]
+    assert_rows(left.select("rating_source", "reviews_count", "fetched_at"), expected)

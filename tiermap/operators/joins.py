@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiermap.operators.hot_keys import hot_key_condition
+
+# A key with more rows than this on the two sides of a join is worth the extra shuffles that let Spark split it.
+HOT_JOIN_ROWS = 10_000
+
 
 def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` in the one shape in which adaptive execution splits hot keys over many tasks.
@@ -21,11 +26,25 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, ["_route", *keys], how).drop("_route")
 
 
-def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left outer join in which the hot key may also be on the right.
+def hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The `hot_key_condition` of two inputs together, from a probe of their key columns."""
+    return hot_key_condition(left.select(*keys).union(right.select(*keys)), keys, HOT_JOIN_ROWS)
+
+
+def left_join_one(left: DataFrame, right: DataFrame, keys: Sequence[str], has_hot_keys: bool) -> DataFrame:
+    """A left outer join with one row per key on the right. Without hot keys it reuses both sides' partitioning."""
+    return join_skewed(left, right, keys, "left") if has_hot_keys else left.join(right, list(keys), "left")
+
+
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], is_hot: Column | None) -> DataFrame:
+    """A left outer join in which the hot keys, as found by `hot_join_keys`, may also be on the right.
 
-    Spark never splits the right side of an outer join, so the matches come from an inner join and
-    the unmatched rows are added. Both inputs are read twice and should be cheap to compute.
+    Ordinary keys take a plain join. Spark never splits the right side of an outer join, so the matches of hot keys
+    come from an inner join and their unmatched rows are added. Only then are the inputs read more than once.
     """
+    if is_hot is None:
+        return left.join(right, list(keys), "left")
+    ordinary = left.where(~is_hot).join(right.where(~is_hot), list(keys), "left")
+    left, right = left.where(is_hot), right.where(is_hot)
     unmatched = join_skewed(left, right.select(*keys).distinct(), keys, "left_anti")
-    return join_skewed(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+    return ordinary.unionByName(join_skewed(left, right, keys)).unionByName(unmatched, allowMissingColumns=True)

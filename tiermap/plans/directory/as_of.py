@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiermap.config import DEFAULT_RULES, Rules
 from tiermap.functions.tiers import tier_rank
-from tiermap.operators.joins import join_skewed, left_join_many
+from tiermap.operators.joins import hot_join_keys, left_join_many, left_join_one
 from tiermap.operators.runs import run_dates, with_run_labels
 from tiermap.plans.directory.locations import filter_located, with_distance
 from tiermap.plans.directory.model import finish_map
@@ -53,8 +53,9 @@ def provider_map_as_of(
     """
     dates = run_dates(snapshots)
     listed = snapshots.selectExpr("run_date AS as_of", *LISTING)
-    placed = left_join_many(listed, _geo_as_of(locations, dates, rules), _KEYS)
-    rated = join_skewed(placed, _ratings_as_of(history, listed, dates), _KEYS, "left")
+    is_hot = hot_join_keys(snapshots, locations, ["provider_id"])
+    placed = left_join_many(listed, _geo_as_of(locations, dates, rules), _KEYS, is_hot)
+    rated = left_join_one(placed, _ratings_as_of(history, listed, dates), _KEYS, has_hot_keys=is_hot is not None)
     return finish_map(rated, rules).select("as_of", *PROVIDER_MAP)
 
 

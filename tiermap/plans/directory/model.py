@@ -4,14 +4,14 @@ Provider ids are not known to be unique. Repeated listings and repeated location
 multiply rows, and a listing without an id is kept and matches nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermap.config import DEFAULT_RULES, Rules
 from tiermap.functions.geo import within_radius
 from tiermap.functions.text import category_key
 from tiermap.functions.tiers import tier
-from tiermap.operators.joins import join_skewed, left_join_many
+from tiermap.operators.joins import hot_join_keys, left_join_many, left_join_one
 from tiermap.operators.runs import newest_run, one_run
 from tiermap.plans.directory.locations import filter_located, provider_geo, with_distance
 from tiermap.plans.directory.recency import latest_ratings
@@ -39,14 +39,15 @@ def with_tier(rated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return rated.withColumn("tier", earned)
 
 
-def attach_ratings(providers: DataFrame, latest: DataFrame) -> DataFrame:
+def attach_ratings(providers: DataFrame, latest: DataFrame, has_hot_ids: bool = True) -> DataFrame:
     """Add `rating` and `reviews_count`, keeping the providers that have none."""
-    return join_skewed(providers, latest.select("provider_id", "rating", "reviews_count"), ["provider_id"], "left")
+    ratings = latest.select("provider_id", "rating", "reviews_count")
+    return left_join_one(providers, ratings, ["provider_id"], has_hot_ids)
 
 
-def attach_geo(providers: DataFrame, geo: DataFrame) -> DataFrame:
+def attach_geo(providers: DataFrame, geo: DataFrame, is_hot: Column | None = None) -> DataFrame:
     """Repeat each provider for each of its points, keeping once those that have none."""
-    return left_join_many(providers, geo, ["provider_id"])
+    return left_join_many(providers, geo, ["provider_id"], is_hot)
 
 
 def finish_map(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -62,10 +63,15 @@ def tiered_directory(providers: DataFrame, history: DataFrame, rules: Rules = DE
 def provider_map(
     providers: DataFrame, history: DataFrame, locations: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The tiered directory with coordinates, distance from the centre and the radius flag."""
-    # Locations are attached first: that join reads its inputs twice, and the history is the large one.
-    placed = attach_geo(project_providers(providers), provider_geo(locations, rules))
-    return finish_map(attach_ratings(placed, latest_ratings(history)), rules).select(*PROVIDER_MAP)
+    """The tiered directory with coordinates, distance from the centre and the radius flag.
+
+    The ids of providers and locations are probed at once. If none is hot, each input is read once and both joins
+    share one partitioning.
+    """
+    is_hot = hot_join_keys(providers, locations, ["provider_id"])
+    placed = attach_geo(project_providers(providers), provider_geo(locations, rules), is_hot)
+    rated = attach_ratings(placed, latest_ratings(history), has_hot_ids=is_hot is not None)
+    return finish_map(rated, rules).select(*PROVIDER_MAP)
 
 
 def deduplicated_map(

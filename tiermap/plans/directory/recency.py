@@ -28,10 +28,14 @@ STANDING = """struct(
 )"""
 
 # Day, hundredths of a star and review count as the digits of one number, of which the greatest wins
-# among the ratings of one `rating_source`. It is null for the few ratings that do not fit.
+# among the ratings of one `rating_source`. A null is the lowest digit. The number is null for the few
+# ratings that do not fit.
 _PRECEDENCE = """CASE
-    WHEN rating BETWEEN 0 AND 5 AND rint(rating * 100) / 100 = rating AND reviews_count BETWEEN 0 AND 999999
-    THEN (unix_date(date(fetched_at)) * 1000L + bigint(rint(rating * 100))) * 1000000 + reviews_count
+    WHEN (isnan(rating) OR rating BETWEEN 0 AND 5 AND rint(rating * 100) / 100 = rating) IS NOT FALSE
+        AND (reviews_count BETWEEN 0 AND 999998) IS NOT FALSE
+    THEN nvl(unix_date(date(fetched_at)), -3000000000L) * 1000000000
+        + nvl(bigint(rint(nanvl(rating, NULL) * 100)) + 1, 0) * 1000000
+        + nvl(reviews_count + 1, 0)
 END"""
 
 
