@@ -4,16 +4,16 @@ import json
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, rows_of, write_tables
 from tiermap.cli import main
 from tiermap.commands import ACCESS_KEY_VARIABLE
 from tiermap.errors import DataQualityError
 from tiermap.operators.runs import current_run_date
 from tiermap.plans.directory import incremental, versions
 from tiermap.plans.inputs import current_providers
-from tiermap.schemas import PROVIDER_FILE
-from tiermap.sources.csv_tables import write_csv
-from tiermap.sources.tables import read_table
+from tiermap.schemas import LOCATION_FILE, PROVIDER_FILE
+from tiermap.sources.csv_tables import land_partition, scan_partitioned, write_csv
+from tiermap.sources.tables import empty_table, read_table
 from tiermap.sql_text import load_sql
 from tiermap.streaming.ratings import LatestRatings
 from tiermap.streaming.replay import deliver
@@ -66,6 +66,14 @@ def test_imported_lake_is_refreshed_and_published_again_with_other_rules(spark,
         run("refresh", day, *lake, "--logs", small_dir, "--min-rows", 1_000_000)
     assert not (tmp_path / "exports").exists()
 
+    def landed_locations():
+        return rows_of(scan_partitioned(spark, f"{tmp_path}/bronze/locations", LOCATION_FILE))
+
+    refreshed = landed_locations()
+    land_partition(empty_table(spark, LOCATION_FILE), f"{tmp_path}/bronze/locations", "places_details", day)
+    run("details", tmp_path / "data" / "bronze" / day, day, *lake, "--logs", small_dir)
+    assert_rows(landed_locations(), refreshed)
+
     run("load-locations", day, *lake)
     run("publish", day, *lake)
     assert_matches_sql(spark.table("cli_stages_gold.provider_map"), small_dir, load_sql("daily_refresh"))

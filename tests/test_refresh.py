@@ -6,9 +6,10 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, rows_of, run_sql
 from tiermap.config import Rules
 from tiermap.errors import DataQualityError
 from tiermap.plans.directory.recency import latest_ratings
@@ -18,7 +19,8 @@ from tiermap.plans.refresh.digest import condensed_history
 from tiermap.plans.refresh.export import read_export
 from tiermap.plans.refresh.landing import backfill_ratings, land_ratings, load_locations
 from tiermap.plans.refresh.views import view_name
-from tiermap.schemas import LISTING, LOCATION_FILE, RATING_FILE
+from tiermap.schemas import LISTING, LOCATION_FILE, RATING_FILE, TABLES
+from tiermap.sources.catalog import materialize, open_native_table, replace_views
 from tiermap.sources.csv_tables import land_partition
 from tiermap.sources.inbox import scan_snapshot_or_seed
 from tiermap.sources.lake import Lake
@@ -190,3 +192,45 @@ def test_views_over_partitioned_tables_equal_the_model(spark, awkward_dir, lake,
     }
     for view, statement in statements.items():
         assert_matches_sql(spark.table(view_name(lake, view)), awkward_dir, load_sql(statement))
+
+
+def test_views_follow_new_files_and_another_data_folder_in_any_session(plain_spark, lake, small_dir, tmp_path):
+    def rated(rating, day):
+        return "p1", rating, 50, "feed", None, date(2025, 1, day), "a/b+c", f"2025-01-0{day}"
+
+    def assert_shown(rating, tier):
+        assert_rows(plain_spark.sql(f"SELECT rating, tier FROM {view_name(lake, 'provider_map_v')}"), [(rating, tier)])
+
+    history = tmp_path / "rating_history.parquet"
+    history.mkdir()
+    for name, rows in (("provider_snapshots", [{"provider_id": "p1", "run_date": MONDAY}]), ("location_snapshots", [])):
+        pq.write_table(arrow_table(TABLES[name], rows), tmp_path / f"{name}.parquet")
+    pq.write_table(arrow_table(TABLES["rating_history"], [rated(2.0, 1)]), history / "first.parquet")
+    queries.publish_views(plain_spark, str(tmp_path), output=lake.root)
+    assert_shown(2.0, "Bronze")
+
+    pq.write_table(arrow_table(TABLES["rating_history"], [rated(4.9, 2)]), history / "second.parquet")
+    assert_shown(4.9, "Gold")
+    land_ratings(frame(plain_spark, "rating_history", [rated(3.1, 2)]), lake, "a/b+c", "2025-01-02")
+    assert_shown(3.1, "Silver")
+    dropped_in = Path(lake.ratings, "source=other", "run_date=2025-01-03", "ratings.csv")
+    dropped_in.parent.mkdir(parents=True)
+    dropped_in.write_text("ID,Stars,Count,By,Place,Day\np1,1.5,7,other,,2025-01-03 10:00:00\n")
+    assert_shown(1.5, "Bronze")
+
+    sizes = queries.publish_views(plain_spark, small_dir, output=lake.root).where("view_name = 'provider_map_v'")
+    assert sizes.first().row_count == len(run_sql(small_dir, load_sql("provider_map")))
+
+
+def test_failed_replacement_leaves_the_table_and_its_views(spark, lake):
+    materialize(spark.range(3), lake, "gold", "numbers")
+    view = lake.table("gold", "numbers_v")
+    replace_views(spark, {view: f"SELECT sum(id) AS total FROM {lake.table('gold', 'numbers')}"})
+    for total, rows in ((3, 5), (10, 2)):
+        with pytest.raises(Exception, match="stopped"):
+            materialize(spark.range(99).selectExpr("if(id < 98, id, raise_error('stopped')) id"), lake, "gold", "numbers")
+        assert_rows(spark.table(view), [(total,)])
+        assert_rows(open_native_table(spark, lake, "gold", "numbers", {"id": "bigint"}).groupBy().sum(), [(total,)])
+        materialize(spark.range(rows), lake, "gold", "numbers")
+    assert_rows(spark.table(view), [(1,)])
+    assert_rows(materialize(spark.sql("SELECT 7L AS id, 'new' AS added"), lake, "gold", "numbers"), [(7, "new")])

@@ -43,8 +43,8 @@ def with_ids(spark, is_hot):
 def map_through_views(providers, history, locations):
     spark = providers.sparkSession
     lake = Lake.at(spark, None)
-    for name, rows in {"providers": providers, "ratings": history, "locations": locations}.items():
-        absent = {column: F.lit("") for column in TYPED_LOCATION if column not in rows.columns}
+    for name, rows in {"providers": providers, "rating_history": history, "locations": locations}.items():
+        absent = {column: F.lit("") for column in (*TYPED_LOCATION, "places_id") if column not in rows.columns}
         materialize(rows.withColumns(absent), lake, "bronze", name)
     publish_views(spark, lake)
     return spark.table(view_name(lake, "provider_map_v"))
@@ -65,6 +65,12 @@ def test_map_spreads_a_hot_id_over_tasks(spark, as_if_large, hot_table, build_ma
     assert ("skew=true" in executed_plan(result)) == (hot_table != "history")
 
 
+@pytest.mark.parametrize(("name", "shuffles"), [("provider_map", 4), ("provider_map_as_of", 6)])
+def test_map_without_a_hot_id_takes_few_shuffles(spark, small_dir, as_if_large, name, shuffles):
+    plan = executed_plan(named_queries()[name](spark, small_dir))
+    assert len(re.findall("Exchange hashpartitioning", plan)) <= shuffles
+
+
 @pytest.mark.parametrize(
     "name", ["provider_map", "provider_map_as_of", "lookup_funnel", "match_audit", "coverage_gaps", "tier_mix_by_day"]
 )

@@ -99,9 +99,10 @@ def ratings(spark: SparkSession, args: Namespace) -> None:
 
 
 def details(spark: SparkSession, args: Namespace) -> None:
-    """Look up the places in a run folder's ratings and land their locations."""
+    """Look up the places in a run folder's ratings, or else in the date's landed ones, and land their locations."""
     lake = _lake(args)
-    run_details_job(spark, args.run_folder, lake.locations, args.run_date, _service(spark, args, lake.responses))
+    service = _service(spark, args, lake.responses)
+    run_details_job(spark, args.run_folder, lake.locations, args.run_date, service, lake.ratings)
 
 
 def load_locations(spark: SparkSession, args: Namespace) -> None:

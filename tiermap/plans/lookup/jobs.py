@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermap.config import DEFAULT_RULES, LOCATIONS_SOURCE, Rules
+from tiermap.config import DEFAULT_RULES, LOCATIONS_SOURCE, RATINGS_SOURCE, Rules
 from tiermap.functions.dates import run_date_or_today
 from tiermap.plans.directory.locations import typed_locations
 from tiermap.plans.lookup import enrich
 from tiermap.schemas import LOCATION_FILE, PROVIDER_FILE, RATING_FILE
 from tiermap.sources.csv_records import scan_csv
 from tiermap.sources.csv_tables import export_csv, land_partition, read_csv, scan_run
+from tiermap.sources.files import FileSystem
 from tiermap.sources.places import PlacesService
 from tiermap.sources.scratch import checkpoint
 from tiermap.sources.tables import store
@@ -49,14 +50,33 @@ def run_ratings_job(
     return read_csv(spark, f"{run_folder}/ratings.csv", RATING_FILE)
 
 
-def run_details_job(
-    spark: SparkSession, run_folder: str, locations_root: str, run_date: str | None, service: PlacesService
-) -> DataFrame:
-    """Look up the places in a run folder's `ratings.csv`, land their locations and return them as landed."""
-    run_date = run_date_or_today(run_date)
-    ratings = read_csv(spark, f"{run_folder}/ratings.csv", RATING_FILE)
+def locate_places(
+    ratings: DataFrame, locations_root: str, rejects_folder: str, run_date: str, service: PlacesService
+) -> None:
+    """Look up the places that a run's ratings name, and land their locations in place of that run's earlier ones."""
     places = ratings.select("provider_id", "places_id", F.lit(run_date).alias("run_date"))
     detailed = checkpoint(enrich.attach_details(places, service.details(places, run_date)))
-    report_rejects(enrich.detail_rejects(detailed), f"{run_folder}/detail_rejects")
+    report_rejects(enrich.detail_rejects(detailed), rejects_folder)
     land_partition(enrich.normalize_locations(detailed), locations_root, LOCATIONS_SOURCE, run_date)
+
+
+def run_details_job(
+    spark: SparkSession,
+    run_folder: str,
+    locations_root: str,
+    run_date: str | None,
+    service: PlacesService,
+    ratings_root: str | None = None,
+) -> DataFrame:
+    """Look up the places in a run folder's `ratings.csv`, land their locations and return them as landed.
+
+    The daily run leaves no such file. Without one, the ratings that were landed under `ratings_root` are used.
+    """
+    run_date = run_date_or_today(run_date)
+    if ratings_root and not FileSystem(spark, run_folder).exists(f"{run_folder}/ratings.csv"):
+        log.info("%s has no ratings.csv, so the ratings landed for %s are used", run_folder, run_date)
+        ratings = scan_run(spark, ratings_root, RATING_FILE, run_date, RATINGS_SOURCE)
+    else:
+        ratings = read_csv(spark, f"{run_folder}/ratings.csv", RATING_FILE)
+    locate_places(ratings, locations_root, f"{run_folder}/detail_rejects", run_date, service)
     return typed_locations(scan_run(spark, locations_root, LOCATION_FILE, run_date, LOCATIONS_SOURCE))

@@ -18,10 +18,10 @@ from tiermap.plans.lookup import enrich
 from tiermap.plans.lookup.jobs import report_rejects
 from tiermap.plans.refresh.digest import condensed_history
 from tiermap.plans.refresh.export import export_map, read_export
-from tiermap.plans.refresh.landing import land_ratings, load_locations, refresh_ratings_table
+from tiermap.plans.refresh.landing import land_ratings, load_locations
 from tiermap.plans.refresh.views import publish_views
 from tiermap.schemas import ENRICHED_PROVIDER, LOCATION_FILE, PARTITION_KEYS, PROVIDER_MAP, RATING_FILE, TYPED_LOCATION
-from tiermap.sources.catalog import materialize, register_parquet_table
+from tiermap.sources.catalog import create_layers, materialize, open_native_table
 from tiermap.sources.csv_tables import land_partition, scan_partitioned
 from tiermap.sources.files import FileSystem
 from tiermap.sources.inbox import scan_snapshot_or_seed
@@ -104,18 +104,14 @@ def run_daily_refresh(
 
 def open_lake(spark: SparkSession, lake: Lake, rules: Rules = DEFAULT_RULES) -> None:
     """Name the tables and views of earlier runs again, for a session whose catalog does not persist."""
-    refresh_ratings_table(spark, lake)
+    create_layers(spark, lake)
     native_tables = {
         ("bronze", "providers"): ENRICHED_PROVIDER,
         ("bronze", "locations"): TYPED_LOCATION,
         ("gold", "provider_map"): PROVIDER_MAP,
     }
-    fs = FileSystem(spark, lake.root)
     for (layer, name), layout in native_tables.items():
-        folder = f"{lake.warehouse(layer)}/{name}"
-        # A table that no run has got as far as writing is empty.
-        fs.ensure_folder(folder)
-        register_parquet_table(spark, lake.table(layer, name), folder, layout)
+        open_native_table(spark, lake, layer, name, layout)
     publish_views(spark, lake, rules)
 
 

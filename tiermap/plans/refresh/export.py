@@ -10,7 +10,6 @@ from tiermap.sources.csv_records import scan_csv
 from tiermap.sources.csv_tables import export_csv
 from tiermap.sources.files import escape_glob
 from tiermap.sources.lake import Lake
-from tiermap.sources.scratch import checkpoint
 
 
 def export_map(
@@ -18,14 +17,12 @@ def export_map(
 ) -> int:
     """Check the map, store it as the gold table, export it as dated CSV and return its row count.
 
-    The map is computed once. If it has too few rows, DataQualityError is raised while the previous
+    The map is computed and stored once. If it has too few rows, DataQualityError is raised while the previous
     table and export are still in place. Exports of other dates are never touched.
     """
-    computed = checkpoint(provider_map)
-    row_count = require_rows(computed, minimum_rows)
-    stored = materialize(computed, lake, "gold", "provider_map")
+    stored = materialize(provider_map, lake, "gold", "provider_map", lambda rows: require_rows(rows, minimum_rows))
     export_csv(stored, lake.export(run_date), PROVIDER_MAP, single_file)
-    return row_count
+    return stored.count()
 
 
 def read_export(spark: SparkSession, lake: Lake, run_date: str) -> DataFrame:

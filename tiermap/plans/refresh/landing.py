@@ -14,6 +14,7 @@ from tiermap.plans.lookup.enrich import match_providers, normalize_ratings
 from tiermap.schemas import LOCATION_FILE, PARTITION_KEYS, RATING_FILE
 from tiermap.sources.catalog import create_layers, materialize, refresh_if_present, register_external_table
 from tiermap.sources.csv_tables import land_partition, land_partitions, scan_run
+from tiermap.sources.files import FileSystem
 from tiermap.sources.inbox import deliver_snapshots
 from tiermap.sources.lake import Lake
 from tiermap.sources.scratch import checkpoint
@@ -23,6 +24,7 @@ from tiermap.sources.tables import store
 def refresh_ratings_table(spark: SparkSession, lake: Lake) -> DataFrame:
     """Create or refresh the table over all landed ratings, and return it."""
     create_layers(spark, lake)
+    FileSystem(spark, lake.root).ensure_folder(lake.ratings)
     return register_external_table(spark, lake.table("bronze", "ratings"), lake.ratings, RATING_FILE)
 
 

@@ -10,11 +10,11 @@ from tiermap.operators.runs import current_run_date, run_dates
 from tiermap.plans.directory.queries import provider_map
 from tiermap.plans.inputs import recorded_service
 from tiermap.plans.refresh import daily, export, landing, views
-from tiermap.schemas import LOCATION_FILE, TABLES, TYPED_LOCATION
-from tiermap.sources import catalog, inbox
+from tiermap.schemas import LOCATION_FILE, TYPED_LOCATION
+from tiermap.sources import inbox
 from tiermap.sources.csv_tables import land_partitions
 from tiermap.sources.lake import Lake
-from tiermap.sources.tables import empty_table, read_table, table_path
+from tiermap.sources.tables import empty_table, read_table
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -60,10 +60,7 @@ def load_locations(spark: SparkSession, data_dir: str, *, output: str | None = N
 def publish_views(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the six views directly over the input tables and return the size of each."""
     lake = Lake.at(spark, output)
-    catalog.create_layers(spark, lake)
-    bronze = {"providers": "provider_snapshots", "ratings": "rating_history", "locations": "location_snapshots"}
-    for name, source in bronze.items():
-        catalog.register_parquet_table(spark, lake.table("bronze", name), table_path(data_dir, source), TABLES[source])
+    views.expose_tables(spark, lake, data_dir)
     views.publish_views(spark, lake)
     return views.describe_views(spark, lake)
 

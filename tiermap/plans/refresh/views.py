@@ -10,9 +10,11 @@ from tiermap.config import DEFAULT_RULES, Rules
 from tiermap.functions.casts import DECIMAL_NUMBER
 from tiermap.functions.geo import EARTH_RADIUS_M, METERS_PER_MILE
 from tiermap.plans.directory.recency import STANDING
-from tiermap.schemas import LISTING, TYPED_LOCATION
-from tiermap.sources.catalog import create_layers, replace_views
+from tiermap.plans.refresh.landing import refresh_ratings_table
+from tiermap.schemas import LISTING, RATING_FILE, TABLES, TYPED_LOCATION
+from tiermap.sources.catalog import create_layers, live_csv_query, live_parquet_query, replace_views
 from tiermap.sources.lake import Lake
+from tiermap.sources.tables import table_path
 
 VIEW_LAYERS = {
     "providers_latest_v": "silver",
@@ -23,6 +25,9 @@ VIEW_LAYERS = {
     "provider_map_v": "gold",
 }
 
+# The bronze names under which `expose_tables` shows the tables of a data folder.
+_EXPOSED = {"providers": "provider_snapshots", "rating_history": "rating_history", "locations": "location_snapshots"}
+
 
 def view_name(lake: Lake, view: str) -> str:
     """The catalog name of one of the six views."""
@@ -70,8 +75,8 @@ def _with_points(listings: str, geo: str) -> str:
 
 
 def view_definitions(lake: Lake, rules: Rules = DEFAULT_RULES) -> dict[str, str]:
-    """The query of each view over the bronze tables `providers`, `ratings` and `locations`."""
-    providers, ratings, locations = (lake.table("bronze", name) for name in ("providers", "ratings", "locations"))
+    """The query of each view over `providers`, `all_ratings_v` and `locations` of the bronze layer."""
+    providers, ratings, locations = (lake.table("bronze", name) for name in ("providers", "all_ratings_v", "locations"))
     location_columns = [
         _coordinate(name) if kind == "double" else f"nullif(string({name}), '') AS {name}"
         for name, kind in TYPED_LOCATION.items()
@@ -102,9 +107,35 @@ def view_definitions(lake: Lake, rules: Rules = DEFAULT_RULES) -> dict[str, str]
     }
 
 
+def expose_tables(spark: SparkSession, lake: Lake, data_dir: str) -> None:
+    """Show the providers, rating history and locations of a data folder in the bronze layer, without copying them."""
+    create_layers(spark, lake, ["bronze"])
+    for name, source in _EXPOSED.items():
+        query = live_parquet_query(spark, table_path(data_dir, source), TABLES[source])
+        replace_views(spark, {lake.table("bronze", name): query})
+
+
+def _all_ratings(spark: SparkSession, lake: Lake) -> str:
+    """The lake's landed ratings, and those partitions of an exposed `rating_history` in which none were landed."""
+    landed = live_csv_query(spark, lake.table("bronze", "ratings"), lake.ratings, RATING_FILE)
+    exposed = lake.table("bronze", "rating_history")
+    if not spark.catalog.tableExists(exposed):
+        return landed
+    return f"""
+        WITH landed AS ({landed})
+        SELECT * FROM landed
+        UNION ALL
+        SELECT {", ".join(TABLES["rating_history"])} FROM {exposed}
+        ANTI JOIN (SELECT DISTINCT source, run_date FROM landed) USING (source, run_date)"""
+
+
 def publish_views(spark: SparkSession, lake: Lake, rules: Rules = DEFAULT_RULES) -> None:
-    """Create the layers if they are absent, and create or replace the six views."""
-    create_layers(spark, lake)
+    """Create the layers if they are absent, and create or replace the six views.
+
+    They list the landed ratings whenever they are queried, so no session has to refresh them to see a new file.
+    """
+    refresh_ratings_table(spark, lake)
+    replace_views(spark, {lake.table("bronze", "all_ratings_v"): _all_ratings(spark, lake)})
     replace_views(spark, {view_name(lake, view): query for view, query in view_definitions(lake, rules).items()})
 
 

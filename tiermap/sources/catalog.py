@@ -1,19 +1,32 @@
 """Databases, tables and views in the session's catalog."""
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermap.schemas import PARTITION_KEYS, Layout, ddl
 from tiermap.sources.csv_tables import READ_OPTIONS
-from tiermap.sources.files import FileSystem
+from tiermap.sources.files import FileSystem, escape_glob
 from tiermap.sources.lake import LAYERS, Lake
+from tiermap.sources.tables import store
+
+_CSV_OPTIONS = ", ".join(f"{name} '{value}'" for name, value in READ_OPTIONS.items())
+
+# The table property that records the columns and format with which a table was registered.
+_DEFINITION = "tiermap.definition"
+
+# A native table alternates between two folders, so that its readers keep one while the other is written.
+_SLOTS = ("a", "b")
+
+
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
 
 
 def _location(spark: SparkSession, path: str) -> str:
     """A LOCATION clause. The path is made absolute, or the catalog would resolve it in its own folder."""
-    escaped = FileSystem(spark, path).qualify(path).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+    return f"LOCATION {_literal(FileSystem(spark, path).qualify(path))}"
 
 
 def create_layers(spark: SparkSession, lake: Lake, layers: Iterable[str] = LAYERS) -> None:
@@ -22,43 +35,118 @@ def create_layers(spark: SparkSession, lake: Lake, layers: Iterable[str] = LAYER
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database(layer)} {_location(spark, lake.warehouse(layer))}")
 
 
-def refresh_if_present(spark: SparkSession, table: str) -> bool:
-    """Make a table forget the files that it has listed, and tell whether it exists."""
-    is_present = spark.catalog.tableExists(table)
-    if is_present:
+def refresh_if_present(spark: SparkSession, table: str) -> None:
+    """Make a table forget the files that it has listed."""
+    if spark.catalog.tableExists(table):
         spark.catalog.refreshTable(table)
-    return is_present
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    """VIEW, EXTERNAL or, for a free name, None. A managed table is refused, since dropping it would delete its files."""
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table, which cannot be redefined without losing its data")
+    return kind
 
 
 def _register(spark: SparkSession, table: str, path: str, layout: Layout, storage: str) -> DataFrame:
     # The partitions are left for Spark to discover from the folders. Partitions tracked by the
     # catalog would need a repair after every landing, and would be read without the file name filter.
-    if not refresh_if_present(spark, table):
-        spark.sql(f"CREATE TABLE {table} ({ddl(layout)}) USING {storage} {_location(spark, path)}")
+    definition, location, kind = f"({ddl(layout)}) USING {storage}", _location(spark, path), _kind(spark, table)
+    if kind == "EXTERNAL" and dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_DEFINITION) == definition:
+        spark.sql(f"ALTER TABLE {table} SET {location}")
+    else:
+        if kind:
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+        spark.sql(f"CREATE TABLE {table} {definition} {location} TBLPROPERTIES ({_DEFINITION} {_literal(definition)})")
     return spark.table(table)
 
 
 def register_external_table(spark: SparkSession, table: str, root: str, layout: Layout) -> DataFrame:
-    """Create the table over landed CSV partitions if it is absent, and make it show the current files."""
-    options = ", ".join(f"{name} '{value}'" for name, value in READ_OPTIONS.items())
-    return _register(spark, table, root, {**layout, **PARTITION_KEYS}, f"csv OPTIONS ({options})")
+    """Point a table, new or not, at the current files of a folder of landed CSV partitions."""
+    return _register(spark, table, root, {**layout, **PARTITION_KEYS}, f"csv OPTIONS ({_CSV_OPTIONS})")
 
 
 def register_parquet_table(spark: SparkSession, table: str, path: str, layout: Layout) -> DataFrame:
-    """Give existing Parquet data a table name without copying it, and make it show the current files."""
+    """Point a table, new or not, at existing Parquet data. If only its folder changes, that is a single step."""
     return _register(spark, table, path, layout, "parquet")
 
 
-def materialize(rows: DataFrame, lake: Lake, layer: str, name: str) -> DataFrame:
-    """Store the rows as a native table of the layer, in place of its earlier content."""
-    create_layers(rows.sparkSession, lake, [layer])
-    table = lake.table(layer, name)
-    folder = FileSystem(rows.sparkSession, lake.root).qualify(f"{lake.warehouse(layer)}/{name}")
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=folder)
-    return rows.sparkSession.table(table)
+def _slots(fs: FileSystem, folder: str) -> tuple[int, str, str]:
+    """How many releases a native table has had, the folder of the last one, and the spare folder."""
+    markers = (marker.rpartition("/_release-") for marker in fs.glob(f"{escape_glob(folder)}/*/_release-*"))
+    releases, served = max(((int(number), path[-1]) for path, _, number in markers), default=(0, _SLOTS[-1]))
+    return releases, f"{folder}/{served}", f"{folder}/{_SLOTS[served == _SLOTS[0]]}"
+
+
+def open_native_table(spark: SparkSession, lake: Lake, layer: str, name: str, layout: Layout) -> DataFrame:
+    """Point a table at the last release that `materialize` has completed. Without one the table is empty."""
+    fs = FileSystem(spark, lake.root)
+    _, served, _ = _slots(fs, f"{lake.warehouse(layer)}/{name}")
+    fs.ensure_folder(served)
+    return register_parquet_table(spark, lake.table(layer, name), served, layout)
+
+
+def materialize(
+    rows: DataFrame, lake: Lake, layer: str, name: str, check: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
+    """Store the rows as a native table of the layer, in place of its earlier content.
+
+    The rows are written beside that content and given to `check`, and only then is the table repointed. If the write
+    or the check fails, the table and its views stay as they were, and the next attempt needs no clean-up.
+    """
+    spark, fs = rows.sparkSession, FileSystem(rows.sparkSession, lake.root)
+    releases, _, spare = _slots(fs, f"{lake.warehouse(layer)}/{name}")
+    written = store(rows, spare)
+    if check:
+        check(written)
+    fs.write_text(f"{spare}/_release-{releases + 1}")
+    create_layers(spark, lake, [layer])
+    return register_parquet_table(spark, lake.table(layer, name), spare, dict(rows.dtypes))
+
+
+def _path_name(spark: SparkSession, path: str) -> str:
+    """A literal path as it is written between backticks in a query on files."""
+    return escape_glob(FileSystem(spark, path).qualify(path)).replace("`", "``")
+
+
+def live_parquet_query(spark: SparkSession, path: str, layout: Layout) -> str:
+    """SQL that reads Parquet data by its path.
+
+    A session remembers the files of a table until it is told to refresh it. A view of this query lists them anew
+    whenever it is used, in any session, and so shows what other applications have added.
+    """
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items())
+    return f"SELECT {columns} FROM parquet.`{_path_name(spark, path)}`"
+
+
+def live_csv_query(spark: SparkSession, table: str, root: str, layout: Layout) -> str:
+    """Like `live_parquet_query`, for the rows of an external table over the landed CSV partitions in `root`.
+
+    A header-only file beside `root` gives the query its columns while nothing is landed. Spark cannot look for a
+    header under a path with glob characters, so there the query reads the table instead.
+    """
+    fs = FileSystem(spark, root)
+    if escape_glob(fs.qualify(root)) != fs.qualify(root):
+        return f"SELECT * FROM {table}"
+    if not fs.exists(f"{root}_columns/header.csv"):
+        fs.write_text(f"{root}_columns/header.csv", ",".join(layout) + "\n")
+
+    def partition_key(name: str) -> str:
+        # The value is escaped twice: in the folder's name, and in its URI.
+        escaped = f"regexp_extract(file_path, '.*/{name}=([^/]*)/')"
+        return f"nullif(url_decode(url_decode(replace({escaped}, '+', '%252B'))), '__HIVE_DEFAULT_PARTITION__')"
+
+    columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items()]
+    columns += [f"{partition_key(name)} AS {name}" for name in PARTITION_KEYS]
+    files = f"csv.`{_path_name(spark, root)}{{,_columns}}` WITH ({_CSV_OPTIONS}, recursiveFileLookup 'true')"
+    landed = f"(SELECT _metadata.file_path, * FROM {files}) AS landed (file_path, {', '.join(layout)})"
+    return f"SELECT {', '.join(columns)} FROM {landed}"
 
 
 def replace_views(spark: SparkSession, definitions: Mapping[str, str]) -> None:
-    """Create or replace permanent views from their queries, in the order given."""
+    """Create permanent views from their queries, in the order given, in place of any views or external tables."""
     for view, query in definitions.items():
+        if _kind(spark, view) == "EXTERNAL":
+            spark.sql(f"DROP TABLE {view}")
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
