@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, executed_plan, frame
 from tiermap.operators.runs import one_run, run_dates
 from tiermap.plans.directory import incremental, versions
 from tiermap.sources.keyed_table import KeyedTable
@@ -39,6 +39,27 @@ def test_stopped_update_is_never_read(spark, tmp_path):
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
+def test_a_bucketed_table_reads_only_the_buckets_asked_for(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"], bucket_by="key")
+    table.replace(frame(spark, LAYOUT, [(str(number), 0) for number in range(300)]))
+    table.upsert(frame(spark, LAYOUT, [("7", 1), ("8", 1), (None, 1)]))
+    found = table.read_buckets_of(frame(spark, LAYOUT, [("6",), ("7",), (None,)]))
+    assert_rows(found, [("6", 0), ("7", 1), (None, 1)])
+    assert "PushedFilters: [In(_bucket" in executed_plan(found)
+    assert table.read_buckets_of(frame(spark, LAYOUT, [])).isEmpty()
+
+
+def test_merging_locations_writes_only_what_changes(spark, tmp_path):
+    def run(day, providers):
+        rows = [{"provider_id": name, "lat": "1", "lon": "2", "run_date": f"2025-01-0{day}"} for name in providers]
+        return frame(spark, "location_snapshots", rows)
+
+    table = incremental.known_locations_table(spark, str(tmp_path))
+    for landed in (run(1, "abcd"), run(2, "de"), run(2, "de")):
+        incremental.merge_locations(table, landed)
+    assert_rows(spark.read.parquet(str(tmp_path)).groupBy("version").count(), [(1, 4), (2, 2)])
+
+
 def test_ratings_merge_in_any_order(spark, awkward_dir, tmp_path):
     history = read_table(spark, awkward_dir, "rating_history")
     table = incremental.latest_ratings_table(spark, str(tmp_path))

@@ -2,42 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermap.operators.joins import join_skewed
-from tiermap.operators.ranking import number_all
-from tiermap.sources.scratch import scratch_table
+from tiermap.operators.ranking import number_per_key
+from tiermap.sources.scratch import checkpoint
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, median: str, accuracy: int = 10_000) -> DataFrame:
-    """The keys and `median` of each group that has a non-null value. Null keys form groups.
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, median: str, accuracy: int = 1000, groups: Column | None = None
+) -> DataFrame:
+    """The keys and `median` of each group that has a non-null, finite value. Null keys form groups.
 
-    Spark's own `median` gathers all values of a group in one task. Here a quantile sketch first
-    finds two values that are certain to enclose the middle. Rows up to the lower one and from the
-    upper one on are only counted; the few strictly between, at most 6 / accuracy of the group, are
-    sorted in parallel. The rows are read three times and should be cheap to compute.
+    Spark's own `median` gathers all values of a group in one task. Here the values are counted in buckets, of which
+    `accuracy` span a factor of e, and only the buckets that hold a group's middle are sorted, in parallel. The rows
+    are read twice and should be cheap to compute.
+
+    `groups` may derive from the keys an array of structs: the groups that a row counts in, as in a cube. Only the
+    bucket counts are repeated for them, and the result has the structs' fields in place of the keys.
     """
-    values = rows.where(f"{value} IS NOT NULL").select(F.struct(*keys).alias("grouped"), F.col(value).alias("value"))
-    margin = 2 / accuracy
-    sketches = values.groupBy("grouped").agg(
-        F.expr("count(*) AS size"), F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy).alias("bounds")
-    )
-    bracketed = join_skewed(values, scratch_table(sketches, "median-bounds"), ["grouped"])
-    tallies = bracketed.groupBy("grouped", "size", "bounds").agg(
-        F.expr("count_if(value <= bounds[0]) AS up_to_low"), F.expr("count_if(value < bounds[1]) AS below_high")
-    )
-    middles = tallies.selectExpr("*", "explode(array((size + 1) DIV 2, size DIV 2 + 1)) AS rank")
+    cell, bucket = F.struct(*keys), F.floor(F.asinh(value) * accuracy)
+    values = rows.where(f"{value} IS NOT NULL").select(cell.alias("cell"), bucket.alias("bucket"), value)
+    counts = checkpoint(values.groupBy("cell", "bucket").count()).select("*", "cell.*")
+    shares = counts.withColumn("grouped", F.explode(F.array(cell) if groups is None else groups))
 
-    between = bracketed.where("value > bounds[0] AND value < bounds[1]").select("grouped", "value")
-    numbered = number_all(between, ["grouped", "value"], "position")
-    starts = numbered.groupBy("grouped").agg(F.min("position").alias("start"))
-    middle_value = "CASE WHEN rank <= up_to_low THEN bounds[0] WHEN rank <= below_high THEN value ELSE bounds[1] END"
+    middles = (
+        shares.groupBy("grouped", "bucket")
+        .agg(F.sum("count").alias("held"))
+        .selectExpr(
+            "*",
+            "sum(held) OVER (PARTITION BY grouped ORDER BY bucket) - held AS before",
+            "sum(held) OVER (PARTITION BY grouped) AS size",
+        )
+        .selectExpr("grouped", "bucket", "held", "(size + 1) DIV 2 - before AS low", "size DIV 2 + 1 - before AS high")
+        .where("high >= 1 AND low <= held")
+    )
+    wanted = join_skewed(shares.select("grouped", "bucket", "cell"), middles, ["grouped", "bucket"])
+    contenders = checkpoint(join_skewed(values, wanted, ["cell", "bucket"]))
     return (
-        middles.join(starts, "grouped", "left")
-        .withColumn("position", F.expr("start + rank - up_to_low - 1"))
-        .join(numbered, ["grouped", "position"], "left")
+        number_per_key(contenders, ["grouped", "bucket"], [value], "place")
+        .where("place IN (low, high)")
         .groupBy("grouped")
-        .agg(F.expr(f"avg({middle_value}) AS {median}"))
+        .agg(F.avg(value).alias(median))
         .select("grouped.*", median)
     )

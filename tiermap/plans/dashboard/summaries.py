@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermap.config import DEFAULT_RULES, TIERS, Rules
@@ -19,11 +19,14 @@ _CELL = ("rolled_up", *FILTER_BITS)
 _MERCATOR_MAX_LAT = 85.05
 
 
-def _under_all_filters(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every combination of the filters, with those that are not applied as null."""
-    rolled_up = F.explode(F.sequence(F.lit(0), F.lit(sum(FILTER_BITS.values()))))
-    applied = {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in FILTER_BITS.items()}
-    return rows.withColumn("rolled_up", rolled_up).withColumns(applied)
+def _cells() -> Column:
+    """The `_CELL` that a row counts in under each combination of the filters. Those that are not applied are null."""
+
+    def cell(rolled_up: int) -> Column:
+        applied = (F.when(F.lit(not rolled_up & bit), F.col(name)).alias(name) for name, bit in FILTER_BITS.items())
+        return F.struct(F.lit(rolled_up).alias("rolled_up"), *applied)
+
+    return F.array(*map(cell, range(sum(FILTER_BITS.values()) + 1)))
 
 
 def _counts_and_means(provider_map: DataFrame) -> DataFrame:
@@ -33,7 +36,8 @@ def _counts_and_means(provider_map: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.sum(stars).alias("stars"), F.count(stars).alias("rated")
     )
     return (
-        _under_all_filters(per_provider.repartition("provider_id"))
+        per_provider.repartition("provider_id")
+        .select("provider_id", "row_count", "stars", "rated", F.inline(_cells()))
         .groupBy(*_CELL)
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -50,7 +54,7 @@ def dashboard_totals(provider_map: DataFrame) -> DataFrame:
     """
     rows = checkpoint(provider_map.select(*FILTER_BITS, "provider_id", "rating", "distance_mi"))
     totals = _counts_and_means(rows).alias("totals")
-    medians = exact_median(_under_all_filters(rows), _CELL, "distance_mi", "median_distance_mi").alias("medians")
+    medians = exact_median(rows, [*FILTER_BITS], "distance_mi", "median_distance_mi", groups=_cells()).alias("medians")
     same_cell = F.expr(" AND ".join(f"totals.{key} <=> medians.{key}" for key in _CELL))
     return totals.join(medians, same_cell, "left").select("totals.*", "median_distance_mi")
 

@@ -40,15 +40,21 @@ def known_locations_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_locations(table: KeyedTable, landed: DataFrame) -> None:
-    """Merge a run's valid points into the table. A provider that the run failed to locate keeps its point."""
-    arrivals = filter_located(landed.where("provider_id IS NOT NULL")).withColumn("first_located", F.col("run_date"))
+    """Merge the valid points of a run, or of a backlog of runs. A provider that was not located keeps its point.
+
+    Only the landed ids are compared, and only their rows that change are written.
+    """
+    located = filter_located(landed.where("provider_id IS NOT NULL")).withColumn("first_located", F.col("run_date"))
+    arrivals = located.select(*KNOWN_LOCATION)
+    stored = table.read().join(arrivals.select("provider_id").distinct(), "provider_id", "left_semi")
     best = "min(struct(-unix_date(date(run_date)), lat, lon, place_id IS NULL, place_id, run_date)) AS best"
-    table.replace(
-        table.read()
-        .union(arrivals.select(*KNOWN_LOCATION))
+    table.upsert(
+        stored.withColumn("before", F.struct(*KNOWN_LOCATION))
+        .unionByName(arrivals, allowMissingColumns=True)
         .groupBy("provider_id")
-        .agg(F.expr(best), F.min("first_located").alias("first_located"))
-        .select("provider_id", "best.*", "first_located")
+        .agg(F.expr(best), F.min("first_located").alias("first_located"), F.min("before").alias("before"))
+        .select("provider_id", "best.*", "first_located", "before")
+        .where(~F.struct(*KNOWN_LOCATION).eqNullSafe(F.col("before")))
     )
 
 

@@ -101,10 +101,10 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, *, output: str | N
 
 
 def upsert_known_locations(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """A stored table of each provider's last good point, merged one run at a time."""
+    """A stored table of each provider's last good point, built from the earlier runs and merged with the newest."""
     snapshots = read_table(spark, data_dir, "location_snapshots")
-    dates = run_dates(snapshots)
+    newest = current_run_date(snapshots)
     table = incremental.known_locations_table(spark, output or scratch_folder(spark, "known-locations"))
-    for run_date in dates:
-        incremental.merge_locations(table, one_run(snapshots, run_date))
-    return incremental.known_locations(table, max(dates, default=None))
+    for landed in (snapshots.where(F.col("run_date") < newest), one_run(snapshots, newest)):
+        incremental.merge_locations(table, landed)
+    return incremental.known_locations(table, newest)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MERGE_GROUPS = 512
+
 
 def approx_distinct_coverage(history: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Rows and distinct providers and places by source and month, by source, and overall.
@@ -47,12 +49,20 @@ def approx_frequent_places(history: DataFrame, min_share: float = 0.002) -> Data
     """Every place with at least `min_share` of the rows that name one, and none with under half that share.
 
     The frequent-items sketch is sized so that a count is off by less than a fifth of the share,
-    and the cut is made halfway between the two bounds.
+    and the cut is made halfway between the two bounds. The sketches of the input partitions are
+    merged in two levels, so that the last task gets `_MERGE_GROUPS` of them at most.
     """
     reported, tracked = int(2 / min_share) + 1, int(20 / min_share)
+    # Spark cannot merge no sketches at all, so there is always one row, which names no place.
+    nowhere = history.sparkSession.sql("SELECT string(NULL) AS places_id")
     return (
         history.where("places_id IS NOT NULL")
-        .selectExpr(f"approx_top_k(places_id, {reported}, {tracked}) AS frequent", "count(*) AS total_rows")
-        .selectExpr("inline(frequent) AS (places_id, row_estimate)", "total_rows")
-        .where(f"row_estimate >= {0.75 * min_share} * total_rows")
+        .select("places_id")
+        .union(nowhere)
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(places_id, {tracked}) AS sketch"), F.count("places_id").alias("rows"))
+        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported + 1})) AS (places_id, row_estimate)", "total_rows")
+        .where(f"places_id IS NOT NULL AND row_estimate >= {0.75 * min_share} * total_rows")
     )

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermap.operators.ranking import first_per_key
@@ -11,6 +11,8 @@ from tiermap.schemas import Layout, ddl
 from tiermap.sources.files import FileSystem, escape_glob
 from tiermap.sources.tables import empty_table
 
+_BUCKETS = 4096
+
 
 class KeyedTable:
     """Every update writes a new `version=<n>` folder, which counts once its marker file exists.
@@ -19,14 +21,26 @@ class KeyedTable:
     version overlaid with the later upserts, so an update that stops halfway is never seen, and a
     small update does not rewrite a large table. There must be one writer at a time. Nothing is
     deleted: `superseded_folders` tells a retention job what may go.
+
+    With `bucket_by`, a column that never changes for a key, the files are sorted by a hash bucket of
+    that column. Parquet's statistics then let `read_buckets_of` skip the row groups and pages of other buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, keys: Sequence[str], max_upserts: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        keys: Sequence[str],
+        max_upserts: int = 16,
+        bucket_by: str | None = None,
+    ):
         self._spark = spark
         self._path = path
         self._layout = layout
         self._keys = list(keys)
         self._max_upserts = max_upserts
+        self._bucket_by = bucket_by
         self._fs = FileSystem(spark, path)
 
     def exists(self) -> bool:
@@ -35,11 +49,22 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
+        return self._read(F.lit(True))
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows in the buckets that some rows fall into: all that share a `bucket_by` value, and others."""
+        touched = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        return self._read(F.expr(f"_bucket IN ({', '.join(map(str, touched)) or 'NULL'})"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self._bucket_by), F.lit(_BUCKETS))
+
+    def _read(self, is_wanted: Column) -> DataFrame:
         live = self._live_versions()
         if not live:
             return empty_table(self._spark, self._layout)
-        whole = self._read_version(live[0])
-        upserts = [self._read_version(version).withColumn("_version", F.lit(version)) for version in live[1:]]
+        whole, *later = (self._scan(version).where(is_wanted).drop("_bucket") for version in live)
+        upserts = [rows.withColumn("_version", F.lit(version)) for version, rows in enumerate(later)]
         if not upserts:
             return whole
         newer = first_per_key(reduce(DataFrame.union, upserts), self._keys, [F.desc("_version")]).drop("_version")
@@ -73,8 +98,9 @@ class KeyedTable:
     def _marker(self, version: int, kind: str) -> str:
         return f"{self._folder(version)}/_done-{kind}"
 
-    def _read_version(self, version: int) -> DataFrame:
-        return self._spark.read.schema(ddl(self._layout)).parquet(escape_glob(self._folder(version)))
+    def _scan(self, version: int) -> DataFrame:
+        layout = {**self._layout, "_bucket": "int"}
+        return self._spark.read.schema(ddl(layout)).parquet(escape_glob(self._folder(version)))
 
     def _started_versions(self) -> Iterator[int]:
         """Every version that has a folder, newest first."""
@@ -93,6 +119,9 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         version = max(self._live_versions(), default=0) + 1
-        rows.select(*self._layout).write.mode("overwrite").parquet(self._folder(version))
+        rows = rows.select(*self._layout)
+        if self._bucket_by:
+            rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        rows.write.mode("overwrite").parquet(self._folder(version))
         self._fs.write_text(self._marker(version, kind))
-        return self._read_version(version)
+        return self._scan(version).drop("_bucket")

@@ -14,11 +14,12 @@ from tiermap.sources.scratch import cached
 from tiermap.streaming.batch_log import BatchLog, Extent
 from tiermap.streaming.job import StreamJob
 
-_JUDGED_CALL = {"request_id": "bigint", **text_columns("run_date", "text_query", "outcome")}
+# `at` is the time of the call in microseconds, since Spark keeps no file statistics for timestamps by default.
+_JUDGED_CALL = {"request_id": "bigint", "at": "bigint", **text_columns("run_date", "text_query", "outcome")}
 MATCH = _JUDGED_CALL | {"places_id": "string", "rating": "double", "reviews_count": "bigint"}
 REJECT = _JUDGED_CALL | {"detail": "string", "http_status": "int", "body": "string"}
 
-# A window's start is logged in seconds, since Spark keeps no file statistics for timestamps by default.
+# For the same reason, a window's start is logged in seconds.
 _WINDOWED_CALL = {
     "service": "string",
     "start_s": "bigint",
@@ -58,19 +59,20 @@ class ResponseIngest(StreamJob):
         self.rejects = BatchLog(spark, f"{folder}/rejects", REJECT, day="run_date")
 
     def stream(self) -> DataFrame:
-        judged = top_match(self.arrivals("search_responses"))
+        judged = top_match(self.arrivals("search_responses")).withColumn("at", F.unix_micros("requested_at"))
         return judged.withColumn("body", F.expr("if(outcome = 'matched', NULL, body)")).select(*(MATCH | REJECT))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as calls:
             # Copies of a call are equal, so an earlier one lies within the extent of this batch.
-            extent = self.matches.extent_of(calls, "request_id")
+            extent = self.matches.extent_of(calls, "at")
             for table, belongs in ((self.matches, "outcome = 'matched'"), (self.rejects, "outcome != 'matched'")):
                 earlier = table.read_extent(extent).where(f"batch_id < {batch_id}")
                 table.append(calls.where(belongs).join(earlier, "request_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.matches.read().unionByName(self.rejects.read(), allowMissingColumns=True).select(*MATCH)
+        calls = self.matches.read().unionByName(self.rejects.read(), allowMissingColumns=True)
+        return calls.select(*MATCH).drop("at")
 
 
 class LookupHealth(StreamJob):

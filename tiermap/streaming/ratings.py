@@ -45,8 +45,8 @@ class LatestRatings(StreamJob):
 class ProviderMap(LatestRatings):
     """The latest ratings, and with them the served map over a directory and locations that stand still.
 
-    The first start stores every provider as unrated. From then on, a batch writes only the map
-    rows whose rating it changed. A new directory needs a new folder.
+    The first start stores every provider as unrated. From then on, a batch reads only the buckets
+    of its providers and writes only the map rows whose rating it changed. A new directory needs a new folder.
     """
 
     def __init__(
@@ -62,7 +62,8 @@ class ProviderMap(LatestRatings):
         self._unrated = provider_map(providers, empty_table(spark, LATEST_RATING), locations, rules)
         self._rules = rules
         # Provider ids repeat and may be null, so each map row is given a key of its own.
-        self._map = KeyedTable(spark, f"{folder}/provider_map", {"row_id": "bigint", **PROVIDER_MAP}, ["row_id"])
+        layout = {"row_id": "bigint", **PROVIDER_MAP}
+        self._map = KeyedTable(spark, f"{folder}/provider_map", layout, ["row_id"], bucket_by="provider_id")
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         if not self._map.exists():
@@ -72,7 +73,7 @@ class ProviderMap(LatestRatings):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         written = self._latest.upsert(batch).selectExpr("provider_id", "struct(rating, reviews_count) AS latest")
         changed = (
-            join_skewed(self._map.read(), written, ["provider_id"])
+            join_skewed(self._map.read_buckets_of(written), written, ["provider_id"])
             .where("struct(rating, reviews_count) != latest")
             .selectExpr("* EXCEPT (rating, reviews_count)", "latest.*")
         )
