@@ -176,7 +176,7 @@ def test_a_wide_market_adds_only_its_own_candidate_pairs(spark):
     spots = [(pick.uniform(30, 48), pick.uniform(-120, -75)) for _ in range(1100)]
     points, radius = frame(spark, layout, spots[100:]), F.col("radius_m")
     narrow = [(*spot, pick.choice([1, 30_000, 56_000])) for spot in spots[:100]]
-    circles = [*narrow, (45, -93, 2_400_000), (-45, 87, 1e8)]
+    circles = [*narrow, (45.0, -93.0, 2_400_000), (-45.0, 87.0, 1e8)]
     before, after = (landmark_candidates(points, frame(spark, layout, it), radius).count() for it in (narrow, circles))
     assert before < 1000 and after <= before + 2 * 1000
 

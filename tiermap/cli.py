@@ -54,6 +54,10 @@ def _export_options(command: ArgumentParser) -> None:
     command.add_argument("--min-rows", type=int, default=1, help="refuse to export a map with fewer rows")
 
 
+def _format_option(command: ArgumentParser) -> None:
+    command.add_argument("--format", choices=["csv", "parquet"], default="parquet")
+
+
 def _save_option(command: ArgumentParser) -> None:
     command.add_argument("--save", help="a new folder for the result as Parquet; without it, some rows are shown")
 
@@ -92,6 +96,24 @@ def build_parser() -> ArgumentParser:
     command = add(commands.backfill, _lake_options, _data_option, _rules_option)
     command.add_argument("run_dates", nargs="+", type=run_date_or_today)
 
+    command = add(commands.backfill_locations, _lake_options, _data_option)
+    command.add_argument("run_dates", nargs="+", type=run_date_or_today)
+
+    add(commands.serve, _lake_options, _data_option, _run_date_argument, _rules_option)
+
+    command = add(commands.migrate, _format_option)
+    command.add_argument("table")
+    command.add_argument("folder")
+
+    command = add(commands.purge, _format_option, _save_option)
+    command.add_argument("snapshots", help="partitioned by run_date")
+    command.add_argument("ratings", help="partitioned by source and run_date")
+    command.add_argument("locations", help="partitioned by source and run_date")
+
+    command = add(commands.rebuild, _lake_options, _rules_option)
+    command.add_argument("archive")
+    command.add_argument("run_date", nargs="?", help="YYYY-MM-DD, or else the newest that has providers")
+
     add(commands.publish, _lake_options, _run_date_argument, _rules_option, _export_options)
 
     command = add(commands.merge, _data_option)

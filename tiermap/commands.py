@@ -19,10 +19,16 @@ from tiermap.plans.inputs import current_locations, current_providers, recorded_
 from tiermap.plans.lookup.jobs import run_details_job, run_ratings_job
 from tiermap.plans.quality import archives
 from tiermap.plans.refresh import daily, landing
+from tiermap.plans.upkeep import releases
+from tiermap.plans.upkeep.migration import migrate_table
+from tiermap.plans.upkeep.purge import purge_delisted
+from tiermap.plans.upkeep.rebuild import ARCHIVE_FOLDERS, rebuild_lake
 from tiermap.registry import named_queries
-from tiermap.schemas import PROVIDER_FILE
+from tiermap.schemas import LOCATION_FILE, PROVIDER_FILE, RATING_FILE
 from tiermap.sources.csv_records import read_records, scan_csv
 from tiermap.sources.csv_tables import scan_inferred
+from tiermap.sources.datasets import Dataset
+from tiermap.sources.files import FileSystem
 from tiermap.sources.lake import Lake
 from tiermap.sources.places import CallLimits, LiveService, PlacesService
 from tiermap.sources.tables import read_table
@@ -116,6 +122,44 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     landing.backfill_ratings(_lake(args), snapshots, search_log, args.run_dates, args.rules)
 
 
+def backfill_locations(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the locations of past runs from their landed ratings and logged details."""
+    landing.backfill_locations(spark, _lake(args), recorded_service(spark, args.data), args.run_dates)
+
+
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Replace the providers, locations and map tables with those that a data folder gives for one date."""
+    names = ("provider_snapshots", "rating_history", "location_snapshots")
+    release = releases.release_as_of(*(read_table(spark, args.data, name) for name in names), args.run_date, args.rules)
+    if release["providers"].isEmpty():
+        raise SystemExit(f"provider_snapshots has no run {args.run_date}")
+    releases.serve(release, _lake(args))
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy a table of landed runs to a new folder and format, check the copy and point the table at it."""
+    migrate_table(spark, args.table, args.folder, args.format)
+
+
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Delete the providers that were in neither of the last two snapshots from three partitioned folders."""
+    snapshots = Dataset(args.snapshots, PROVIDER_FILE, args.format, ["run_date"])
+    others = {
+        "ratings": Dataset(args.ratings, RATING_FILE, args.format),
+        "locations": Dataset(args.locations, LOCATION_FILE, args.format),
+    }
+    _hand_over(purge_delisted(spark, snapshots, others), args)
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a lake's tables, views and export from a folder of archived raw files, without any lookup."""
+    if len({FileSystem(spark, folder).qualify(folder) for folder in (args.archive, args.lake)}) == 1:
+        raise SystemExit("The lake must be in another folder than the archive")
+    records = {name: read_records(spark, f"{args.archive}/{folder}") for name, folder in ARCHIVE_FOLDERS.items()}
+    run_date = rebuild_lake(_lake(args), **records, run_date=args.run_date, rules=args.rules)
+    print(json.dumps({"export_path": _lake(args).export(run_date)}))
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the views and export the map from what is stored, without any lookups."""
     lake = _lake(args)

@@ -1,9 +1,11 @@
 """The parts of a data folder that many queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiermap.operators.runs import newest_run
 from tiermap.plans.directory.model import canonical_providers
+from tiermap.sources.csv_records import split_files
 from tiermap.sources.places import RecordedService
 from tiermap.sources.tables import read_table
 
@@ -28,3 +30,9 @@ def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     """The places service as the two response logs recorded it."""
     logs = (read_table(spark, data_dir, name) for name in ("search_responses", "detail_responses"))
     return RecordedService(*logs)
+
+
+def archived_records(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+    """The records of the archived files. Uploads that were cut off do not end in '.csv' and are skipped."""
+    files = read_table(spark, data_dir, "csv_files").where("endswith(file_path, '.csv')")
+    return split_files(files if dataset is None else files.where(F.col("dataset") == dataset))

@@ -1,47 +1,39 @@
 """The data-quality checks on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tiermap.plans.directory import locations
-from tiermap.plans.inputs import current_locations
+from tiermap.plans.inputs import archived_records, current_locations
 from tiermap.plans.quality import archives, profiles
-from tiermap.sources.csv_records import split_files
 from tiermap.sources.lake import Lake
 from tiermap.sources.tables import read_table, store
 
 
-def _archived_records(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
-    """The records of the archived files. Uploads that were cut off do not end in '.csv' and are skipped."""
-    files = read_table(spark, data_dir, "csv_files").where("endswith(file_path, '.csv')")
-    return split_files(files if dataset is None else files.where(F.col("dataset") == dataset))
-
-
 def scan_provider_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived provider files, read by header name."""
-    return archives.provider_rows(_archived_records(spark, data_dir, "providers"))
+    return archives.provider_rows(archived_records(spark, data_dir, "providers"))
 
 
 def scan_rating_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The archived ratings files as one typed table; malformed records are quarantined."""
-    return archives.rating_rows(_archived_records(spark, data_dir, "ratings"), Lake.at(spark, output), strict)
+    return archives.rating_rows(archived_records(spark, data_dir, "ratings"), Lake.at(spark, output), strict)
 
 
 def malformed_rating_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived ratings records that cannot be read, with their file and fault."""
-    return archives.malformed_ratings(_archived_records(spark, data_dir, "ratings"))
+    return archives.malformed_ratings(archived_records(spark, data_dir, "ratings"))
 
 
 def scan_location_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived locations files as one typed table."""
-    return archives.location_rows(_archived_records(spark, data_dir, "locations"))
+    return archives.location_rows(archived_records(spark, data_dir, "locations"))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that the values of each archived folder suggest."""
-    return archives.infer_schemas(_archived_records(spark, data_dir))
+    return archives.infer_schemas(archived_records(spark, data_dir))
 
 
 def coordinate_violations(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

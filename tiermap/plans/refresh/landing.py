@@ -11,12 +11,15 @@ from tiermap.functions.dates import run_date_or_today
 from tiermap.operators.runs import current_run_date, one_run, run_dates
 from tiermap.plans.directory.locations import coordinate_violations, report_violations, typed_locations
 from tiermap.plans.lookup.enrich import match_providers, normalize_ratings
+from tiermap.plans.lookup.jobs import locate_places
 from tiermap.schemas import LOCATION_FILE, PARTITION_KEYS, RATING_FILE
 from tiermap.sources.catalog import create_layers, materialize, refresh_if_present, register_external_table
 from tiermap.sources.csv_tables import land_partition, land_partitions, scan_run
+from tiermap.sources.datasets import Dataset
 from tiermap.sources.files import FileSystem
 from tiermap.sources.inbox import deliver_snapshots
 from tiermap.sources.lake import Lake
+from tiermap.sources.places import PlacesService
 from tiermap.sources.scratch import checkpoint
 from tiermap.sources.tables import store
 
@@ -76,6 +79,19 @@ def backfill_ratings(
     return refresh_ratings_table(snapshots.sparkSession, lake)
 
 
+def backfill_locations(
+    spark: SparkSession, lake: Lake, service: PlacesService, run_dates: Collection[str]
+) -> DataFrame:
+    """Run the details job again for past runs, from their landed ratings. Return all landed locations, typed.
+
+    Each run replaces only the details job's partition of its own date, so order and repeats do not matter.
+    """
+    for run_date in sorted(set(map(run_date_or_today, run_dates))):
+        ratings = scan_run(spark, lake.ratings, RATING_FILE, run_date, RATINGS_SOURCE)
+        locate_places(ratings, lake.locations, lake.quarantine("detail_rejects", run_date), run_date, service)
+    return typed_locations(Dataset(lake.locations, LOCATION_FILE).read(spark))
+
+
 def load_locations(
     spark: SparkSession, lake: Lake, run_date: str, source: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -45,6 +45,15 @@ def backfill_ratings(spark: SparkSession, data_dir: str, *, output: str | None =
     return landing.backfill_ratings(lake, snapshots, search_log, landing.rebuildable_runs(snapshots, search_log))
 
 
+def backfill_locations(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Backfill the ratings, then the locations of those runs that have logged details; return all landed locations."""
+    lake, service = Lake.at(spark, output), recorded_service(spark, data_dir)
+    land_partitions(read_table(spark, data_dir, "location_snapshots"), lake.locations, LOCATION_FILE)
+    backfill_ratings(spark, data_dir, output=lake.root)
+    rebuilt = landing.rebuildable_runs(read_table(spark, data_dir, "provider_snapshots"), service.search_log)
+    return landing.backfill_locations(spark, lake, service, set(rebuilt) & set(run_dates(service.detail_log)))
+
+
 def load_locations(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Land all location files, load the oldest run, replace it with the newest and return the table."""
     lake = Lake.at(spark, output)

@@ -74,6 +74,17 @@ def _with_points(listings: str, geo: str) -> str:
         ANTI JOIN (SELECT DISTINCT provider_id FROM {geo}) AS found ON {_same_id(1)}"""
 
 
+def latest_ratings_query(ratings: str) -> str:
+    """SQL for each provider's latest rating in a table or view."""
+    return f"""
+        SELECT provider_id, latest.rating, latest.reviews_count, latest.rating_source, latest.fetched_at
+        FROM (
+            SELECT provider_id, min({STANDING}) AS latest
+            FROM (SELECT * EXCEPT (rating), nanvl(rating, NULL) AS rating FROM {ratings})
+            GROUP BY provider_id
+        )"""
+
+
 def view_definitions(lake: Lake, rules: Rules = DEFAULT_RULES) -> dict[str, str]:
     """The query of each view over `providers`, `all_ratings_v` and `locations` of the bronze layer."""
     providers, ratings, locations = (lake.table("bronze", name) for name in ("providers", "all_ratings_v", "locations"))
@@ -84,13 +95,7 @@ def view_definitions(lake: Lake, rules: Rules = DEFAULT_RULES) -> dict[str, str]
     listings, latest = view_name(lake, "providers_latest_v"), view_name(lake, "ratings_latest_v")
     return {
         "providers_latest_v": f"SELECT {', '.join(LISTING)} FROM {_newest_run(providers)}",
-        "ratings_latest_v": f"""
-            SELECT provider_id, latest.rating, latest.reviews_count, latest.rating_source, latest.fetched_at
-            FROM (
-                SELECT provider_id, min({STANDING}) AS latest
-                FROM (SELECT * EXCEPT (rating), nanvl(rating, NULL) AS rating FROM {ratings})
-                GROUP BY provider_id
-            )""",
+        "ratings_latest_v": latest_ratings_query(ratings),
         "locations_v": f"SELECT {', '.join(location_columns)} FROM {_newest_run(locations)}",
         "provider_geo_v": f"""
             SELECT provider_id, lat, lon, {_miles_from_center(rules)} AS distance_mi

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermap.schemas import PARTITION_KEYS, Layout, ddl
-from tiermap.sources.csv_tables import READ_OPTIONS
+from tiermap.sources.csv_tables import NULL_PARTITION, READ_OPTIONS
 from tiermap.sources.files import FileSystem, escape_glob
 from tiermap.sources.lake import LAYERS, Lake
 from tiermap.sources.tables import store
@@ -49,6 +49,12 @@ def _kind(spark: SparkSession, name: str) -> str | None:
     return kind
 
 
+def table_storage(spark: SparkSession, table: str) -> tuple[str, str]:
+    """The qualified folder of a table, and its format."""
+    details = {name: value for name, value, _ in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return FileSystem(spark, details["Location"]).qualify(details["Location"]), details["Provider"].lower()
+
+
 def _register(spark: SparkSession, table: str, path: str, layout: Layout, storage: str) -> DataFrame:
     # The partitions are left for Spark to discover from the folders. Partitions tracked by the
     # catalog would need a repair after every landing, and would be read without the file name filter.
@@ -135,7 +141,7 @@ def live_csv_query(spark: SparkSession, table: str, root: str, layout: Layout) -
     def partition_key(name: str) -> str:
         # The value is escaped twice: in the folder's name, and in its URI.
         escaped = f"regexp_extract(file_path, '.*/{name}=([^/]*)/')"
-        return f"nullif(url_decode(url_decode(replace({escaped}, '+', '%252B'))), '__HIVE_DEFAULT_PARTITION__')"
+        return f"nullif(url_decode(url_decode(replace({escaped}, '+', '%252B'))), '{NULL_PARTITION}')"
 
     columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items()]
     columns += [f"{partition_key(name)} AS {name}" for name in PARTITION_KEYS]

@@ -31,13 +31,19 @@ READ_OPTIONS = {
     "pathGlobFilter": "*.csv",
 }
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _RESERVED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
+def folder_name(key: str, value: str | None) -> str:
+    """The folder of one value of a partition key, as Spark's writer names it."""
+    escaped = _RESERVED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", value or NULL_PARTITION)
+    return f"{key}={escaped}"
+
+
 def partition_folder(root: str, source: str, run_date: str) -> str:
-    """The folder of one partition, with the source escaped as Spark's writer escapes it."""
-    escaped = _RESERVED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", source)
-    return f"{root}/source={escaped}/run_date={run_date}"
+    """The folder of one source and run date."""
+    return f"{root}/{folder_name('source', source)}/run_date={run_date}"
 
 
 def write_csv(rows: DataFrame, folder: str, columns: Iterable[str], partition_by: Iterable[str] = ()) -> None:
