@@ -181,7 +181,8 @@ def test_a_wide_market_adds_only_its_own_candidate_pairs(spark):
     assert before < 1000 and after <= before + 2 * 1000
 
     inside = [(a[0], b[0]) for a in spots[100:] for b in circles if miles_between(a, b[:2]) * 1609.344 <= b[2]]
-    assert_rows(join_landmarks(points, frame(spark, layout, circles), radius).select("point.lat", "landmark.lat"), inside)
+    joined = join_landmarks(points, frame(spark, layout, circles), radius)
+    assert_rows(joined.select("point.lat", "landmark.lat"), inside)
 
 
 def test_a_cell_holds_only_the_edges_of_its_band_and_an_inner_cell_none(spark):

@@ -226,9 +226,10 @@ def test_failed_replacement_leaves_the_table_and_its_views(spark, lake):
     materialize(spark.range(3), lake, "gold", "numbers")
     view = lake.table("gold", "numbers_v")
     replace_views(spark, {view: f"SELECT sum(id) AS total FROM {lake.table('gold', 'numbers')}"})
+    doomed = spark.range(99).selectExpr("if(id < 98, id, raise_error('stopped')) AS id")
     for total, rows in ((3, 5), (10, 2)):
         with pytest.raises(Exception, match="stopped"):
-            materialize(spark.range(99).selectExpr("if(id < 98, id, raise_error('stopped')) id"), lake, "gold", "numbers")
+            materialize(doomed, lake, "gold", "numbers")
         assert_rows(spark.table(view), [(total,)])
         assert_rows(open_native_table(spark, lake, "gold", "numbers", {"id": "bigint"}).groupBy().sum(), [(total,)])
         materialize(spark.range(rows), lake, "gold", "numbers")

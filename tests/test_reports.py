@@ -61,9 +61,9 @@ def test_category_standings(spark):
         spark, "category tier provider_id rating reviews_count", [(" Spa", None, *spa) for spa in spas] + ignored
     )
     # The mean is 4, so 'few' scores (10 * 5 + 30 * 4) / 40.
-    expected = [("many", 4.375, 1, 80.0), ("few", 4.25, 2, 60.0), ("uncounted", 4.0, 3, 20.0), ("negative", 4.0, 3, 20.0)]
+    expected = [("many", 4.375, 1, 80.0), ("few", 4.25, 2, 60.0), ("poor", 3.0, 5, 0.0)]
     standings = category_standings(directory).select("provider_id", "score", "rank_no", "percentile")
-    assert_rows(standings, [*expected, ("poor", 3.0, 5, 0.0)])
+    assert_rows(standings, [*expected, ("uncounted", 4.0, 3, 20.0), ("negative", 4.0, 3, 20.0)])
 
 
 def test_dashboard_totals(spark):
@@ -106,8 +106,8 @@ def test_lookup_waste(spark):
     searches += [call("recovers", 3, 300), call("recovers", 4, 200), call("never", 5, 500), call("never", 6, 199)]
     details = [call("spoiled", 1, 200), call("spoiled", 2, 500, run_date="2025-01-07")]
     waste = lookup_waste(frame(spark, "search_responses", searches), frame(spark, "detail_responses", details))
-    expected = [("search", RUN, 7, 4, 3, 4, 1), ("details", RUN, 1, 1, 0, 0, 0), ("details", "2025-01-07", 1, 1, 0, 1, 0)]
-    assert_rows(waste, expected)
+    expected = [("search", RUN, 7, 4, 3, 4, 1), ("details", RUN, 1, 1, 0, 0, 0)]
+    assert_rows(waste, [*expected, ("details", "2025-01-07", 1, 1, 0, 1, 0)])
 
 
 def test_detail_rejects(spark):

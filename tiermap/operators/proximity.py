@@ -53,7 +53,7 @@ def nearest_candidates(
 
 
 def landmark_candidates(points: DataFrame, landmarks: DataFrame, radius_m: Column) -> DataFrame:
-    """The structs `point` and `landmark` that lie in neighbouring cells, with their vectors `a` and `b` and the `reach`.
+    """The structs `point` and `landmark` in neighbouring cells, with their vectors `a` and `b` and the `reach`.
 
     Each landmark uses the finest grid, of those that halve the sphere's diameter again and again, whose cells are as
     wide as its own radius. A point is placed in every grid that is in use, so a wide circle adds only its own pairs.

@@ -80,5 +80,5 @@ def purge_delisted(spark: SparkSession, snapshots: Dataset, others: Mapping[str,
     for dataset in datasets.values():
         _Journal(spark, dataset).carry_out()
     delisted = scratch_table(delisted_ids(snapshots.read(spark)), "delisted")
-    reports = [_purge(dataset, delisted).select(F.lit(name).alias("dataset"), "*") for name, dataset in datasets.items()]
+    reports = [_purge(files, delisted).select(F.lit(name).alias("dataset"), "*") for name, files in datasets.items()]
     return checkpoint(reduce(DataFrame.union, reports))

@@ -54,6 +54,7 @@ def rebuild_lake(
     listed = scratch_table(archives.provider_rows(providers), "providers")
     run_date = run_date_or_today(run_date) if run_date else current_run_date(listed)
     import_history(archives.rating_rows(ratings, lake), lake)
-    serve({"providers": unenriched(one_run(listed, run_date)), "locations": _locations(locations, lake, run_date)}, lake)
+    current = unenriched(one_run(listed, run_date))
+    serve({"providers": current, "locations": _locations(locations, lake, run_date)}, lake)
     publish_map(providers.sparkSession, lake, run_date, rules=rules)
     return run_date

@@ -19,15 +19,14 @@ SERVED_TABLES = {"providers": "bronze", "locations": "bronze", "provider_map": "
 
 def unenriched(providers: DataFrame) -> DataFrame:
     """Providers in the layout of the served table, for when no contact has been filled in."""
-    return providers.withColumns(dict.fromkeys(("phone_filled", "website_filled"), F.lit(False))).select(
-        *ENRICHED_PROVIDER
-    )
+    flags = dict.fromkeys(("phone_filled", "website_filled"), F.lit(False))
+    return providers.withColumns(flags).select(*ENRICHED_PROVIDER)
 
 
 def release_as_of(
     snapshots: DataFrame, history: DataFrame, locations: DataFrame, run_date: str, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """The rows of the `SERVED_TABLES` for a date: its snapshot, the last locations by then, and the map as then known."""
+    """The `SERVED_TABLES` of a date: its snapshot, the last locations by then, and the map as then known."""
     by_then = F.col("run_date") <= run_date
     providers, located = one_run(snapshots, run_date), newest_run(locations.where(by_then))
     return {

@@ -42,7 +42,7 @@ def refresh_if_present(spark: SparkSession, table: str) -> None:
 
 
 def _kind(spark: SparkSession, name: str) -> str | None:
-    """VIEW, EXTERNAL or, for a free name, None. A managed table is refused, since dropping it would delete its files."""
+    """VIEW, EXTERNAL or, for a free name, None. A managed table is refused: dropping it would delete its files."""
     kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
     if kind == "MANAGED":
         raise ValueError(f"{name} is a managed table, which cannot be redefined without losing its data")

@@ -15,7 +15,7 @@ Partition = tuple[str | None, ...]
 
 @dataclass(frozen=True)
 class Dataset:
-    """The files under `root`, in the format csv or parquet. They hold the `layout`, and their folders name the `keys`."""
+    """The csv or parquet files under `root`. They hold the `layout`, and their folders name the `keys`."""
 
     root: str
     layout: Layout

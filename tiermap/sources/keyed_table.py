@@ -121,7 +121,8 @@ class KeyedTable:
         version = max(self._live_versions(), default=0) + 1
         rows = rows.select(*self._layout)
         if self._bucket_by:
-            rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+            bucketed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            rows = bucketed.sortWithinPartitions("_bucket")
         rows.write.mode("overwrite").parquet(self._folder(version))
         self._fs.write_text(self._marker(version, kind))
         return self._scan(version).drop("_bucket")
