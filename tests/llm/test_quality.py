@@ -56,7 +56,7 @@ def test_em_recovers_the_accuracies_of_simulated_labelers():
     chance, accuracies = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.6, 0.9, 0.85])
     truth = np.where(chance.random((40_000, 1)) < 0.7, YES, NO)
     votes = np.where(chance.random((40_000, 7)) < accuracies, truth, -truth) * (chance.random((40_000, 7)) < 0.8)
-    model = fit_label_model(Counter(map(tuple, votes.tolist())), 7, usual=YES)
+    model = fit_label_model(Counter(map(tuple, votes.tolist())), 7, YES, lambda pattern: NO in pattern)
     assert model.accuracies == pytest.approx(accuracies, abs=0.015)
     right = [(model.probability(row) > 0.5) == (label == YES) for row, (label,) in zip(votes[:4000], truth)]
     assert np.mean(right) > np.mean(np.sign(votes.sum(axis=1) + 0.5) == truth[:, 0])

@@ -6,7 +6,7 @@ of the distinct vote patterns are sufficient statistics. Spark counts them over
 iterations run on that table, which has at most 3 ** labelers rows whatever the size of the corpus.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,24 +53,32 @@ class LabelModel:
 
 
 def fit_label_model(
-    counts: Mapping[tuple[int, ...], int], labelers: int, usual: int, iterations: int = 500, tolerance: float = 1e-7
+    counts: Mapping[tuple[int, ...], int],
+    labelers: int,
+    usual: int,
+    is_contested: Callable[[Sequence[int]], bool],
+    iterations: int = 500,
+    tolerance: float = 1e-7,
 ) -> LabelModel:
     """Fit the model to the number of items with each pattern of votes.
 
-    `usual` is the class, YES or NO, of the items against which no labeler dissents. Holding those in that class ties
-    the two classes to their meaning, where EM alone would split even a flawless corpus in two. Without items the
-    result is the prior.
+    `usual` is the class, YES or NO, of the items whose votes are not contested; a vote for the other class is a
+    dissent. Holding those items in their class ties the two classes to their meaning, where EM alone would split even
+    a flawless corpus in two. Without items the result is the prior.
     """
     patterns = sorted(counts)
     sizes = np.array([counts[pattern] for pattern in patterns], float)
     stances = usual * np.array(patterns, int).reshape(-1, labelers)
     cast = (stances[:, :, None] == (NO, ABSTAIN, YES)).reshape(-1, 3 * labelers).astype(float)
-    dissents = (stances == NO).sum(axis=1)
+    contested = np.array([is_contested(pattern) for pattern in patterns], bool)
 
+    # Where a labeler does not dissent, it is expected to abstain as often in one class as in the other.
+    otherwise = ((sizes @ cast).reshape(labelers, 3) + 1) * (0, 1, 1)
+    otherwise /= otherwise.sum(axis=1, keepdims=True)
     shares = _FALSE_DISSENT_SHARE, min(_TRUE_DISSENTS / labelers, 0.5)
-    prior = _PRIOR_ITEMS * np.array([[[share, (1 - share) / 2, (1 - share) / 2]] for share in shares])
+    prior = _PRIOR_ITEMS * np.array([(1 - share) * otherwise + (share, 0, 0) for share in shares])
 
-    belief = 0.5**dissents
+    belief = np.where(contested, 0.5 ** (stances == NO).sum(axis=1), 1.0)
     for _ in range(iterations):
         members = np.stack([belief, 1 - belief]) * sizes
         tallies = (members @ cast).reshape(2, labelers, 3) + prior
@@ -80,7 +88,7 @@ def fit_label_model(
         # No labeler is worse than chance: its vote may count for nothing, but never for the opposite.
         weights = weights.clip([-np.inf, -np.inf, 0], [0, np.inf, np.inf])
 
-        before, belief = belief, np.where(dissents > 0, logistic(bias + cast @ weights.ravel()), 1.0)
+        before, belief = belief, np.where(contested, logistic(bias + cast @ weights.ravel()), 1.0)
         if np.abs(belief - before).max(initial=0) < tolerance:
             break
 

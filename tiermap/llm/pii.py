@@ -7,7 +7,7 @@ proves, the base spans, count whatever it says.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermap.llm.frames import text_or_empty, with_fields
-from tiermap.llm.label_model import NO, YES, LabelModel, fit_label_model, logistic
+from tiermap.llm.label_model import NO, LabelModel, fit_label_model, logistic
 from tiermap.llm.pii_candidates import KINDS, LABELERS, Candidate, candidates, span_features
 from tiermap.llm.workers import in_workers
 from tiermap.operators.ranking import top_per_key
@@ -37,6 +37,11 @@ def _hashed_features(text: str, candidate: Candidate) -> list[int]:
     return [crc32(feature.encode()) % _FEATURES for feature in span_features(text, candidate)]
 
 
+def _is_backed(votes: Sequence[int]) -> bool:
+    """Whether more labelers are for a candidate than against it. Any other is taken not to be personal data."""
+    return sum(votes) > 0
+
+
 def _fit_classifier(features: np.ndarray, targets: np.ndarray, steps: int = 200, penalty: float = 0.5) -> np.ndarray:
     """The weights of a ridge-penalised logistic regression on soft labels, by AdaGrad on the whole sample."""
     used, columns = np.unique(features, return_inverse=True)
@@ -84,18 +89,19 @@ def fit_pii_model(docs: DataFrame, examples_per_pattern: int = 200, text: str =
             for value in texts.to_pylist()
         ]
 
-    extracted = docs.select(in_workers(docs.sparkSession, extract, text_or_empty(text), pa.list_(_EXAMPLE)).alias("all"))
-    examples = scratch_table(extracted.select(F.inline("all")).distinct(), "pii-candidates")
+    extracted = in_workers(docs.sparkSession, extract, text_or_empty(text), pa.list_(_EXAMPLE)).alias("examples")
+    examples = scratch_table(docs.select(extracted).select(F.inline("examples")).distinct(), "pii-candidates")
 
     counts = defaultdict(dict)
     for kind, votes, count in examples.groupBy("kind", "votes").count().collect():
         counts[kind][tuple(votes)] = count
-    label_models = {kind: fit_label_model(patterns, len(LABELERS), usual=NO) for kind, patterns in counts.items()}
+    label_models = {kind: fit_label_model(tally, len(LABELERS), NO, _is_backed) for kind, tally in counts.items()}
     if not label_models:
         return PiiModel({}, np.zeros(_FEATURES))
 
-    sample = sorted(top_per_key(examples, ["kind", "votes"], [F.xxhash64("features")], examples_per_pattern, "n").collect())
-    targets = [label_models[row.kind].probability(row.votes) if YES in row.votes else 0.0 for row in sample]
+    drawn = top_per_key(examples, ["kind", "votes"], [F.xxhash64("features")], examples_per_pattern, "rank")
+    sample = sorted(drawn.collect())
+    targets = [label_models[row.kind].probability(row.votes) if _is_backed(row.votes) else 0.0 for row in sample]
     return PiiModel(label_models, _fit_classifier(np.array([row.features for row in sample]), np.array(targets)))
 
 
@@ -135,4 +141,5 @@ def redact_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.5, text: s
 
 def spell_spans(spans: Column) -> Column:
     """Spans as kind:start:end, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")

@@ -55,7 +55,7 @@ _CARD_ISSUER = re.compile(r"4|5[1-5]|2[2-7]|3[47]|6011|65")
 _DIALLING_PLAN = re.compile(r"\+|\(?[2-9]")
 _IBAN_COUNTRY = re.compile(r"AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE")
 _KEY_PREFIX = re.compile(r"AKIA|ASIA|AIza|gh[pousr]_|glpat-|sk[-_]|xox[abpr]-|eyJ")
-_STREET_TYPES = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Court"
+_STREET_TYPE = "(?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Court)"
 _SHARED_ADDRESS = re.compile(r"(?:0|10|127|192\.168|255)\.|(?i:fe80)")
 
 _LOCAL_PART = ascii_letters + digits + "._%+-"
@@ -149,12 +149,12 @@ _FORMS = (
     _Form("phone", ("+",), _matches(r"\+[0-9][ ().0-9-]+[0-9]"), lambda span: 9 <= len(_digits_of(span)) <= 15, True),
     _Form("email", ("at]", "at)"), _matches(rf"(?<![\w.+-])[\w.+-]++{_SPELLED_AT}\w++(?:{_SPELLED_DOT}\w++)++"), bool),
     _Form("ip", (":",), _matches(r"(?<![\w:])[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}+){2,7}(?![\w:])"), _is_ipv6),
-    _Form("phone", _DIGITS, _matches(r"[(0-9](?<![\w.-].)[0-9]{2,3}(?:\) ?|[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"), bool),
+    _Form("phone", _DIGITS, _matches(r"(?a)[(0-9](?<![\w.-].)\d{2,3}(?:\) ?|[ .-])\d{3}[ .-]\d{4}(?![\w-])"), bool),
     _Form("iban", _DIGITS, _matches(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"), _is_iban),
     _Form("ssn", ("-",), _matches(r"[0-8](?<![\w-].)[0-9]{2}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])"), bool),
     _Form("secret", _DIGITS, _matches(r"(?a)(?<![\w-])(?=[\w-]{20})[A-Za-z_-]*+[0-9][\w-]*+"), _looks_random),
     _Form("secret", ("=", ":"), _matches(r"""[=:] ?["']([^\s"']{6,}+)["']"""), _looks_random),
-    _Form("address", _DIGITS, _matches(rf"[0-9](?<!\w.)[0-9]{{0,4}} (?:[A-Z][a-z]++ ){{1,3}}(?:{_STREET_TYPES})\b"), bool),
+    _Form("address", _DIGITS, _matches(rf"[0-9](?<!\w.)[0-9]{{0,4}} (?:[A-Z][a-z]++ ){{1,3}}{_STREET_TYPE}\b"), bool),
     _Form("name", (" ",), _matches(rf"{_CAPITAL}(?<!\w.){_SMALL}++(?: {_CAPITAL}{_SMALL}++){{1,2}}\b")),
 )
 

@@ -120,8 +120,9 @@ def text_signals(text: Column) -> Column:
 
 def fit_rule_model(ballots: DataFrame, rules: Sequence[Rule]) -> LabelModel:
     """Estimate the rules' accuracies from all `votes`. Copies of a text, by `text_hash`, count once."""
-    counts = ballots.groupBy("votes").agg(F.count_distinct("text_hash")).collect()
-    return fit_label_model({tuple(votes): texts for votes, texts in counts}, len(rules), usual=YES)
+    patterns = ballots.groupBy("votes").agg(F.count_distinct("text_hash"))
+    counts = {tuple(votes): texts for votes, texts in patterns.collect()}
+    return fit_label_model(counts, len(rules), usual=YES, is_contested=lambda votes: NO in votes)
 
 
 def score_quality(
