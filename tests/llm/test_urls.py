@@ -43,12 +43,13 @@ def test_parts_and_rules_of_odd_urls(spark):
 
 
 FINE_SITES = [row for site in range(30) for sub in "abc" for row in pages_of(f"{sub}.fine{site}.org", 19, 1)]
-LINK_FARM = [row for sub in range(8) for row in pages_of(f"s{sub}.farm.co.uk", 1, 19)]
+# The farm among the fine sites shows that the domains of one suffix can differ.
+LINK_FARMS = [row for end in ("org", "co.uk") for sub in range(8) for row in pages_of(f"s{sub}.farm.{end}", 1, 19)]
 
 
 def assert_verdicts(spark, outcomes, expected):
     pages = frame(spark, OUTCOME, [row for host in expected for row in pages_of(host, unknown=1)])
-    judged = judge_urls(pages, frame(spark, OUTCOME, FINE_SITES + LINK_FARM + outcomes), URL_RULES)
+    judged = judge_urls(pages, frame(spark, OUTCOME, FINE_SITES + LINK_FARMS + outcomes), URL_RULES)
     assert_rows(judged.select("host", "verdict"), expected.items())
 
 

@@ -123,8 +123,12 @@ def _posteriors(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     else:
         crawl = _posteriors(parents.fillna(0.0), parent).first()
         informed = weighted.withColumns({"alpha": F.lit(crawl.alpha), "beta": F.lit(crawl.beta)})
-    share, bad = F.expr("(alpha - weight * bad) / (alpha + beta - weight * n)"), F.col("bad")
-    return informed.withColumns({"alpha": strength * share + bad, "beta": strength * (1 - share) + F.col("n") - bad})
+    # The prior is as wide as the scatter of siblings and the doubt about their parent together.
+    damping = f"{strength}D / ({strength}D + alpha + beta - weight * n + 1)"
+    evidence = {"alpha": "bad", "beta": "(n - bad)"}
+    return informed.withColumns(
+        {name: F.expr(f"({name} - weight * {own}) * {damping} + {own}") for name, own in evidence.items()}
+    )
 
 
 def host_reputation(
