@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tiermap.llm import bpe, decontamination, lines, quality, simhash
 from tiermap.llm.queries import TOKENIZER_FILE
-from tiermap.llm.tables import read_corpus_table
+from tiermap.llm.tables import read_corpus_table, spread_documents
 from tiermap.session import build_session
 from tiermap.sources.scratch import scratch_table
 
@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, data_dir), name)
     return docs

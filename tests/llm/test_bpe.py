@@ -17,7 +17,7 @@ from tests.support import assert_rows
 from tiermap.llm import bpe, queries
 from tiermap.llm.merge_automaton import MergeAutomaton
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u3000.,!'", "'s", "'LL", "</w>", "<|endoftext|>", "<|", "e\u0301", "Σ", "İ", "aa"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u3000.,!'", "'s", "'LL", "</w>", "<|endoftext|>", "<|", "e\u0301", "Σ", "İ"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

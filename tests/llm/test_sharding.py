@@ -6,7 +6,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_DOCS, assert_clutter_is_intact, cluttered, documents, read_rows, records
+from tests.llm.corpus import ODD_DOCS, assert_clutter_is_intact, cluttered, documents, read_rows, records, write_corpus
 from tests.support import assert_rows
 from tiermap.llm import queries
 from tiermap.llm.sharding import (
@@ -74,6 +74,14 @@ def test_odd_rows_all_get_a_place(spark, tmp_path):
     assert_clutter_is_intact(placed[0])
 
 
+def test_a_row_that_is_repeated_over_and_over_is_spread(spark, tmp_path):
+    docs = [(number, "x" * (number % 9)) if number % 3 else (None, None) for number in range(3000)]
+    rows = records(queries.shard_assignments(spark, write_corpus(tmp_path, documents=docs)))
+    assert np.ptp([sum(sizes) for sizes in by_shard(rows, "size").values()]) <= 10
+    assert {(row["size"], row["text_crc32"]) for row in rows if row["doc_id"] is None} == {(1, 0)}
+    assert_gapless(rows, "slot")
+
+
 def test_shards_of_the_sample_corpus(spark, sample_dir):
     rows = records(queries.shard_assignments(spark, sample_dir))
     texts = [(key, text.encode()) for key, text in read_rows(sample_dir, "documents", "doc_id", "text")]

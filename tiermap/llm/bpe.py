@@ -85,8 +85,8 @@ def _refuse_unsupported(definition: dict) -> None:
         raise ValueError("The decoder must be ByteLevel or absent")
     for token in definition["added_tokens"]:
         is_plain = not any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        if not is_plain or re.search(r"\s", token["content"]):
-            raise ValueError("Added tokens must be matched literally and hold no white space")
+        if not is_plain or re.search(r"[\s.,]", token["content"]):
+            raise ValueError("Added tokens must be matched literally and hold no white space, full stop or comma")
 
 
 class Tokenizer:

@@ -9,7 +9,7 @@ own, on a bounded sample. Prediction reads every whole text and shuffles nothing
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,9 @@ _FEATURE_BITS = 16
 _GRAM_SIZES = (1, 2, 3, 4)
 _SNIPPET_WORDS = (2, 4, 10)
 
+# The n-grams of a long text are counted in blocks of this many characters.
+_BLOCK_CHARS = 1 << 18
+
 # Turns a margin into log-odds: a text on a machine's margin counts as 95% certain.
 _MARGIN_SLOPE = 3.0
 
@@ -58,9 +61,12 @@ def _vector(codes: np.ndarray) -> SparseVector:
     """The damped counts of a folded text's n-grams, scaled to length 1."""
     edge = np.array([SPACE], np.uint32)
     padded = np.concatenate([edge, codes, edge])
-    features = [(gram_hashes(padded, size) >> (32 - _FEATURE_BITS)) for size in _GRAM_SIZES]
-    positions, counts = np.unique(np.concatenate(features), return_counts=True)
-    values = 1 + np.log(counts, dtype=np.float32)
+    counts = np.zeros(1 << _FEATURE_BITS, np.int32)
+    for start, size in product(range(0, len(padded), _BLOCK_CHARS), _GRAM_SIZES):
+        hashes = gram_hashes(padded[start : start + _BLOCK_CHARS + size - 1], size)
+        np.add.at(counts, hashes >> (32 - _FEATURE_BITS), np.int32(1))
+    positions = np.flatnonzero(counts > 0)
+    values = 1 + np.log(counts[positions], dtype=np.float32)
     return positions, values / np.sqrt(values @ values)
 
 

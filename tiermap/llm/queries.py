@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermap.llm import bpe, decontamination, language, lines, pii, quality, sharding, simhash, urls, warc
-from tiermap.llm.tables import read_corpus_table
+from tiermap.llm.tables import read_corpus_table, spread_documents
 from tiermap.sources.scratch import scratch_folder, scratch_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -23,27 +23,27 @@ URL_RULES = (
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with SHA-256 digests of its ids and of the text that they decode to."""
     tokenizer = bpe.Tokenizer(bpe.tokenizer_path(TOKENIZER_FILE))
-    return bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), tokenizer).selectExpr(
+    return bpe.round_trip(spread_documents(spark, data_dir), tokenizer).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
-    groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(spread_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's lines are boilerplate, with a SHA-256 digest of the text that stays."""
-    return lines.deduplicate_lines(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+    return lines.deduplicate_lines(spread_documents(spark, data_dir)).selectExpr(
         "doc_id", "n_lines", "n_dropped", "sha2(coalesce(kept_text, ''), 256) AS kept_sha256"
     )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark; `leaks` lists them as item:start:end:edits."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = spread_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
     spelled = "transform(leaks, leak -> concat_ws(':', leak.item_id, leak.start, leak.end, leak.edits))"
     return decontamination.find_leaks(docs, benchmark).selectExpr(
         "doc_id",
@@ -55,7 +55,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, its probability of being good and the rules that object."""
-    scored = quality.score_quality(read_corpus_table(spark, data_dir, "documents"), carry=["doc_id"])
+    scored = quality.score_quality(spread_documents(spark, data_dir), carry=["doc_id"])
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     reasons = ["array_join(objections, ',') AS objections", "n_insults > 0 AS abusive"]
     return scored.selectExpr("doc_id", *counts, "base_failed", "kept", "quality", *reasons)
@@ -64,7 +64,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter of the documents that are `held_out`."""
     is_held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", is_held_out)
+    docs = spread_documents(spark, data_dir).withColumn("held_out", is_held_out)
     predicted = language.identify_language(docs, language.fit_language_model(docs.where("NOT held_out")))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "family")
 
@@ -73,13 +73,14 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, balanced by bytes, and `slot`, its position there. Copies of a text are spread out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     measured = docs.select("doc_id", sharding.record_size().alias("size"), F.expr("crc32(nvl(text, '')) AS text_crc32"))
-    records, keys = scratch_table(measured, "records"), ["doc_id", "text_crc32"]
+    numbered = sharding.number_copies(scratch_table(measured, "sizes"), ["doc_id", "text_crc32"], "copy")
+    records, keys = scratch_table(numbered, "records"), ["doc_id", "text_crc32", "copy"]
 
     store = sharding.SlotMapStore(spark, scratch_folder(spark, "slot-map"))
     slot_map = sharding.rebalance(records, store, SHARDS, keys, F.col("size"))
     placed = sharding.number_in_shards(sharding.assign_shards(records, slot_map, keys), slot_map, keys, "slot")
     layout = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
-    return placed.selectExpr(*records.columns, *layout, "virtual_slot", f"{slot_map.version} AS map_version")
+    return placed.selectExpr(*measured.columns, *layout, "virtual_slot", f"{slot_map.version} AS map_version")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and SHA-256 digest of the spans that strict patterns prove, and all its `spans`."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     found = pii.find_pii(docs, pii.fit_pii_model(docs)).withColumn("base", F.expr("filter(pii, span -> span.base)"))
     counts = (
         F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}")
@@ -106,7 +107,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed: by a rule or else by its host's reputation, which all pages' contents form."""
+    """Whether each page's URL is allowed: by a rule or else by its host's reputation for junk and spam."""
     pages = read_corpus_table(spark, data_dir, "pages")
     judged = urls.judge_urls(pages, urls.label_pages(pages), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermap.llm.frames import text_or_empty, unused_name
+from tiermap.llm.frames import text_or_empty
 from tiermap.operators.ranking import number_per_key
 from tiermap.sources.files import FileSystem, escape_glob
 
@@ -65,6 +65,17 @@ def record_size(text: str = "text") -> Column:
     return F.octet_length(text_or_empty(text)).cast("bigint") + 1
 
 
+def number_copies(rows: DataFrame, keys: Sequence[str], copy: str) -> DataFrame:
+    """Number the rows that have equal `keys` from 1, in any order. As a further key, that spreads them over slots."""
+    packed = rows.select(F.struct(*keys).alias("key"), F.struct("*").alias("row"))
+    return _unpacked(number_per_key(packed, ["key"], ["key"], "number"), copy, F.col("number"))
+
+
+def _unpacked(packed: DataFrame, name: str, value: Column) -> DataFrame:
+    """The fields of the struct `row`, with a value as one more column or in place of the field of that name."""
+    return packed.select(F.col("row").withField(name, value).alias("row")).select("row.*")
+
+
 def _virtual_slot(keys: Sequence[str], slots: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
 
@@ -130,8 +141,8 @@ def rebalance(
     """Balance the store's latest map for the bytes of all rows, and store it as the next version if it changed.
 
     `slots` counts only for an empty store. Rows with equal `keys`, nulls included, share a slot, so give keys that
-    tell the rows apart, or the text alone to keep copies together. A slot is never split: a shard cannot be lighter
-    than its largest slot. Without rows the slots are dealt round.
+    tell the rows apart, if need be by `number_copies`, or the text alone to keep copies together. A slot is never
+    split: a shard cannot be lighter than its largest slot. Without rows the slots are dealt round.
     """
     versions = store.versions()
     latest = store.load(versions[-1]) if versions else SlotMap(0, (_UNPLACED,) * slots)
@@ -166,9 +177,7 @@ def number_in_shards(sharded: DataFrame, slot_map: SlotMap, order: Sequence[str]
 
     packed = sharded.select("virtual_slot", F.struct(*order).alias("sort_key"), F.struct("*").alias("row"))
     numbered = _with_slot_value(number_per_key(packed, ["virtual_slot"], ["sort_key"], "number"), "first", firsts)
-    holder = unused_name(sharded, "_position")
-    placed = numbered.select("row.*", F.expr("first + number - 1").alias(holder))
-    return placed.withColumn(position, F.col(holder)).drop(holder)
+    return _unpacked(numbered, position, F.expr("first + number - 1"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

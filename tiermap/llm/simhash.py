@@ -38,6 +38,8 @@ _BLOCK_SHINGLES = 50_000
 _BALLS_PER_CELL = 4096
 _MIN_CELL_BITS = 10
 
+_ROWS_PER_TASK = 5_000_000
+
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The fingerprint of a UTF-8 text as a signed number: the bits that are set in most of its shingles' hashes."""
@@ -98,10 +100,14 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Pairs `low`, `high` of the values of `fingerprint` that connect whatever is within `max_distance` bits."""
     if not 0 <= max_distance <= 6:
         raise ValueError("Ball hashing suits distances of 0 to 6 bits")
-    cell_bits = max(_MIN_CELL_BITS, (fingerprints.count() // _BALLS_PER_CELL).bit_length())
+    count = fingerprints.count()
+    cell_bits = max(_MIN_CELL_BITS, (count // _BALLS_PER_CELL).bit_length())
     inner, outer = _flips_by_cell(max_distance // 2, cell_bits), _flips_by_cell((max_distance + 1) // 2, cell_bits)
 
-    routed = fingerprints.select("fingerprint").distinct().withColumn("route", F.explode(F.lit(list(outer))))
+    # Adaptive execution would size these tasks by the few bytes that they read, not by the many rows that they send.
+    tasks = 1 + count * len(outer) // _ROWS_PER_TASK
+    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    routed = distinct.withColumn("route", F.explode(F.lit(list(outer))))
     cells = routed.withColumn("cell", _cell(F.col("fingerprint"), cell_bits).bitwiseXOR(F.col("route")))
     pairs = cells.groupBy("cell").applyInArrow(lambda cell: _meet(cell, inner, outer), "low bigint, high bigint")
     return pairs.distinct().where(F.expr("bit_count(low ^ high)") <= max_distance)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermap.schemas import Layout, ddl
-from tiermap.sources.files import escape_glob
+from tiermap.sources.files import FileSystem, escape_glob
 from tiermap.sources.tables import table_path
 
 CORPUS_TABLES: dict[str, Layout] = {
@@ -12,7 +12,20 @@ CORPUS_TABLES: dict[str, Layout] = {
     "benchmark": {"item_id": "bigint", "text": "string"},
 }
 
+# A table is dealt out in parts of at least the first size, unless each core would get more than the second.
+_SPREAD_BYTES = (2 << 20, 128 << 20)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table with its declared schema."""
     return spark.read.schema(ddl(CORPUS_TABLES[name])).parquet(escape_glob(table_path(data_dir, name)))
+
+
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work that is costly per byte. A small table in few files is first dealt out over the cores."""
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) >= cores:
+        return docs
+    least, most = _SPREAD_BYTES
+    size = FileSystem(spark, data_dir).size(table_path(data_dir, "documents"))
+    return docs.repartition(min(size // least, cores)) if 2 * least <= size <= most * cores else docs

@@ -55,8 +55,9 @@ def _record_id(page_id: Column, url: Column, digest: Column) -> Column:
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add `refers_to`, the id of the record that holds a revisit's payload. Only digests are grouped to find it."""
     large = pages.where(F.length("payload") >= min_revisit_bytes)
-    groups = large.groupBy("digest").agg(F.expr("min(struct(page_id IS NULL, page_id, url)) AS first"), F.count("*"))
-    originals = groups.where(F.col("count(1)") > 1).select(
+    first = F.expr("min(struct(page_id IS NULL, page_id, url)) AS first")
+    groups = large.groupBy("digest").agg(first, F.count("*").alias("pages"))
+    originals = groups.where("pages > 1").select(
         F.col("digest").alias("key"),
         "first.page_id",
         _record_id(F.col("first.page_id"), F.col("first.url"), F.col("digest")).alias("record_id"),
