@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tiermap.operators.joins import join_skewed
 from tiermap.operators.ranking import number_per_key
-from tiermap.sources.scratch import checkpoint
+from tiermap.sources.scratch import checkpoint, scratch_table
 
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, median: str, accuracy: int = 1000, groups: Column | None = None
+    rows: DataFrame, keys: Sequence[str], value: str, median: str, accuracy: int = 128, groups: Column | None = None
 ) -> DataFrame:
     """The keys and `median` of each group that has a non-null, finite value. Null keys form groups.
 
@@ -38,8 +38,10 @@ def exact_median(
         .selectExpr("grouped", "bucket", "held", "(size + 1) DIV 2 - before AS low", "size DIV 2 + 1 - before AS high")
         .where("high >= 1 AND low <= held")
     )
+    # Stored tables have a measured size, so Spark can broadcast them without first shuffling the other side.
+    middles = scratch_table(middles, "middle-buckets")
     wanted = join_skewed(shares.select("grouped", "bucket", "cell"), middles, ["grouped", "bucket"])
-    contenders = checkpoint(join_skewed(values, wanted, ["cell", "bucket"]))
+    contenders = checkpoint(join_skewed(values, scratch_table(wanted, "middle-cells"), ["cell", "bucket"]))
     return (
         number_per_key(contenders, ["grouped", "bucket"], [value], "place")
         .where("place IN (low, high)")

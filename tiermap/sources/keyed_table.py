@@ -54,6 +54,8 @@ class KeyedTable:
     def read_buckets_of(self, rows: DataFrame) -> DataFrame:
         """The current rows in the buckets that some rows fall into: all that share a `bucket_by` value, and others."""
         touched = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        if len(touched) > _BUCKETS // 2:
+            return self.read()
         return self._read(F.expr(f"_bucket IN ({', '.join(map(str, touched)) or 'NULL'})"))
 
     def _bucket(self) -> Column:
