@@ -65,6 +65,12 @@ def test_map_spreads_a_hot_id_over_tasks(spark, as_if_large, hot_table, build_ma
     assert ("skew=true" in executed_plan(result)) == (hot_table != "history")
 
 
+@pytest.mark.parametrize("name", ["tiered_directory", "provider_map", "provider_map_as_of"])
+def test_hot_ids_get_the_same_rows_as_ordinary_ones(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("tiermap.operators.joins.HOT_JOIN_ROWS", 1)
+    assert_matches_sql(named_queries()[name](spark, awkward_dir), awkward_dir, load_sql(name))
+
+
 @pytest.mark.parametrize(("name", "shuffles"), [("provider_map", 4), ("provider_map_as_of", 6)])
 def test_map_without_a_hot_id_takes_few_shuffles(spark, small_dir, as_if_large, name, shuffles):
     plan = executed_plan(named_queries()[name](spark, small_dir))

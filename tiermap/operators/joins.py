@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key is hot."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from tiermap.operators.hot_keys import hot_key_condition
 # A key with more rows than this on the two sides of a join is worth the extra shuffles that let Spark split it.
 HOT_JOIN_ROWS = 10_000
 
+_SALTS = 64
+
 
 def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` in the one shape in which adaptive execution splits hot keys over many tasks.
@@ -26,14 +29,22 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, ["_route", *keys], how).drop("_route")
 
 
-def hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
-    """The `hot_key_condition` of two inputs together, from a probe of their key columns."""
-    return hot_key_condition(left.select(*keys).union(right.select(*keys)), keys, HOT_JOIN_ROWS)
+def hot_join_keys(keys: Sequence[str], *inputs: DataFrame) -> Column | None:
+    """The `hot_key_condition` of a join's inputs together, from a probe of their key columns."""
+    return hot_key_condition(reduce(DataFrame.union, (rows.select(*keys) for rows in inputs)), keys, HOT_JOIN_ROWS)
+
 
+def left_join_one(left: DataFrame, right: DataFrame, keys: Sequence[str], is_hot: Column | None) -> DataFrame:
+    """A left outer join with one row per key on the right. Without hot keys it reuses both sides' partitioning.
 
-def left_join_one(left: DataFrame, right: DataFrame, keys: Sequence[str], has_hot_keys: bool) -> DataFrame:
-    """A left outer join with one row per key on the right. Without hot keys it reuses both sides' partitioning."""
-    return join_skewed(left, right, keys, "left") if has_hot_keys else left.join(right, list(keys), "left")
+    Hot keys are salted. Adaptive execution judges by compressed bytes, and would miss a key whose rows look alike.
+    """
+    if is_hot is None:
+        return left.join(right, list(keys), "left")
+    salts = F.when(is_hot, _SALTS).otherwise(1)
+    salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), salts))
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
 
 
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], is_hot: Column | None) -> DataFrame:

@@ -53,9 +53,9 @@ def provider_map_as_of(
     """
     dates = run_dates(snapshots)
     listed = snapshots.selectExpr("run_date AS as_of", *LISTING)
-    is_hot = hot_join_keys(snapshots, locations, ["provider_id"])
+    is_hot = hot_join_keys(["provider_id"], snapshots, locations)
     placed = left_join_many(listed, _geo_as_of(locations, dates, rules), _KEYS, is_hot)
-    rated = left_join_one(placed, _ratings_as_of(history, listed, dates), _KEYS, has_hot_keys=is_hot is not None)
+    rated = left_join_one(placed, _ratings_as_of(history, listed, dates), _KEYS, is_hot)
     return finish_map(rated, rules).select("as_of", *PROVIDER_MAP)
 
 

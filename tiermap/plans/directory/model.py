@@ -39,10 +39,10 @@ def with_tier(rated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return rated.withColumn("tier", earned)
 
 
-def attach_ratings(providers: DataFrame, latest: DataFrame, has_hot_ids: bool = True) -> DataFrame:
-    """Add `rating` and `reviews_count`, keeping the providers that have none."""
+def attach_ratings(providers: DataFrame, latest: DataFrame, is_hot: Column | None = None) -> DataFrame:
+    """Add `rating` and `reviews_count`, keeping the providers that have none. See `hot_join_keys` for `is_hot`."""
     ratings = latest.select("provider_id", "rating", "reviews_count")
-    return left_join_one(providers, ratings, ["provider_id"], has_hot_ids)
+    return left_join_one(providers, ratings, ["provider_id"], is_hot)
 
 
 def attach_geo(providers: DataFrame, geo: DataFrame, is_hot: Column | None = None) -> DataFrame:
@@ -57,7 +57,8 @@ def finish_map(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def tiered_directory(providers: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every listing with its latest rating and its tier."""
-    return with_tier(attach_ratings(project_providers(providers), latest_ratings(history)), rules)
+    is_hot = hot_join_keys(["provider_id"], providers)
+    return with_tier(attach_ratings(project_providers(providers), latest_ratings(history), is_hot), rules)
 
 
 def provider_map(
@@ -68,9 +69,9 @@ def provider_map(
     The ids of providers and locations are probed at once. If none is hot, each input is read once and both joins
     share one partitioning.
     """
-    is_hot = hot_join_keys(providers, locations, ["provider_id"])
+    is_hot = hot_join_keys(["provider_id"], providers, locations)
     placed = attach_geo(project_providers(providers), provider_geo(locations, rules), is_hot)
-    rated = attach_ratings(placed, latest_ratings(history), has_hot_ids=is_hot is not None)
+    rated = attach_ratings(placed, latest_ratings(history), is_hot)
     return finish_map(rated, rules).select(*PROVIDER_MAP)
 
 
