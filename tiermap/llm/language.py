@@ -48,6 +48,9 @@ _SNIPPET_WORDS = (2, 4, 10)
 # The n-grams of a long text are counted in blocks of this many characters.
 _BLOCK_CHARS = 1 << 18
 
+# This many bins of the sampling histogram span a factor of e, so that each adds about 3% to a sample.
+_BINS_PER_E = 32
+
 # Turns a margin into log-odds: a text on a machine's margin counts as 95% certain.
 _MARGIN_SLOPE = 3.0
 
@@ -123,15 +126,24 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, texts_per_language: int, text: str, label: str) -> tuple[list[str], DataFrame]:
-    """The labels, and of each the distinct texts with the smallest `draw`. Only those texts are ever shuffled."""
+    """The labels, and of each the distinct texts with the smallest `draw`, numbered by `rank`.
+
+    A histogram of the draws, on a logarithmic scale, tells where to cut. Hardly any other text is ever shuffled.
+    """
     usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    drawn = usable.select(F.col(label).alias("label"), F.xxhash64(text, label).alias("draw"), F.col(text).alias("text"))
-    lowest = top_per_key(drawn.select("label", "draw").distinct(), ["label"], ["draw"], texts_per_language, "rank")
-    cutoffs = dict(lowest.groupBy("label").max("draw").take(MAX_MACHINES + 1))
-    if len(cutoffs) > MAX_MACHINES:
+    draw = F.shiftrightunsigned(F.xxhash64(text, label), 1)
+    drawn = usable.select(label, draw, F.floor(_BINS_PER_E * F.log1p(draw)), text).toDF("label", "draw", "bin", "text")
+
+    bins = drawn.groupBy("label", "bin").agg(F.count_distinct("draw").alias("texts"))
+    before = F.expr("sum(texts) OVER (PARTITION BY label ORDER BY bin) - texts")
+    needed = bins.withColumn("before", before).where(F.col("before") < texts_per_language)
+    last_bins = dict(needed.groupBy("label").max("bin").take(MAX_MACHINES + 1))
+    if len(last_bins) > MAX_MACHINES:
         raise ValueError(f"There are more than {MAX_MACHINES} languages")
-    cutoff = F.map_from_arrays(F.lit(list(cutoffs)).cast("array<string>"), F.lit(list(cutoffs.values())))
-    return sorted(cutoffs), drawn.where(F.col("draw") <= cutoff[F.col("label")]).distinct()
+
+    last_bin = F.map_from_arrays(F.lit(list(last_bins)).cast("array<string>"), F.lit(list(last_bins.values())))
+    chosen = drawn.where(F.col("bin") <= last_bin[F.col("label")]).distinct().repartitionByRange("label")
+    return sorted(last_bins), top_per_key(chosen, ["label"], ["draw"], texts_per_language, "rank")
 
 
 def fit_language_model(
@@ -169,9 +181,10 @@ def fit_language_model(
         ranked = scratch_table(top_per_key(sample, ["label"], ["draw"], texts_per_side, "rank"), "language-sample")
         entrants = ranked.join(F.broadcast(labelled.sparkSession.createDataFrame(pa.Table.from_pylist(roles))), "label")
         # Taking texts by their rank in their language gives the languages of a family equal shares of its side.
-        sides = top_per_key(entrants, ["contest", "is_first"], ["rank", "label"], texts_per_side, "seat")
-        trained = sides.repartition(4 * len(contests), "contest").groupBy("contest")
-        for number, weights in trained.applyInArrow(_train, "contest bigint, weights binary").collect():
+        by_contest = entrants.repartitionByRange(len(contests), "contest")
+        sides = top_per_key(by_contest, ["contest", "is_first"], ["rank", "label"], texts_per_side, "seat")
+        trained = sides.groupBy("contest").applyInArrow(_train, "contest bigint, weights binary")
+        for number, weights in trained.collect():
             machines[contests[number]] = np.frombuffer(weights, np.float32)
     return LanguageModel(dict(members), machines, folding_table(keep_digits=False))
 
