@@ -9,7 +9,7 @@ from tiermap.sql_text import load_sql, sql_files
 
 QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & sql_files().keys())
-GATED = ["daily_refresh", "export_provider_map", "publish_gate"]
+GATED = ["daily_refresh", "export_provider_map", "publish_gate", "rebuild_from_archive"]
 
 
 @pytest.mark.parametrize("name", STATED)
