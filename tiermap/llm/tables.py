@@ -24,8 +24,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, for work that is costly per byte. A small table in few files is first dealt out over the cores."""
     docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    if len(docs.inputFiles()) >= cores:
-        return docs
     least, most = _SPREAD_BYTES
     size = FileSystem(spark, data_dir).size(table_path(data_dir, "documents"))
-    return docs.repartition(min(size // least, cores)) if 2 * least <= size <= most * cores else docs
+    if 2 * least <= size <= most * cores and len(docs.inputFiles()) < cores:
+        return docs.repartition(min(size // least, cores))
+    return docs
