@@ -1,7 +1,5 @@
 """The corpus queries and the pipeline, on sample, odd and empty tables."""
 
-import inspect
-
 import duckdb
 import pytest
 
@@ -9,12 +7,11 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_DOCS, assert_clutter_is_intact, cluttered, prose, records, write_corpus
 from tests.support import assert_rows
 from tiermap.llm import queries
-from tiermap.llm.tables import CORPUS_TABLES, read_corpus_table
+from tiermap.llm.__main__ import QUERIES, main
+from tiermap.llm.tables import CORPUS_TABLES, read_corpus_table, spread_documents
 from tiermap.sources.scratch import scratch_table
 from tiermap.sql_text import load_sql
 
-QUERIES = [it for _, it in inspect.getmembers(queries, inspect.isfunction) if it.__module__ == queries.__name__]
-
 
 @pytest.fixture(scope="module")
 def nulls_dir(tmp_path_factory):
@@ -35,11 +32,23 @@ def test_queries_equal_their_sql(spark, request, query, folder):
         assert_rows(result, expected.fetchall())
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_command_line(spark, nulls_dir, tmp_path):
+    main(["benchmark_leaks", "--data", nulls_dir, "--save", f"{tmp_path}/leaks"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/leaks"), [(doc_id, False, 0, "") for doc_id in range(15)])
+
+
+def test_a_single_file_is_dealt_out_whole(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("tiermap.llm.tables._SPREAD_BYTES", (1000, 1 << 30))
+    spread = spread_documents(spark, small_dir)
+    assert spread.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+    assert_rows(spread, read_corpus_table(spark, small_dir, "documents").collect())
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     footer, item, original = "All rights reserved by nobody at all", prose("item", 30), prose("original", 2000)
     docs = [
