@@ -66,9 +66,12 @@ def test_map_spreads_a_hot_id_over_tasks(spark, as_if_large, hot_table, build_ma
 
 
 @pytest.mark.parametrize("name", ["tiered_directory", "provider_map", "provider_map_as_of"])
-def test_hot_ids_get_the_same_rows_as_ordinary_ones(spark, awkward_dir, monkeypatch, name):
+def test_hot_ids_get_the_same_rows_as_ordinary_ones(spark, awkward_dir, configure, monkeypatch, name):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
     monkeypatch.setattr("tiermap.operators.joins.HOT_JOIN_ROWS", 1)
-    assert_matches_sql(named_queries()[name](spark, awkward_dir), awkward_dir, load_sql(name))
+    result = named_queries()[name](spark, awkward_dir)
+    assert "_salt" in executed_plan(result)
+    assert_matches_sql(result, awkward_dir, load_sql(name))
 
 
 @pytest.mark.parametrize(("name", "shuffles"), [("provider_map", 4), ("provider_map_as_of", 6)])

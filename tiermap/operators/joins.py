@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermap.operators.hot_keys import hot_key_condition
+from tiermap.session import fit_one_task
 
 # A key with more rows than this on the two sides of a join is worth the extra shuffles that let Spark split it.
 HOT_JOIN_ROWS = 10_000
@@ -30,7 +31,12 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def hot_join_keys(keys: Sequence[str], *inputs: DataFrame) -> Column | None:
-    """The `hot_key_condition` of a join's inputs together, from a probe of their key columns."""
+    """The `hot_key_condition` of a join's inputs together, from a probe of their key columns.
+
+    Inputs so small that Spark would give them to one task anyway are not probed.
+    """
+    if fit_one_task(*inputs):
+        return None
     return hot_key_condition(reduce(DataFrame.union, (rows.select(*keys) for rows in inputs)), keys, HOT_JOIN_ROWS)
 
 

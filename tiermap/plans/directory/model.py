@@ -66,8 +66,8 @@ def provider_map(
 ) -> DataFrame:
     """The tiered directory with coordinates, distance from the centre and the radius flag.
 
-    The ids of providers and locations are probed at once. If none is hot, each input is read once and both joins
-    share one partitioning.
+    The ids of providers and locations are probed at once, unless they are few. If none is hot, each input is read
+    once and both joins share one partitioning.
     """
     is_hot = hot_join_keys(["provider_id"], providers, locations)
     placed = attach_geo(project_providers(providers), provider_geo(locations, rules), is_hot)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,3 +32,11 @@ def build_session(app_name: str = "tiermap", overrides: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fit_one_task(*inputs: DataFrame) -> bool:
+    """Whether Spark estimates the inputs together at less than the size to which it merges shuffle partitions."""
+    spark = inputs[0].sparkSession
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    estimate = sum(int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) for rows in inputs)
+    return estimate < spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
