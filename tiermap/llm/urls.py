@@ -96,9 +96,9 @@ def _prior_strength(nodes: DataFrame, parent: Sequence[str]) -> float:
         "(count(*) - 1) * avg(1 / n) AS noise",
         "count(*) - 1 AS freedom",
     ]
-    totals = (F.sum(name) for name in ("spread", "repeats", "squares", "noise", "freedom"))
+    totals = (F.zeroifnull(F.sum(name)) for name in ("spread", "repeats", "squares", "noise", "freedom"))
     spread, repeats, squares, noise, freedom = siblings.agg(*map(F.expr, sums)).agg(*totals).first()
-    if not freedom or repeats <= 0:
+    if freedom <= 0 or repeats <= 0:
         return _DEFAULT_STRENGTH
     within = spread / repeats
     between = (squares - within * noise) / freedom
