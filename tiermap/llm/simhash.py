@@ -26,6 +26,7 @@ from tiermap.llm.workers import in_workers
 from tiermap.operators.components import connected_components
 from tiermap.operators.joins import join_skewed
 from tiermap.operators.ranking import first_per_key
+from tiermap.session import shuffle_partitions
 from tiermap.sources.scratch import scratch_table
 
 _BITS = 64
@@ -105,7 +106,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     inner, outer = _flips_by_cell(max_distance // 2, cell_bits), _flips_by_cell((max_distance + 1) // 2, cell_bits)
 
     # Adaptive execution would size these tasks by the few bytes that they read, not by the many rows that they send.
-    tasks = 1 + count * len(outer) // _ROWS_PER_TASK
+    tasks = max(shuffle_partitions(fingerprints.sparkSession), count * len(outer) // _ROWS_PER_TASK)
     distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
     routed = distinct.withColumn("route", F.explode(F.lit(list(outer))))
     cells = routed.withColumn("cell", _cell(F.col("fingerprint"), cell_bits).bitwiseXOR(F.col("route")))
