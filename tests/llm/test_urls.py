@@ -2,13 +2,16 @@
 
 import random
 import re
+from itertools import product
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clutter_is_intact, cluttered, prose, records
 from tests.support import assert_rows, executed_plan, frame
 from tiermap.llm.queries import URL_RULES
-from tiermap.llm.urls import host_reputation, judge_urls, label_pages
+from tiermap.llm.urls import beta_lower_bound, host_reputation, judge_urls, label_pages
 from tiermap.schemas import text_columns
 
 OUTCOME = {"url": "string", "bad": "boolean"}
@@ -79,6 +82,18 @@ def test_shrinkage_beats_raw_shares_and_the_bound_holds(spark):
     assert sum(row.bad_rate_bound <= truth[row.host] for row in hosts) / len(truth) == pytest.approx(0.95, abs=0.04)
 
 
+@pytest.mark.parametrize("confidence", [0.9, 0.95, 0.99])
+def test_the_bound_keeps_its_confidence_for_skewed_posteriors(spark, confidence):
+    shapes = [0.001, 0.1, 0.5, 1.0, 3.0, 20.0, 5000.0]
+    posteriors = frame(spark, {"alpha": "double", "beta": "double"}, product(shapes, shapes))
+    bounded = posteriors.withColumn("bound", beta_lower_bound(F.col("alpha"), F.col("beta"), confidence))
+    for alpha, beta, bound in bounded.collect():
+        shares = np.random.default_rng(0).beta(alpha, beta, 100_000)
+        assert np.mean(shares >= bound) >= confidence - 0.015
+        if beta >= 0.5:
+            assert bound == pytest.approx(np.quantile(shares, 1 - confidence), abs=0.02)
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     cases = {
         f"<script>if (a || b || !c) {{'</p>|||||||||||||'}}</script><p class='ads'>{prose(1, 20)} alphabets</p>": False,

@@ -30,6 +30,9 @@ SPAM_TERMS = ("casino", "poker", "bets", "betting", "pills", "viagra", "adult",
 _STRENGTH_RANGE = (1.0, 1000.0)
 _DEFAULT_STRENGTH = 10.0
 
+# Below this shape the cube root of a gamma variable is far from normal. Raising `beta` to it only lowers a bound.
+_LEAST_SHAPE = 0.125
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -131,27 +134,45 @@ def _posteriors(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The share that a beta distribution exceeds with the given confidence, which must be at least a half.
+
+    The odds of a beta variable are a ratio of two gamma variables, whose cube roots are nearly normal (Paulson, "An
+    Approximate Normalization of the Analysis of Variance Distribution", 1942). That also suits the skewed posteriors
+    of little-known hosts, where the mean less some deviations would not keep its confidence.
+    """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("The confidence must be at least 0.5 and below 1")
+    z = NormalDist().inv_cdf(confidence)
+    bad_variance, good_variance = 1 / (9 * alpha), 1 / (9 * F.greatest(beta, F.lit(_LEAST_SHAPE)))
+    bad_mean, good_mean = 1 - bad_variance, 1 - good_variance
+    clearance = bad_mean**2 - z**2 * bad_variance
+    root = clearance / (bad_mean * good_mean + z * F.sqrt(clearance * good_variance + good_mean**2 * bad_variance))
+    odds = root**3 * good_variance / bad_variance
+    return F.when(bad_mean > z * F.sqrt(bad_variance), 1 - 1 / (1 + odds)).otherwise(0.0)
+
+
 def host_reputation(
     outcomes: DataFrame, confidence: float = 0.95, compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES
 ) -> DataFrame:
     """One row for each `host` of some outcomes, which have a `url` and a boolean `bad` that is null if unknown.
 
     `n_labelled` and `n_bad` count its rows, repeated ones included. `bad_rate` is the posterior mean of its share of
-    bad pages, and `bad_rate_bound` the share that it exceeds with the given confidence, by the normal approximation.
+    bad pages, and `bad_rate_bound` the share that it exceeds with the given confidence.
     """
     counts = outcomes.groupBy(host_of("url").alias("host")).agg(
         F.expr("double(count(bad)) AS n"), F.expr("double(count_if(bad)) AS bad")
     )
     hosts = scratch_table(_with_ancestors(counts, compound_suffixes), "hosts")
-    deviation = "sqrt(alpha * beta / (alpha + beta + 1)) / (alpha + beta)"
-    return _posteriors(hosts, ["suffix", "domain", "host"]).selectExpr(
+    posteriors = _posteriors(hosts, ["suffix", "domain", "host"])
+    return posteriors.withColumn("bound", beta_lower_bound(F.col("alpha"), F.col("beta"), confidence)).selectExpr(
         "host",
         "domain",
         "suffix",
         "bigint(n) AS n_labelled",
         "bigint(bad) AS n_bad",
         "round(alpha / (alpha + beta), 9) AS bad_rate",
-        f"round(greatest(bad_rate - {NormalDist().inv_cdf(confidence)}D * {deviation}, 0), 9) AS bad_rate_bound",
+        "round(bound, 9) AS bad_rate_bound",
     )
 
 
