@@ -72,6 +72,16 @@ def test_bundles_are_plain_zstandard_with_a_seek_table(spark, archive):
         assert len(block) == int(re.search(rb"Content-Length: (\d+)", head)[1]) + 4
 
 
+def test_a_large_bundle_is_read_by_many_tasks(spark, tmp_path):
+    pages = [(number, None, prose(number, 30)) for number in range(20)]
+    write_archive(pages_of(spark, pages).coalesce(1), str(tmp_path), packing=Packing(frame_bytes=1))
+    assert len(list((tmp_path / "bundles").glob("*.zst"))) == 1
+    stored = read_archive(spark, str(tmp_path), split_frames=3)
+    assert_rows(stored.selectExpr("page_id", "string(payload)"), [(page_id, html) for page_id, _, html in pages])
+    per_task = stored.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sorted(count for _, count in per_task) == [2, *[3] * 6]
+
+
 def test_single_records_are_fetched_by_id(spark, archive):
     wanted = read_archive(spark, str(archive)).where("page_id IN (4, 5, 6, 150, 300)")
     assert sorted(fetch_records(wanted, str(archive)).collect()) == sorted(wanted.collect())

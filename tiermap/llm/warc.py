@@ -24,7 +24,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiermap.llm.frames import text_or_empty, unused_name, with_lookup
 from tiermap.llm.seekable import SeekableReader, SeekableWriter
-from tiermap.session import shuffle_partitions
 from tiermap.sources.files import FileSystem, escape_glob
 from tiermap.sources.scratch import scratch_table
 
@@ -187,23 +186,27 @@ def _described(parts: DataFrame) -> DataFrame:
     )
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+def read_archive(spark: SparkSession, folder: str, split_frames: int = 512) -> DataFrame:
     """All records of an archive, read from its bundles. A damaged bundle fails the job.
 
     The columns are `record_id`, `record_type`, `page_id`, `url`, `fetched_at`, `refers_to`, `stated_digest` and
-    `payload`, which is empty for a revisit.
+    `payload`, which is empty for a revisit. Bundles are read in splits of at most `split_frames` frames, by as many
+    tasks as there are splits, so the work that a lost executor costs does not grow with the archive.
     """
     uri = _bundle_uri(spark, folder)
 
-    def read_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, bundles = pyarrow.fs.FileSystem.from_uri(uri)
-        for (bundle,) in _rows(batches):
+        for bundle, first in _rows(batches):
             with files.open_input_file(f"{bundles}/{bundle}") as source:
                 reader = SeekableReader(source)
-                yield from (_split_records(reader.read_frame(number)) for number in range(reader.frames))
+                for number in range(first, min(first + split_frames, reader.frames)):
+                    yield _split_records(reader.read_frame(number))
 
-    names = read_index(spark, folder).select("bundle").distinct().repartition(shuffle_partitions(spark))
-    return _described(names.mapInArrow(read_bundles, from_arrow_schema(_PARTS)))
+    begins_split = (F.col("offset") == 0) & (F.col("frame") % split_frames == 0)
+    splits = read_index(spark, folder).where(begins_split).select("bundle", "frame")
+    dealt = splits.repartitionByRange(max(splits.count(), 1), "bundle", "frame")
+    return _described(dealt.mapInArrow(read_splits, from_arrow_schema(_PARTS)))
 
 
 def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
