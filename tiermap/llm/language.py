@@ -178,7 +178,7 @@ def fit_language_model(
             for party in (first, second)
             for language in (members[party] if family is None else [party])
         ]
-        ranked = scratch_table(top_per_key(sample, ["label"], ["draw"], texts_per_side, "rank"), "language-sample")
+        ranked = scratch_table(sample, "language-sample")
         entrants = ranked.join(F.broadcast(labelled.sparkSession.createDataFrame(pa.Table.from_pylist(roles))), "label")
         # Taking texts by their rank in their language gives the languages of a family equal shares of its side.
         by_contest = entrants.repartitionByRange(len(contests), "contest")
