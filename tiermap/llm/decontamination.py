@@ -2,6 +2,7 @@
 
 The benchmark is indexed in blocks of bounded size, and each block is broadcast and matched against every whole text
 by q-gram filtering and banded alignment (see `qgrams`). With one block the corpus is read once and never shuffled.
+Each further block costs one more pass, so raise `block_chars` as far as the workers' memory allows.
 """
 
 from collections.abc import Iterator
@@ -116,8 +117,12 @@ def find_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), text: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    block_chars: int = BLOCK_CHARS,
+    text: str = "text",
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns unchanged."""
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return find_leaks(packed, benchmark, tolerance).where("size(leaks) = 0").select("row.*")
+    return find_leaks(packed, benchmark, tolerance, block_chars).where("size(leaks) = 0").select("row.*")
