@@ -1,11 +1,12 @@
 """From raw documents to token ids: quality rules, line dedup, near-dedup, decontamination and tokenization.
 
-    spark-submit corpus_pipeline.py <data folder> <new output folder>
+    spark-submit corpus_pipeline.py <data folder> <new output folder> [--stages <folder>]
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns that they were given. The operators' docstrings say what becomes of nulls, ties and repeated rows.
 """
 
+import uuid
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from tiermap.llm import bpe, decontamination, lines, quality, simhash
 from tiermap.llm.queries import TOKENIZER_FILE
 from tiermap.llm.tables import read_corpus_table, spread_documents
 from tiermap.session import build_session
-from tiermap.sources.scratch import scratch_table
+from tiermap.sources.files import FileSystem, escape_glob
+from tiermap.sources.scratch import scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,12 +60,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = spread_documents(spark, data_dir)
-    for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, data_dir), name)
-    return docs
+def run(spark: SparkSession, data_dir: str, *, stages_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    The results last as long as the application, unless they are given a `stages_folder`. A run with the same two
+    folders then goes on after the last stage that was finished, and needs no result before that one. Every attempt
+    writes to a new subfolder, so a half-written result is never read. Take a new folder when the data has changed.
+    """
+    folder = stages_folder or scratch_folder(spark, "pipeline")
+    files = FileSystem(spark, folder)
+    marker = f"_finished-{uuid.uuid5(uuid.NAMESPACE_URL, FileSystem(spark, data_dir).qualify(data_dir))}"
+
+    def result_after(stages: int) -> DataFrame:
+        if not stages:
+            return spread_documents(spark, data_dir)
+        name, stage = STAGES[stages - 1]
+        path = next(files.glob(f"{escape_glob(folder)}/{name}/*/{marker}"), "").removesuffix(f"/{marker}")
+        if not path:
+            path = f"{folder}/{name}/{uuid.uuid4().hex}"
+            stage(spark, result_after(stages - 1), data_dir).write.parquet(path)
+            files.write_text(f"{path}/{marker}")
+        return spark.read.parquet(escape_glob(path))
+
+    return result_after(len(STAGES))
 
 
 def main() -> None:
@@ -71,8 +90,9 @@ def main() -> None:
     parser = ArgumentParser(description="Filter, deduplicate, decontaminate and tokenize a corpus.")
     parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the tokenized documents, as Parquet")
+    parser.add_argument("--stages", help="a folder that keeps the stages' results, so that a stopped run can go on")
     args = parser.parse_args()
-    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+    run(build_session("corpus-pipeline"), args.data, stages_folder=args.stages).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -2,6 +2,7 @@
 
 import duckdb
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_DOCS, assert_clutter_is_intact, cluttered, prose, records, write_corpus
@@ -79,3 +80,26 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
             assert [row["doc_id"] for row in rows if footer in row["text"]] == [3]
             assert all(row["n_chars"] == len(row["text"]) for row in rows)
     assert_rows(corpus_pipeline.run(spark, data_dir).drop("token_ids"), current.drop("token_ids").collect())
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, nulls_dir, tmp_path, monkeypatch):
+    started, conditions = [], {"first": "doc_id > 1", "second": "raise_error('stopped') IS NULL", "third": "doc_id < 5"}
+
+    def stage(name):
+        def apply(spark, docs, data_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        return name, apply
+
+    def run(data_dir):
+        return corpus_pipeline.run(spark, data_dir, stages_folder=f"{tmp_path}/stages [1]").select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, conditions)))
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        run(nulls_dir)
+    conditions["second"] = "doc_id != 3"
+    for _ in range(2):
+        assert_rows(run(nulls_dir), [(2,), (4,)])
+        assert started == ["first", "second", "second", "third"]
+    assert run(write_corpus(tmp_path)).isEmpty()
