@@ -2,6 +2,9 @@
 
 A permanent view has to be SQL text, so these restate `plans.directory` from the same rules and
 constants. The tests hold each view to the rows of its DataFrame counterpart.
+
+Spark lists a view's files and reads their schema anew wherever a query names it. An input that is needed twice is
+therefore named once, in a WITH clause.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +38,7 @@ def view_name(lake: Lake, view: str) -> str:
 
 
 def _newest_run(table: str) -> str:
-    return f"{table} WHERE run_date = (SELECT max(run_date) FROM {table})"
+    return f"(WITH runs AS (TABLE {table}) SELECT * FROM runs WHERE run_date = (SELECT max(run_date) FROM runs))"
 
 
 def _coordinate(name: str) -> str:
@@ -68,10 +71,11 @@ def _same_id(join_no: int) -> str:
 def _with_points(listings: str, geo: str) -> str:
     """A left join in two halves, so that an id with very many points is split, as in `left_join_many`."""
     return f"""
-        SELECT listed.*, lat, lon, distance_mi FROM {listings} AS listed JOIN {geo} AS found ON {_same_id(1)}
+        WITH listed AS (TABLE {listings}), points AS (TABLE {geo})
+        SELECT listed.*, lat, lon, distance_mi FROM listed JOIN points AS found ON {_same_id(1)}
         UNION ALL
-        SELECT listed.*, NULL, NULL, NULL FROM {listings} AS listed
-        ANTI JOIN (SELECT DISTINCT provider_id FROM {geo}) AS found ON {_same_id(1)}"""
+        SELECT listed.*, NULL, NULL, NULL FROM listed
+        ANTI JOIN (SELECT DISTINCT provider_id FROM points) AS found ON {_same_id(1)}"""
 
 
 def latest_ratings_query(ratings: str) -> str:
