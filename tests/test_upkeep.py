@@ -8,14 +8,19 @@ import pytest
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, write_tables
 from tests.test_archives import parsed_files
 from tiermap.cli import main
+from tiermap.config import RATINGS_SOURCE
 from tiermap.errors import DataQualityError
+from tiermap.plans.inputs import recorded_service
 from tiermap.plans.quality.queries import scan_provider_files, scan_rating_files
+from tiermap.plans.refresh import daily, export, landing, views
 from tiermap.plans.upkeep.migration import migrate_table
 from tiermap.plans.upkeep.purge import purge_delisted
 from tiermap.plans.upkeep.queries import rebuild_from_archive
-from tiermap.schemas import TABLES, text_columns
+from tiermap.schemas import RATING_FILE, TABLES, text_columns
 from tiermap.sources.catalog import table_storage
-from tiermap.sources.datasets import Dataset
+from tiermap.sources.datasets import Dataset, landed_ratings
+from tiermap.sources.lake import Lake
+from tiermap.sources.tables import read_table
 from tiermap.sql_text import expand_sql, load_sql
 
 ID = text_columns("provider_id")
@@ -58,6 +63,36 @@ def test_migration_checks_the_copy_and_can_be_repeated(spark, tmp_path):
     assert old_files.items() < files_in(tmp_path).items() == new_files.items()
 
 
+def test_the_daily_run_follows_a_migrated_history(spark, small_dir, tmp_path):
+    lake, service = Lake(f"{tmp_path}/lake", "migrated"), recorded_service(spark, small_dir)
+    snapshots, history = (read_table(spark, small_dir, name) for name in ("provider_snapshots", "rating_history"))
+    day = landing.prepare_lake(lake, snapshots, history)
+    old_files = files_in(lake.ratings)
+
+    main(["migrate", "migrated_bronze.ratings", f"{tmp_path}/new", "--lake", lake.root, "--name", lake.name])
+    daily.run_daily_refresh(spark, lake, service, day)
+    for served in (export.read_export(spark, lake, day), spark.table(views.view_name(lake, "provider_map_v"))):
+        assert_matches_sql(served, small_dir, load_sql("daily_refresh"))
+    assert table_storage(spark, "migrated_bronze.ratings") == (f"file:{tmp_path}/new", "parquet")
+    assert files_in(lake.ratings) == old_files
+
+    located = rows_of(spark.table("migrated_bronze.locations"))
+    assert_rows(landing.backfill_locations(spark, lake, service, [day]), located)
+
+
+def test_published_views_follow_several_moves(spark, tmp_path):
+    lake, table = Lake(f"{tmp_path}/lake", "restless"), "restless_bronze.ratings"
+    daily.open_lake(spark, lake)
+    for day, file_format in ((ONE, "parquet"), (TWO, "csv")):
+        migrate_table(spark, table, f"{tmp_path}/as {file_format}/", file_format)
+        assert landed_ratings(spark, lake).file_format == file_format
+        landing.land_ratings(frame(spark, RATING_FILE, [(day, 4.0, 9, "", None, None)]), lake, RATINGS_SOURCE, day)
+        latest = spark.table(views.view_name(lake, "ratings_latest_v")).select("provider_id", "rating_source")
+        assert_rows(latest, {(ONE, None), (day, None)})
+    with pytest.raises(ValueError, match="given up"):
+        migrate_table(spark, table, lake.ratings, "csv")
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_a_purge_that_stops_between_deleting_and_writing_loses_nothing(spark, tmp_path, monkeypatch, file_format):
     listed = [("left", ONE), ("stays", ONE), ("stays", THREE), ("pauses", TWO)]

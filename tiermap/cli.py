@@ -104,6 +104,8 @@ def build_parser() -> ArgumentParser:
     command = add(commands.migrate, _format_option)
     command.add_argument("table")
     command.add_argument("folder")
+    command.add_argument("--lake", help="the lake whose ratings table it is, if the catalog does not persist")
+    command.add_argument("--name", default=Lake.name, help="the prefix of that lake's catalog databases")
 
     command = add(commands.purge, _format_option, _save_option)
     command.add_argument("snapshots", help="partitioned by run_date")

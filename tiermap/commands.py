@@ -27,7 +27,7 @@ from tiermap.registry import named_queries
 from tiermap.schemas import LOCATION_FILE, PROVIDER_FILE, RATING_FILE
 from tiermap.sources.csv_records import read_records, scan_csv
 from tiermap.sources.csv_tables import scan_inferred
-from tiermap.sources.datasets import Dataset
+from tiermap.sources.datasets import Dataset, landed_ratings
 from tiermap.sources.files import FileSystem
 from tiermap.sources.lake import Lake
 from tiermap.sources.places import CallLimits, LiveService, PlacesService
@@ -108,7 +108,7 @@ def details(spark: SparkSession, args: Namespace) -> None:
     """Look up the places in a run folder's ratings, or else in the date's landed ones, and land their locations."""
     lake = _lake(args)
     service = _service(spark, args, lake.responses)
-    run_details_job(spark, args.run_folder, lake.locations, args.run_date, service, lake.ratings)
+    run_details_job(spark, args.run_folder, lake.locations, args.run_date, service, landed_ratings(spark, lake))
 
 
 def load_locations(spark: SparkSession, args: Namespace) -> None:
@@ -138,6 +138,8 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Copy a table of landed runs to a new folder and format, check the copy and point the table at it."""
+    if args.lake:
+        landing.refresh_ratings_table(spark, _lake(args))
     migrate_table(spark, args.table, args.folder, args.format)
 
 

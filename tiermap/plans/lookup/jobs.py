@@ -12,6 +12,7 @@ from tiermap.plans.lookup import enrich
 from tiermap.schemas import LOCATION_FILE, PROVIDER_FILE, RATING_FILE
 from tiermap.sources.csv_records import scan_csv
 from tiermap.sources.csv_tables import export_csv, land_partition, read_csv, scan_run
+from tiermap.sources.datasets import Dataset
 from tiermap.sources.files import FileSystem
 from tiermap.sources.places import PlacesService
 from tiermap.sources.scratch import checkpoint
@@ -66,16 +67,16 @@ def run_details_job(
     locations_root: str,
     run_date: str | None,
     service: PlacesService,
-    ratings_root: str | None = None,
+    history: Dataset | None = None,
 ) -> DataFrame:
     """Look up the places in a run folder's `ratings.csv`, land their locations and return them as landed.
 
-    The daily run leaves no such file. Without one, the ratings that were landed under `ratings_root` are used.
+    The daily run leaves no such file. Without one, the ratings that were landed in `history` are used.
     """
     run_date = run_date_or_today(run_date)
-    if ratings_root and not FileSystem(spark, run_folder).exists(f"{run_folder}/ratings.csv"):
+    if history and not FileSystem(spark, run_folder).exists(f"{run_folder}/ratings.csv"):
         log.info("%s has no ratings.csv, so the ratings landed for %s are used", run_folder, run_date)
-        ratings = scan_run(spark, ratings_root, RATING_FILE, run_date, RATINGS_SOURCE)
+        ratings = history.read_run(spark, RATINGS_SOURCE, run_date)
     else:
         ratings = read_csv(spark, f"{run_folder}/ratings.csv", RATING_FILE)
     locate_places(ratings, locations_root, f"{run_folder}/detail_rejects", run_date, service)

@@ -20,15 +20,15 @@ from tiermap.plans.refresh.digest import condensed_history
 from tiermap.plans.refresh.export import export_map, read_export
 from tiermap.plans.refresh.landing import land_ratings, load_locations
 from tiermap.plans.refresh.views import publish_views
-from tiermap.schemas import ENRICHED_PROVIDER, LOCATION_FILE, PARTITION_KEYS, PROVIDER_MAP, RATING_FILE, TYPED_LOCATION
+from tiermap.schemas import ENRICHED_PROVIDER, LOCATION_FILE, PARTITION_KEYS, PROVIDER_MAP, TYPED_LOCATION
 from tiermap.sources.catalog import create_layers, materialize, open_native_table
-from tiermap.sources.csv_tables import land_partition, scan_partitioned
+from tiermap.sources.csv_tables import land_partition
+from tiermap.sources.datasets import Dataset, landed_ratings
 from tiermap.sources.files import FileSystem
 from tiermap.sources.inbox import scan_snapshot_or_seed
 from tiermap.sources.lake import Lake
 from tiermap.sources.places import PlacesService
 from tiermap.sources.scratch import checkpoint
-from tiermap.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -117,11 +117,10 @@ def open_lake(spark: SparkSession, lake: Lake, rules: Rules = DEFAULT_RULES) ->
 
 def stored_row_counts(spark: SparkSession, lake: Lake, run_date: str) -> DataFrame:
     """Count the rows in storage: in each landed partition, and in the date's export if there is one."""
-    fs = FileSystem(spark, lake.root)
-    artifacts = [empty_table(spark, {"artifact": "string", **PARTITION_KEYS})]
-    for name, root, layout in (("ratings", lake.ratings, RATING_FILE), ("locations", lake.locations, LOCATION_FILE)):
-        if fs.exists(root):
-            artifacts.append(scan_partitioned(spark, root, layout).select(F.lit(name), *PARTITION_KEYS))
-    if fs.exists(lake.export(run_date)):
+    landed = {"ratings": landed_ratings(spark, lake), "locations": Dataset(lake.locations, LOCATION_FILE)}
+    artifacts = [
+        dataset.read(spark).select(F.lit(name).alias("artifact"), *PARTITION_KEYS) for name, dataset in landed.items()
+    ]
+    if FileSystem(spark, lake.root).exists(lake.export(run_date)):
         artifacts.append(read_export(spark, lake, run_date).select(*map(F.lit, ("export", "provider_map", run_date))))
     return reduce(DataFrame.union, artifacts).groupBy("artifact", *PARTITION_KEYS).agg(F.expr("count(*) AS row_count"))

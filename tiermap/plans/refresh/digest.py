@@ -1,4 +1,4 @@
-"""Sparing the daily run from parsing the whole CSV history again.
+"""Sparing the daily run from reading the whole history again.
 
 The *digest* holds each provider's latest rating over all runs up to some date, and is labelled with
 a fingerprint of the files that it was made from. While those files are unchanged, a run reads the
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermap.plans.directory.recency import LATEST_RATING, latest_ratings
-from tiermap.schemas import RATING_FILE, ddl
-from tiermap.sources.csv_tables import scan_partitioned
+from tiermap.schemas import ddl
+from tiermap.sources.datasets import Dataset, landed_ratings
 from tiermap.sources.files import FileSystem, escape_glob
 from tiermap.sources.lake import Lake
 from tiermap.sources.tables import store
@@ -22,9 +22,9 @@ from tiermap.sources.tables import store
 _SLOTS = ("a", "b")
 
 
-def _labels(spark: SparkSession, root: str) -> dict[str, str]:
+def _labels(spark: SparkSession, landed: Dataset) -> dict[str, str]:
     """For each landed run date, a marker file name that changes with any file of that run or an earlier one."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(escape_glob(root))
+    files = spark.read.load(escape_glob(landed.root), "binaryFile", pathGlobFilter=f"*.{landed.file_format}")
     per_run = files.groupBy(F.regexp_extract("path", ".*/run_date=([^/]+)/", 1)).agg(
         F.expr("bit_xor(xxhash64(path, length, modificationTime))")
     )
@@ -41,11 +41,11 @@ def condensed_history(spark: SparkSession, lake: Lake, run_date: str) -> DataFra
     The digest is brought up to the last run before `run_date`. That date itself stays out of it,
     since it is the one most likely to be run again.
     """
-    fs = FileSystem(spark, lake.root)
+    fs, landed = FileSystem(spark, lake.root), landed_ratings(spark, lake)
     folders = [f"{lake.warehouse('silver')}/ratings_digest/{slot}" for slot in _SLOTS]
-    labels = {day: label for day, label in _labels(spark, lake.ratings).items() if day < run_date}
+    labels = {day: label for day, label in _labels(spark, landed).items() if day < run_date}
     # Listed after the fingerprints were taken: a file that lands in between outdates the label.
-    history = scan_partitioned(spark, lake.ratings, RATING_FILE)
+    history = landed.read(spark)
     if not labels:
         return history
     holders = {

@@ -12,11 +12,10 @@ from tiermap.operators.runs import current_run_date, one_run, run_dates
 from tiermap.plans.directory.locations import coordinate_violations, report_violations, typed_locations
 from tiermap.plans.lookup.enrich import match_providers, normalize_ratings
 from tiermap.plans.lookup.jobs import locate_places
-from tiermap.schemas import LOCATION_FILE, PARTITION_KEYS, RATING_FILE
-from tiermap.sources.catalog import create_layers, materialize, refresh_if_present, register_external_table
-from tiermap.sources.csv_tables import land_partition, land_partitions, scan_run
-from tiermap.sources.datasets import Dataset
-from tiermap.sources.files import FileSystem
+from tiermap.schemas import LOCATION_FILE
+from tiermap.sources.catalog import create_layers, materialize, refresh_if_present
+from tiermap.sources.csv_tables import scan_run
+from tiermap.sources.datasets import Dataset, landed_ratings
 from tiermap.sources.inbox import deliver_snapshots
 from tiermap.sources.lake import Lake
 from tiermap.sources.places import PlacesService
@@ -24,23 +23,26 @@ from tiermap.sources.scratch import checkpoint
 from tiermap.sources.tables import store
 
 
+def _empty_as_null(ratings: DataFrame) -> DataFrame:
+    """CSV cannot tell an empty text from null, and a history must read alike in any format."""
+    return ratings.replace("", None)
+
+
 def refresh_ratings_table(spark: SparkSession, lake: Lake) -> DataFrame:
     """Create or refresh the table over all landed ratings, and return it."""
     create_layers(spark, lake)
-    FileSystem(spark, lake.root).ensure_folder(lake.ratings)
-    return register_external_table(spark, lake.table("bronze", "ratings"), lake.ratings, RATING_FILE)
+    return landed_ratings(spark, lake).register(spark, lake.table("bronze", "ratings"))
 
 
 def land_ratings(ratings: DataFrame, lake: Lake, source: str, run_date: str) -> DataFrame:
     """Make the ratings the content of one partition, and return the table over all partitions."""
-    land_partition(ratings.select(*RATING_FILE), lake.ratings, source, run_date)
+    landed_ratings(ratings.sparkSession, lake).replace_partition(_empty_as_null(ratings), (source, run_date))
     return refresh_ratings_table(ratings.sparkSession, lake)
 
 
 def import_history(history: DataFrame, lake: Lake) -> None:
     """Land ratings of many sources and runs at once, replacing the partitions that they name."""
-    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    land_partitions(history.hint("rebalance", *PARTITION_KEYS), lake.ratings, RATING_FILE)
+    landed_ratings(history.sparkSession, lake).replace_partitions(_empty_as_null(history))
     refresh_if_present(history.sparkSession, lake.table("bronze", "ratings"))
 
 
@@ -75,7 +77,9 @@ def backfill_ratings(
         raise DataQualityError(f"No snapshot or no logged searches for {', '.join(sorted(lacking))}")
     ratings = normalize_ratings(match_providers(snapshots, search_log, rules))
     keyed = ratings.withColumns({"source": F.lit(RATINGS_SOURCE), "run_date": F.col("fetched_at").cast("string")})
-    land_partitions(checkpoint(keyed), lake.ratings, RATING_FILE, expected=[(RATINGS_SOURCE, date) for date in dates])
+    history, rebuilt = landed_ratings(snapshots.sparkSession, lake), checkpoint(_empty_as_null(keyed))
+    expected = {(RATINGS_SOURCE, date) for date in dates}
+    history.replace_partitions(rebuilt, emptied=expected - history.partition_sizes(rebuilt).keys())
     return refresh_ratings_table(snapshots.sparkSession, lake)
 
 
@@ -87,7 +91,7 @@ def backfill_locations(
     Each run replaces only the details job's partition of its own date, so order and repeats do not matter.
     """
     for run_date in sorted(set(map(run_date_or_today, run_dates))):
-        ratings = scan_run(spark, lake.ratings, RATING_FILE, run_date, RATINGS_SOURCE)
+        ratings = landed_ratings(spark, lake).read_run(spark, RATINGS_SOURCE, run_date)
         locate_places(ratings, lake.locations, lake.quarantine("detail_rejects", run_date), run_date, service)
     return typed_locations(Dataset(lake.locations, LOCATION_FILE).read(spark))
 

@@ -14,8 +14,9 @@ from tiermap.functions.casts import DECIMAL_NUMBER
 from tiermap.functions.geo import EARTH_RADIUS_M, METERS_PER_MILE
 from tiermap.plans.directory.recency import STANDING
 from tiermap.plans.refresh.landing import refresh_ratings_table
-from tiermap.schemas import LISTING, RATING_FILE, TABLES, TYPED_LOCATION
-from tiermap.sources.catalog import create_layers, live_csv_query, live_parquet_query, replace_views
+from tiermap.schemas import LISTING, TABLES, TYPED_LOCATION
+from tiermap.sources.catalog import create_layers, live_parquet_query, replace_views
+from tiermap.sources.datasets import files_view, landed_ratings
 from tiermap.sources.lake import Lake
 from tiermap.sources.tables import table_path
 
@@ -126,7 +127,7 @@ def expose_tables(spark: SparkSession, lake: Lake, data_dir: str) -> None:
 
 def _all_ratings(spark: SparkSession, lake: Lake) -> str:
     """The lake's landed ratings, and those partitions of an exposed `rating_history` in which none were landed."""
-    landed = live_csv_query(spark, lake.table("bronze", "ratings"), lake.ratings, RATING_FILE)
+    landed = f"SELECT * FROM {files_view(lake.table('bronze', 'ratings'))}"
     exposed = lake.table("bronze", "rating_history")
     if not spark.catalog.tableExists(exposed):
         return landed
@@ -144,6 +145,7 @@ def publish_views(spark: SparkSession, lake: Lake, rules: Rules = DEFAULT_RULES)
     They list the landed ratings whenever they are queried, so no session has to refresh them to see a new file.
     """
     refresh_ratings_table(spark, lake)
+    landed_ratings(spark, lake).publish_files_view(spark, lake.table("bronze", "ratings"))
     replace_views(spark, {lake.table("bronze", "all_ratings_v"): _all_ratings(spark, lake)})
     replace_views(spark, {view_name(lake, view): query for view, query in view_definitions(lake, rules).items()})
 

@@ -1,33 +1,46 @@
 """Moving a landed history to another folder or format."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tiermap.errors import DataQualityError
 from tiermap.schemas import PARTITION_KEYS
 from tiermap.sources.catalog import table_storage
-from tiermap.sources.datasets import Dataset
+from tiermap.sources.datasets import Dataset, files_view
 from tiermap.sources.files import FileSystem
 
 
+def _move(rows: DataFrame, old: Dataset, copy: Dataset) -> None:
+    spark = rows.sparkSession
+    if f"{copy.root}/".startswith(f"{old.root}/") or old.root.startswith(f"{copy.root}/"):
+        raise ValueError(f"{copy.root} overlaps the present folder {old.root}")
+    for dataset in (old, copy):
+        if (current := dataset.current(spark)) != dataset:
+            raise ValueError(f"{dataset.root} has been given up for {current.root}")
+
+    copy.replace_partitions(rows)
+    if differing := copy.partition_sizes(rows).items() ^ copy.partition_sizes(copy.read(spark)).items():
+        raise DataQualityError(f"The copy of {old.root} differs in the partitions {set(dict(differing))}")
+    old.forward_to(spark, copy)
+
+
 def migrate_table(spark: SparkSession, table: str, folder: str, file_format: str = "parquet") -> Dataset:
     """Copy a table that is partitioned by source and run date, point its name at the copy, and return the copy.
 
-    Views over the table follow. The old files are not touched, and nothing may be landed in them meanwhile. If any
-    partition of the copy has another number of rows, DataQualityError is raised and the table stays as it was. A
-    migration that stopped can be started again, and one that is complete does nothing.
+    Views over the table follow, and so do a lake's later runs, in any session, by a note beside the old folder. The
+    old files are not touched, and nothing may be landed in them meanwhile. If any partition of the copy has another
+    number of rows, DataQualityError is raised and the table stays as it was. A migration that stopped can be started
+    again, and one that is complete changes nothing.
     """
     spark.catalog.refreshTable(table)
     rows = spark.table(table)
-    copy = Dataset(folder, {name: kind for name, kind in rows.dtypes if name not in PARTITION_KEYS}, file_format)
-
-    (old_folder, old_format), new_folder = table_storage(spark, table), FileSystem(spark, folder).qualify(folder)
-    if (old_folder, old_format) == (new_folder, file_format):
-        return copy
-    if f"{new_folder}/".startswith(f"{old_folder}/") or old_folder.startswith(f"{new_folder}/"):
-        raise ValueError(f"{folder} overlaps the present folder of {table}")
+    layout = {name: kind for name, kind in rows.dtypes if name not in PARTITION_KEYS}
+    old_folder, old_format = table_storage(spark, table)
+    old = Dataset(old_folder, layout, old_format)
+    copy = Dataset(FileSystem(spark, folder).qualify(folder), layout, file_format)
 
-    copy.replace_partitions(rows)
-    if differing := copy.partition_sizes(rows).items() ^ copy.partition_sizes(copy.read(spark)).items():
-        raise DataQualityError(f"The copy of {table} differs in the partitions {set(dict(differing))}")
+    if old.current(spark) != copy:
+        _move(rows, old, copy)
     copy.register(spark, table)
+    if spark.catalog.tableExists(files_view(table)):
+        copy.publish_files_view(spark, table)
     return copy

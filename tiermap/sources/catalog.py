@@ -9,7 +9,7 @@ from tiermap.schemas import PARTITION_KEYS, Layout, ddl
 from tiermap.sources.csv_tables import NULL_PARTITION, READ_OPTIONS
 from tiermap.sources.files import FileSystem, escape_glob
 from tiermap.sources.lake import LAYERS, Lake
-from tiermap.sources.tables import store
+from tiermap.sources.tables import empty_table, store
 
 _CSV_OPTIONS = ", ".join(f"{name} '{value}'" for name, value in READ_OPTIONS.items())
 
@@ -126,16 +126,18 @@ def live_parquet_query(spark: SparkSession, path: str, layout: Layout) -> str:
     return f"SELECT {columns} FROM parquet.`{_path_name(spark, path)}`"
 
 
-def live_csv_query(spark: SparkSession, table: str, root: str, layout: Layout) -> str:
-    """Like `live_parquet_query`, for the rows of an external table over the landed CSV partitions in `root`.
+def live_landed_query(spark: SparkSession, table: str, root: str, layout: Layout, file_format: str) -> str:
+    """Like `live_parquet_query`, for the rows of an external table over the landed partitions in `root`.
 
-    A header-only file beside `root` gives the query its columns while nothing is landed. Spark cannot look for a
+    A file without rows beside `root` gives the query its columns while nothing is landed. Spark cannot look for a
     header under a path with glob characters, so there the query reads the table instead.
     """
     fs = FileSystem(spark, root)
     if escape_glob(fs.qualify(root)) != fs.qualify(root):
         return f"SELECT * FROM {table}"
-    if not fs.exists(f"{root}_columns/header.csv"):
+    if file_format == "parquet":
+        empty_table(spark, layout).write.parquet(f"{root}_columns", mode="ignore")
+    elif not fs.exists(f"{root}_columns/header.csv"):
         fs.write_text(f"{root}_columns/header.csv", ",".join(layout) + "\n")
 
     def partition_key(name: str) -> str:
@@ -145,7 +147,8 @@ def live_csv_query(spark: SparkSession, table: str, root: str, layout: Layout) -
 
     columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items()]
     columns += [f"{partition_key(name)} AS {name}" for name in PARTITION_KEYS]
-    files = f"csv.`{_path_name(spark, root)}{{,_columns}}` WITH ({_CSV_OPTIONS}, recursiveFileLookup 'true')"
+    options = _CSV_OPTIONS if file_format == "csv" else "pathGlobFilter '*.parquet'"
+    files = f"{file_format}.`{_path_name(spark, root)}{{,_columns}}` WITH ({options}, recursiveFileLookup 'true')"
     landed = f"(SELECT _metadata.file_path, * FROM {files}) AS landed (file_path, {', '.join(layout)})"
     return f"SELECT {', '.join(columns)} FROM {landed}"
 

@@ -3,12 +3,12 @@
 import logging
 import re
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermap.schemas import PARTITION_KEYS, Layout, ddl
+from tiermap.schemas import PARTITION_KEYS, Layout, ddl, text_columns
 from tiermap.sources.files import FileSystem, escape_glob
 
 log = logging.getLogger(__name__)
@@ -79,20 +79,13 @@ def export_csv(rows: DataFrame, path: str, columns: Iterable[str], single_file:
         write_csv(rows, path, columns)
 
 
-def land_partitions(
-    rows: DataFrame, root: str, columns: Collection[str], expected: Collection[tuple[str, str]] = ()
-) -> None:
+def land_partitions(rows: DataFrame, root: str, columns: Iterable[str]) -> None:
     """Land rows under their source and run_date, replacing those partitions and no others.
 
-    New files are staged first, so a write that fails leaves the old partitions readable. Each
-    (source, run_date) in `expected` is replaced even if it gets no rows: by a header-only file.
+    New files are staged first, so a write that fails leaves the old partitions readable.
     """
     writer = rows.select(*columns, *PARTITION_KEYS).write.mode("overwrite").partitionBy(*PARTITION_KEYS)
     writer.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic").csv(root)
-    if expected:
-        filled = {tuple(keys) for keys in rows.select(*PARTITION_KEYS).distinct().collect()}
-        for source, run_date in set(expected) - filled:
-            write_csv(rows.limit(0), partition_folder(root, source, run_date), columns)
 
 
 def land_partition(rows: DataFrame, root: str, source: str, run_date: str) -> None:
@@ -111,9 +104,9 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return spark.read.schema(ddl(layout)).options(**READ_OPTIONS).csv(escape_glob(path))
 
 
-def scan_partitioned(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
-    """Read all sources and run dates as one table. Both keys come from the path, as text."""
-    return read_csv(spark, root, {**layout, **PARTITION_KEYS})
+def scan_partitioned(spark: SparkSession, root: str, layout: Layout, keys: Iterable[str] = PARTITION_KEYS) -> DataFrame:
+    """Read all partitions, by default of a source and a run date, as one table. Keys come from the path, as text."""
+    return read_csv(spark, root, {**layout, **text_columns(*keys)})
 
 
 def scan_run(spark: SparkSession, root: str, layout: Layout, run_date: str, source: str | None = None) -> DataFrame:

@@ -1,18 +1,26 @@
 """Folders of CSV or Parquet files that are partitioned by text keys."""
 
+import json
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tiermap.schemas import PARTITION_KEYS, Layout, ddl, text_columns
-from tiermap.sources.catalog import register_external_table, register_parquet_table
-from tiermap.sources.csv_tables import READ_OPTIONS, WRITE_OPTIONS, folder_name
+from tiermap.schemas import PARTITION_KEYS, RATING_FILE, Layout, ddl, text_columns
+from tiermap.sources.catalog import live_landed_query, register_external_table, register_parquet_table, replace_views
+from tiermap.sources.csv_tables import WRITE_OPTIONS, folder_name, partition_folder, scan_partitioned, scan_run
 from tiermap.sources.files import FileSystem, escape_glob
+from tiermap.sources.lake import Lake
 
 Partition = tuple[str | None, ...]
 
 
+def files_view(table: str) -> str:
+    """The name of the view that shows a table's rows from the files that are there whenever it is queried."""
+    return f"{table}_files_v"
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The csv or parquet files under `root`. They hold the `layout`, and their folders name the `keys`."""
@@ -31,11 +39,38 @@ class Dataset:
         """The layout with the keys."""
         return {**self.layout, **text_columns(*self.keys)}
 
+    @property
+    def _forwarding_note(self) -> str:
+        return f"{self.root.rstrip('/')}_moved.json"
+
+    def current(self, spark: SparkSession) -> "Dataset":
+        """The dataset where it is now, after any number of moves."""
+        fs = FileSystem(spark, self.root)
+        if not fs.exists(self._forwarding_note):
+            return self
+        return replace(self, **json.loads(fs.read_text(self._forwarding_note))).current(spark)
+
+    def forward_to(self, spark: SparkSession, copy: "Dataset") -> None:
+        """Make a copy the `current` dataset, by a note beside the folder. The note appears whole and stays for good."""
+        fs = FileSystem(spark, self.root)
+        address = {"root": FileSystem(spark, copy.root).qualify(copy.root), "file_format": copy.file_format}
+        with fs.staging_folder(fs.qualify(self.root).rpartition("/")[0]) as staging:
+            fs.write_text(f"{staging}/note", json.dumps(address))
+            fs.move_new(f"{staging}/note", self._forwarding_note)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of the files that are there now; none if there is no file."""
         FileSystem(spark, self.root).ensure_folder(self.root)
-        options = READ_OPTIONS if self.file_format == "csv" else {}
-        return spark.read.load(escape_glob(self.root), self.file_format, ddl(self.columns), **options)
+        if self.file_format == "csv":
+            return scan_partitioned(spark, self.root, self.layout, self.keys)
+        return spark.read.schema(ddl(self.columns)).parquet(escape_glob(self.root))
+
+    def read_run(self, spark: SparkSession, source: str, run_date: str) -> DataFrame:
+        """The rows of one source and run date, without listing the files of others. Fails if there is no such run."""
+        if self.file_format == "csv":
+            return scan_run(spark, self.root, self.layout, run_date, source)
+        reader = spark.read.schema(ddl(self.columns)).option("basePath", self.root)
+        return reader.parquet(escape_glob(partition_folder(self.root, source, run_date)))
 
     def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
         """How many of some rows fall into each partition. The calendar and the sources bound their number."""
@@ -43,8 +78,17 @@ class Dataset:
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[Partition] = ()) -> None:
         """Replace the partitions that the rows name with those rows, and the `emptied` ones with none."""
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        self._write(rows.hint("rebalance", *self.keys), emptied)
+
+    def replace_partition(self, rows: DataFrame, partition: Partition) -> None:
+        """Make the rows, even if there are none, the content of one partition. They are probed, but not shuffled."""
+        keyed = rows.withColumns(dict(zip(self.keys, map(F.lit, partition))))
+        self._write(keyed, [partition] if rows.isEmpty() else [])
+
+    def _write(self, rows: DataFrame, emptied: Collection[Partition]) -> None:
         options = WRITE_OPTIONS if self.file_format == "csv" else {}
-        writer = rows.select(*self.columns).hint("rebalance", *self.keys).write
+        writer = rows.select(*self.columns).write
         writer.save(self.root, self.file_format, "overwrite", [*self.keys], partitionOverwriteMode="dynamic", **options)
         for values in emptied:
             folder = "/".join([self.root, *map(folder_name, self.keys, values)])
@@ -56,3 +100,13 @@ class Dataset:
         if self.file_format == "csv":
             return register_external_table(spark, table, self.root, self.layout)
         return register_parquet_table(spark, table, self.root, self.columns)
+
+    def publish_files_view(self, spark: SparkSession, table: str) -> None:
+        """Create or replace the `files_view` of the dataset's table. The keys must be the source and the run date."""
+        query = live_landed_query(spark, table, self.root.rstrip("/"), self.layout, self.file_format)
+        replace_views(spark, {files_view(table): query})
+
+
+def landed_ratings(spark: SparkSession, lake: Lake) -> Dataset:
+    """A lake's rating history: the CSV files of its bronze layer, unless they have been migrated."""
+    return Dataset(lake.ratings, RATING_FILE).current(spark)

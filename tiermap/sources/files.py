@@ -56,6 +56,11 @@ class FileSystem:
         """Create a folder and its parents where they are absent."""
         self._fs.mkdirs(self._path(path))
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path(path))) as source:
+            return bytes(source.readAllBytes()).decode()
+
     def write_text(self, path: str, text: str = "") -> None:
         """Create a small file, failing if it exists."""
         with closing(self._fs.create(self._path(path), False)) as output:

@@ -36,7 +36,7 @@ class Lake:
 
     @property
     def ratings(self) -> str:
-        """Landed ratings, partitioned by source and run date."""
+        """Landed ratings, partitioned by source and run date. `datasets.landed_ratings` follows them if they move."""
         return f"{self.root}/bronze/ratings"
 
     @property
