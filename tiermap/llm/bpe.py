@@ -28,7 +28,9 @@ from tiermap.llm.workers import in_workers
 
 _ID = np.dtype("<u4")
 _ENCODED = [("n_tokens", pa.int64()), ("token_ids", pa.binary())]
-_SLICE_BYTES = 4 << 20
+
+# Encoding and decoding a slice of text takes about thirty times its size in working arrays.
+_SLICE_BYTES = 512 << 10
 
 # Each worker remembers the ids of up to this many pieces of at most this many bytes.
 _REMEMBERED_PIECES = 690_000
