@@ -37,20 +37,32 @@ def edited(codes, edits, pick):
 def test_filter_loses_no_occurrence_and_invents_none(seed, monkeypatch):
     monkeypatch.setattr(qgrams, "_SEGMENT_CHARS", 128)
     monkeypatch.setattr(qgrams, "_SEGMENT_HITS", 300)
-    pick, tolerance = random.Random(seed), Tolerance(30, 7, 20, 0.1, 4)
+    pick, tolerance = random.Random(seed), Tolerance(passage_chars=30, min_chars=20, error_rate=0.1, gram_chars=4)
     items = [np.array(pick.choices([1, 2, 3], k=pick.randint(20, 50)), np.uint32) for _ in range(8)]
     pieces = (edited(item, pick.randint(0, 12), pick) + pick.choices([1, 2, 3], k=pick.randint(0, 9)) for item in items)
     text = np.array(sum(pieces, []), np.uint32)
 
     expected = {}
     for number, item in enumerate(items):
-        edits = min(fewest_edits(item[start : start + 30], text) for start in tolerance.passage_starts(len(item)))
+        edits = min(fewest_edits(item[start : start + 30], text) for start in range(max(len(item) - 30, 0) + 1))
         if edits <= min(len(item), 30) // 10:
             expected[number] = edits
     found = [row for rows in PassageIndex(items, tolerance).search(text) for row in rows.tolist()]
     assert {item: edits for item, _, _, edits in sorted(found, key=lambda row: -row[3])} == expected
 
 
+@pytest.mark.parametrize("typos", [0, 3, 4, 5, 6])
+def test_a_quote_is_found_wherever_it_begins(typos):
+    item = np.arange(1, 201, dtype=np.uint32)
+    index = PassageIndex([item], Tolerance())
+    for start in range(len(item) - 63):
+        # A made-up quote, corrupted on purpose with a character that the item lacks.
+        quote = item[start : start + 64].copy()
+        quote[8 : 9 * typos : 9] = 999
+        edits = [row[3] for rows in index.search(quote) for row in rows.tolist()]
+        assert min(edits, default=None) == (typos if typos <= 5 else None)
+
+
 def test_a_budget_beyond_the_lemma_is_refused():
     with pytest.raises(ValueError, match="no q-gram"):
         Tolerance(error_rate=0.2)

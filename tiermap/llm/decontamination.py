@@ -24,14 +24,14 @@ from tiermap.sources.scratch import scratch_table
 BLOCK_CHARS = 2_000_000
 
 # An item with more passages than this is indexed, and reported, in several parts.
-_PART_PASSAGES = 8192
+_PART_PASSAGES = 65_536
 
 Block = list[tuple[object, np.ndarray]]
 
 
 def _blocks(items: DataFrame, table: np.ndarray, tolerance: Tolerance, block_chars: int) -> Iterator[Block]:
     """The ids and folded texts of the items, in blocks that exceed `block_chars` only if a single part does."""
-    advance, overlap = _PART_PASSAGES * tolerance.stride, tolerance.passage_chars
+    advance, overlap = _PART_PASSAGES, tolerance.passage_chars
     block, size = [], 0
     for item_id, text in items.distinct().toLocalIterator():
         codes = fold(text, table)[0]

@@ -8,6 +8,7 @@ the bound are settled by an alignment that stays inside the band.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,28 +19,24 @@ _SEGMENT_CHARS = 1 << 17
 _SEGMENT_HITS = 200_000
 _ALIGNED_REGIONS = 8192
 
-# Keeps the band numbers in a key positive. The key's upper half names the item or passage.
-_BAND_ORIGIN = 1 << 31
-
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as an occurrence of an item.
 
-    Items are cut into passages of `passage_chars`, one at every `stride` characters and one at the end. A shorter
-    item is one passage, and an item below `min_chars` is too unspecific to be searched for. A passage may differ
-    from the text by `error_rate` edits per character, rounded down. `gram_chars` changes only the speed.
+    Every run of `passage_chars` characters in an item is a passage, wherever it begins. A shorter item is one
+    passage, and an item below `min_chars` is too unspecific to be searched for. A passage may differ from the text
+    by `error_rate` edits per character, rounded down. `gram_chars` changes only the speed.
     """
 
     passage_chars: int = 64
-    stride: int = 8
     min_chars: int = 30
     error_rate: float = 0.08
     gram_chars: int = 9
 
     def __post_init__(self) -> None:
-        if not (0 < self.stride <= self.passage_chars and 0 < self.min_chars <= self.passage_chars):
-            raise ValueError("stride and min_chars must lie between 1 and passage_chars")
+        if not 0 < self.min_chars <= self.passage_chars:
+            raise ValueError("min_chars must lie between 1 and passage_chars")
         if self.shared_grams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
             raise ValueError("An occurrence might share no q-gram with its passage; lower gram_chars or error_rate")
 
@@ -51,11 +48,6 @@ class Tolerance:
         """The lemma's bound for passages of these lengths."""
         return lengths + 1 - self.gram_chars * (self.budget(lengths) + 1)
 
-    def passage_starts(self, item_chars: int) -> np.ndarray:
-        """Where the passages of an item begin."""
-        last = max(item_chars - self.passage_chars, 0)
-        return np.append(np.arange(0, last, self.stride), last)
-
 
 def _spell_out(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every member of some ranges: the number of its range, and the member."""
@@ -64,12 +56,6 @@ def _spell_out(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return ranges, np.arange(len(ranges)) + (ends - np.cumsum(sizes))[ranges]
 
 
-def _full_bands(keys: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """The bands with as many hits as their owner needs. A hit lies in the band of its key and in the one before."""
-    bands, hits = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-    return bands[hits >= needed[bands >> 32]]
-
-
 class PassageIndex:
     """The passages of some items, given as code points other than 0, and a hash table of their q-grams."""
 
@@ -83,12 +69,10 @@ class PassageIndex:
         sizes = np.array([len(item) for item in items])
         self._codes = np.concatenate(items)
         self._item_at = np.arange(len(items), dtype=np.int32).repeat(sizes)
-        origins = np.cumsum(sizes) - sizes
-        self._starts = np.concatenate([start + tolerance.passage_starts(size) for start, size in zip(origins, sizes)])
-        lengths = sizes.clip(max=tolerance.passage_chars)
-        self._lengths = lengths[self._item_at[self._starts]]
-        self._ends = self._starts + self._lengths
-        self._item_bound, self._passage_bound = tolerance.shared_grams(lengths), tolerance.shared_grams(self._lengths)
+        # For each item: the length of its passages, where the first and the last begin, and the hits that one needs.
+        self._lengths = sizes.clip(max=tolerance.passage_chars)
+        self._first_starts, self._last_starts = np.cumsum(sizes) - sizes, np.cumsum(sizes) - self._lengths
+        self._needed = tolerance.shared_grams(self._lengths)
 
         hashes = gram_hashes(self._codes, tolerance.gram_chars)
         self._places = np.argsort(hashes).astype(np.int32)
@@ -124,37 +108,45 @@ class PassageIndex:
     def _filter(self, in_text: np.ndarray, in_items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the places of shared q-grams to regions that meet the bound: a passage and its earliest beginning.
 
-        A passage has no more hits in a band than its item, so counting by item first discards most hits cheaply.
+        A passage is named by its start. It meets a bound of t if it holds t successive hits of one band, so each such
+        run of hits gives a range of passages, and no hit is counted again for every passage that holds it.
         """
-        bands = (in_text - in_items) // self._step + _BAND_ORIGIN
-        keys = self._item_at[in_items].astype(np.int64) << 32 | bands
-        full = _full_bands(keys, self._item_bound)
-        promising = np.isin(keys, np.append(full, full + 1))
-        in_items, bands = in_items[promising], bands[promising]
-
-        hit, passages = _spell_out(
-            self._ends.searchsorted(in_items + self._tolerance.gram_chars), self._starts.searchsorted(in_items, "right")
-        )
-        passages, bands = np.divmod(_full_bands(passages << 32 | bands[hit], self._passage_bound), 1 << 32)
-        return passages, (bands - _BAND_ORIGIN) * self._step + self._starts[passages]
+        # A key has the band in its upper half. A hit lies in the band of its diagonal and in the one before.
+        keys = (in_text - in_items) // self._step << 32 | in_items
+        bands, places = np.divmod(np.sort(np.append(keys, keys - (1 << 32))), 1 << 32)
+        closing = np.arange(len(places)) + self._needed[self._item_at[places]] - 1
+        runs = np.flatnonzero((closing < len(places)) & (bands.take(closing, mode="clip") == bands))
+        bands, items = bands[runs], self._item_at[places[runs]]
+
+        earliest = places[closing[runs]] + self._tolerance.gram_chars - self._lengths[items]
+        firsts = bands << 32 | np.maximum(earliest, self._first_starts[items])
+        ends = bands << 32 | np.minimum(places[runs], self._last_starts[items]) + 1
+        firsts, ends = firsts[firsts < ends], ends[firsts < ends]
+        # The ranges ascend, so beginning each after the one before names every region once.
+        np.maximum(firsts[1:], ends[:-1], out=firsts[1:])
+        bands, passages = np.divmod(_spell_out(firsts, ends)[1], 1 << 32)
+        return passages, bands * self._step + passages
 
     def _align(self, text: np.ndarray, passages: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """Align each passage within its band, all of them at once, and return those that keep to their budget.
 
         A cell holds its edits times the band's width plus the diagonal on which its alignment began.
         """
-        width, lengths, starts = 2 * self._step, self._lengths[passages], self._starts[passages]
-        wanted = self._codes.take(np.arange(lengths.max())[:, None] + starts, mode="clip")
+        width, items = 2 * self._step, self._item_at[passages]
+        lengths = self._lengths[items]
+        wanted = self._codes.take(np.arange(lengths.max())[:, None] + passages, mode="clip")
         seen = text.take(np.arange(lengths.max() + width)[:, None] + begins, mode="clip")
-        diagonals = np.arange(width, dtype=np.int32)[:, None]
+        cell_type = np.min_scalar_type((lengths.max() + 2) * width)
+        edit, shortest = cell_type.type(width), lengths.min()
 
-        cells = diagonals.repeat(len(passages), axis=1)
+        cells = np.arange(width, dtype=cell_type)[:, None].repeat(len(passages), axis=1)
         for row, characters in enumerate(wanted):
-            after = cells + (seen[row : row + width] != characters) * np.int32(width)
-            np.minimum(after[:-1], cells[1:] + width, out=after[:-1])
-            after = np.minimum.accumulate(after - diagonals * width) + diagonals * width
-            cells = np.where(row < lengths, after, cells)
-
-        edits, first = np.divmod(cells.min(axis=0), width)
-        found = np.column_stack([self._item_at[starts], begins + first, begins + lengths + cells.argmin(axis=0), edits])
+            after = cells + (seen[row : row + width] != characters) * edit
+            np.minimum(after[:-1], cells[1:] + edit, out=after[:-1])
+            for lower, upper in pairwise(after):
+                np.minimum(upper, lower + edit, out=upper)
+            cells = after if row < shortest else np.where(row < lengths, after, cells)
+
+        edits, first = np.divmod(cells.min(axis=0).astype(np.int64), width)
+        found = np.column_stack([items, begins + first, begins + lengths + cells.argmin(axis=0), edits])
         return found[edits <= self._tolerance.budget(lengths)]
