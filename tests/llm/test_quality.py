@@ -42,6 +42,18 @@ def test_base_counts_of_odd_rows(spark):
     assert_clutter_is_intact(rows[0])
 
 
+def test_a_word_is_odd_wherever_its_unusual_character_stands(spark):
+    # Made-up junk, with a replacement character as in corrupted text.
+    odd = ["@user", "#tag", "a$b", "a$b$c", "end#", "\U0001f600", "─┼─", "caf�s", "what?!"]
+    plain = ["word", "it's", "l’été", '("well-known"),', "été", "中文", "3.14", "why?"]
+    docs = documents(spark, [(number, f"{word} " * 30) for number, word in enumerate(odd + plain)])
+    rows = records(score_quality(docs))
+    assert_rows(
+        [(row["text"].split()[0], row["n_odd_words"], "odd_words" in row["objections"]) for row in rows],
+        [*((word, 30, True) for word in odd), *((word, 0, False) for word in plain)],
+    )
+
+
 @pytest.mark.parametrize("junk_docs", [0, 1, 30])
 def test_junk_goes_and_one_objection_is_not_enough(spark, junk_docs):
     clean = [(number, prose(number, 30 + 3 * number)) for number in range(100)]
