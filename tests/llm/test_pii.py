@@ -88,6 +88,21 @@ def test_added_spans_on_held_out_sentences(model):
     assert all(accuracy > 0.5 for accuracy in model.label_models["name"].accuracies)
 
 
+def test_tied_votes_are_settled_by_the_labelers_reliabilities(spark):
+    # The names and card numbers are made up.
+    pick, texts = random.Random(0), []
+    for seed in range(200):
+        numbers = [f"{stem}{last}" for stem in [pick.randrange(4 * 10**14, 5 * 10**14)] for last in range(10)]
+        phrases = ["Mr. John Smith", "in Green Valley", next(filter(passes_luhn, numbers))]
+        phrases += [str(pick.randrange(10**15, 10**16)), *["order for John Smith"] * (seed % 10 == 0)]
+        texts += [f"{phrase} {prose(seed, 3)}" for phrase in phrases]
+    model = fit_pii_model(documents(spark, list(enumerate(texts))))
+
+    for text, expected in {"order for John Smith": ["John Smith"], "or 4111111111111112": []}.items():
+        assert [sorted(found.votes) for found in candidates(text)] == [[-1, 0, 1]]
+        assert [text[span[1] : span[2]] for span in model.spans(text, 0.5)] == expected
+
+
 def test_odd_rows_are_redacted(spark, model):
     overlapping = (1, "\U0001f600 a@1.2.3.4, +4111 1111 1111 9 or 4111-1111-1111-1112")
     rows = records(redact_pii(cluttered(documents(spark, [overlapping, *ODD_DOCS]), "PII", "redacted"), model))

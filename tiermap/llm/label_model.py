@@ -59,12 +59,16 @@ def fit_label_model(
     is_contested: Callable[[Sequence[int]], bool],
     iterations: int = 500,
     tolerance: float = 1e-7,
+    known_misses: Mapping[int, float] | None = None,
 ) -> LabelModel:
     """Fit the model to the number of items with each pattern of votes.
 
     `usual` is the class, YES or NO, of the items whose votes are not contested; a vote for the other class is a
     dissent. Holding those items in their class ties the two classes to their meaning, where EM alone would split even
     a flawless corpus in two. Without items the result is the prior.
+
+    `known_misses` gives, by a labeler's number, the share of the other class on which it votes for the usual one.
+    Those shares are held, and all else is estimated.
     """
     patterns = sorted(counts)
     sizes = np.array([counts[pattern] for pattern in patterns], float)
@@ -83,6 +87,9 @@ def fit_label_model(
         members = np.stack([belief, 1 - belief]) * sizes
         tallies = (members @ cast).reshape(2, labelers, 3) + prior
         totals = members.sum(axis=1) + _PRIOR_ITEMS
+        for labeler, share in (known_misses or {}).items():
+            rest = tallies[1, labeler, :2]
+            tallies[1, labeler] = totals[1] * np.append((1 - share) * rest / rest.sum(), share)
         bias = np.log(totals[0] / totals[1])
         weights = np.log(tallies[0] / tallies[1]) - bias
         # No labeler is worse than chance: its vote may count for nothing, but never for the opposite.

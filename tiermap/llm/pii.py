@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermap.llm.frames import text_or_empty, with_fields
-from tiermap.llm.label_model import NO, LabelModel, fit_label_model, logistic
+from tiermap.llm.label_model import NO, YES, LabelModel, fit_label_model, logistic
 from tiermap.llm.pii_candidates import KINDS, LABELERS, Candidate, candidates, span_features
 from tiermap.llm.workers import in_workers
 from tiermap.operators.ranking import top_per_key
@@ -25,6 +25,11 @@ from tiermap.sources.scratch import scratch_table
 
 _FEATURES = 1 << 18
 
+# Kinds with a checksum or fixed ranges, which real data fails only if mistyped, and the share assumed to be so.
+# Votes alone cannot tell whether such a check or the gazetteer is wrong where only those two speak and disagree.
+_CHECKED_KINDS = ("ip", "card", "phone", "iban")
+_MISTYPED_SHARE = 0.01
+
 _EXAMPLE = pa.struct([("kind", pa.string()), ("votes", pa.list_(pa.int32())), ("features", pa.list_(pa.int32()))])
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_(), "score": pa.float64()})
@@ -37,9 +42,14 @@ def _hashed_features(text: str, candidate: Candidate) -> list[int]:
     return [crc32(feature.encode()) % _FEATURES for feature in span_features(text, candidate)]
 
 
-def _is_backed(votes: Sequence[int]) -> bool:
-    """Whether more labelers are for a candidate than against it. Any other is taken not to be personal data."""
-    return sum(votes) > 0
+def _is_proposed(votes: Sequence[int]) -> bool:
+    """Whether any labeler is for a candidate. Any other is taken not to be personal data."""
+    return YES in votes
+
+
+def _fit_labelers(kind: str, counts: Mapping[tuple[int, ...], int]) -> LabelModel:
+    known_misses = {LABELERS.index("regex"): _MISTYPED_SHARE} if kind in _CHECKED_KINDS else None
+    return fit_label_model(counts, len(LABELERS), NO, _is_proposed, known_misses=known_misses)
 
 
 def _fit_classifier(features: np.ndarray, targets: np.ndarray, steps: int = 200, penalty: float = 0.5) -> np.ndarray:
@@ -95,13 +105,13 @@ def fit_pii_model(docs: DataFrame, examples_per_pattern: int = 200, text: str =
     counts = defaultdict(dict)
     for kind, votes, count in examples.groupBy("kind", "votes").count().collect():
         counts[kind][tuple(votes)] = count
-    label_models = {kind: fit_label_model(tally, len(LABELERS), NO, _is_backed) for kind, tally in counts.items()}
+    label_models = {kind: _fit_labelers(kind, tally) for kind, tally in counts.items()}
     if not label_models:
         return PiiModel({}, np.zeros(_FEATURES))
 
     drawn = top_per_key(examples, ["kind", "votes"], [F.xxhash64("features")], examples_per_pattern, "rank")
     sample = sorted(drawn.collect())
-    targets = [label_models[row.kind].probability(row.votes) if _is_backed(row.votes) else 0.0 for row in sample]
+    targets = [label_models[row.kind].probability(row.votes) if _is_proposed(row.votes) else 0.0 for row in sample]
     return PiiModel(label_models, _fit_classifier(np.array([row.features for row in sample]), np.array(targets)))
 
 
