@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpus import ODD_DOCS, assert_clutter_is_intact, cluttered, documents, prose, read_rows, records
 from tests.support import assert_rows, frame
@@ -95,6 +96,20 @@ def test_leaks_among_odd_rows(spark, block_chars):
     assert_clutter_is_intact(first)
 
 
+@pytest.mark.parametrize("step", ["fold", "PassageIndex"])
+def test_the_benchmark_is_prepared_by_tasks(spark, monkeypatch, step):
+    original = getattr(decontamination, step)
+
+    def only_in_tasks(*arguments):
+        if TaskContext.get() is None:
+            raise RuntimeError(f"{step} ran outside a task")
+        return original(*arguments)
+
+    monkeypatch.setattr(decontamination, step, only_in_tasks)
+    docs, benchmark = documents(spark, [*ITEMS, (9, "clean")]), frame(spark, CORPUS_TABLES["benchmark"], ITEMS)
+    assert_rows(drop_contaminated(docs, benchmark, block_chars=400), [(9, "clean")])
+
+
 def test_the_end_of_a_very_long_item_is_found(spark):
     item = prose("book", 25_000)
     benchmark = frame(spark, CORPUS_TABLES["benchmark"], [(1, item)])

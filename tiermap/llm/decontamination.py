@@ -1,51 +1,66 @@
 """Finding and removing the documents that hold passages of a benchmark, even slightly edited ones.
 
-The benchmark is indexed in blocks of bounded size, and each block is broadcast and matched against every whole text
-by q-gram filtering and banded alignment (see `qgrams`). With one block the corpus is read once and never shuffled.
-Each further block costs one more pass, so raise `block_chars` as far as the workers' memory allows.
+Tasks fold the benchmark and index it in blocks of bounded size. Each index is broadcast and matched against every
+whole text by q-gram filtering and banded alignment (see `qgrams`).
+
+With one block the corpus is read once and never shuffled. Each further block costs one more pass, so raise
+`block_chars` as far as the workers' memory allows.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 from tiermap.llm.characters import fold, folding_table
 from tiermap.llm.frames import text_or_empty, unused_name, with_lookup
 from tiermap.llm.qgrams import PassageIndex, Tolerance
-from tiermap.llm.workers import in_workers
+from tiermap.llm.workers import Pickled, in_workers
 from tiermap.sources.scratch import scratch_table
 
-# The most benchmark characters in one broadcast. Their index takes about 60 MB.
+# The benchmark characters in one broadcast, give or take one part of an item. Their index takes about 60 MB.
 BLOCK_CHARS = 2_000_000
 
 # An item with more passages than this is indexed, and reported, in several parts.
 _PART_PASSAGES = 65_536
 
+# The parts are dealt into this many buckets, whose running totals of characters are taken side by side.
+_BUCKETS = 256
+
 Block = list[tuple[object, np.ndarray]]
 
 
-def _blocks(items: DataFrame, table: np.ndarray, tolerance: Tolerance, block_chars: int) -> Iterator[Block]:
-    """The ids and folded texts of the items, in blocks that exceed `block_chars` only if a single part does."""
-    advance, overlap = _PART_PASSAGES, tolerance.passage_chars
-    block, size = [], 0
-    for item_id, text in items.distinct().toLocalIterator():
-        codes = fold(text, table)[0]
-        if len(codes) < tolerance.min_chars:
-            continue
-        for start in range(0, max(len(codes) - overlap, 1), advance):
-            part = codes[start : start + advance + overlap]
-            if block and size + len(part) > block_chars:
-                yield block
-                block, size = [], 0
-            block.append((item_id, part))
-            size += len(part)
-    if block:
-        yield block
+def _folded_parts(items: DataFrame, table: np.ndarray, tolerance: Tolerance) -> DataFrame:
+    """`item_id` and `part`: the items' folded texts, cut so that every passage lies whole in a part."""
+    overlap = tolerance.passage_chars
+
+    def cut(text: str) -> list[str]:
+        folded = fold(text, table)[0].tobytes().decode("utf-32-le")
+        starts = range(0, max(len(folded) - overlap, 1), _PART_PASSAGES) if len(folded) >= tolerance.min_chars else ()
+        return [folded[start : start + _PART_PASSAGES + overlap] for start in starts]
+
+    def cut_all(texts: pa.Array) -> list[list[str]]:
+        return [cut(text) for text in texts.to_pylist()]
+
+    parts = in_workers(items.sparkSession, cut_all, F.col("text"), pa.list_(pa.string())).alias("parts")
+    return items.distinct().select("item_id", parts).select("item_id", F.explode("parts").alias("part"))
+
+
+def _with_blocks(parts: DataFrame, block_chars: int) -> DataFrame:
+    """Add each part's `block`. A block exceeds `block_chars` by less than its last part."""
+    bucketed = scratch_table(parts.withColumn("bucket", F.pmod(F.xxhash64("item_id", "part"), _BUCKETS)), "parts")
+    size = F.length("part")
+    totals = dict(bucketed.groupBy("bucket").agg(F.sum(size)).collect())
+    origins = F.lit([0, *accumulate(totals.get(bucket, 0) for bucket in range(_BUCKETS))])
+    so_far = Window.partitionBy("bucket").orderBy("item_id", "part").rowsBetween(Window.unboundedPreceding, 0)
+    start = origins[F.col("bucket").cast("int")] + F.sum(size).over(so_far) - size
+    return bucketed.select("item_id", "part", F.floor(start / block_chars).alias("block"))
 
 
 class _LeakFinder:
@@ -75,6 +90,21 @@ class _LeakFinder:
         return leaks
 
 
+def _finders(items: DataFrame, table: np.ndarray, tolerance: Tolerance, block_chars: int) -> Iterator[Pickled]:
+    """A `_LeakFinder` for each block of the items. Tasks build them all, and they are fetched one at a time."""
+
+    def build(parts: pa.Table) -> pa.Table:
+        codes = (np.frombuffer(part.encode("utf-32-le"), np.uint32) for part in parts["part"].to_pylist())
+        finder = _LeakFinder(list(zip(parts["item_id"].to_pylist(), codes)), table, tolerance)
+        return pa.table({"finder": [cloudpickle.dumps(finder)], "block": parts["block"][:1]})
+
+    blocks = _with_blocks(_folded_parts(items, table, tolerance), block_chars).groupBy("block")
+    finders = scratch_table(blocks.applyInArrow(build, "finder binary, block bigint"), "finders", partition_by="block")
+    for (block,) in sorted(finders.select("block").collect()):
+        [(content,)] = finders.where(F.col("block") == block).select("finder").collect()
+        yield Pickled(content)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -94,18 +124,18 @@ def find_leaks(
     leak = pa.struct([("item_id", id_type), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())])
     clean = F.array().cast(from_arrow_type(pa.list_(leak)))
 
-    def search(block: Block) -> Column:
-        return in_workers(spark, _LeakFinder(block, table, tolerance), texts, pa.list_(leak))
+    def search(finder: Pickled) -> Column:
+        return in_workers(spark, finder, texts, pa.list_(leak))
 
-    def stored(block: Block) -> DataFrame:
-        found = docs.select(F.md5(texts).alias("key"), search(block).alias("leaks"))
+    def stored(finder: Pickled) -> DataFrame:
+        found = docs.select(F.md5(texts).alias("key"), search(finder).alias("leaks"))
         return scratch_table(found.select("key", F.explode("leaks").alias("leak")).distinct(), "leaks")
 
-    blocks = _blocks(benchmark.select("item_id", text_or_empty("text")), table, tolerance, block_chars)
-    first = next(blocks, None)
+    finders = _finders(benchmark.select("item_id", text_or_empty("text").alias("text")), table, tolerance, block_chars)
+    first = next(finders, None)
     if first is None:
         return docs.withColumn("leaks", clean)
-    others = [stored(block) for block in blocks]
+    others = [stored(finder) for finder in finders]
     if not others:
         return docs.withColumn("leaks", F.sort_array(search(first)))
 

@@ -23,6 +23,16 @@ class _ByValue:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
+class Pickled:
+    """Stands for a `compute` that a task has pickled. Only the workers that get it from `in_workers` unpack it."""
+
+    def __init__(self, content: bytes):
+        self._content = content
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._content,)
+
+
 def _slices(values: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     """Cut a batch between values, so that a slice exceeds `slice_bytes` by one value at most."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
@@ -33,7 +43,7 @@ def _slices(values: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
 
 def in_workers(
     spark: SparkSession,
-    compute: Callable[[pa.Array], pa.Array | list],
+    compute: Callable[[pa.Array], pa.Array | list] | Pickled,
     values: Column,
     result_type: pa.DataType,
     slice_bytes: int = 1 << 20,
