@@ -96,6 +96,19 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run the query and return the uncompressed size of all that its plan shuffled."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().finalPhysicalPlan())
+
+
 def miles_between(a: tuple[float, float], b: tuple[float, float]) -> float:
     """The distance between two (lat, lon) points by Vincenty's spherical formula, not the library's."""
     lat_a, lat_b, east = map(math.radians, (a[0], b[0], b[1] - a[1]))

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, shuffled_bytes
 from tiermap.operators.asof import with_next_event
 from tiermap.operators.components import connected_components
 from tiermap.operators.hot_keys import MAX_LISTED_KEYS, hot_key_condition
@@ -122,6 +122,16 @@ def test_similar_pairs(spark, tile_size):
     assert len(found) >= 0.99 * len(expected) > 700
 
 
+def test_similar_pairs_do_not_shuffle_a_text_for_every_partner(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stem = "".join(random.Random(6).choices("abcdefgh", k=600))
+    texts = [f"{stem} {number:03d}" for number in range(150)]
+    pairs = similar_pairs(frame(spark, {"text": "string"}, zip(texts)), 0.75)
+    expected = list(itertools.combinations(texts, 2))
+    assert 0 < shuffled_bytes(pairs) < len(expected) * len(stem) / 2
+    assert sorted(row[:2] for row in pairs.collect()) == expected
+
+
 @pytest.mark.parametrize("text_count", [0, 10**4, 10**7, 10**10])
 def test_banding_keeps_its_miss_rate_at_any_size(text_count):
     banding = Banding.fitting(text_count, 0.75, 0.002)
