@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, executed_plan, write_tables
+from tests.support import assert_matches_sql, assert_rows, executed_plan, write_tables
 from tiermap.plans.directory import model, queries
+from tiermap.plans.ratings.series import compact_history
 from tiermap.plans.refresh.views import publish_views, view_name
 from tiermap.registry import named_queries
 from tiermap.schemas import LISTING, TYPED_LOCATION
@@ -109,6 +110,21 @@ def test_series_of_ordinary_providers_take_one_shuffle(spark, small_dir, name):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*provider_id", plan)) == 1
 
 
+@pytest.mark.parametrize("providers", [1000, 4000])
+def test_a_longer_history_is_compacted_by_more_tasks_not_larger_ones(spark, monkeypatch, providers):
+    monkeypatch.setattr("tiermap.operators.partitioning.ROWS_PER_TASK", 1000)
+    history = spark.range(providers * 10).selectExpr(
+        "string(id DIV 10) AS provider_id",
+        "date_from_unix_date(int(id % 10)) AS fetched_at",
+        "4D AS rating",
+        "id % 10 DIV 5 AS reviews_count",
+        "'feed' AS rating_source",
+    )
+    periods = checkpoint(compact_history(history))
+    assert max(days for _, days in periods.groupBy(F.spark_partition_id()).sum("day_count").collect()) < 1500
+    assert_rows(periods.groupBy("reviews_count", "day_count").count(), [(0, 5, providers), (1, 5, providers)])
+
+
 def test_map_reads_only_the_columns_it_needs(spark, small_dir):
     plan = executed_plan(queries.provider_map(spark, small_dir))
     assert not re.search("places_id|formatted_address|city", plan)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tiermap.operators.hot_keys import hot_key_condition
 from tiermap.operators.joins import join_skewed
+from tiermap.operators.partitioning import partition_by
 from tiermap.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -41,12 +42,14 @@ def first_per_step(
 
     The result is partitioned by the keys and sorted by the steps, so windows and aggregates along
     a series need no further shuffle. Hot keys are reduced beforehand, where their rows lie.
+    The number of partitions follows the number of rows.
     """
     group = [*keys, *steps]
+    row_count = rows.count()
     is_hot = hot_key_condition(rows, keys, hot_key_rows)
     if is_hot is not None:
         rows = rows.where(~is_hot).union(first_per_key(rows.where(is_hot), group, order))
-    return first_per_key(rows.repartition(*keys), group, order)
+    return first_per_key(partition_by(rows, keys, row_count), group, order)
 
 
 def number_all(rows: DataFrame, order: Order, number: str) -> DataFrame:
