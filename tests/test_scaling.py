@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, executed_plan, write_tables
 from tiermap.plans.directory import model, queries
+from tiermap.plans.lookup.audit import shared_places
 from tiermap.plans.ratings.series import compact_history
 from tiermap.plans.refresh.views import publish_views, view_name
 from tiermap.registry import named_queries
@@ -125,6 +126,18 @@ def test_a_longer_history_is_compacted_by_more_tasks_not_larger_ones(spark, monk
     assert_rows(periods.groupBy("reviews_count", "day_count").count(), [(0, 5, providers), (1, 5, providers)])
 
 
+@pytest.mark.parametrize("places", [1000, 4000])
+def test_shared_places_are_counted_by_more_tasks_not_larger_ones(spark, monkeypatch, places):
+    monkeypatch.setattr("tiermap.operators.partitioning.ROWS_PER_TASK", 500)
+    credits = "stack(7, 1, 'a', 1, 'a', 2, 'a', 2, 'b', 3, 'b', 3, 'c', 4, 'd') AS (run, holder)"
+    history = spark.range(places).selectExpr("id", credits)
+    history = history.selectExpr("string(id) AS places_id", "'2025-01-0' || run AS run_date", "holder AS provider_id")
+    result = shared_places(history)
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*), (\d+)\)", executed_plan(result))
+    assert min(int(tasks) for keys, tasks in shuffles if re.search("run_date|provider_id", keys)) >= places * 7 / 500
+    assert_rows(result, [(str(place), 2, 2, "2025-01-02", 4) for place in range(places)])
+
+
 def test_map_reads_only_the_columns_it_needs(spark, small_dir):
     plan = executed_plan(queries.provider_map(spark, small_dir))
     assert not re.search("places_id|formatted_address|city", plan)

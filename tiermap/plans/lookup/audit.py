@@ -7,6 +7,8 @@ from tiermap.config import DEFAULT_RULES, RATINGS_SOURCE, Rules
 from tiermap.functions.geo import is_valid_point, meters_from_center
 from tiermap.functions.text import jaccard, words
 from tiermap.functions.tiers import tier
+from tiermap.operators.partitioning import partition_by
+from tiermap.operators.ranking import first_per_step
 from tiermap.plans.directory.recency import STANDING, without_nan
 from tiermap.plans.lookup.responses import SUCCEEDED, logged_candidates
 
@@ -51,21 +53,32 @@ def match_audit(search_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def shared_places(history: DataFrame) -> DataFrame:
-    """Places credited to several providers in the same run: wrong matches, or duplicate listings."""
-    credits = history.select("places_id", "run_date", "provider_id").dropna().distinct()
-    shared = (
-        credits.groupBy("places_id", "run_date")
-        .count()
-        .where("count > 1")
+    """Places credited to several providers in the same run: wrong matches, or duplicate listings.
+
+    A provider is a newcomer to a place in exactly one run, so the newcomers add up to the place's
+    distinct providers, and one pass gives both the counts per run and the overall count.
+    """
+    named = history.select("places_id", "run_date", "provider_id").dropna()
+    credits = first_per_step(named, ["places_id", "provider_id"], ["run_date"], ["run_date"]).selectExpr(
+        "places_id",
+        "run_date",
+        "lag(run_date) OVER (PARTITION BY places_id, provider_id ORDER BY run_date) IS NULL AS is_newcomer",
+    )
+    figures = [
+        "count_if(providers > 1) AS shared_runs",
+        "max(providers) AS peak_providers",
+        "min_by(run_date, struct(-providers, run_date)) AS peak_run_date",
+        "sum(newcomers) AS provider_count",
+    ]
+    return (
+        partition_by(credits, ["places_id", "run_date"], named.count())
+        .groupBy("places_id", "run_date")
+        .agg(F.expr("count(*) AS providers"), F.expr("count_if(is_newcomer) AS newcomers"))
+        .where("providers > 1 OR newcomers > 0")
         .groupBy("places_id")
-        .agg(
-            F.expr("count(*) AS shared_runs"),
-            F.expr("max(count) AS peak_providers"),
-            F.expr("min_by(run_date, struct(-count, run_date)) AS peak_run_date"),
-        )
+        .agg(*map(F.expr, figures))
+        .where("shared_runs > 0")
     )
-    overall = credits.groupBy("places_id").agg(F.expr("count(DISTINCT provider_id) AS provider_count"))
-    return shared.join(overall, "places_id")
 
 
 def stray_match_tiers(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
